@@ -1,6 +1,7 @@
 """Reading raw text cells: which are missing, and which hold a number."""
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,11 +26,13 @@ def null_if_missing(cell: Column, markers: Sequence[str] = MISSING_MARKERS) -> C
 
 def read_number(cell: Column, number_type: str) -> Column:
     """The cell as an `int`, `bigint` or finite `double`; null if it is anything else."""
-    number = cell.try_cast(number_type)
     if number_type == "double":
-        return F.when(cell.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+        number = F.when(cell.rlike(_DECIMAL), cell.try_cast(number_type))
+        return F.nullif(F.nullif(number, F.lit(inf)), F.lit(-inf))
     if number_type in ("int", "bigint"):
-        return F.when(cell.rlike(_INTEGER), number)
+        # Most cells are a single digit, which is told without the pattern.
+        is_digit = (F.octet_length(cell) == 1) & cell.between("0", "9")
+        return F.when(is_digit | cell.rlike(_INTEGER), cell.try_cast(number_type))
     raise ValueError(f"cannot read cells as {number_type!r}: use int, bigint or double")
 
 

@@ -1,6 +1,11 @@
-"""The two tokenizers. Each turns a text into an array of its words."""
+"""The two tokenizers. Each turns a text into an array of its words.
+
+Both first reduce the text to words between plain spaces, because splitting at one fixed character
+is several times cheaper than matching every word with a pattern.
+"""
 
 from collections.abc import Callable
+from string import ascii_letters, ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +14,10 @@ Tokenizer = Callable[[Column], Column]
 
 # White space: the Unicode separators and the control characters that break lines or fields.
 _SPACE = r"\p{Z}\t-\r\x1c-\x1f\x85"
+_WORD_CHARACTERS = r"\p{L}\p{N}_"
+
+# Listed characters are tested with one table lookup, so most never reach the Unicode classes.
+_UNCOMMON = f"[^{ascii_lowercase} ]"
 
 
 def ascii_words(text: Column) -> Column:
@@ -16,8 +25,7 @@ def ascii_words(text: Column) -> Column:
 
     Lower-casing comes second, because it turns some other letters into ASCII ones.
     """
-    letters = F.lower(F.regexp_replace(text, "[^\\x00-\\x7f]", " "))
-    return F.regexp_extract_all(letters, F.lit("[a-z]+"), 0)
+    return _between_spaces(F.lower(F.regexp_replace(text, f"[^{ascii_letters} ]+", " ")))
 
 
 def unicode_words(text: Column) -> Column:
@@ -25,8 +33,9 @@ def unicode_words(text: Column) -> Column:
 
     Other characters are deleted, not treated as separators: "Don't" gives dont.
     """
-    kept = F.regexp_replace(F.lower(text), rf"[^\p{{L}}\p{{N}}_{_SPACE}]+", "")
-    return F.regexp_extract_all(kept, F.lit(f"[^{_SPACE}]+"), 0)
+    kept = F.regexp_replace(F.lower(text), f"[{_UNCOMMON}&&[^{_WORD_CHARACTERS}{_SPACE}]]", "")
+    return _between_spaces(F.regexp_replace(kept, f"[{_UNCOMMON}&&[{_SPACE}]]", " "))
 
 
-TOKENIZERS: dict[str, Tokenizer] = {"ascii": ascii_words, "unicode": unicode_words}
+def _between_spaces(text: Column) -> Column:
+    return F.array_remove(F.split(text, " "), "")

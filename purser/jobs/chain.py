@@ -11,15 +11,16 @@ from purser.jobs.stages import Report
 from purser.operators.reshape import literal_table
 from purser.plans.deliveries.records import DELIVERIES_TABLE, accepted_inputs, rejected_files
 from purser.plans.manifest.charts import CHARTS, write_charts
-from purser.plans.manifest.cleaning import merge_and_clean
+from purser.plans.manifest.cleaning import manifest_fills, merge_and_clean
 from purser.plans.manifest.features import with_features
 from purser.plans.manifest.merging import Inputs, load_inputs, merge
 from purser.plans.manifest.report import REPORT_TABLES, read_report, report, write_report
+from purser.schema import COLUMNS
 from purser.sources.csv_files import write_named
 from purser.sources.deliveries import read_deliveries
 from purser.sources.folders import child, is_finished, read_note, write_note
 from purser.sources.scratch import checkpoint, checkpoint_summary, scratch_folder
-from purser.sources.tables import load
+from purser.sources.tables import load_spread
 
 # Each stage, in order, with the folders that it writes below the chain's output folder.
 STAGE_FOLDERS = {
@@ -101,8 +102,8 @@ class StagedChain:
 
 def run_in_one_session(inputs: Inputs, output: str) -> Report:
     """Write every output of the chain without reading any of them back."""
-    cleaned, fills = merge_and_clean(inputs)
-    cleaned = checkpoint(cleaned)
+    fills = manifest_fills(inputs)
+    cleaned = checkpoint(merge_and_clean(inputs, fills).select(*COLUMNS))
     processed = with_features(cleaned)
     rows = {"merged": merge(inputs), "cleaned": cleaned, "processed": processed}
     written = {f"{name}_rows": count for name, count in write_named(rows, output).items()}
@@ -140,7 +141,7 @@ def run_all(
 def manifest_files_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report tables that the staged chain stores for the delivered files."""
     output = scratch_folder(spark, "chain")
-    StagedChain(load(spark, data_dir, DELIVERIES_TABLE), output).run()
+    StagedChain(load_spread(spark, data_dir, DELIVERIES_TABLE), output).run()
     return read_report(spark, child(output, "stats"))
 
 

@@ -5,9 +5,8 @@ from pyspark.sql import SparkSession
 from purser.jobs import paths
 from purser.jobs.stages import Report, read_inputs
 from purser.models.prediction import fit_survival_model, scorable, with_predictions
-from purser.plans.manifest.cleaning import cell_counts, clean, fit_fills
+from purser.plans.manifest.cleaning import manifest_fills, merge_and_clean
 from purser.plans.manifest.features import mark_observed, with_features
-from purser.plans.manifest.merging import merge_counted
 from purser.plans.updates.corrections import PassengerStore
 from purser.plans.updates.refresh import refresh_report
 from purser.schema import HEADERS, ID
@@ -60,9 +59,8 @@ def predict(
     weights_path, fills_path = child(model, "weights"), child(model, "fill_values.json")
     fills = None if refit else read_note(spark, fills_path)
     reused = bool(fills)
-    merged = merge_counted(inputs)
-    fills = fills or fit_fills(cell_counts(merged))
-    passengers = scorable(mark_observed(with_features(clean(merged, fills)), inputs.unlabelled))
+    fills = fills or manifest_fills(inputs)
+    passengers = scorable(mark_observed(with_features(merge_and_clean(inputs, fills))))
 
     if not reused:
         training = passengers.where("is_observed")

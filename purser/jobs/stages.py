@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from purser.jobs import paths
 from purser.operators.cleaning import cast_columns
-from purser.operators.frequencies import row_counts
+from purser.operators.frequencies import row_counts, value_counts
 from purser.operators.imputation import FillValues
 from purser.plans.manifest import cleaning, features, merging, report
 from purser.plans.manifest.charts import CHARTS, write_charts
@@ -71,21 +71,18 @@ def clean(
     With `strict`, an unreadable number stops the job before anything is written.
     """
     rows = _read_merged(spark, merged)
-    counts = cleaning.cell_counts(rows, (*NUMBER_TYPES, *cleaning.MODE_FILLED))
-    column, occurrences = F.col("column_name"), F.col("occurrences")
-    raw_rows, unreadable = counts.agg(
-        F.sum(F.when(column == "age", occurrences)),
-        F.sum(F.when(is_rejected(column, F.col("value")), occurrences)),
-    ).first()
-    if strict and unreadable:
-        raise UnreadableCellsError(f"{merged} has {unreadable} unreadable number cells")
+    column, occurrences, seen = F.col("column_name"), F.col("occurrences"), Observation()
+    counts = value_counts(rows, (*NUMBER_TYPES, *cleaning.MODE_FILLED)).observe(
+        seen,
+        F.sum(F.when(column == "age", occurrences)).alias("raw_rows"),
+        F.sum(F.when(is_rejected(column, F.col("value")), occurrences)).alias("unreadable_cells"),
+    )
     fills = cleaning.fit_fills(counts)
-    return {
-        "raw_rows": raw_rows or 0,
-        "cleaned_rows": write_csv(cleaning.clean(rows, fills), output),
-        "unreadable_cells": unreadable or 0,
-        **fill_report(fills),
-    }
+    found = {name: count or 0 for name, count in seen.get.items()}
+    if strict and (unreadable := found["unreadable_cells"]):
+        raise UnreadableCellsError(f"{merged} has {unreadable} unreadable number cells")
+    cleaned_rows = write_csv(cleaning.clean(rows, fills), output)
+    return found | {"cleaned_rows": cleaned_rows} | fill_report(fills)
 
 
 def process(

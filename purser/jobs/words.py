@@ -10,7 +10,7 @@ from purser.plans.words.table_words import count_words, describe_words
 from purser.sources import folders
 from purser.sources.csv_files import read_csv, write_csv
 from purser.sources.scratch import checkpoint
-from purser.sources.tables import is_parquet, read_lines, spread_if_small, write_lines
+from purser.sources.tables import is_parquet, read_lines, spread, write_lines
 
 PREVIEW_ROWS = 30
 
@@ -54,7 +54,7 @@ def word_report(
     """Write and show the word-length report of plain text; never overwrite an earlier one."""
     if folders.exists(spark, output):
         raise FileExistsError(f"{output} exists already")
-    figures = checkpoint(corpus.word_report(spread_if_small(read_lines(spark, text), text)))
+    figures = checkpoint(corpus.word_report(read_lines(spark, text)))
     write_lines(figures.select("report"), output)
     report = figures.first().asDict()
     print(report.pop("report"))
@@ -64,8 +64,8 @@ def word_report(
 def _read_cells(spark: SparkSession, path: str) -> DataFrame:
     # Line ends only separate words, so the files of a folder may mix them.
     if is_parquet(spark, path):
-        return spread_if_small(spark.read.parquet(path), path)
-    return spread_if_small(read_csv(spark, path, line_end=None), path)
+        return spread(spark.read.parquet(path), path)
+    return read_csv(spark, path, line_end=None)
 
 
 def _write_figure(spark: SparkSession, table: str, output: str, name: str) -> Report:

@@ -7,9 +7,9 @@ from purser.functions.features import bucketize, flag, level_number, log_scale
 from purser.functions.statistics import clamp, hashed_uniform
 from purser.operators.chained_equations import Target, impute_chained, pool
 from purser.operators.frequencies import frequent_values, marginals
-from purser.plans.manifest.cleaning import clean
+from purser.plans.manifest.cleaning import merge_and_clean
 from purser.plans.manifest.features import AGE_BOUNDS, AGE_GROUPS, with_features
-from purser.plans.manifest.merging import load_inputs, merge_counted
+from purser.plans.manifest.merging import load_inputs
 from purser.plans.manifest.report import REPORT_GROUPS, REPORT_KEY, REPORT_TABLES, ReportTable
 from purser.schema import ID
 from purser.sources.scratch import checkpoint_observed
@@ -121,5 +121,5 @@ def pooled_report(imputed: DataFrame, chains: int = CHAINS) -> DataFrame:
 
 def multiple_imputation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report tables pooled over five model-based fillings, with 95% intervals."""
-    unfilled = clean(merge_counted(load_inputs(spark, data_dir)), fills=None)
+    unfilled = merge_and_clean(load_inputs(spark, data_dir), fills=None)
     return pooled_report(imputations(unfilled))

@@ -2,12 +2,17 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from purser.operators.frequencies import medians
 from purser.operators.joins import lookup
-from purser.sources.scratch import checkpoint_observed, checkpoint_summary
+from purser.sources.scratch import checkpoint_observed, checkpoint_sized
+
+_FIGURES = "cuts long, kept long, removed long, mean double, sd double, min double, max double"
 
 
 def sigma_clip(
@@ -16,17 +21,27 @@ def sigma_clip(
     """Cut the values beyond `sigmas` sample deviations from their group's mean, again and again.
 
     Takes value counts and gives one row per group: the `cuts` that removed something, the `kept`
-    and `removed` values, and the `mean`, `sd`, `min` and `max` of those kept. What is kept is
-    always a range, so a group's state is one row, and a pass visits only the groups still moving.
+    and `removed` values, and the `mean`, `sd`, `min` and `max` of those kept. Counts that are
+    measured to be small are clipped group by group in memory; others take an aggregation per cut.
     """
-    value = F.col("value")
-    counts = checkpoint_summary(counts.select(*by, value, "occurrences")).dropna(subset="value")
+    if sigmas < 1:
+        raise ValueError("cutting at less than one deviation could leave no value")
+    counts, size = checkpoint_sized(counts.select(*by, "value", "occurrences").dropna(subset="value"))
+    clip = _clip_in_memory if size.is_small else _clip_by_aggregation
+    return clip(counts, by, sigmas, max_cuts).withColumn("cuts", F.col("cuts").cast("int"))
+
+
+def _clip_by_aggregation(
+    counts: DataFrame, by: Sequence[str], sigmas: float, max_cuts: int
+) -> DataFrame:
+    """What is kept is always a range, so a group's state is one row."""
 
     def is_outlier(candidate: Column) -> Column:
         return F.abs(candidate - F.col("mean")) > sigmas * F.col("sd")
 
     will_cut = (is_outlier(F.col("min")) | is_outlier(F.col("max"))) & (F.col("cuts") < max_cuts)
     will_cut = will_cut.eqNullSafe(True)
+    stays = F.col("value").between(F.col("min"), F.col("max")) & ~is_outlier(F.col("value"))
 
     remaining = lookup(counts, medians(counts, by, "origin"), by)
     groups = _describe(remaining, by, size=F.sum("occurrences"), cuts=F.lit(0))
@@ -35,9 +50,8 @@ def sigma_clip(
         if not seen["moving"]:
             removed = (F.col("size") - F.col("kept")).alias("removed")
             return groups.select(*by, "cuts", "kept", removed, "mean", "sd", "min", "max")
-        in_range = value.between(F.col("min"), F.col("max")) & ~is_outlier(value)
-        remaining = lookup(counts, groups.where(will_cut), by, "inner").where(in_range)
-        moved = _describe(remaining, by, size=F.max("size"), cuts=F.max("cuts") + 1)
+        remaining = lookup(counts, groups.where(will_cut), by, "inner", rows_per_key="kept")
+        moved = _describe(remaining.where(stays), by, size=F.max("size"), cuts=F.max("cuts") + 1)
         groups = groups.where(~will_cut).union(moved).hint("rebalance")
 
 
@@ -56,3 +70,26 @@ def _describe(values: DataFrame, by: Sequence[str], size: Column, cuts: Column)
         low.alias("min"),
         high.alias("max"),
     )
+
+
+def _clip_in_memory(
+    counts: DataFrame, by: Sequence[str], sigmas: float, max_cuts: int
+) -> DataFrame:
+    def clip(group: pa.Table) -> pa.Table:
+        values, weights = group["value"].to_numpy(), group["occurrences"].to_numpy()
+        size = weights.sum()
+        for cuts in range(max_cuts + 1):
+            kept = weights.sum()
+            mean = weights @ values / kept if len(values) > 1 else values[0]
+            sd = np.sqrt(weights @ (values - mean) ** 2 / max(kept - 1, 1))
+            outlying = np.abs(values - mean) > sigmas * sd
+            if cuts == max_cuts or not outlying.any():
+                break
+            values, weights = values[~outlying], weights[~outlying]
+        figures = (cuts, kept, size - kept, mean, sd, values.min(), values.max())
+        keys = [group[name][:1] for name in by]
+        return pa.table([*keys, *[[figure] for figure in figures]], schema.names)
+
+    schema = StructType([*counts.select(*by).schema, *StructType.fromDDL(_FIGURES)])
+    clipped = counts.groupBy(*by).applyInArrow(clip, schema)
+    return clipped.withColumn("sd", F.when(F.col("kept") > 1, F.col("sd")))

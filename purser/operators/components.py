@@ -1,15 +1,22 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by repeated contraction.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of edges never grows, and long chains shrink geometrically. A node's smallest neighbour is
-an aggregate, so a hub is never gathered in one task.
+In each step every node moves into one of its neighbours, or stays, and the edges follow. Choosing
+that neighbour by a fresh hash shrinks any graph geometrically, however long its chains are
+(Bögeholz et al., "In-database connected component analysis", 2020). The choice is an aggregate, so
+a hub is never gathered in one task. Once the rest is measured to be small, one task finishes it.
 """
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.operators.joins import lookup, with_group_totals
-from purser.sources.scratch import checkpoint, checkpoint_observed, written
+from purser.sources.scratch import checkpoint, checkpoint_sized, written
+
+_ENDS = ("low", "high")
 
 
 def linked_groups(holdings: DataFrame, member: str, link: str) -> DataFrame:
@@ -17,55 +24,83 @@ def linked_groups(holdings: DataFrame, member: str, link: str) -> DataFrame:
 
     Takes (member, link) rows, where a null link connects nothing, and gives one row per member
     with `group`, its group's smallest member, and `group_size`. No pairs of members are formed:
-    a link is represented by its smallest holder, and only members with several links make edges.
+    each holder of a link is tied to the link's smallest holder alone.
     """
-    holdings = checkpoint(holdings.select(member, link))
-    anchors = (
-        holdings.dropna(subset=link)
-        .groupBy(link)
-        .agg(F.min(member).alias("anchor"), F.max(member).alias("last"))
-        .where("anchor < last")
-        .drop("last")
+    holdings = written(holdings.select(member, link), "holdings")
+    held = holdings.where(F.col(link).isNotNull())
+    shared_links = (
+        held.groupBy(link)
+        .agg(F.min(member).alias("anchor"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
     )
-    anchored = checkpoint(lookup(holdings, anchors, [link]).select(member, "anchor"))
-    homes = checkpoint(
-        anchored.groupBy(member).agg(F.min("anchor").alias("home"), F.max("anchor").alias("last"))
+    ties = lookup(held, shared_links, [link], "inner", rows_per_key="holders")
+    labels = checkpoint(component_labels(ties.select(member, "anchor")).toDF(member, "label"))
+    groups = with_group_totals(labels, ["label"], group=F.min(member), group_size=F.count("*"))
+    loners = holdings.select(member, F.col(member).alias("group"), F.lit(1).alias("group_size"))
+    return (
+        loners.unionByName(groups.drop("label"))
+        .groupBy(member)
+        .agg(F.min("group").alias("group"), F.max("group_size").alias("group_size"))
     )
-    bridges = lookup(anchored, homes.where("home < last"), [member], "inner")
-    roots = component_roots(bridges.where("home < anchor").select("anchor", "home"))
-    grouped = lookup(homes, roots.toDF("home", "root"), ["home"]).select(
-        member, F.coalesce("root", "home", member).alias("group")
-    )
-    return with_group_totals(checkpoint(grouped), ["group"], group_size=F.count("*"))
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
-    """For a two-column edge list, each `node` with the smallest node of its component as `root`.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """For a two-column edge list, each `node` that has a neighbour, with its component's `label`.
 
-    The roots themselves get no row.
+    The label is one of the component's nodes.
     """
-    node, root = F.col("node"), F.col("root")
-    edges = edges.select(
-        F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
+    steps = []
+    edges, size = checkpoint_sized(_simple_graph(edges))
+    while not size.is_small:
+        moves, moves_size = checkpoint_sized(_moves(edges, len(steps)))
+        for end in _ENDS:
+            targets = moves.withColumnRenamed("node", end)
+            moved = lookup(edges, targets, [end], "inner", rows_per_key="degree", size=moves_size)
+            edges = moved.withColumn(end, F.col("target")).select(*_ENDS)
+        edges, size = checkpoint_sized(_simple_graph(edges))
+        steps.append(moves)
+
+    labels = _label_small_graph(edges)
+    for moves in reversed(steps):
+        labelled = lookup(moves, labels.withColumnRenamed("node", "target"), ["target"])
+        labels = labelled.select("node", F.coalesce("label", "target").alias("label"))
+    return labels
+
+
+def _simple_graph(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its lower to its higher end, without loops."""
+    ordered = edges.select(F.least(*edges.columns), F.greatest(*edges.columns)).toDF(*_ENDS)
+    return ordered.where(F.col("low") < F.col("high")).distinct()
+
+
+def _moves(edges: DataFrame, step: int) -> DataFrame:
+    """Each `node` with its `degree` and its `target`, the first of itself and its neighbours.
+
+    Every other step goes by the nodes' own order instead of a hash. A hub tends to be the smallest
+    of many nodes, so it then takes in all its neighbours at once.
+    """
+    ranks = [F.xxhash64(end, F.lit(step)) if step % 2 else F.col(end) for end in _ENDS]
+    first_end = F.when(ranks[0] < ranks[1], F.col("low")).otherwise(F.col("high"))
+    return (
+        edges.withColumn("node", F.explode(F.array(*_ENDS)))
+        .groupBy("node")
+        .agg(F.min_by(first_end, F.least(*ranks)).alias("target"), F.count("*").alias("degree"))
     )
-    edges = written(edges.where(node > root).distinct(), "edges")
-    while True:
-        # Large star: every edge moves its lower end on to that end's own smallest neighbour.
-        lowest = edges.groupBy(node.alias("lower_end")).agg(F.min(root).alias("lowest"))
-        hopping = lookup(edges, lowest.withColumnRenamed("lower_end", "root"), ["root"])
-        hopped, seen = checkpoint_observed(hopping, hops=F.count("lowest"))
-        edges = hopped.select(node, F.coalesce("lowest", root).alias("root"))
-
-        # Small star: a node keeps only its smallest neighbour and hands it the others.
-        forks = Observation()
-        is_fork = root != F.col("lowest")
-        edges = written(
-            with_group_totals(edges, ["node"], lowest=F.min(root))
-            .groupBy(F.when(is_fork, root).otherwise(node).alias("higher"), "lowest")
-            .agg(F.bool_or(is_fork).alias("forked"))
-            .observe(forks, F.count_if("forked").alias("count"))
-            .select(F.col("higher").alias("node"), F.col("lowest").alias("root")),
-            "edges",
-        )
-        if not seen["hops"] and not forks.get["count"]:
-            return edges
+
+
+def _label_small_graph(edges: DataFrame) -> DataFrame:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (received := list(batches)):
+            return
+        encoded = pa.concat_arrays(pa.concat_batches(received).columns).dictionary_encode()
+        nodes, ends = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes), dtype=ends.dtype)
+        while ends.size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+            ends = root[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        yield pa.record_batch({"node": nodes, "label": nodes.take(root)})
+
+    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "label").schema)

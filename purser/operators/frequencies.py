@@ -51,10 +51,10 @@ def marginals(
     return grouped.agg(name.alias("column_name"), *aggregates).withColumn("group_value", text)
 
 
-def mode_of(value: str = "value") -> Column:
+def mode_of(value: Column) -> Column:
     """Aggregate over counts: the most frequent non-null value, the smallest among ties."""
-    candidate = F.struct(-F.col("occurrences"), F.col(value).alias("value"))
-    return F.min(F.when(F.col(value).isNotNull(), candidate))["value"]
+    candidate = F.struct(-F.col("occurrences"), value.alias("value"))
+    return F.min(F.when(value.isNotNull(), candidate))["value"]
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], n: int) -> dict[str, list]:

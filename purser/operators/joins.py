@@ -1,19 +1,51 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A hot key is salted: its rows are spread over many tasks, and their partners are copied to each.
+"""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.sources.scratch import checkpoint_sized
+from purser.sources.scratch import Size, checkpoint_sized
 
 # A key is hot above this many rows. The heaviest hot keys are salted; every other key then holds
-# less than a thousandth of the rows and is joined as it is.
+# about a thousandth of the rows at most and is joined as it is.
 HOT_KEY_ROWS = 100_000
 SALTED_KEYS = 1_000
 SALTS = 1_024
 
+# The sketches that find hot keys are merged in this many tasks.
+_SKETCH_GROUPS = 64
+
+
+def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or inner join in which either side may repeat a key any number of times.
+
+    Null matches nothing. One pass over the key columns finds the keys that give many rows, and
+    each of those is spread on the side where it is more frequent.
+    """
+    _check_join(left, right, [key], how)
+    value = F.col(key)
+    right = right.where(value.isNotNull())
+    on_left, on_right = _frequent_keys(left.select(key), right.select(key))
+    hot = {k for k in on_left | on_right if (on_left[k] or 1) * (on_right[k] or 1) > HOT_KEY_ROWS}
+    if not hot:
+        return left.join(right, key, how)
+
+    from_right = {k for k in hot if on_right[k] > on_left[k]}
+    spread_right = value.isNotNull() & value.isin(from_right)
+    spread_left = value.isNull() | value.isin(hot - from_right - {None})
+    left = _salted(left, "_salt", spread=spread_left, copied=spread_right)
+    right = _salted(right, "_salt", spread=spread_right, copied=spread_left)
+    joined = left.join(right.withColumn("_found", F.lit(True)), [key, "_salt"], how)
+    # A copied left row is known to have partners, though perhaps not under every salt.
+    return joined.where(F.col("_found") | ~spread_right).drop("_salt", "_found")
+
 
 def lookup(
     rows: DataFrame,
@@ -22,37 +54,33 @@ def lookup(
     how: str = "left",
     *,
     rows_per_key: str | None = None,
+    size: Size | None = None,
 ) -> DataFrame:
     """Join rows, however skewed, to a table with few rows per key. Null matches null.
 
-    The table is computed once and measured. Within the session's broadcast limit it is broadcast
-    and the rows stay where they are. Beyond it both sides are shuffled, with hot keys salted.
-    `rows_per_key` names a table column that already counts each key's rows, which saves the pass
-    that finds the hot keys. `how` is "left" or "inner".
+    The table is stored and measured, unless that was done before and gave `size`. Within the
+    session's broadcast limit it is broadcast and the rows stay where they are. Beyond it both sides
+    are shuffled, with hot keys salted. `rows_per_key` names a table column that already counts each
+    key's rows, which saves the pass that finds the hot keys. `how` is "left" or "inner".
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
-    for key in keys:
-        if rows.schema[key].dataType != table.schema[key].dataType:
-            raise ValueError(f"key {key!r} has different types on the two sides")
-
+    _check_join(rows, table, keys, how)
+    if size is None:
+        table, size = checkpoint_sized(table)
     table_keys = {key: f"_table_{key}" for key in keys}
-    table, size = checkpoint_sized(table.withColumnsRenamed(table_keys))
+    table = table.withColumnsRenamed(table_keys)
     matches = [F.col(key).eqNullSafe(F.col(table_key)) for key, table_key in table_keys.items()]
     if size.bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), matches, how).drop(*table_keys.values())
 
     row_hash, table_hash = F.xxhash64(*keys), F.xxhash64(*table_keys.values())
     if rows_per_key is None:
-        hot = _hot_hashes(rows.groupBy(row_hash).count())
+        [heaviest] = _frequent_keys(rows.select(row_hash))
     else:
-        hot = _hot_hashes(table.select(table_hash, rows_per_key))
-    if hot:
-        # The partition number also separates exact copies, and a retried task gets the same one.
-        salt = F.when(row_hash.isin(hot), F.spark_partition_id() % SALTS).otherwise(0)
-        last_salt = F.when(table_hash.isin(hot), SALTS - 1).otherwise(0)
-        rows = rows.withColumn("_salt", salt)
-        table = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        by_rows = table.select(table_hash, rows_per_key).orderBy(F.desc(rows_per_key))
+        heaviest = dict(by_rows.take(SALTED_KEYS))
+    if hot := [key_hash for key_hash, count in heaviest.items() if count > HOT_KEY_ROWS]:
+        rows = _salted(rows, "_salt", spread=row_hash.isin(hot), copied=F.lit(False))
+        table = _salted(table, "_table_salt", spread=F.lit(False), copied=table_hash.isin(hot))
         matches.append(F.col("_salt") == F.col("_table_salt"))
     joined = rows.join(table.hint("merge"), matches, how)
     return joined.drop("_salt", "_table_salt", *table_keys.values())
@@ -76,6 +104,33 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 
-def _hot_hashes(rows_by_hash: DataFrame) -> list[int]:
-    hot = rows_by_hash.toDF("key_hash", "rows").where(F.col("rows") > HOT_KEY_ROWS)
-    return [key.key_hash for key in hot.orderBy(F.desc("rows")).take(SALTED_KEYS)]
+def _check_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> None:
+    if how not in ("left", "inner"):
+        raise ValueError(f'the join is "left" or "inner", not {how!r}')
+    for key in keys:
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise ValueError(f"key {key!r} has different types on the two sides")
+
+
+def _salted(df: DataFrame, name: str, *, spread: Column, copied: Column) -> DataFrame:
+    """Add a salt: one of many for `spread` rows, every one for `copied` rows, else 0."""
+    # The partition number also separates exact copies, and a retried task gets the same one.
+    own_salt = F.when(spread, F.spark_partition_id() % SALTS).otherwise(0)
+    salts = F.when(copied, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(name))
+    return df.withColumn(name, own_salt).withColumn(name, F.explode(salts))
+
+
+def _frequent_keys(*sides: DataFrame) -> list[Counter]:
+    """For each one-column table, the estimated rows of its most frequent values, from sketches."""
+    tagged = [side.toDF("key").withColumn("side", F.lit(index)) for index, side in enumerate(sides)]
+    sketch = F.call_function("approx_top_k", F.col("key"), F.lit(SALTED_KEYS), F.lit(SALTED_KEYS))
+    estimates = (
+        reduce(DataFrame.union, tagged)
+        .groupBy("side", F.spark_partition_id() % _SKETCH_GROUPS)
+        .agg(sketch.alias("top"))
+        .select("side", F.inline("top"))
+    )
+    totals = [Counter() for _ in sides]
+    for side, key, rows in estimates.collect():
+        totals[side][key] += rows
+    return [Counter(dict(total.most_common(SALTED_KEYS))) for total in totals]

@@ -3,22 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purser.operators.joins import lookup
-from purser.operators.reshape import COPIES_PER_RUN, repeat_rows
-from purser.sources.scratch import checkpoint_observed
+from purser.operators.joins import balanced_join, lookup
 
 COPIES = "copies"
 
 
-def attach_counted_labels(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
-    """Give each row once per distinct label of its key, with the label's repeats in `copies`.
-
-    A key that is frequent on both sides thus costs the sum of its rows instead of their product.
-    A row without a label comes once, with a null label.
-    """
-    return lookup(rows, _counted(labels, key), [key]).fillna(1, [COPIES])
-
-
 def attach_labels(
     rows: DataFrame, labels: DataFrame, key: str, how: str = "left", *, unique: bool = False
 ) -> DataFrame:
@@ -26,15 +15,20 @@ def attach_labels(
 
     With `unique`, a key that has several label rows is an error instead.
     """
-    counted, seen = checkpoint_observed(_counted(labels, key), most_copies=F.max(COPIES))
-    if unique:
-        per_key = counted.groupBy(key).agg(F.sum(COPIES).alias(COPIES))
-        if repeated := per_key.where(F.col(COPIES) > 1).first():
-            raise ValueError(f"{key} {repeated[key]} has {repeated[COPIES]} labels")
-    attached = lookup(rows, counted, [key], how).fillna(1, [COPIES])
-    return repeat_rows(attached, COPIES, spread=(seen["most_copies"] or 0) > COPIES_PER_RUN)
-
-
-def _counted(labels: DataFrame, key: str) -> DataFrame:
-    keyed = labels.where(F.col(key).isNotNull())
-    return keyed.groupBy(*labels.columns).agg(F.count("*").alias(COPIES))
+    if unique and (repeated := _repeated_keys(labels, key).first()):
+        raise ValueError(f"{key} {repeated[key]} has {repeated[COPIES]} labels")
+    return balanced_join(rows, labels, key, how)
+
+
+def with_label_copies(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """Add `copies`, the number of rows that `attach_labels` would make of each row.
+
+    Only repeated labels take part in this join, and a key that is frequent on both sides costs the
+    sum of its rows instead of their product.
+    """
+    return lookup(rows, _repeated_keys(labels, key), [key]).fillna(1, [COPIES])
+
+
+def _repeated_keys(labels: DataFrame, key: str) -> DataFrame:
+    counted = labels.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(COPIES))
+    return counted.where(F.col(COPIES) > 1)

@@ -1,4 +1,4 @@
-"""Matching columns by name, stacking tables, and repeating or completing rows."""
+"""Matching columns by name, stacking tables, and completing summaries."""
 
 import json
 from collections.abc import Sequence
@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-# The most copies that are made from one row in one go.
-COPIES_PER_RUN = 1_000
-
 
 def align_to(df: DataFrame, columns: Sequence[str], what: str = "the table") -> DataFrame:
     """Select columns by name, ignoring case and underscores; stop if one is lacking."""
@@ -39,18 +36,9 @@ def stack(*tables: DataFrame, widen: bool = False) -> DataFrame:
     return reduce(DataFrame.union, aligned, tables[0])
 
 
-def repeat_rows(df: DataFrame, copies: str, *, spread: bool = False) -> DataFrame:
-    """Give every row as many times as its `copies` column says (at least 1), without that column.
-
-    Large counts are cut into runs, so no array grows with them. `spread` deals the runs out to all
-    tasks first, so that no task has to make all copies of one row.
-    """
-    count = F.col(copies)
-    runs = df.withColumn("_from", F.explode(F.sequence(F.lit(1), count, F.lit(COPIES_PER_RUN))))
-    if spread:
-        runs = runs.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    run = F.sequence("_from", F.least(count, F.col("_from") + (COPIES_PER_RUN - 1)))
-    return runs.withColumn("_copy", F.explode(run)).drop(copies, "_from", "_copy")
+def stack_ragged(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables under all their columns; what a table lacks is null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

@@ -20,22 +20,11 @@ def tokens(df: DataFrame, text: str, tokenizer: Tokenizer, by: Sequence[str] = (
     return df.select(*by, F.explode(tokenizer(F.col(text))).alias("word"))
 
 
-def piece_counts(df: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count each raw `piece` of text between spaces. No word of either tokenizer spans a space."""
-    pieces = df.select(*by, F.explode(F.split(text, " ")).alias("piece"))
-    return pieces.groupBy(*by, "piece").count()
-
-
 def word_counts(
     df: DataFrame, text: str, tokenizer: Tokenizer, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The `count` of each `word`, for a whole text or a few large groups.
-
-    Running text repeats itself, so pieces are counted first and each distinct piece is tokenized
-    once. For many small groups, count `tokens` directly.
-    """
-    words = tokens(piece_counts(df, text, by), "piece", tokenizer, [*by, "count"])
-    return words.groupBy(*by, "word").agg(F.sum("count").alias("count"))
+    """The `count` of each `word`. Each task counts its own first, so a hot word costs one row."""
+    return tokens(df, text, tokenizer, by).groupBy(*by, "word").count()
 
 
 def word_lengths(df: DataFrame, text: str, tokenizer: Tokenizer) -> DataFrame:

@@ -11,7 +11,7 @@ from purser.functions.csv_text import data_records, field_text, header_record, s
 from purser.operators.joins import with_group_totals
 from purser.plans.manifest.merging import Inputs, as_input
 from purser.schema import HEADERS, INPUT_COLUMNS
-from purser.sources.scratch import checkpoint
+from purser.sources.scratch import checkpoint, written
 from purser.sources.tables import load_spread
 
 DELIVERIES_TABLE = "manifest_files"
@@ -68,8 +68,8 @@ def records(files: DataFrame) -> DataFrame:
 
 
 def accepted_inputs(files: DataFrame) -> Inputs:
-    """The records of the files that pass, as the three inputs of a manifest."""
-    rows = records(with_verdict(files).where("accepted"))
+    """The records of the files that pass, parsed once, as the three inputs of a manifest."""
+    rows = written(records(with_verdict(files).where("accepted")), "records")
     return Inputs(*[as_input(rows.where(F.col("folder") == kind), kind) for kind in Inputs._fields])
 
 

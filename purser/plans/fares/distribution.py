@@ -5,10 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.cells import read_number
+from purser.operators.cleaning import cast_columns
 from purser.operators.clipping import sigma_clip
 from purser.operators.frequencies import quantiles, value_counts
-from purser.operators.imputation import DEFAULT_NUMBER
+from purser.operators.imputation import approximate_medians
 from purser.operators.joins import lookup
 from purser.operators.ranking import top_n
 from purser.plans.manifest.cleaning import MEDIAN_FILLED, clean_passengers, typed_passengers
@@ -21,8 +21,7 @@ WHISKER_REACH = 1.5
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 TOP_FARES = 10
 
-# An approximate quantile is off by at most one part in this many of its rank range.
-MEDIAN_ACCURACY = 1_000
+# An approximate percentile is off by at most one part in this many of the values.
 PERCENTILE_ACCURACY = 5_000
 
 
@@ -48,22 +47,9 @@ def age_fare_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The age and fare fill values from mergeable sketches: one scan, and no value is shuffled."""
-
-    def summary(name: str):
-        median = F.percentile_approx(name, 0.5, MEDIAN_ACCURACY)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.coalesce(median, F.lit(DEFAULT_NUMBER)).alias("median"),
-        )
-
-    return (
-        merge_passengers(spark, data_dir)
-        .select(*[read_number(F.col(name), "double").alias(name) for name in MEDIAN_FILLED])
-        .agg(F.array(*map(summary, MEDIAN_FILLED)).alias("summaries"))
-        .select(F.inline("summaries"))
-    )
+    """The age and fare fill values from mergeable sketches, to within 0.1% of their rank."""
+    typed = cast_columns(merge_passengers(spark, data_dir), dict.fromkeys(MEDIAN_FILLED, "double"))
+    return approximate_medians(typed, MEDIAN_FILLED)
 
 
 def fare_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,37 +1,36 @@
 """Cleaning: null the markers, type the numbers, fill gaps and keep one row per passenger."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.cells import is_missing
+from purser.functions.cells import is_missing, read_number
+from purser.functions.ordering import nulls_last, with_sort_field
 from purser.operators.cleaning import canonicalize, cast_columns, normalize_nulls
 from purser.operators.frequencies import value_counts
 from purser.operators.imputation import FillValues, fill_values
-from purser.operators.labels import COPIES
-from purser.operators.ranking import dedupe
-from purser.plans.manifest.merging import Inputs, load_input, load_inputs, merge_counted
-from purser.schema import CELLS, ID, NUMBER_TYPES
-from purser.sources.scratch import checkpoint_summary
+from purser.operators.labels import COPIES, with_label_copies
+from purser.operators.reshape import stack, stack_ragged
+from purser.plans.manifest.merging import Inputs, load_input, load_inputs
+from purser.schema import CELLS, COLUMNS, ID, NUMBER_TYPES
 
 MEDIAN_FILLED = ("age", "fare")
 MODE_FILLED = ("cabin", "embarked")
 FILLED = MEDIAN_FILLED + MODE_FILLED
 
 
-def cell_counts(merged: DataFrame, columns: Sequence[str] = FILLED) -> DataFrame:
-    """How often each raw text stands in each column of `merge` or `merge_counted`.
+def fit_fills(counts: DataFrame) -> FillValues:
+    """The median age and fare and the most frequent cabin and port, from counts of raw cells.
 
-    Whatever is then asked about a text is asked once, not once per row.
+    Counting first means that a text is judged and parsed once, not once per row.
     """
-    weight = COPIES if COPIES in merged.columns else None
-    return checkpoint_summary(value_counts(merged, columns, weight=weight))
+    return fill_values(counts.where(~is_missing(F.col("value"))), MEDIAN_FILLED, MODE_FILLED)
 
 
-def fit_fills(counts: DataFrame) -> FillValues:
-    """The median age and fare and the most frequent cabin and port, from `cell_counts`."""
-    return fill_values(counts.where(~is_missing(F.col("value"))), MEDIAN_FILLED, MODE_FILLED)
+def manifest_fills(inputs: Inputs) -> FillValues:
+    """The fill values of the merged manifest, without building its rows."""
+    unlabelled = with_label_copies(inputs.unlabelled, inputs.labels, ID)
+    rows = stack(unlabelled, inputs.labelled.withColumn(COPIES, F.lit(1)), widen=True)
+    return fit_fills(value_counts(rows, FILLED, weight=COPIES))
 
 
 def clean_cells(rows: DataFrame, fills: FillValues | None = None) -> DataFrame:
@@ -45,30 +44,67 @@ def clean_cells(rows: DataFrame, fills: FillValues | None = None) -> DataFrame:
 def clean(merged: DataFrame, fills: FillValues | None) -> DataFrame:
     """Clean the cells and keep one row per id, null being an id.
 
-    The row kept is the smallest by its cleaned cells, nulls last, so it never depends on the
-    order or the partitioning of the input.
+    The row kept is the smallest by its cleaned cells, nulls last, so it never depends on the order
+    or the partitioning of the input. Each task passes on one row per id, however hot the id is.
+    """
+    smallest = F.min(nulls_last(CELLS)).alias("entry")
+    kept = clean_cells(merged, fills).groupBy(ID).agg(smallest)
+    return kept.select(ID, *[f"entry.{name}" for name in CELLS])
+
+
+def merge_and_clean(inputs: Inputs, fills: FillValues | None) -> DataFrame:
+    """The rows of `clean(merge(inputs))`, each marked `is_labelled`, `is_unlabelled` or both.
+
+    The smallest of an id's backfilled rows is its smallest unlabelled row with its smallest label.
+    So the join and the choice of a row fold into one aggregation, and labels multiply nothing.
     """
-    cleaned = clean_cells(merged.select(ID, *CELLS), fills)
-    return dedupe(cleaned, [ID], [F.asc_nulls_last(name) for name in CELLS])
+    from_labelled = F.col("source") == "labelled"
+    entries = clean_cells(_by_source(inputs.labelled, inputs.unlabelled), fills).select(
+        ID,
+        F.when(from_labelled, nulls_last(CELLS)).alias("labelled"),
+        F.when(~from_labelled, nulls_last(CELLS)).alias("unlabelled"),
+    )
+    labels = inputs.labels.where(F.col(ID).isNotNull()).select(
+        ID, read_number(F.col("survived"), NUMBER_TYPES["survived"]).alias("label")
+    )
+    smallest = [F.min(name).alias(name) for name in ("labelled", "unlabelled", "label")]
+    origins = {f"is_{name}": F.col(name).isNotNull() for name in ("labelled", "unlabelled")}
+    backfilled = with_sort_field(F.col("unlabelled"), "survived", F.col("label"))
+    return (
+        stack_ragged(entries, labels)
+        .groupBy(ID)
+        .agg(*smallest)
+        .withColumns(origins | {"entry": F.least("labelled", backfilled)})
+        .select(ID, *[f"entry.{name}" for name in CELLS], *origins)
+    )
 
 
-def merge_and_clean(inputs: Inputs) -> tuple[DataFrame, FillValues]:
-    """The cleaned passengers of a manifest, and the values that their gaps were filled with."""
-    merged = merge_counted(inputs)
-    fills = fit_fills(cell_counts(merged))
-    return clean(merged, fills), fills
+def cleaned_with_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned passengers of a data folder, marked as by `merge_and_clean`."""
+    inputs = load_inputs(spark, data_dir)
+    return merge_and_clean(inputs, manifest_fills(inputs))
 
 
 def clean_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged manifest with typed cells, filled gaps and one row per passenger."""
-    cleaned, _ = merge_and_clean(load_inputs(spark, data_dir))
-    return cleaned
+    """The merged manifest with typed cells, filled gaps and one row per passenger.
+
+    The job `purser.jobs.stages.clean` does the same from a stored folder to a stored folder.
+    """
+    return cleaned_with_origin(spark, data_dir).select(*COLUMNS)
+
+
+def raw_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of both passenger tables as it stands, with its `source`."""
+    return _by_source(*[load_input(spark, data_dir, kind) for kind in ("labelled", "unlabelled")])
 
 
 def typed_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of both passenger tables with typed cells, but nothing filled or removed."""
-    labelled, unlabelled = (
-        load_input(spark, data_dir, kind).select(F.lit(kind).alias("source"), "*")
-        for kind in ("labelled", "unlabelled")
+    return clean_cells(raw_passengers(spark, data_dir))
+
+
+def _by_source(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
+    return stack_ragged(
+        labelled.select(F.lit("labelled").alias("source"), "*"),
+        unlabelled.select(F.lit("unlabelled").alias("source"), "*"),
     )
-    return clean_cells(labelled.unionByName(unlabelled, allowMissingColumns=True))

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from purser.functions.features import bucketize, extract, first_char, flag, sum_plus
 from purser.operators.imputation import DEFAULT_TEXT
 from purser.operators.ranking import sort_with_positions
-from purser.plans.manifest.cleaning import clean_passengers
-from purser.plans.manifest.merging import load_input
+from purser.plans.manifest.cleaning import clean_passengers, cleaned_with_origin
 from purser.schema import FEATURE_TYPES, ID
 
 # The title stands between the comma after the surname and the next period.
@@ -41,22 +40,22 @@ def with_features(cleaned: DataFrame) -> DataFrame:
 
 
 def process_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cleaned passenger with family size, title, age and fare group, and deck."""
+    """Every cleaned passenger with family size, title, age and fare group, and deck.
+
+    The job `purser.jobs.stages.process` does the same from a stored folder to a stored folder.
+    """
     return with_features(clean_passengers(spark, data_dir))
 
 
-def mark_observed(processed: DataFrame, unlabelled: DataFrame) -> DataFrame:
-    """Add `is_unlabelled`, and `is_observed` for an outcome of 0 or 1 that no label supplied."""
-    unlabelled_ids = unlabelled.select(ID).distinct().withColumn("is_unlabelled", F.lit(True))
-    marked = processed.join(unlabelled_ids, ID, "left").fillna(False, ["is_unlabelled"])
+def mark_observed(passengers: DataFrame) -> DataFrame:
+    """Add `is_observed` to rows of `merge_and_clean`: an outcome of 0 or 1 that is no label."""
     observed = F.col("survived").isin(0, 1) & F.col(ID).isNotNull() & ~F.col("is_unlabelled")
-    return marked.withColumn("is_observed", observed.eqNullSafe(True))
+    return passengers.withColumn("is_observed", observed.eqNullSafe(True))
 
 
 def observed_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed passengers of a data folder, marked by `mark_observed`."""
-    unlabelled = load_input(spark, data_dir, "unlabelled")
-    return mark_observed(process_passengers(spark, data_dir), unlabelled)
+    return mark_observed(with_features(cleaned_with_origin(spark, data_dir)))
 
 
 def export(processed: DataFrame) -> DataFrame:
@@ -65,5 +64,5 @@ def export(processed: DataFrame) -> DataFrame:
 
 
 def sorted_passenger_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All processed passengers, numbered in id order."""
+    """All processed passengers, numbered in id order, as `purser.jobs.stages.export` writes them."""
     return export(process_passengers(spark, data_dir))

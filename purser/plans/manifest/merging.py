@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from purser.functions.cells import read_number
 from purser.operators.joins import lookup
-from purser.operators.labels import COPIES, attach_counted_labels, attach_labels
+from purser.operators.labels import attach_labels
 from purser.operators.reshape import align_to, stack
 from purser.schema import ID, INPUT_COLUMNS, UNLABELLED_COLUMNS
 from purser.sources.tables import load
@@ -68,17 +68,11 @@ def merge(inputs: Inputs, *, mark_source: bool = False) -> DataFrame:
     return stack(observed, backfilled)
 
 
-def merge_counted(inputs: Inputs) -> DataFrame:
-    """The rows of `merge`, with the repeats of a label left as a count in `copies`.
+def merge_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One manifest of all passengers, with supplied outcomes where none were observed.
 
-    Cleaning needs only that count, so it never pays for multiplied rows.
+    The job `purser.jobs.stages.merge` does the same from any three paths to a stored folder.
     """
-    observed = inputs.labelled.withColumn(COPIES, F.lit(1).cast("bigint"))
-    return stack(observed, attach_counted_labels(inputs.unlabelled, inputs.labels, ID))
-
-
-def merge_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One manifest of all passengers, with supplied outcomes where none were observed."""
     return merge(load_inputs(spark, data_dir))
 
 

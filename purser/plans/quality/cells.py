@@ -1,7 +1,5 @@
 """Profiles of the manifest's cells: what is missing, what is unreadable and what is frequent."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +7,12 @@ from purser.functions.cells import is_missing, is_unreadable
 from purser.functions.features import names_where
 from purser.operators.frequencies import mode_of, value_counts
 from purser.operators.joins import with_group_totals
-from purser.operators.labels import COPIES
-from purser.operators.reshape import complete
+from purser.operators.reshape import complete, stack
 from purser.plans.manifest.cleaning import FILLED, typed_passengers
-from purser.plans.manifest.merging import INPUT_TABLES, load_input, load_inputs, merge_counted
+from purser.plans.manifest.merging import INPUT_TABLES, load_input, load_inputs
+from purser.plans.quality.identity import rows_per_id
 from purser.schema import ID, INPUT_COLUMNS, NUMBER_TYPES
-from purser.sources.scratch import checkpoint_summary
+from purser.sources.scratch import checkpoint
 
 CATEGORIES = ("sex", "ticket", "cabin", "embarked")
 
@@ -36,13 +34,37 @@ def is_rejected(column_name: Column, cell: Column) -> Column:
 
 
 def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text in a number column on which strict typing would fail, with a first passenger."""
+    """Every text in a number column of the merged rows on which strict typing would fail.
+
+    The few rejected cells are found in the inputs, and only they are then multiplied as merging
+    would. The job `purser.jobs.stages.quarantine` sets the rows that hold them aside.
+    """
+    inputs = load_inputs(spark, data_dir)
+    labelled, unlabelled, labels = map(_rejected_by_id, inputs)
+    partners = rows_per_id(unlabelled=inputs.unlabelled, labels=inputs.labels)
+    copies = F.when(F.col("column_name") == "survived", F.col("unlabelled_rows")).otherwise(
+        F.greatest("label_rows", F.lit(1))
+    )
+    backfilled = (
+        stack(unlabelled, labels)
+        .join(partners, ID, "left")
+        .withColumn("cells", F.col("cells") * copies)
+        .where(F.col("cells") > 0)
+    )
     return (
-        merge_counted(load_inputs(spark, data_dir))
-        .unpivot([ID, COPIES], list(NUMBER_TYPES), "column_name", "raw_value")
-        .where(is_rejected(F.col("column_name"), F.col("raw_value")))
+        stack(labelled, backfilled)
         .groupBy("column_name", "raw_value")
-        .agg(F.sum(COPIES).alias("cells"), F.min(ID).alias("first_passenger_id"))
+        .agg(F.sum("cells").alias("cells"), F.min(ID).alias("first_passenger_id"))
+    )
+
+
+def _rejected_by_id(table: DataFrame) -> DataFrame:
+    numbers = [name for name in NUMBER_TYPES if name in table.columns]
+    return (
+        table.unpivot(ID, numbers, "column_name", "raw_value")
+        .where(is_rejected(F.col("column_name"), F.col("raw_value")))
+        .groupBy(ID, "column_name", "raw_value")
+        .agg(F.count("*").alias("cells"))
     )
 
 
@@ -64,20 +86,16 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "distinct_values": F.count(length),
     }
     key = ["table_name", "column_name"]
-    profile = reduce(DataFrame.union, counts).groupBy(*key).agg(
-        *[tally.alias(name) for name, tally in tallies.items()],
-        F.min(length).alias("min_length"),
-        F.max(length).alias("max_length"),
-    )
+    figures = tallies | {"min_length": F.min(length), "max_length": F.max(length)}
+    profile = stack(*counts).groupBy(*key).agg(*[f.alias(name) for name, f in figures.items()])
     return complete(profile, key, expected, zeros=list(tallies))
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of sex, ticket, cabin and port with its share, and each column's mode."""
     counts = value_counts(typed_passengers(spark, data_dir), CATEGORIES).dropna(subset="value")
-    with_totals = with_group_totals(
-        checkpoint_summary(counts), ["column_name"], total=F.sum("occurrences"), mode=mode_of()
-    )
+    totals = {"total": F.sum("occurrences"), "mode": mode_of(F.col("value"))}
+    with_totals = with_group_totals(checkpoint(counts), ["column_name"], **totals)
     return with_totals.select(
         *counts.columns,
         (F.col("occurrences") / F.col("total")).alias("share"),

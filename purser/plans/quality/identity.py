@@ -1,26 +1,25 @@
 """Passenger ids: where they occur, how often, and whether their entries agree."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.features import names_where
 from purser.operators.frequencies import marginals, mode_of
 from purser.operators.joins import lookup
+from purser.operators.reshape import stack
 from purser.plans.manifest.cleaning import typed_passengers
-from purser.plans.manifest.merging import ROW_COUNTS, load_input
+from purser.plans.manifest.merging import ROW_COUNTS, load_inputs
 from purser.schema import CELLS, COLUMNS, ID
 
 
-def rows_per_id(spark: SparkSession, data_dir: str, kinds: tuple[str, ...]) -> DataFrame:
+def rows_per_id(**inputs: DataFrame) -> DataFrame:
     """One row per non-null id, with its number of rows in each of the given inputs."""
-    ids = [load_input(spark, data_dir, kind).select(ID, F.lit(kind).alias("in")) for kind in kinds]
+    ids = [table.select(ID, F.lit(kind).alias("input")) for kind, table in inputs.items()]
     return (
-        reduce(DataFrame.union, ids)
+        stack(*ids)
         .where(F.col(ID).isNotNull())
         .groupBy(ID)
-        .agg(*[F.count_if(F.col("in") == kind).alias(ROW_COUNTS[kind]) for kind in kinds])
+        .agg(*[F.count_if(F.col("input") == kind).alias(ROW_COUNTS[kind]) for kind in inputs])
     )
 
 
@@ -28,7 +27,7 @@ def id_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the ids of the three inputs overlap, and how many rows merging will make of them."""
     labelled, unlabelled, labels = map(F.col, ROW_COUNTS.values())
     return (
-        rows_per_id(spark, data_dir, tuple(ROW_COUNTS))
+        rows_per_id(**load_inputs(spark, data_dir)._asdict())
         .groupBy(*[(F.col(rows) > 0).alias(f"in_{kind}") for kind, rows in ROW_COUNTS.items()])
         .agg(
             F.count("*").alias("ids"),
@@ -64,5 +63,6 @@ def consolidate_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     votes = marginals(
         entries.where(~is_single), CELLS, [F.count("*").alias("occurrences")], [ID, "row_count"]
     )
-    merged = votes.groupBy(ID, "row_count").agg(*[mode_of(name).alias(name) for name in CELLS])
+    winners = [mode_of(F.col(name)).alias(name) for name in CELLS]
+    merged = votes.groupBy(ID, "row_count").agg(*winners)
     return entries.where(is_single).fillna(1, ["row_count"]).unionByName(merged)

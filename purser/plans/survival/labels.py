@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.operators.raking import rake
-from purser.plans.manifest.cleaning import clean_cells
-from purser.plans.manifest.features import observed_passengers, process_passengers
+from purser.plans.manifest.cleaning import clean_cells, cleaned_with_origin
+from purser.plans.manifest.features import observed_passengers
 from purser.plans.manifest.merging import load_input
 from purser.plans.manifest.report import SURVIVAL
-from purser.plans.quality.identity import rows_per_id
 from purser.schema import ID
 
 WEIGHTING_COLUMNS = ("sex", "pclass", "age_group", "embarked")
@@ -18,14 +17,13 @@ WEIGHTING_SWEEPS = 20
 def survival_by_label_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival by sex, split into observed outcomes, backfilled ones and ids that are both."""
     source = (
-        F.when(F.col("unlabelled_rows") == 0, "observed")
-        .when(F.col("labelled_rows") == 0, "backfilled")
-        .otherwise("mixed")
+        F.when(F.col(ID).isNull() | (F.col("is_labelled") & F.col("is_unlabelled")), "mixed")
+        .when(F.col("is_labelled"), "observed")
+        .otherwise("backfilled")
     )
     total, *outcomes = SURVIVAL.aggregates()
     return (
-        process_passengers(spark, data_dir)
-        .join(rows_per_id(spark, data_dir, ("labelled", "unlabelled")), ID, "left")
+        cleaned_with_origin(spark, data_dir)
         .groupBy(source.alias("label_source"), "sex")
         .agg(total, F.count_if(F.col("survived").isNull()).alias("without_outcome"), *outcomes)
     )

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from purser.operators.imputation import FillValues
 from purser.operators.ranking import dedupe
-from purser.plans.manifest.cleaning import clean_cells, merge_and_clean
+from purser.plans.manifest.cleaning import clean_cells, manifest_fills, merge_and_clean
 from purser.plans.manifest.merging import Inputs, load_inputs
 from purser.schema import CLEANED, COLUMNS, ID, MERGED
 from purser.sources.batches import KeyedTable
@@ -55,10 +55,10 @@ class PassengerStore:
         """Clean a manifest and store it."""
         if self.exists():
             raise ValueError("the passenger store exists already")
-        cleaned, fills = merge_and_clean(inputs)
+        fills = manifest_fills(inputs)
         write_note(self._spark, self._fills_path, fills)
         no_update = {name: F.lit(None).cast(kind) for name, kind in VERSION_TYPES.items()}
-        self._table.replace(cleaned.withColumns(no_update), 0)
+        self._table.replace(merge_and_clean(inputs, fills).withColumns(no_update), 0)
 
     def merge(self, updates: DataFrame) -> dict[str, int]:
         """Apply each passenger's latest update unless a newer one is stored; report the effect.

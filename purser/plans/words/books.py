@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from purser.functions.words import unicode_words
 from purser.operators.joins import lookup
 from purser.operators.ranking import top_n
-from purser.operators.text import tokens, vocabulary_stats, word_counts
+from purser.operators.text import vocabulary_stats, word_counts
 from purser.plans.words.corpus import CORPUS_TABLE, load_corpus
 from purser.sources.scratch import checkpoint, checkpoint_observed
 from purser.sources.tables import load, load_spread
@@ -18,8 +18,7 @@ SKETCH_BITS = 14
 
 
 def _book_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    words = tokens(load_corpus(spark, data_dir), "line", unicode_words, ["book_id"])
-    return words.groupBy("book_id", "word").count()
+    return word_counts(load_corpus(spark, data_dir), "line", unicode_words, ["book_id"])
 
 
 def _with_word_stats(groups: DataFrame, counts: DataFrame, key: str) -> DataFrame:

@@ -3,16 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from purser.functions.features import flag
 from purser.functions.words import TOKENIZERS, ascii_words, unicode_words
 from purser.operators.ranking import top_n, with_running_totals
-from purser.operators.text import (
-    length_stats,
-    piece_counts,
-    vocabulary_lengths,
-    word_counts,
-    word_lengths,
-)
+from purser.operators.text import length_stats, vocabulary_lengths, word_counts, word_lengths
 from purser.sources.scratch import checkpoint_observed
 from purser.sources.tables import load_spread
 
@@ -78,8 +71,8 @@ def text_word_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least a thousandth of the corpus.
 
-    The counts are in fact exact. Counting raw pieces spares most of the tokenizing, which a sketch
-    fed with every word could not do.
+    The counts are in fact exact: tokenizing costs more than counting, and after each task's own
+    count only its vocabulary is shuffled, so a sketch would save little.
     """
     counts = word_counts(load_corpus(spark, data_dir), "line", unicode_words)
     counts, seen = checkpoint_observed(counts, total=F.sum("count"))
@@ -90,22 +83,18 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _words_by_tokenizer(lines: DataFrame) -> DataFrame:
-    """Partial counts of each `word` under each `tokenizer`, from one pass over the text."""
-    readings = [
-        F.struct(F.lit(name).alias("tokenizer"), tokenizer(F.col("piece")).alias("words"))
-        for name, tokenizer in TOKENIZERS.items()
-    ]
-    pieces = piece_counts(lines, "line").select("count", F.inline(F.array(*readings)))
-    return pieces.select("tokenizer", F.explode("words").alias("word"), "count")
+    """Each occurrence of a `word` under each `tokenizer`, from one pass over the text."""
+    readings = [tokenizer(F.col("line")).alias(name) for name, tokenizer in TOKENIZERS.items()]
+    return (
+        lines.select(*readings)
+        .unpivot([], list(TOKENIZERS), "tokenizer", "words")
+        .select("tokenizer", F.explode("words").alias("word"))
+    )
 
 
 def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full distribution of word lengths under both tokenizers."""
-    counts = (
-        _words_by_tokenizer(load_corpus(spark, data_dir))
-        .groupBy("tokenizer", "word")
-        .agg(F.sum("count").alias("count"))
-    )
+    counts = _words_by_tokenizer(load_corpus(spark, data_dir)).groupBy("tokenizer", "word").count()
     # The window sees one row per length, not per word.
     whole = Window.partitionBy("tokenizer")
     occurrences = F.sum("occurrences")
@@ -115,10 +104,7 @@ def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the two tokenizers count differently."""
-    counts = [
-        F.sum(flag(F.col("tokenizer") == name) * F.col("count")).alias(f"{name}_count")
-        for name in TOKENIZERS
-    ]
+    counts = [F.count_if(F.col("tokenizer") == name).alias(f"{name}_count") for name in TOKENIZERS]
     return (
         _words_by_tokenizer(load_corpus(spark, data_dir))
         .groupBy("word")

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from purser.functions.words import ascii_words
 from purser.operators.reshape import complete
-from purser.operators.text import length_stats, row_to_line, tokens, vocabulary_stats, word_lengths
+from purser.operators.text import (
+    length_stats,
+    row_to_line,
+    vocabulary_stats,
+    word_counts,
+    word_lengths,
+)
 from purser.plans.deliveries.records import read_manifest_files
 from purser.schema import COLUMNS
 from purser.sources.tables import load_spread
@@ -16,7 +22,7 @@ ALL_COLUMNS = "all"
 
 def count_words(table: DataFrame) -> DataFrame:
     """How often each word occurs in any cell."""
-    return tokens(row_to_line(table), "line", ascii_words).groupBy("word").count()
+    return word_counts(row_to_line(table), "line", ascii_words)
 
 
 def describe_words(table: DataFrame) -> DataFrame:
@@ -49,9 +55,8 @@ def word_standard_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics of the delivered files, for each column and for all of them together."""
     cells = read_manifest_files(spark, data_dir).unpivot([], list(COLUMNS), "column_name", "cell")
-    by_column = tokens(cells, "cell", ascii_words, ["column_name"]).groupBy("column_name", "word")
     counts = (
-        by_column.count()
+        word_counts(cells, "cell", ascii_words, ["column_name"])
         .withColumn("column_name", F.explode(F.array("column_name", F.lit(ALL_COLUMNS))))
         .groupBy("column_name", "word")
         .agg(F.sum("count").alias("count"))

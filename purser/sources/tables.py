@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from purser.sources import folders
 from purser.sources.csv_files import header_line_end, read_csv, write_csv
 
-# Below this many stored bytes per core, a Parquet input seldom has a row group for every core.
-_SMALL_BYTES_PER_CORE = 16 << 20
+# Stored bytes per core below which a scan is too small to be split among all cores, and above which
+# it surely is.
+_UNSPLIT_BYTES_PER_CORE = 2 << 20
+_SPLIT_BYTES_PER_CORE = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,15 +23,24 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, for work that costs much more than reading it."""
-    return spread_if_small(load(spark, data_dir, name), table_path(data_dir, name))
+    return spread(load(spark, data_dir, name), table_path(data_dir, name))
 
 
-def spread_if_small(df: DataFrame, path: str) -> DataFrame:
-    """Deal a small input out to all cores. A large one is split by its scan and left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if folders.stored_bytes(df.sparkSession, path) < cores * _SMALL_BYTES_PER_CORE:
-        return df.repartition(cores)
-    return df
+def spread(df: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of a Parquet path out to all cores if its scan would leave most of them idle.
+
+    That happens with small inputs and with those that have few row groups, never with large ones.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    bytes_per_core = folders.stored_bytes(spark, path) / cores
+    if bytes_per_core > _SPLIT_BYTES_PER_CORE:
+        return df
+    if bytes_per_core > _UNSPLIT_BYTES_PER_CORE:
+        busy_tasks = spark.read.parquet(path).groupBy(F.spark_partition_id()).count().take(cores)
+        if len(busy_tasks) > cores / 2:
+            return df
+    return df.repartition(cores)
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
@@ -57,7 +68,7 @@ def write_table(df: DataFrame, path: str) -> None:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One `line` per row, from plain text files or from a Parquet table with that column."""
     if is_parquet(spark, path):
-        return spark.read.parquet(path).select("line")
+        return spread(spark.read.parquet(path).select("line"), path)
     return spark.read.text(path).toDF("line")
 
 

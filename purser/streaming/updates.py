@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 from purser.functions.cells import read_number
 from purser.operators.imputation import FillValues
 from purser.operators.kpis import group_kpis
-from purser.plans.manifest.cleaning import cell_counts, clean_cells, fit_fills
+from purser.plans.manifest.cleaning import clean_cells, manifest_fills
 from purser.plans.manifest.features import with_features
-from purser.plans.manifest.merging import Inputs, load_inputs, merge_counted
+from purser.plans.manifest.merging import Inputs, load_inputs
 from purser.plans.manifest.report import MEASURE_TYPES, SURVIVAL_AND_MEANS
 from purser.plans.updates.corrections import UPDATES_TABLE, VERSION_TYPES
 from purser.schema import CLEANED, ID, PROCESSED
@@ -51,7 +51,7 @@ class ProcessedUpdates:
         path = child(self._output, "fill_values.json")
         fills = read_note(self._spark, path)
         if fills is None:
-            fills = fit_fills(cell_counts(merge_counted(manifest())))
+            fills = manifest_fills(manifest())
             write_note(self._spark, path, fills)
         return fills
 

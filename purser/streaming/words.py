@@ -7,12 +7,12 @@ from pyspark.sql.types import StructType
 
 from purser.functions.words import ascii_words, unicode_words
 from purser.operators.reshape import literal_table
-from purser.operators.text import length_stats, tokens
+from purser.operators.text import length_stats, word_counts
 from purser.plans.words.corpus import CORPUS_TABLE
 from purser.sources.batches import BatchLog, KeyedTable
 from purser.sources.folders import child
 from purser.sources.scratch import scratch_folder
-from purser.sources.tables import spread_if_small, table_path
+from purser.sources.tables import spread, table_path
 from purser.streaming.runner import read_stream, start_batches
 
 
@@ -26,7 +26,7 @@ class LiveWordCounts:
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream with a `line` column."""
-        counts = tokens(lines, "line", ascii_words).groupBy("word").count()
+        counts = word_counts(lines, "line", ascii_words)
         return start_batches(counts, "update", self._counts.upsert, self._output, every)
 
     def read(self) -> DataFrame:
@@ -66,7 +66,7 @@ class LiveWordLengths:
 
 def _corpus_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, CORPUS_TABLE)
-    return spread_if_small(read_stream(spark, path), path)
+    return spread(read_stream(spark, path), path)
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     """Make every size check fail, so that few rows take the paths that are meant for many."""
-    monkeypatch.setattr(scratch, "SMALL_TABLE_ROWS", -1)
+    monkeypatch.setattr(scratch, "SMALL_TABLE_ROWS", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(joins, "SALTS", 16)
     settings = {
