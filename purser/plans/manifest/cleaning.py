@@ -75,6 +75,7 @@ def merge_and_clean(inputs: Inputs, fills: FillValues | None) -> DataFrame:
         .groupBy(ID)
         .agg(*smallest)
         .withColumns(origins | {"entry": F.least("labelled", backfilled)})
+        .where(F.col("is_labelled") | F.col("is_unlabelled"))
         .select(ID, *[f"entry.{name}" for name in CELLS], *origins)
     )
 
