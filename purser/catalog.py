@@ -1,159 +1,113 @@
-"""Every query by name. A query takes a session and a folder of Parquet tables."""
+"""Every query by name. A query takes a session and a data folder and returns a DataFrame."""
 
-from purser.jobs.chain import manifest_files_to_stats, single_session_run
-from purser.models.ages import impute_age_learned
-from purser.models.importance import survival_feature_importance
-from purser.models.logistic import survival_cross_validation, survival_logistic_model
-from purser.models.multiple_imputation import multiple_imputation_stats
-from purser.models.prediction import predict_survival
-from purser.models.segments import passenger_segments
-from purser.plans.companions.parties import travel_parties
-from purser.plans.companions.tickets import family_outcomes, ticket_companions
-from purser.plans.deliveries.column_types import infer_manifest_schema
-from purser.plans.deliveries.hand_off import csv_round_trip
-from purser.plans.deliveries.records import read_manifest_files, validate_manifest_files
-from purser.plans.fares.distribution import (
-    age_fare_quartiles,
-    fare_outlier_clipping,
-    fare_percentiles_approx,
-    fill_medians_approx,
-    top_fares_by_port,
-)
-from purser.plans.manifest.charts import chart_series
-from purser.plans.manifest.cleaning import clean_passengers, typed_passengers
-from purser.plans.manifest.features import process_passengers, sorted_passenger_export
-from purser.plans.manifest.merging import attach_labels_checked, merge_passengers
-from purser.plans.manifest.report import survival_stats_tables
-from purser.plans.quality.cells import (
-    category_value_counts,
-    column_profile,
-    missing_patterns,
-    rejected_cells,
-)
-from purser.plans.quality.drift import labelled_unlabelled_drift
-from purser.plans.quality.filling import imputation_impact, impute_age_by_group
-from purser.plans.quality.identity import (
-    consolidate_duplicates,
-    duplicate_conflicts,
-    id_reconciliation,
-)
-from purser.plans.survival.associations import feature_correlations, survival_associations
-from purser.plans.survival.breakdowns import (
-    name_word_survival,
-    survival_by_derived_features,
-    survival_by_fare_decile,
-    survival_cube,
-)
-from purser.plans.survival.labels import (
-    sex_rule_evaluation,
-    survival_by_label_source,
-    survival_reweighting,
-)
-from purser.plans.updates.corrections import upsert_passenger_updates
-from purser.plans.updates.refresh import refresh_survival_stats
-from purser.plans.words.books import (
-    document_word_stats,
-    top_words_by_book,
-    vocabulary_size_approx,
-    word_stats_by_book,
-)
-from purser.plans.words.corpus import (
-    frequent_words_approx,
-    text_word_ranks,
-    text_word_report,
-    tokenizer_differences,
-    top_words,
-    word_length_histogram,
-)
-from purser.plans.words.table_words import (
-    manifest_word_stats,
-    word_count,
-    word_mean,
-    word_median,
-    word_standard_deviation,
-)
-from purser.streaming.backfill import stream_label_backfill
-from purser.streaming.ingest import stream_manifest_ingest
-from purser.streaming.updates import (
-    stream_current_survival,
-    stream_daily_update_quality,
-    stream_process_updates,
-)
-from purser.streaming.words import stream_word_count, stream_word_length_stats
+from purser.jobs import chain
+from purser.models import ages, importance, logistic, multiple_imputation, prediction, segments
+from purser.plans.companions import parties, tickets
+from purser.plans.deliveries import column_types, hand_off, records
+from purser.plans.fares import distribution
+from purser.plans.manifest import charts, cleaning, features, merging, report
+from purser.plans.quality import cells, drift, filling, identity, plausibility
+from purser.plans.survival import associations, breakdowns, labels
+from purser.plans.updates import changes, corrections, refresh
+from purser.plans.words import books, corpus, table_words
+from purser.streaming import backfill, ingest, updates, words
 
-_ALL = (
-    age_fare_quartiles,
-    attach_labels_checked,
-    category_value_counts,
-    chart_series,
-    clean_passengers,
-    column_profile,
-    consolidate_duplicates,
-    csv_round_trip,
-    document_word_stats,
-    duplicate_conflicts,
-    family_outcomes,
-    fare_outlier_clipping,
-    fare_percentiles_approx,
-    feature_correlations,
-    fill_medians_approx,
-    frequent_words_approx,
-    id_reconciliation,
-    imputation_impact,
-    impute_age_by_group,
-    impute_age_learned,
-    infer_manifest_schema,
-    labelled_unlabelled_drift,
-    manifest_files_to_stats,
-    manifest_word_stats,
-    merge_passengers,
-    missing_patterns,
-    multiple_imputation_stats,
-    name_word_survival,
-    passenger_segments,
-    predict_survival,
-    process_passengers,
-    read_manifest_files,
-    refresh_survival_stats,
-    rejected_cells,
-    sex_rule_evaluation,
-    single_session_run,
-    sorted_passenger_export,
-    stream_current_survival,
-    stream_daily_update_quality,
-    stream_label_backfill,
-    stream_manifest_ingest,
-    stream_process_updates,
-    stream_word_count,
-    stream_word_length_stats,
-    survival_associations,
-    survival_by_derived_features,
-    survival_by_fare_decile,
-    survival_by_label_source,
-    survival_cross_validation,
-    survival_cube,
-    survival_feature_importance,
-    survival_logistic_model,
-    survival_reweighting,
-    survival_stats_tables,
-    text_word_ranks,
-    text_word_report,
-    ticket_companions,
-    tokenizer_differences,
-    top_fares_by_port,
-    top_words,
-    top_words_by_book,
-    travel_parties,
-    typed_passengers,
-    upsert_passenger_updates,
-    validate_manifest_files,
-    vocabulary_size_approx,
-    word_count,
-    word_length_histogram,
-    word_mean,
-    word_median,
-    word_standard_deviation,
-    word_stats_by_book,
-)
+TOPICS = {
+    "Manifest chain": (
+        merging.merge_passengers,
+        merging.attach_labels_checked,
+        cleaning.typed_passengers,
+        cleaning.clean_passengers,
+        features.process_passengers,
+        features.sorted_passenger_export,
+        report.survival_stats_tables,
+        charts.chart_series,
+        chain.single_session_run,
+        chain.manifest_files_to_stats,
+    ),
+    "Delivered files": (
+        records.read_manifest_files,
+        records.validate_manifest_files,
+        column_types.infer_manifest_schema,
+        hand_off.csv_round_trip,
+    ),
+    "Data quality": (
+        cells.column_profile,
+        cells.rejected_cells,
+        cells.category_value_counts,
+        cells.missing_patterns,
+        plausibility.implausible_values,
+        identity.id_reconciliation,
+        identity.duplicate_conflicts,
+        identity.consolidate_duplicates,
+        filling.imputation_impact,
+        filling.filled_share_by_group,
+        filling.impute_age_by_group,
+        drift.labelled_unlabelled_drift,
+    ),
+    "Survival": (
+        breakdowns.survival_cube,
+        breakdowns.survival_by_derived_features,
+        breakdowns.survival_by_fare_decile,
+        breakdowns.name_word_survival,
+        associations.survival_associations,
+        associations.feature_correlations,
+        labels.survival_by_label_source,
+        labels.sex_rule_evaluation,
+        labels.supplied_label_agreement,
+        labels.survival_reweighting,
+    ),
+    "Fares and companions": (
+        distribution.age_fare_quartiles,
+        distribution.fill_medians_approx,
+        distribution.fare_percentiles_approx,
+        distribution.top_fares_by_port,
+        distribution.fare_outlier_clipping,
+        tickets.ticket_companions,
+        tickets.family_outcomes,
+        parties.travel_parties,
+    ),
+    "Words": (
+        table_words.word_count,
+        table_words.word_mean,
+        table_words.word_median,
+        table_words.word_standard_deviation,
+        table_words.manifest_word_stats,
+        corpus.text_word_report,
+        corpus.top_words,
+        corpus.text_word_ranks,
+        corpus.frequent_words_approx,
+        corpus.word_length_histogram,
+        corpus.tokenizer_differences,
+        books.word_stats_by_book,
+        books.top_words_by_book,
+        books.vocabulary_size_approx,
+        books.document_word_stats,
+    ),
+    "Corrections": (
+        changes.correction_changes,
+        corrections.upsert_passenger_updates,
+        refresh.refresh_survival_stats,
+    ),
+    "Streams": (
+        ingest.stream_manifest_ingest,
+        backfill.stream_label_backfill,
+        updates.stream_process_updates,
+        updates.stream_current_survival,
+        updates.stream_daily_update_quality,
+        words.stream_word_count,
+        words.stream_word_length_stats,
+    ),
+    "Models": (
+        logistic.survival_logistic_model,
+        logistic.survival_cross_validation,
+        prediction.predict_survival,
+        prediction.prediction_calibration,
+        importance.survival_feature_importance,
+        ages.impute_age_learned,
+        multiple_imputation.multiple_imputation_stats,
+        segments.passenger_segments,
+    ),
+}
 
-QUERIES = {query.__name__: query for query in _ALL}
+QUERIES = {query.__name__: query for queries in TOPICS.values() for query in queries}

@@ -13,6 +13,9 @@ MISSING_MARKERS = ("", "nan", "NaN", "null", "NULL", "None", "none")
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
+# The usual form of a decimal, which is too short to overflow.
+_PLAIN_DECIMAL = r"\A[0-9]{1,20}+(?:\.[0-9]*+)?\z"
+
 
 def is_missing(cell: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """True for a null and for a missing marker; never null itself."""
@@ -25,15 +28,20 @@ def null_if_missing(cell: Column, markers: Sequence[str] = MISSING_MARKERS) -> C
 
 
 def read_number(cell: Column, number_type: str) -> Column:
-    """The cell as an `int`, `bigint` or finite `double`; null if it is anything else."""
+    """The cell as an `int`, `bigint` or finite `double`; null if it is anything else.
+
+    A cheap test settles the usual cells, and only the others take the full one.
+    """
+    if number_type not in ("int", "bigint", "double"):
+        raise ValueError(f"cannot read cells as {number_type!r}: use int, bigint or double")
+    number = cell.try_cast(number_type)
     if number_type == "double":
-        number = F.when(cell.rlike(_DECIMAL), cell.try_cast(number_type))
-        return F.nullif(F.nullif(number, F.lit(inf)), F.lit(-inf))
-    if number_type in ("int", "bigint"):
-        # Most cells are a single digit, which is told without the pattern.
-        is_digit = (F.octet_length(cell) == 1) & cell.between("0", "9")
-        return F.when(is_digit | cell.rlike(_INTEGER), cell.try_cast(number_type))
-    raise ValueError(f"cannot read cells as {number_type!r}: use int, bigint or double")
+        is_usual = cell.rlike(_PLAIN_DECIMAL)
+        is_number = cell.rlike(_DECIMAL) & (F.abs(number) < inf)
+    else:
+        is_usual = (F.octet_length(cell) == 1) & cell.between("0", "9")
+        is_number = cell.rlike(_INTEGER)
+    return F.when(is_usual | is_number, number)
 
 
 def is_unreadable(cell: Column, number_type: str) -> Column:

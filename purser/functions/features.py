@@ -46,6 +46,11 @@ def log_scale(amount: Column) -> Column:
     return F.log1p(F.when(amount < 0, 0.0).otherwise(amount))
 
 
+def in_steps(value: Column, step: float) -> Column:
+    """The multiple of the step that is nearest to the value."""
+    return F.rint(value / step) * step
+
+
 def level_number(value: Column, levels: Sequence[str]) -> Column:
     """The value's place among the levels, from 1; 0 for any other value, null for null."""
     return F.array_position(F.lit(list(levels)).cast("array<string>"), value)

@@ -12,6 +12,11 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """Aggregate: the mean of values that each stand for a positive number of rows."""
+    return F.sum(value * weight) / F.sum(weight)
+
+
 def wilson_interval(hits: Column, trials: Column, z: float = Z_95) -> tuple[Column, Column]:
     """The ends of the Wilson score interval of a share; exactly 0 and 1 at the extremes."""
     centre = hits + z * z / 2

@@ -1,6 +1,5 @@
 """The whole manifest chain: stage by stage through stored folders, or in one go."""
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +17,16 @@ from purser.plans.manifest.report import REPORT_TABLES, read_report, report, wri
 from purser.schema import COLUMNS
 from purser.sources.csv_files import write_named
 from purser.sources.deliveries import read_deliveries
-from purser.sources.folders import child, is_finished, read_note, write_note
-from purser.sources.scratch import checkpoint, checkpoint_summary, scratch_folder
-from purser.sources.tables import load_spread
+from purser.sources.folders import (
+    child,
+    fingerprint,
+    is_finished,
+    read_note,
+    require_apart,
+    write_note,
+)
+from purser.sources.scratch import cached, checkpoint_summary, scratch_folder
+from purser.sources.tables import load_spread, table_path
 
 # Each stage, in order, with the folders that it writes below the chain's output folder.
 STAGE_FOLDERS = {
@@ -43,17 +49,18 @@ class StagedChain:
 
     A finished stage leaves a receipt that names the run it read from. A restart reuses a stage
     whose receipt still names the current run of the stage before it, and redoes all the others.
+    The first stage's receipt names `files_version`, which must change whenever the files do.
     """
 
-    def __init__(self, files: DataFrame, output: str):
-        self._spark, self._files, self._output = files.sparkSession, files, output
+    def __init__(self, files: DataFrame, files_version: str, output: str):
+        self._spark, self._output = files.sparkSession, output
+        self._files, self._files_version = files, files_version
 
     def run(self, only: str | None = None) -> dict[str, Report]:
         """Run what is unfinished, or else redo `only` the named stage; report stage by stage."""
         if only is not None and only not in STAGE_FOLDERS:
             raise ValueError(f"no stage {only!r}: choose from {', '.join(STAGE_FOLDERS)}")
-        source = hashlib.sha256("\n".join(sorted(self._files.inputFiles())).encode()).hexdigest()
-        reports = {}
+        source, reports = self._files_version, {}
         for stage in STAGE_FOLDERS:
             receipt = None if stage == only else self._valid_receipt(stage, source)
             reused = receipt is not None
@@ -103,11 +110,11 @@ class StagedChain:
 def run_in_one_session(inputs: Inputs, output: str) -> Report:
     """Write every output of the chain without reading any of them back."""
     fills = manifest_fills(inputs)
-    cleaned = checkpoint(merge_and_clean(inputs, fills).select(*COLUMNS))
-    processed = with_features(cleaned)
-    rows = {"merged": merge(inputs), "cleaned": cleaned, "processed": processed}
-    written = {f"{name}_rows": count for name, count in write_named(rows, output).items()}
-    tables = checkpoint_summary(report(processed))
+    with cached(merge_and_clean(inputs, fills).select(*COLUMNS)) as cleaned:
+        processed = with_features(cleaned)
+        tables = checkpoint_summary(report(processed))
+        rows = {"merged": merge(inputs), "cleaned": cleaned, "processed": processed}
+        written = {f"{name}_rows": count for name, count in write_named(rows, output).items()}
     written["stat_rows"] = sum(write_report(tables, child(output, "stats")).values())
     write_charts(tables, child(output, "charts"))
     return stages.input_counts(inputs) | written | stages.fill_report(fills)
@@ -123,8 +130,10 @@ def chain(
     stage: str | None = None,
 ) -> Report:
     """Run all unfinished stages, or one, over three folders of delivered CSV files."""
-    files = read_deliveries(spark, dict(zip(Inputs._fields, (labelled, unlabelled, labels))))
-    return StagedChain(files, output).run(stage)
+    sources = (labelled, unlabelled, labels)
+    _protect_inputs(spark, output, *sources)
+    files = read_deliveries(spark, dict(zip(Inputs._fields, sources)))
+    return StagedChain(files, fingerprint(spark, *sources), output).run(stage)
 
 
 def run_all(
@@ -135,13 +144,15 @@ def run_all(
     output: str = paths.OUTPUT,
 ) -> Report:
     """Merge, clean, process, report and chart in one session."""
+    _protect_inputs(spark, output, labelled, unlabelled, labels)
     return run_in_one_session(stages.read_inputs(spark, labelled, unlabelled, labels), output)
 
 
 def manifest_files_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report tables that the staged chain stores for the delivered files."""
     output = scratch_folder(spark, "chain")
-    StagedChain(load_spread(spark, data_dir, DELIVERIES_TABLE), output).run()
+    files_version = fingerprint(spark, table_path(spark, data_dir, DELIVERIES_TABLE))
+    StagedChain(load_spread(spark, data_dir, DELIVERIES_TABLE), files_version, output).run()
     return read_report(spark, child(output, "stats"))
 
 
@@ -150,3 +161,9 @@ def single_session_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_in_one_session(load_inputs(spark, data_dir), scratch_folder(spark, "run"))
     schema = StructType.fromDDL(RUN_COLUMNS)
     return literal_table(spark, [tuple(run[name] for name in schema.names)], schema)
+
+
+def _protect_inputs(spark: SparkSession, output: str, *inputs: str) -> None:
+    for names in STAGE_FOLDERS.values():
+        for name in names:
+            require_apart(spark, child(output, name), *inputs)

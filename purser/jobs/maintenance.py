@@ -1,17 +1,23 @@
 """Jobs that improve a manifest after its first run: corrections and predicted labels."""
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from purser.jobs import paths
 from purser.jobs.stages import Report, read_inputs
-from purser.models.prediction import fit_survival_model, scorable, with_predictions
+from purser.models.prediction import (
+    fit_survival_model,
+    scorable,
+    with_predictions,
+    write_label_file,
+)
 from purser.plans.manifest.cleaning import manifest_fills, merge_and_clean
 from purser.plans.manifest.features import mark_observed, with_features
-from purser.plans.updates.corrections import PassengerStore
+from purser.plans.updates.corrections import PassengerStore, as_updates
 from purser.plans.updates.refresh import refresh_report
-from purser.schema import HEADERS, ID
-from purser.sources.csv_files import write_csv
-from purser.sources.folders import child, read_note, write_note
+from purser.sources.folders import child, read_note, require_apart, write_note
+from purser.sources.tables import read_table
 
 
 def create_store(
@@ -28,17 +34,16 @@ def create_store(
 
 
 def upsert(spark: SparkSession, updates: str = paths.UPDATES, store: str = paths.STORE) -> Report:
-    """Merge a Parquet table of corrections and new passengers into the store."""
-    return PassengerStore(spark, store).merge(spark.read.parquet(updates))
+    """Merge a log of corrections and new passengers into the store."""
+    return PassengerStore(spark, store).merge(as_updates(read_table(spark, updates)))
 
 
 def refresh(spark: SparkSession, store: str = paths.STORE, stats: str = paths.STATS) -> Report:
     """Bring the stored report tables up to date with the store."""
     groups = refresh_report(PassengerStore(spark, store).read(), stats)
-    return {
-        "groups": groups.count(),
-        "resized_groups": groups.where("total_passengers != previous_passengers").count(),
-    }
+    is_resized = F.col("total_passengers") != F.col("previous_passengers")
+    counts = F.count("*").alias("groups"), F.count_if(is_resized).alias("resized_groups")
+    return groups.agg(*counts).first().asDict()
 
 
 def predict(
@@ -55,6 +60,7 @@ def predict(
 
     A stored model is reused, together with the fill values that it was trained with.
     """
+    require_apart(spark, output, labelled, unlabelled, labels)
     inputs = read_inputs(spark, labelled, unlabelled, labels)
     weights_path, fills_path = child(model, "weights"), child(model, "fill_values.json")
     fills = None if refit else read_note(spark, fills_path)
@@ -62,15 +68,15 @@ def predict(
     fills = fills or manifest_fills(inputs)
     passengers = scorable(mark_observed(with_features(merge_and_clean(inputs, fills))))
 
-    if not reused:
-        training = passengers.where("is_observed")
-        if training.isEmpty():
-            raise ValueError("there are no observed outcomes to learn from")
+    if reused:
+        fitted = LogisticRegressionModel.load(weights_path)
+    else:
         # The fill values are written last, so they also mark the model as complete.
         write_note(spark, fills_path, {})
-        fit_survival_model(training, weights_path)
+        fitted = fit_survival_model(passengers.where("is_observed"), weights_path)
+        if fitted is None:
+            raise ValueError("there are no observed outcomes to learn from")
         write_note(spark, fills_path, fills)
 
-    predicted = with_predictions(passengers.where("is_unlabelled"), weights_path)
-    label_file = predicted.select(ID, "predicted").toDF(HEADERS[ID], HEADERS["survived"])
-    return {"model_reused": reused, "label_rows": write_csv(label_file, output)}
+    predictions = with_predictions(passengers.where("is_unlabelled"), fitted)
+    return {"model_reused": reused, "label_rows": write_label_file(predictions, output)}

@@ -15,6 +15,7 @@ from purser.plans.manifest.merging import Inputs, as_input
 from purser.plans.quality.cells import failing_columns, is_rejected
 from purser.schema import CLEANED, NUMBER_TYPES, PROCESSED
 from purser.sources.csv_files import read_csv, write_csv, write_named
+from purser.sources.folders import child, require_apart
 from purser.sources.scratch import checkpoint_summary
 from purser.sources.tables import read_table
 
@@ -54,6 +55,7 @@ def merge(
     mark_source: bool = False,
 ) -> Report:
     """Give unlabelled passengers their outcomes and stack them with the labelled ones."""
+    require_apart(spark, output, labelled, unlabelled, labels)
     inputs = read_inputs(spark, labelled, unlabelled, labels)
     merged = merging.merge(inputs, mark_source=mark_source)
     return input_counts(inputs) | {"merged_rows": write_csv(merged, output)}
@@ -70,6 +72,7 @@ def clean(
 
     With `strict`, an unreadable number stops the job before anything is written.
     """
+    require_apart(spark, output, merged)
     rows = _read_merged(spark, merged)
     column, occurrences, seen = F.col("column_name"), F.col("occurrences"), Observation()
     counts = value_counts(rows, (*NUMBER_TYPES, *cleaning.MODE_FILLED)).observe(
@@ -89,6 +92,7 @@ def process(
     spark: SparkSession, cleaned: str = paths.CLEANED, output: str = paths.PROCESSED
 ) -> Report:
     """Derive family size, travelling alone, title, age group, fare group and deck."""
+    require_apart(spark, output, cleaned)
     read = Observation()
     rows = read_csv(spark, cleaned, CLEANED).observe(read, F.count("*").alias("rows"))
     processed_rows = write_csv(features.with_features(rows), output)
@@ -115,6 +119,7 @@ def export(
     spark: SparkSession, processed: str = paths.PROCESSED, output: str = paths.EXPORT
 ) -> Report:
     """Publish the processed passengers in id order, and show the first twenty."""
+    require_apart(spark, output, processed)
     numbered = features.export(read_csv(spark, processed, PROCESSED))
     exported_rows = write_csv(numbered, output)
     numbered.show(PREVIEW_ROWS, truncate=False)
@@ -128,8 +133,10 @@ def quarantine(
     rows = _read_merged(spark, merged).withColumn("failing_columns", failing_columns())
     is_readable = F.col("failing_columns") == ""
     typed = cast_columns(rows.where(is_readable).drop("failing_columns"), NUMBER_TYPES)
-    written = write_named({"typed": typed, "quarantine": rows.where(~is_readable)}, output)
-    return {f"{name}_rows": count for name, count in written.items()}
+    outputs = {"typed": typed, "quarantine": rows.where(~is_readable)}
+    for name in outputs:
+        require_apart(spark, child(output, name), merged)
+    return {f"{name}_rows": count for name, count in write_named(outputs, output).items()}
 
 
 def _read_merged(spark: SparkSession, folder: str) -> DataFrame:

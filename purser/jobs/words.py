@@ -19,6 +19,7 @@ def word_count(
     spark: SparkSession, table: str = paths.UNLABELLED, output: str = f"{paths.WORDS}/count"
 ) -> Report:
     """Count the words in a table's cells, and show the thirty most frequent."""
+    folders.require_apart(spark, output, table)
     counts = checkpoint(count_words(_read_cells(spark, table))).orderBy(F.desc("count"), "word")
     distinct_words = write_csv(counts, output)
     counts.show(PREVIEW_ROWS, truncate=False)
@@ -62,13 +63,14 @@ def word_report(
 
 
 def _read_cells(spark: SparkSession, path: str) -> DataFrame:
-    # Line ends only separate words, so the files of a folder may mix them.
     if is_parquet(spark, path):
         return spread(spark.read.parquet(path), path)
-    return read_csv(spark, path, line_end=None)
+    # Line ends only separate words, so the files of a folder may mix them.
+    return spread(read_csv(spark, path, line_end=None), path)
 
 
 def _write_figure(spark: SparkSession, table: str, output: str, name: str) -> Report:
+    folders.require_apart(spark, output, table)
     figure = checkpoint(describe_words(_read_cells(spark, table)).select(name))
     write_csv(figure, output)
     return figure.first().asDict()

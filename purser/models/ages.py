@@ -1,64 +1,49 @@
-"""Estimating ages from title, class, family and fare."""
+"""Estimating ages from title, class, family and fare.
+
+The model sees a few coarse traits of each passenger. Passengers with the same traits are summed
+into one cell first, so fitting reads the rows once and everything else happens on the cells.
+"""
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.features import flag, log_scale
-from purser.functions.statistics import clamp
+from purser.functions.features import flag, in_steps, log_scale
+from purser.functions.statistics import clamp, weighted_mean
 from purser.operators.joins import lookup
 from purser.plans.manifest.cleaning import typed_passengers
 from purser.plans.manifest.features import title
-from purser.schema import ID
-from purser.sources.scratch import checkpoint_observed
+from purser.schema import AGE_RANGE, ID
+from purser.sources.scratch import checkpoint_sized, checkpoint_summary
 
-YOUNGEST, OLDEST = 0.0, 100.0
 MOST_RELATIVES = 10
+LOG_FARE_STEP = 0.25
 
 # Categories enter the model as their mean age, which works for any number of values.
 MEAN_CODED = ("title", "pclass")
 
 
-def _model_inputs(overall_age: float) -> dict[str, Column]:
-    class_age = F.coalesce("pclass_age", F.lit(overall_age))
-    title_age = F.coalesce("title_age", class_age)
-    siblings, parents = (
-        F.coalesce(clamp(F.col(name), 0, MOST_RELATIVES), F.lit(0)) for name in ("sibsp", "parch")
-    )
-    plain = {
-        "class_age": class_age,
-        "female": flag(F.col("sex") == "female"),
-        "siblings": siblings,
-        "parents": parents,
-        "with_parents": flag(parents > 0),
-        "log_fare": F.coalesce(log_scale(F.col("fare")), F.lit(0.0)),
-    }
-    # Relatives aboard make a Miss younger but a Mrs older, so effects may vary with the title.
-    crossed = {f"{name}_by_title": value * title_age for name, value in plain.items()}
-    return {"title_age": title_age} | plain | crossed
-
-
 def with_estimated_age(typed: DataFrame) -> DataFrame:
     """Add `estimated_age` by least squares on the rows with a plausible age; 0 without any."""
-    training_age = F.when(F.col("age").between(YOUNGEST, OLDEST), F.col("age"))
-    rows, overall = checkpoint_observed(
-        typed.withColumn("title", title()).drop("name", "ticket", "cabin"), age=F.avg(training_age)
+    traits = _traits()
+    rows = typed.withColumns(traits | {"title": title()})
+    cells = checkpoint_summary(
+        rows.where(F.col("age").between(*AGE_RANGE))
+        .groupBy(*MEAN_CODED, *traits)
+        .agg(F.count("*").alias("passengers"), F.avg("age").alias("age"))
     )
-    if overall["age"] is None:
-        return rows.withColumn("estimated_age", F.lit(0.0))
+    mean_age = weighted_mean(F.col("age"), F.col("passengers"))
+    overall_age = cells.agg(mean_age).first()[0]
+    if overall_age is None:
+        return typed.withColumn("estimated_age", F.lit(0.0))
 
-    coded = rows
+    coded_cells = cells
     for name in MEAN_CODED:
-        means = rows.groupBy(name).agg(F.avg(training_age).alias(f"{name}_age"))
-        coded = lookup(coded, means, [name])
-    inputs = _model_inputs(overall["age"])
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    assembled = assembler.transform(coded.withColumns(inputs))
-    regression = LinearRegression(labelCol="age", solver="normal", regParam=1e-6)
-    model = regression.fit(assembled.where(training_age.isNotNull()))
-    estimate = clamp(F.col("prediction"), YOUNGEST, OLDEST)
-    return model.transform(assembled).select(*rows.columns, estimate.alias("estimated_age"))
+        codes, size = checkpoint_sized(cells.groupBy(name).agg(mean_age.alias(f"{name}_age")))
+        rows, coded_cells = (lookup(df, codes, [name], size=size) for df in (rows, coded_cells))
+    estimate = _fit(coded_cells, _terms(list(traits), overall_age))
+    return rows.select(*typed.columns, clamp(estimate, *AGE_RANGE).alias("estimated_age"))
 
 
 def impute_age_learned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +51,36 @@ def impute_age_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_estimated_age(typed_passengers(spark, data_dir)).select(
         "source", ID, "age", "estimated_age", F.coalesce("age", "estimated_age").alias("filled_age")
     )
+
+
+def _traits() -> dict[str, Column]:
+    def relatives(name: str) -> Column:
+        return F.coalesce(clamp(F.col(name), 0, MOST_RELATIVES), F.lit(0))
+
+    return {
+        "female": flag(F.col("sex") == "female"),
+        "siblings": relatives("sibsp"),
+        "parents": relatives("parch"),
+        "with_parents": flag(F.col("parch") > 0),
+        "log_fare": F.coalesce(in_steps(log_scale(F.col("fare")), LOG_FARE_STEP), F.lit(0.0)),
+    }
+
+
+def _terms(traits: list[str], overall_age: float) -> dict[str, Column]:
+    class_age = F.coalesce("pclass_age", F.lit(overall_age))
+    title_age = F.coalesce("title_age", class_age)
+    plain = {"class_age": class_age} | {name: F.col(name) for name in traits}
+    # Relatives aboard make a Miss younger but a Mrs older, so effects may vary with the title.
+    crossed = {f"{name}_by_title": value * title_age for name, value in plain.items()}
+    return {"title_age": title_age} | plain | crossed
+
+
+def _fit(cells: DataFrame, terms: dict[str, Column]) -> Column:
+    """The weighted least-squares estimate of the cells' age, as an expression over the terms."""
+    assembler = VectorAssembler(inputCols=list(terms), outputCol="features")
+    regression = LinearRegression(
+        labelCol="age", weightCol="passengers", solver="normal", regParam=1e-6
+    )
+    model = regression.fit(assembler.transform(cells.withColumns(terms)))
+    weights = model.coefficients.toArray().tolist()
+    return sum((weight * term for weight, term in zip(weights, terms.values())), model.intercept)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from purser.functions.features import level_number
-from purser.functions.statistics import hashed_uniform
+from purser.models.prediction import is_held_out
 from purser.operators.frequencies import frequent_values
 from purser.operators.reshape import literal_table
 from purser.plans.manifest.features import observed_passengers
@@ -23,7 +23,6 @@ FEATURES = NUMERIC + CATEGORICAL
 # Rarer values of a category share one level with null.
 LEVELS = 15
 TREES, DEPTH = 20, 7
-HELD_OUT_SHARE = 0.2
 SHUFFLE_BLOCK_ROWS = 2_000
 
 COLUMNS = (
@@ -39,11 +38,11 @@ def survival_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
     how much the squared error on a held-out fifth (`held_out_loss`) grows when the feature's values
     are shuffled; its standard error stands beside it. Figures are null without rows to give them.
     """
-    is_held_out = hashed_uniform(F.col(ID)) < HELD_OUT_SHARE
+    held_out = is_held_out()
     rows, sizes = checkpoint_observed(
         observed_passengers(spark, data_dir).where("is_observed").select(ID, "survived", *FEATURES),
-        training=F.count_if(~is_held_out),
-        held_out=F.count_if(is_held_out),
+        training=F.count_if(~held_out),
+        held_out=F.count_if(held_out),
     )
     importances, losses = dict.fromkeys(FEATURES), {}
     if sizes["training"]:
@@ -53,9 +52,9 @@ def survival_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
             labelCol="survived", numTrees=TREES, maxDepth=DEPTH, minInstancesPerNode=5, seed=0
         )
         # The copy has no training summary, which holds the session and cannot be sent to tasks.
-        model = Pipeline(stages=[assembler, forest]).fit(encoded.where(~is_held_out)).copy()
+        model = Pipeline(stages=[assembler, forest]).fit(encoded.where(~held_out)).copy()
         importances = dict(zip(FEATURES, model.stages[-1].featureImportances.toArray().tolist()))
-        losses = _permutation_losses(model, encoded.where(is_held_out), sizes["held_out"])
+        losses = _permutation_losses(model, encoded.where(held_out), sizes["held_out"])
 
     ranked = sorted(FEATURES, key=lambda name: (-(importances[name] or 0), name))
     table = [

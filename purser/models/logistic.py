@@ -12,7 +12,8 @@ from purser.functions.features import flag, log_scale
 from purser.operators.logistic import LogisticSpec, fit_logistic
 from purser.operators.ranking import with_running_totals
 from purser.operators.reshape import literal_table
-from purser.plans.manifest.features import observed_passengers
+from purser.plans.manifest.cleaning import cleaned_with_origin
+from purser.plans.manifest.features import CHILD_BELOW, mark_observed, with_features
 from purser.schema import ID
 from purser.sources.scratch import checkpoint
 
@@ -28,7 +29,7 @@ def terms() -> dict[str, Column]:
         "female": flag(F.col("sex") == "female"),
         "first_class": flag(F.col("pclass") == 1),
         "second_class": flag(F.col("pclass") == 2),
-        "child": flag(F.col("age") < 13),
+        "child": flag(F.col("age") < CHILD_BELOW),
         "alone": flag(F.col("is_alone") == 1),
         "large_family": flag(F.col("family_size") > 4),
         "age_decades": F.col("age") / 10,
@@ -67,6 +68,7 @@ class TrainingSet:
         """The mean log loss and the exact AUC of each model on the fold that it has not seen."""
         schema = StructType.fromDDL("penalty double, fold int, weights array<double>")
         table = [(*spec, weights.tolist()) for spec, weights in models.items()]
+        # One row per model, whatever the size of the data.
         weights = literal_table(self.rows.sparkSession, table, schema)
         linear = sum(F.col("weights")[index] * F.col(name) for index, name in enumerate(self.terms))
         counts = (
@@ -86,9 +88,15 @@ class TrainingSet:
         return {LogisticSpec(*row[:2]): row[2:] for row in figures}
 
 
+def load_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
+    """The observed passengers of a data folder."""
+    cleaned = cleaned_with_origin(spark, data_dir, through="fare")
+    return TrainingSet(mark_observed(with_features(cleaned, ["family_size", "is_alone"])))
+
+
 def survival_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate effects of sex, class, age, family and fare on the odds of survival."""
-    training, spec = TrainingSet(observed_passengers(spark, data_dir)), LogisticSpec(PENALTY)
+    training, spec = load_training_set(spark, data_dir), LogisticSpec(PENALTY)
     fitted = training.fit([spec])
     coefficients = fitted[spec].tolist() if fitted else [None] * len(training.terms)
     size = training.fold_sizes().total()
@@ -99,7 +107,7 @@ def survival_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survival_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the logistic model predicts each of five unseen folds, under three penalties."""
-    training = TrainingSet(observed_passengers(spark, data_dir))
+    training = load_training_set(spark, data_dir)
     sizes = training.fold_sizes()
     specs = [LogisticSpec(penalty, fold) for penalty in CANDIDATE_PENALTIES for fold in sizes]
     figures = training.evaluate(training.fit(specs))

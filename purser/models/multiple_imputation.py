@@ -3,20 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.features import bucketize, flag, level_number, log_scale
+from purser.functions.features import flag, level_number, log_scale
 from purser.functions.statistics import clamp, hashed_uniform
 from purser.operators.chained_equations import Target, impute_chained, pool
 from purser.operators.frequencies import frequent_values, marginals
 from purser.plans.manifest.cleaning import merge_and_clean
-from purser.plans.manifest.features import AGE_BOUNDS, AGE_GROUPS, with_features
+from purser.plans.manifest.features import with_features
 from purser.plans.manifest.merging import load_inputs
 from purser.plans.manifest.report import REPORT_GROUPS, REPORT_KEY, REPORT_TABLES, ReportTable
-from purser.schema import ID
+from purser.schema import AGE_RANGE, ID
 from purser.sources.scratch import checkpoint_observed
 
 CHAINS = 5
 SWEEPS = 4
-OLDEST = 100.0
 
 # Only this many of the most frequent decks, ports and titles are modelled.
 LEVELS = 8
@@ -25,11 +24,12 @@ LEVELS = 8
 # No report table uses the deck; an eighth table shows it.
 POOLED_TABLES = REPORT_TABLES | {"survival_by_deck": ReportTable("deck")}
 GROUPS = (*REPORT_GROUPS, "deck")
+COUNTED = ("total_passengers", "survived_count")
 
 
 def imputations(unfilled: DataFrame, chains: int = CHAINS, sweeps: int = SWEEPS) -> DataFrame:
     """Each cleaned but unfilled passenger once per `chain`, with age, fare, deck and port drawn."""
-    age, fare = clamp(F.col("age"), 0.0, OLDEST), log_scale(F.col("fare"))
+    age, fare = clamp(F.col("age"), *AGE_RANGE), log_scale(F.col("fare"))
     deck = F.when(F.col("cabin").isNotNull(), F.col("deck"))
     processed = with_features(unfilled).withColumn("deck", deck)
     rows, means = checkpoint_observed(
@@ -54,16 +54,13 @@ def imputations(unfilled: DataFrame, chains: int = CHAINS, sweeps: int = SWEEPS)
         return F.get(known, F.col(f"drawn_{name}_level").cast("int") - 1)
 
     draws = {
-        "age": clamp(F.col("drawn_years"), 0.0, OLDEST),
+        "age": clamp(F.col("drawn_years"), *AGE_RANGE),
         "fare": F.greatest(F.expm1("drawn_log_fare"), F.lit(0.0)),
         "deck": drawn_level("deck"),
         "embarked": drawn_level("embarked"),
     }
-    return (
-        drawn.withColumns({name: F.coalesce(name, draw) for name, draw in draws.items()})
-        .withColumn("age_group", bucketize(F.col("age"), AGE_BOUNDS, AGE_GROUPS))
-        .select("chain", *rows.columns)
-    )
+    filled = drawn.withColumns({name: F.coalesce(name, draw) for name, draw in draws.items()})
+    return with_features(filled, ["age_group"]).select("chain", *rows.columns)
 
 
 def _predictors(titles: list[str]) -> dict[str, Column]:
@@ -82,33 +79,44 @@ def _predictors(titles: list[str]) -> dict[str, Column]:
     return {f"predictor_{index}": value for index, value in enumerate(values)}
 
 
-def pooled_report(imputed: DataFrame, chains: int = CHAINS) -> DataFrame:
-    """One row per table, group and measure, pooled over the chains."""
+def _figures_per_chain(imputed: DataFrame) -> DataFrame:
+    """Per chain, group and `measure`, a `figure`: the estimate and its variance."""
     averaged = {
         "survival_rate_percent": F.col("survived") * 100.0,
         "avg_age": F.col("age"),
         "avg_fare": F.col("fare"),
     }
+    tallies = {"total_passengers": F.count("*"), "survived_count": F.sum("survived")}
     # Counts describe this very manifest, so they vary with the filling alone.
-    counted = {"total_passengers": F.count("*"), "survived_count": F.sum("survived")}
-    figures = {name: (total.cast("double"), F.lit(0.0)) for name, total in counted.items()} | {
-        name: (F.avg(value), F.try_divide(F.var_samp(value), F.count(value)))
-        for name, value in averaged.items()
-    }
-    columns = [
-        F.struct(estimate.alias("estimate"), variance.alias("variance")).alias(name)
-        for name, (estimate, variance) in figures.items()
-    ]
+    figures = {name: _figure(F.sum(name).cast("double"), F.lit(0.0)) for name in COUNTED}
+    for name, value in averaged.items():
+        moments = {"n": F.count(value), "sum": F.sum(value), "squares": F.sum(value * value)}
+        tallies |= {f"{name}_{moment}": tally for moment, tally in moments.items()}
+        n, total, squares = (F.sum(f"{name}_{moment}") for moment in moments)
+        mean = F.try_divide(total, n)
+        spread = F.abs(F.try_divide(squares, n) - mean * mean)
+        figures[name] = _figure(mean, F.try_divide(spread, n - 1))
+
+    cells = imputed.groupBy("chain", *GROUPS).agg(*[t.alias(name) for name, t in tallies.items()])
+    groups = marginals(cells, GROUPS, [f.alias(name) for name, f in figures.items()], by=["chain"])
+    return groups.unpivot(["column_name", "group_value"], list(figures), "measure", "figure")
+
+
+def _figure(estimate: Column, variance: Column) -> Column:
+    return F.struct(estimate.alias("estimate"), variance.alias("variance"))
+
+
+def pooled_report(imputed: DataFrame, chains: int = CHAINS) -> DataFrame:
+    """One row per table, group and measure, pooled over the chains."""
     per_group = (
-        marginals(imputed, GROUPS, columns, by=["chain"])
-        .unpivot(["column_name", "group_value"], list(figures), "measure", "figure")
+        _figures_per_chain(imputed)
         .groupBy("column_name", "group_value", "measure")
         .agg(F.collect_list("figure").alias("per_chain"))
     )
 
     # A group that some chain never drew has a count of 0 there, but no mean.
-    absent = F.when(F.col("measure").isin(*counted), chains - F.size("per_chain")).otherwise(0)
-    zero = F.struct(F.lit(0.0).alias("estimate"), F.lit(0.0).alias("variance"))
+    absent = F.when(F.col("measure").isin(*COUNTED), chains - F.size("per_chain")).otherwise(0)
+    zero = _figure(F.lit(0.0), F.lit(0.0))
     tables = [
         F.when((F.col("column_name") == table.group) & F.col("measure").isin(*table.measures), name)
         for name, table in POOLED_TABLES.items()

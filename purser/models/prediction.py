@@ -3,75 +3,126 @@
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.features import log_scale
-from purser.functions.statistics import clamp
+from purser.functions.features import flag, in_steps, log_scale
+from purser.functions.statistics import clamp, hashed_uniform, wilson_interval
 from purser.plans.manifest.features import observed_passengers
-from purser.schema import ID
-from purser.sources.scratch import checkpoint, scratch_folder
-
-# Categories, alone and crossed. They are hashed, so no list of their values is ever gathered
-# and a value that was not seen in training is no error.
-CATEGORIES = (
-    ("sex",),
-    ("pclass",),
-    ("embarked",),
-    ("title",),
-    ("family_size",),
-    ("age_group",),
-    ("fare_group",),
-    ("deck",),
-    ("sex", "pclass"),
-    ("sex", "age_group"),
-    ("pclass", "age_group"),
-)
+from purser.plans.manifest.report import REPORT_GROUPS
+from purser.schema import AGE_RANGE, HEADERS, ID
+from purser.sources.csv_files import write_csv
+from purser.sources.scratch import checkpoint, checkpoint_summary, scratch_folder
+
+# Categories enter alone and in these pairs. They are hashed, so no list of their values is ever
+# gathered and a value that was not seen in training is no error.
+CATEGORIES = (*REPORT_GROUPS, "fare_group", "deck")
+CROSSED = (("sex", "pclass"), ("sex", "age_group"), ("pclass", "age_group"))
 HASH_BUCKETS = 1 << 13
+
+AGE_STEP = 10.0
+LOG_FARE_STEP = 1.0
 PENALTY = 0.002
 
+HELD_OUT_SHARE = 0.2
+CALIBRATION_BANDS = 10
 
-def _with_vector(processed: DataFrame) -> DataFrame:
-    inputs = {f"input_{'_'.join(names)}": F.struct(*names).cast("string") for names in CATEGORIES}
-    inputs["input_age"] = clamp(F.col("age"), 0.0, 100.0)
-    inputs["input_fare"] = log_scale(F.col("fare"))
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASH_BUCKETS)
-    return hasher.transform(processed.withColumns(inputs))
 
+def fit_survival_model(training: DataFrame, folder: str) -> LogisticRegressionModel | None:
+    """Fit a model to processed passengers with outcomes of 0 or 1, and store it in a folder.
 
-def fit_survival_model(training: DataFrame, folder: str) -> None:
-    """Fit a model to processed passengers with outcomes of 0 or 1, and replace a folder with it."""
+    Passengers who look alike to the model are counted first, so its dozens of iterations read
+    those counts and not the rows. Without passengers there is no model.
+    """
+    numbers = _numbers()
+    alike = training.withColumns(numbers).groupBy("survived", *CATEGORIES, *numbers).count()
+    cells = checkpoint_summary(alike)
+    if cells.isEmpty():
+        return None
     regression = LogisticRegression(
-        labelCol="survived", family="binomial", regParam=PENALTY, maxIter=50, tol=1e-4
+        labelCol="survived", weightCol="count", family="binomial", regParam=PENALTY, tol=1e-4
     )
-    regression.fit(_with_vector(training)).write().overwrite().save(folder)
+    regression.fit(_with_vector(cells)).write().overwrite().save(folder)
+    # Read back, it has no training summary, which holds the session and cannot be sent to tasks.
+    return LogisticRegressionModel.load(folder)
 
 
-def with_predictions(processed: DataFrame, folder: str) -> DataFrame:
-    """Add the stored model's survival `probability` and the `predicted` outcome."""
-    probability = vector_to_array("probability")[1]
-    scored = LogisticRegressionModel.load(folder).transform(_with_vector(processed))
-    return scored.select(
-        *processed.columns,
-        probability.alias("probability"),
-        (probability >= 0.5).cast("int").alias("predicted"),
+def with_predictions(processed: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Add the survival `probability` and the `predicted` outcome; both are null without a model."""
+    if model is None:
+        scored, probability = processed, F.lit(None).cast("double")
+    else:
+        scored = model.transform(_with_vector(processed.withColumns(_numbers())))
+        probability = vector_to_array("probability")[1]
+    return scored.select(*processed.columns, probability.alias("probability")).withColumn(
+        "predicted", (F.col("probability") >= 0.5).cast("int")
     )
 
 
+def write_label_file(predictions: DataFrame, folder: str) -> int:
+    """Replace a folder with predicted outcomes as the merge job takes labels; count them."""
+    labels = predictions.select(ID, "predicted").toDF(HEADERS[ID], HEADERS["survived"])
+    return write_csv(labels, folder)
+
+
 def scorable(marked: DataFrame) -> DataFrame:
     """The passengers that have an id, without their free text, computed once."""
     return checkpoint(marked.dropna(subset=ID).drop("name", "ticket", "cabin"))
 
 
+def is_held_out() -> Column:
+    """Whether a passenger is kept out of fitting, to test a model. The id alone decides."""
+    return hashed_uniform(F.col(ID)) < HELD_OUT_SHARE
+
+
 def predict_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A survival probability for every passenger, learned from the observed outcomes."""
+    """A survival probability for every passenger, learned from the observed outcomes.
+
+    The job `purser.jobs.maintenance.predict` keeps the model for later runs and writes the
+    unlabelled passengers' predictions as a label file.
+    """
     passengers = scorable(observed_passengers(spark, data_dir))
-    training = passengers.where("is_observed")
-    if training.isEmpty():
-        unknown = {"probability": F.lit(None).cast("double"), "predicted": F.lit(None).cast("int")}
-        scored = passengers.withColumns(unknown)
-    else:
-        model = scratch_folder(spark, "survival-model")
-        fit_survival_model(training, model)
-        scored = with_predictions(passengers, model)
-    return scored.select(ID, F.col("is_observed").alias("is_training"), "probability", "predicted")
+    model = fit_survival_model(passengers.where("is_observed"), scratch_folder(spark, "model"))
+    return with_predictions(passengers, model).select(
+        ID, F.col("is_observed").alias("is_training"), "probability", "predicted"
+    )
+
+
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether predicted probabilities come true for observed passengers that the model never saw.
+
+    There is one row per tenth of the probability scale, with the survival rate found there and its
+    95% interval, and with the errors of the model beside those of the rule that women survive.
+    """
+    observed = scorable(observed_passengers(spark, data_dir).where("is_observed"))
+    model = fit_survival_model(observed.where(~is_held_out()), scratch_folder(spark, "model"))
+    scored = with_predictions(observed.where(is_held_out()), model)
+
+    band = clamp(F.floor(F.col("probability") * CALIBRATION_BANDS) + 1, 1, CALIBRATION_BANDS)
+    survived = F.col("survived")
+    low, high = wilson_interval(F.sum(survived), F.count("*"))
+    bands = scored.groupBy(band.cast("int").alias("band")).agg(
+        F.count("*").alias("passengers"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(survived).alias("survival_rate"),
+        low.alias("low"),
+        high.alias("high"),
+        F.count_if(F.col("predicted") != survived).alias("model_errors"),
+        F.count_if(flag(F.col("sex") == "female") != survived).alias("sex_rule_errors"),
+    )
+    return bands.dropna(subset="mean_probability")
+
+
+def _numbers() -> dict[str, Column]:
+    return {
+        "rough_age": in_steps(clamp(F.col("age"), *AGE_RANGE), AGE_STEP),
+        "rough_log_fare": in_steps(log_scale(F.col("fare")), LOG_FARE_STEP),
+    }
+
+
+def _with_vector(rows: DataFrame) -> DataFrame:
+    groups = [*[(name,) for name in CATEGORIES], *CROSSED]
+    texts = {f"text_{'_'.join(names)}": F.struct(*names).cast("string") for names in groups}
+    inputs = [*texts, *_numbers()]
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASH_BUCKETS)
+    return hasher.transform(rows.withColumns(texts))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from purser.functions.features import log_scale
 from purser.operators.kmeans import kmeans
-from purser.plans.manifest.features import process_passengers
+from purser.plans.manifest.cleaning import cleaned_with_origin
+from purser.plans.manifest.features import with_features
 from purser.schema import ID
 from purser.sources.scratch import checkpoint_observed
 
@@ -19,8 +20,9 @@ def passenger_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         "fare_z": log_scale(F.col("fare")),
         "family_z": F.coalesce("family_size", F.lit(1)).cast("double"),
     }
+    cleaned = cleaned_with_origin(spark, data_dir, through="fare")
     places, moments = checkpoint_observed(
-        process_passengers(spark, data_dir).withColumns(axes).select(ID, *axes),
+        with_features(cleaned, ["family_size"]).withColumns(axes).select(ID, *axes),
         **{f"mean_{axis}": F.avg(axis) for axis in axes},
         **{f"sd_{axis}": F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for axis in axes},
     )

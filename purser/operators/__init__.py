@@ -1 +1,9 @@
-"""DataFrame operators that take column names and know nothing about passengers."""
+"""Table operators that know nothing of passengers; they take DataFrames and column names."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# A few operators run numpy inside tasks. Their code is sent along with the task, so executors need
+# no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

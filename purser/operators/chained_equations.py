@@ -8,24 +8,19 @@ A draw depends only on the row's seed, so a pass replays the earlier sweeps inst
 copy of the table per chain and sweep, and a retried task draws the same values again.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
-from itertools import product
+from itertools import accumulate, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from purser.functions.statistics import t_95
-from purser.operators.numeric import sum_over_blocks
-
-# Tasks call the helpers below; this sends them along, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from purser.operators.numeric import as_block, sum_over_blocks
 
 # Added to the diagonal of the cross-products, so that constant or duplicate predictors do no harm.
 RIDGE = 1e-2
@@ -42,6 +37,10 @@ class Target(NamedTuple):
     levels: int = 0
     start: float = 0.0
 
+    def encode(self, values: np.ndarray) -> np.ndarray:
+        """The values as columns of a design: the number itself, or one indicator per category."""
+        return values[:, None] == np.arange(self.levels + 1) if self.levels else values[:, None]
+
 
 def impute_chained(
     rows: DataFrame,
@@ -54,32 +53,25 @@ def impute_chained(
     """Each row once per `chain`, with `drawn_<target>` columns that have no gaps.
 
     `seed` names a double column that differs from row to row, and the predictors have no nulls.
-    The rows are read once per sweep.
+    These and the targets are dropped from the result. The rows are read once per sweep.
     """
     columns = [seed, *predictors, *[target.name for target in targets]]
     rows = rows.withColumns({name: F.col(name).cast("double") for name in columns})
-    width = 1 + len(predictors) + sum(target.levels or 1 for target in targets)
-    histories: list[list] = [[] for _ in range(chains)]
-
-    def cross_products(block: np.ndarray) -> np.ndarray:
-        return np.array([_cross_products(block, targets, *chain) for chain in enumerate(histories)])
-
+    sampler = _Sampler(len(predictors), targets, chains)
     for _ in range(sweeps):
-        sums = sum_over_blocks(rows, columns, cross_products)
-        for history, fitted in zip(histories, sums.reshape(-1, len(targets), width, width)):
-            history.append([_fit(matrix, target) for matrix, target in zip(fitted, targets)])
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = batch.select(columns).to_tensor(null_to_nan=True).to_numpy()
-            kept = batch.drop_columns(columns)
-            for chain, history in enumerate(histories):
-                added = [np.full(len(block), chain), *_replay(block, targets, chain, history).T]
-                yield pa.record_batch([*kept.columns, *added], names=schema.names)
+        sampler.add_sweep(sum_over_blocks(rows, columns, sampler.cross_products))
 
     schema = StructType(list(rows.drop(*columns).schema)).add("chain", "long")
     for target in targets:
         schema.add(f"drawn_{target.name}", "double")
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = batch.drop_columns(columns).columns
+            for chain, drawn in enumerate(sampler.draws(as_block(batch.select(columns)))):
+                added = [np.full(len(drawn), chain), *drawn.T]
+                yield pa.record_batch([*kept, *added], names=schema.names)
+
     return rows.mapInArrow(fill, schema)
 
 
@@ -91,7 +83,7 @@ def pool(estimates: DataFrame, by: Sequence[str]) -> DataFrame:
     chains = F.count("estimate")
     between = (1 + F.try_divide(F.lit(1), chains)) * F.coalesce(F.var_samp("estimate"), F.lit(0.0))
     variance = F.avg("variance") + between
-    share = F.coalesce(F.try_divide(between, variance), variance * 0)
+    share = F.when(variance == 0, 0.0).otherwise(between / variance)
     reach = t_95(share * share / F.greatest(chains - 1, F.lit(1))) * F.sqrt(variance)
     return estimates.groupBy(*by).agg(
         F.avg("estimate").alias("estimate"),
@@ -102,65 +94,106 @@ def pool(estimates: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _uniform(block: np.ndarray, *stream: int) -> np.ndarray:
+class _Model(NamedTuple):
+    """Weights on the design that give a number's mean or each category's log odds."""
+
+    weights: np.ndarray
+    spread: float = 0.0
+
+
+class _Sampler:
+    """The models of all sweeps so far, and what a task does with them to a block of rows.
+
+    A block's columns are the seed, the predictors and the targets. Its design has ones in place of
+    the seed, and the targets encoded.
+    """
+
+    def __init__(self, predictors: int, targets: Sequence[Target], chains: int):
+        self._fixed, self._targets, self._chains = 1 + predictors, list(targets), chains
+        edges = list(accumulate((target.levels + 1 for target in targets), initial=self._fixed))
+        self._places = [slice(*pair) for pair in pairwise(edges)]
+        self._sums_shape = (chains, len(targets), edges[-1], edges[-1])
+        self._models: dict[tuple[int, int, int], _Model] = {}
+        self._sweeps = 0
+
+    def cross_products(self, block: np.ndarray) -> np.ndarray:
+        """Per chain and target, the design's cross-products over the rows that have the target."""
+        sums = np.zeros(self._sums_shape)
+        for members, gaps in self._patterns(block):
+            rows = block[members]
+            for chain, (design, _) in enumerate(self._replay(rows, gaps)):
+                bootstrap_weight = -np.log(_uniform(rows, chain, self._sweeps))
+                design *= np.sqrt(bootstrap_weight)[:, None]
+                sums[chain, ~gaps] += design.T @ design
+        return sums
+
+    def add_sweep(self, sums: np.ndarray) -> None:
+        """Fit every model once more, from the whole table's `cross_products`."""
+        matrices = sums.reshape(self._sums_shape) if sums.size else np.zeros(self._sums_shape)
+        for chain, index in np.ndindex(matrices.shape[:2]):
+            model = _fit(matrices[chain, index], self._places[index], self._targets[index])
+            self._models[chain, self._sweeps, index] = model
+        self._sweeps += 1
+
+    def draws(self, block: np.ndarray) -> np.ndarray:
+        """Per chain, the block's targets with their gaps filled."""
+        drawn = np.empty((self._chains, len(block), len(self._targets)))
+        for members, gaps in self._patterns(block):
+            drawn[:, members] = [values for _, values in self._replay(block[members], gaps)]
+        return drawn
+
+    def _patterns(self, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The sets of rows that lack the same targets, each with a mask of those targets."""
+        gaps = np.isnan(block[:, self._fixed :])
+        patterns = gaps @ (1 << np.arange(len(self._targets)))
+        for pattern, first in zip(*np.unique(patterns, return_index=True)):
+            yield patterns == pattern, gaps[first]
+
+    def _replay(self, rows: np.ndarray, gaps: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per chain, the design and the targets of rows with the same gaps after all sweeps."""
+        start = np.where(gaps, [target.start for target in self._targets], rows[:, self._fixed :])
+        encoded = [target.encode(column) for target, column in zip(self._targets, start.T)]
+        start_design = np.hstack([np.ones((len(rows), 1)), rows[:, 1 : self._fixed], *encoded])
+        # A lone gap depends on no other draw, so only its last one matters.
+        sweeps = range(self._sweeps) if gaps.sum() > 1 else range(self._sweeps)[-1:]
+        for chain in range(self._chains):
+            design, values = start_design.copy(), start.copy()
+            for sweep, index in product(sweeps, np.flatnonzero(gaps)):
+                values[:, index] = self._draw(rows, design, (chain, sweep, index))
+                design[:, self._places[index]] = self._targets[index].encode(values[:, index])
+            yield design, values
+
+    def _draw(self, rows: np.ndarray, design: np.ndarray, key: tuple[int, int, int]) -> np.ndarray:
+        model, luck = self._models[key], _uniform(rows, *key)
+        scores = model.weights.T @ design.T
+        if self._targets[key[-1]].levels:
+            odds = np.exp(scores - scores.max(axis=0)).cumsum(axis=0)
+            return 1 + (odds < luck * odds[-1]).sum(axis=0)
+        normal = np.sqrt(-2 * np.log(luck)) * np.cos(2 * np.pi * _uniform(rows, *key, 0))
+        return scores[0] + model.spread * normal
+
+
+def _uniform(rows: np.ndarray, *stream: int) -> np.ndarray:
     """One draw in (0, 1) per row, fixed by the row's seed and the numbers that name the stream."""
     key = np.random.SeedSequence([len(stream), *stream]).generate_state(1, np.uint64)
-    return ((pd.util.hash_array(block[:, 0].view(np.uint64) ^ key) >> 12) + 0.5) / 2.0**52
-
-
-def _design(
-    block: np.ndarray, values: np.ndarray, targets: Sequence[Target], last: int
-) -> np.ndarray:
-    """Ones, the predictors and all targets, categories as indicators and target `last` last."""
-    encoded = [
-        column[:, None] == np.arange(1, target.levels + 1) if target.levels else column[:, None]
-        for column, target in zip(values.T, targets)
-    ]
-    encoded.append(encoded.pop(last))
-    return np.hstack([np.ones((len(block), 1)), block[:, 1 : -len(targets)], *encoded])
-
-
-def _replay(block: np.ndarray, targets: Sequence[Target], chain: int, history: list) -> np.ndarray:
-    """The block's targets as they stand after a chain's sweeps so far."""
-    gaps = np.isnan(block[:, -len(targets) :])
-    values = np.where(gaps, [target.start for target in targets], block[:, -len(targets) :])
-    for (sweep, models), (index, target) in product(enumerate(history), enumerate(targets)):
-        weights, spread = models[index]
-        gap = gaps[:, index]
-        part = block[gap]
-        scores = _design(part, values[gap], targets, index)[:, : len(weights)] @ weights
-        luck = _uniform(part, chain, sweep, index)
-        if target.levels:
-            odds = np.exp(scores - scores.max(axis=1, keepdims=True)).cumsum(axis=1)
-            values[gap, index] = 1 + (odds < luck[:, None] * odds[:, -1:]).sum(axis=1)
-        else:
-            angle = 2 * np.pi * _uniform(part, chain, sweep, index, 1)
-            values[gap, index] = scores[:, 0] + spread * np.sqrt(-2 * np.log(luck)) * np.cos(angle)
-    return values
-
-
-def _cross_products(
-    block: np.ndarray, targets: Sequence[Target], chain: int, history: list
-) -> list[np.ndarray]:
-    """Per target, the weighted cross-products of its design over the rows in which it is given."""
-    values = _replay(block, targets, chain, history)
-    root_weight = np.sqrt(-np.log(_uniform(block, chain, len(history))))
-    matrices = []
-    for index, (given, target) in enumerate(zip(block[:, -len(targets) :].T, targets)):
-        counts = given > 0 if target.levels else ~np.isnan(given)
-        design = _design(block, values, targets, index) * (root_weight * counts)[:, None]
-        matrices.append(design.T @ design)
-    return matrices
-
-
-def _fit(matrix: np.ndarray, target: Target) -> tuple[np.ndarray, float]:
-    """A target's weights on the rest of its design, and for a number the spread around them."""
-    rest = len(matrix) - (target.levels or 1)
-    xx, xy, rows = matrix[:rest, :rest] + RIDGE * np.eye(rest), matrix[:rest, rest:], matrix[0, 0]
+    return ((pd.util.hash_array(rows[:, 0].view(np.uint64) ^ key) >> 12) + 0.5) / 2.0**52
+
+
+def _fit(products: np.ndarray, place: slice, target: Target) -> _Model:
+    """Model the design's columns at `place` on all the others."""
+    others = np.delete(np.arange(len(products)), place)
+    xx = products[np.ix_(others, others)] + RIDGE * np.eye(len(others))
+    xy, rows = products[others, place], products[0, 0]
+    weights = np.zeros((len(products), target.levels or 1))
     if not target.levels:
-        weights = np.linalg.solve(xx, xy)
-        residual = max(matrix[-1, -1] - (weights * xy).sum(), 0.0)
-        return weights, np.sqrt(residual / max(rows - rest, 1.0))
-    means = xy[1:] / xy[0]
-    slopes = rows * np.linalg.solve(xx[1:, 1:] - means @ xy[1:].T, means)
-    return np.vstack([np.log(xy[0]) - (means * slopes).sum(axis=0) / 2, slopes]), 0.0
+        weights[others] = np.linalg.solve(xx, xy)
+        residual = max(products[place, place].item() - (weights[others] * xy).sum(), 0.0)
+        return _Model(weights, np.sqrt(residual / max(rows - len(others), 1.0)))
+
+    sizes = np.maximum(xy[0], np.finfo(float).tiny)
+    means = xy[1:] / sizes
+    scatter_within = xx[1:, 1:] - means @ xy[1:].T
+    slopes = rows * np.linalg.solve(scatter_within, means)
+    intercepts = np.log(sizes) - (means * slopes).sum(axis=0) / 2
+    weights[others] = np.vstack([intercepts, slopes])[:, 1:]
+    return _Model(weights)

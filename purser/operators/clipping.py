@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from purser.operators.frequencies import medians
 from purser.operators.joins import lookup
-from purser.sources.scratch import checkpoint_observed, checkpoint_sized
+from purser.operators.quantiles import medians
+from purser.sources.scratch import checkpoint_sized
 
 _FIGURES = "cuts long, kept long, removed long, mean double, sd double, min double, max double"
 
@@ -26,7 +26,8 @@ def sigma_clip(
     """
     if sigmas < 1:
         raise ValueError("cutting at less than one deviation could leave no value")
-    counts, size = checkpoint_sized(counts.select(*by, "value", "occurrences").dropna(subset="value"))
+    counts = counts.select(*by, "value", "occurrences").dropna(subset="value")
+    counts, size = checkpoint_sized(counts)
     clip = _clip_in_memory if size.is_small else _clip_by_aggregation
     return clip(counts, by, sigmas, max_cuts).withColumn("cuts", F.col("cuts").cast("int"))
 
@@ -34,25 +35,24 @@ def sigma_clip(
 def _clip_by_aggregation(
     counts: DataFrame, by: Sequence[str], sigmas: float, max_cuts: int
 ) -> DataFrame:
-    """What is kept is always a range, so a group's state is one row."""
-
-    def is_outlier(candidate: Column) -> Column:
-        return F.abs(candidate - F.col("mean")) > sigmas * F.col("sd")
-
-    will_cut = (is_outlier(F.col("min")) | is_outlier(F.col("max"))) & (F.col("cuts") < max_cuts)
-    will_cut = will_cut.eqNullSafe(True)
-    stays = F.col("value").between(F.col("min"), F.col("max")) & ~is_outlier(F.col("value"))
-
-    remaining = lookup(counts, medians(counts, by, "origin"), by)
-    groups = _describe(remaining, by, size=F.sum("occurrences"), cuts=F.lit(0))
-    while True:
-        groups, seen = checkpoint_observed(groups, moving=F.count_if(will_cut))
-        if not seen["moving"]:
-            removed = (F.col("size") - F.col("kept")).alias("removed")
-            return groups.select(*by, "cuts", "kept", removed, "mean", "sd", "min", "max")
-        remaining = lookup(counts, groups.where(will_cut), by, "inner", rows_per_key="kept")
-        moved = _describe(remaining.where(stays), by, size=F.max("size"), cuts=F.max("cuts") + 1)
-        groups = groups.where(~will_cut).union(moved).hint("rebalance")
+    """What is kept is always a range, so a group's state is one row and the counts stay put."""
+
+    def is_outlier(candidate: str) -> Column:
+        return (F.abs(F.col(candidate) - F.col("mean")) > sigmas * F.col("sd")).eqNullSafe(True)
+
+    will_cut = is_outlier("min") | is_outlier("max")
+    stays = F.col("value").between(F.col("min"), F.col("max")) & ~is_outlier("value")
+    cuts = F.max(F.col("cuts") + will_cut.cast("int"))
+
+    centred = lookup(counts, medians(counts, by, "origin"), by)
+    groups, size = checkpoint_sized(_describe(centred, by, F.sum("occurrences"), F.lit(0)))
+    for _ in range(max_cuts):
+        if groups.where(will_cut).isEmpty():
+            break
+        remaining = lookup(counts, groups, by, rows_per_key="size", size=size).where(stays)
+        groups, size = checkpoint_sized(_describe(remaining, by, F.max("size"), cuts))
+    removed = (F.col("size") - F.col("kept")).alias("removed")
+    return groups.select(*by, "cuts", "kept", removed, "mean", "sd", "min", "max")
 
 
 def _describe(values: DataFrame, by: Sequence[str], size: Column, cuts: Column) -> DataFrame:

@@ -1,23 +1,20 @@
-"""Value counts, and the exact modes and quantiles that can be read from them.
+"""Counting rows and values, and the modes that can be read from the counts.
 
 A table of counts has the columns `value` and `occurrences` beside its grouping columns. Counting
 comes first everywhere, because it shrinks a hot value to one row before anything is shuffled.
 """
 
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purser.operators.ranking import top_n, with_running_totals
-
-HALF = Fraction(1, 2)
+from purser.operators.ranking import top_n
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The number of rows of each named table, in one job."""
+    """The number of rows of each named table, from one query."""
     names = [table.select(F.lit(name).alias("name")) for name, table in tables.items()]
     counted = reduce(DataFrame.union, names).groupBy("name").count()
     return dict.fromkeys(tables, 0) | dict(counted.collect())
@@ -31,10 +28,10 @@ def value_counts(
     The result names each value's column in `column_name`. `weight` names a column that says how
     many rows each row stands for.
     """
-    cells = df.withColumn("_weight", F.col(weight) if weight else F.lit(1)).unpivot(
-        [*by, "_weight"], list(columns), "column_name", "value"
-    )
-    return cells.groupBy(*by, "column_name", "value").agg(F.sum("_weight").alias("occurrences"))
+    kept = [*by, weight] if weight else list(by)
+    occurrences = F.sum(weight) if weight else F.count("*")
+    cells = df.unpivot(kept, list(columns), "column_name", "value")
+    return cells.groupBy(*by, "column_name", "value").agg(occurrences.alias("occurrences"))
 
 
 def marginals(
@@ -63,25 +60,3 @@ def frequent_values(df: DataFrame, columns: Sequence[str], n: int) -> dict[str,
     top = top_n(counts, [F.desc("occurrences"), "value"], n, by=["column_name"]).collect()
     top.sort(key=lambda row: row.position)
     return {name: [row.value for row in top if row.column_name == name] for name in columns}
-
-
-def quantiles(counts: DataFrame, by: Sequence[str], shares: Mapping[str, Fraction]) -> DataFrame:
-    """Exact quantiles per group: of n ascending values, the one at position ceil(n * share).
-
-    Null and NaN are left out, and a group without other values gives no row.
-    """
-    values = counts.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    ranked = with_running_totals(values, ["value"], ["occurrences"], by)
-
-    def first_reaching(share: Fraction) -> Column:
-        rank, n = F.col("running_occurrences"), F.col("total_occurrences")
-        return F.min(F.when(rank * share.denominator >= n * share.numerator, F.col("value")))
-
-    return ranked.groupBy(*by).agg(
-        *[first_reaching(share).alias(name) for name, share in shares.items()]
-    )
-
-
-def medians(counts: DataFrame, by: Sequence[str] = (), name: str = "median") -> DataFrame:
-    """The exact lower median per group."""
-    return quantiles(counts, by, {name: HALF})

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from purser.functions.cells import read_number
-from purser.operators.frequencies import medians, mode_of, value_counts
+from purser.operators.frequencies import mode_of, value_counts
+from purser.operators.quantiles import medians
 
 FillValues = dict[str, float | str]
 
@@ -14,9 +15,6 @@ FillValues = dict[str, float | str]
 DEFAULT_NUMBER = 0.0
 DEFAULT_TEXT = "Unknown"
 
-# An approximate median is off by at most one part in this many of the values.
-MEDIAN_ACCURACY = 1_000
-
 
 def fill_values(counts: DataFrame, median: Sequence[str], mode: Sequence[str]) -> FillValues:
     """The exact lower median or the mode of each named column, from `value_counts` of its text.
@@ -29,7 +27,7 @@ def fill_values(counts: DataFrame, median: Sequence[str], mode: Sequence[str]) -
     if mode:
         candidates = [mode_of(F.when(column == name, value)).alias(name) for name in mode]
         counts = counts.observe(modes, *candidates)
-    numbers = counts.withColumn("value", F.when(~column.isin(*mode), read_number(value, "double")))
+    numbers = counts.where(~column.isin(*mode)).withColumn("value", read_number(value, "double"))
     found = dict(medians(numbers, ["column_name"]).collect()) | (modes.get if mode else {})
     defaults = dict.fromkeys(median, DEFAULT_NUMBER) | dict.fromkeys(mode, DEFAULT_TEXT)
     return defaults | {name: found[name] for name in defaults if found.get(name) is not None}
@@ -40,23 +38,3 @@ def impute(df: DataFrame, median: Sequence[str] = (), mode: Sequence[str] = ())
     columns = [*median, *mode]
     texts = df.select(*[F.col(name).cast("string") for name in columns])
     return df.fillna(fill_values(value_counts(texts, columns), median, mode))
-
-
-def approximate_medians(
-    df: DataFrame, columns: Sequence[str], accuracy: int = MEDIAN_ACCURACY
-) -> DataFrame:
-    """For each double column, its `value_count` and one of its values that is near the `median`.
-
-    This takes one scan and shuffles only sketches. Null and NaN are left out.
-    """
-
-    def summary(name: str):
-        median = F.percentile_approx(name, 0.5, accuracy)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.coalesce(median, F.lit(DEFAULT_NUMBER)).alias("median"),
-        )
-
-    numbers = df.select(*[F.nanvl(name, F.lit(None)).alias(name) for name in columns])
-    return numbers.agg(F.array(*map(summary, columns)).alias("all")).select(F.inline("all"))

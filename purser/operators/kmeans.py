@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from purser.functions.statistics import weighted_mean
 from purser.sources.scratch import checkpoint_sized
 
 GRID_STEP = 0.08
@@ -52,6 +53,7 @@ def kmeans(points: DataFrame, columns: Sequence[str], k: int, seed: int = 0) ->
         )
         divisible = [cluster for cluster in clusters if cluster.first != cluster.last]
         if len(clusters) < k and divisible and passes < 2 * MAX_PASSES:
+            # A centre is left without rows, so the costliest cluster is split at its two ends.
             widest = max(divisible, key=lambda cluster: cluster.cost)
             others = [cluster.mean for cluster in clusters if cluster is not widest]
             centres = np.array([*others, widest.first, widest.last])
@@ -74,7 +76,7 @@ def _squared_distances(columns: Sequence[str], centres: np.ndarray) -> Column:
 def _grid_summary(points: DataFrame, columns: Sequence[str]) -> np.ndarray:
     """The size and mean of each grid cell. Cells widen outwards, and until they are few enough."""
     cells, step = points.select(F.lit(1).alias("size"), *columns), GRID_STEP
-    means = [(F.sum(F.col(name) * F.col("size")) / F.sum("size")).alias(name) for name in columns]
+    means = [weighted_mean(F.col(name), F.col("size")).alias(name) for name in columns]
     while True:
         grid = cells.groupBy(*[F.floor(F.asinh(name) / step) for name in columns])
         summary = grid.agg(F.sum("size").alias("size"), *means).select("size", *columns)

@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def as_block(batch: pa.RecordBatch) -> np.ndarray:
+    """A batch of double columns as a matrix, with NaN for null."""
+    return batch.to_tensor(null_to_nan=True).to_numpy()
+
+
 def sum_over_blocks(
     df: DataFrame, columns: Sequence[str], summarise: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
     """Add up `summarise(block)` over all blocks of rows, and return the sum as a flat array.
 
     A block is a matrix of the columns as doubles, with NaN for null. Each task adds up its own
-    blocks and Spark adds up the tasks, so only the final sum leaves the cluster.
+    blocks and Spark adds up the tasks, so only the final sum leaves the cluster. It is empty if
+    there are no rows.
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch.to_tensor(null_to_nan=True).to_numpy() for batch in batches)
-        total = sum(summarise(block).ravel() for block in blocks)
+        total = sum(summarise(as_block(batch)).ravel() for batch in batches)
         if np.ndim(total):
             yield pa.record_batch({"place": np.arange(total.size), "part": total})
 

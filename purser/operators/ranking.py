@@ -53,32 +53,37 @@ def with_running_totals(
 ) -> DataFrame:
     """Add `running_<column>`, the sum up to and including the row, and `total_<column>`.
 
-    Sums run within each group of `by`. A table that is measured to be small gets one window.
-    A larger one is cut into sorted ranges; each is summed on its own, starting from the totals of
-    the ranges before it.
+    Sums run within each group of `by`, and the columns have no nulls. A table that is measured to
+    be small gets one window. A larger one is cut into sorted ranges; each is summed on its own,
+    starting from the totals of the ranges before it.
     """
-    stored, size = checkpoint_sized(df.withColumn("_group", F.struct(F.lit(0), *by)))
+    stored, size = checkpoint_sized(df)
     if size.is_small:
-        return _windowed(stored.coalesce(1), ["_group"], order, columns).drop("_group")
+        return with_windowed_totals(stored.coalesce(1), order, columns, by)
 
+    # Range bounds are sampled anew by every query, so the ranges are stored before they are used.
     ranged = stored.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     ranged = checkpoint(ranged)
-    piece = ["_range", "_group"]
-    sums = ranged.groupBy(*piece).agg(*[F.sum(column).alias(column) for column in columns])
-    starts = _windowed(sums, ["_group"], ["_range"], columns).select(
+    piece = ["_range", *by]
+    totals = [f"total_{name}" for name in columns]
+
+    sums = ranged.groupBy(*piece).agg(*[F.sum(name).alias(name) for name in columns])
+    starts = with_windowed_totals(sums, ["_range"], columns, by).select(
         *piece,
         *[(F.col(f"running_{name}") - F.col(name)).alias(f"_start_{name}") for name in columns],
-        *[f"total_{name}" for name in columns],
+        *totals,
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {
         f"running_{name}": F.col(f"_start_{name}") + F.sum(name).over(so_far) for name in columns
     }
-    totals = [f"total_{name}" for name in columns]
     return lookup(ranged, starts, piece).withColumns(running).select(*df.columns, *running, *totals)
 
 
-def _windowed(df: DataFrame, by: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
+def with_windowed_totals(
+    df: DataFrame, order: Order, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The columns of `with_running_totals`, for groups that are known to have few rows."""
     group = Window.partitionBy(*by).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, 0)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -15,6 +15,8 @@ def align_to(df: DataFrame, columns: Sequence[str], what: str = "the table") ->
     def folded(name: str) -> str:
         return name.replace("_", "").lower()
 
+    if df.columns == list(columns):
+        return df
     present = {folded(name): name for name in reversed(df.columns)}
     lacking = [name for name in columns if folded(name) not in present]
     if lacking:

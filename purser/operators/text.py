@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.words import Tokenizer
+from purser.operators.ranking import with_windowed_totals
 
 
 def row_to_line(df: DataFrame) -> DataFrame:
@@ -47,22 +48,18 @@ def length_stats(lengths: DataFrame, by: Sequence[str] = (), sums: Sequence[str]
     k * k / 2 characters to have k different word lengths.
     """
     length, occurrences = F.col("word_length"), F.col("occurrences")
-    so_far = Window.partitionBy(*by).orderBy(length)
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = lengths.select(
-        "*",
-        (2 * F.sum(occurrences).over(so_far) >= F.sum(occurrences).over(whole)).alias("upper_half"),
-        F.try_divide(F.sum(length * occurrences).over(whole), F.sum(occurrences).over(whole)).alias(
-            "mean"
-        ),
-    )
+    sized = lengths.withColumn("characters", length * occurrences)
+    ranked = with_windowed_totals(sized, [length], ["occurrences", "characters"], by)
+
+    mean = F.try_divide("total_characters", "total_occurrences")
+    in_upper_half = 2 * F.col("running_occurrences") >= F.col("total_occurrences")
     words = F.coalesce(F.sum(occurrences), F.lit(0))
-    squares = F.sum(occurrences * F.pow(length - F.col("mean"), 2))
+    squares = F.sum(occurrences * F.pow(length - mean, 2))
     return ranked.groupBy(*by).agg(
         words.alias("words"),
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums],
-        F.max("mean").alias("word_mean"),
-        F.min(F.when(F.col("upper_half"), length)).alias("word_median"),
+        F.max(mean).alias("word_mean"),
+        F.min(F.when(in_upper_half, length)).alias("word_median"),
         F.sqrt(F.try_divide(squares, words - 1)).alias("word_sd"),
     )
 

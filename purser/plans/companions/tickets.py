@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from purser.functions.features import flag
 from purser.operators.joins import lookup
-from purser.plans.manifest.cleaning import clean_passengers
-from purser.plans.manifest.features import process_passengers
+from purser.plans.manifest.cleaning import cleaned_with_origin
+from purser.plans.manifest.features import with_features
 from purser.schema import ID
 from purser.sources.scratch import checkpoint
 
@@ -22,7 +22,7 @@ def ticket_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     The companions' figures are the ticket's totals less the passenger's own; no pairs are formed.
     """
     passengers = checkpoint(
-        clean_passengers(spark, data_dir).select(
+        cleaned_with_origin(spark, data_dir, through="fare").select(
             ID,
             "fare",
             ticket_key().alias("ticket_key"),
@@ -65,7 +65,7 @@ def family_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("unknown")
     )
     return (
-        process_passengers(spark, data_dir)
+        with_features(cleaned_with_origin(spark, data_dir, through="ticket"), ["family_size"])
         .withColumns({"surname": surname, "ticket_key": ticket_key()})
         .where((F.col("surname") != "") & F.col("ticket_key").isNotNull())
         .groupBy("surname", "ticket_key")

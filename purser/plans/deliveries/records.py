@@ -98,7 +98,10 @@ def validate(files: DataFrame) -> DataFrame:
 
 
 def read_manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all delivered files, with columns matched by header name."""
+    """The records of all delivered files, with columns matched by header name.
+
+    For files that lie in folders, give `purser.sources.deliveries.read_deliveries` to `records`.
+    """
     return records(load_spread(spark, data_dir, DELIVERIES_TABLE))
 
 

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from purser.operators.cleaning import cast_columns
 from purser.operators.clipping import sigma_clip
-from purser.operators.frequencies import quantiles, value_counts
-from purser.operators.imputation import approximate_medians
+from purser.operators.frequencies import value_counts
 from purser.operators.joins import lookup
+from purser.operators.labels import COPIES
+from purser.operators.quantiles import approximate_medians, quantiles
 from purser.operators.ranking import top_n
+from purser.operators.reshape import complete
 from purser.plans.manifest.cleaning import MEDIAN_FILLED, clean_passengers, typed_passengers
-from purser.plans.manifest.merging import merge_passengers
+from purser.plans.manifest.merging import load_inputs, merge_counted
 from purser.schema import ID
 from purser.sources.scratch import checkpoint_summary
 
@@ -37,7 +39,7 @@ def age_fare_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
         lookup(counts, quantiles(counts, group, QUARTILES), group)
         .groupBy(*group)
         .agg(
-            F.sum("occurrences").alias("value_count"),
+            F.max("value_count").alias("value_count"),
             F.min(value).alias("minimum"),
             *[F.max(name).alias(name) for name in QUARTILES],
             F.max(value).alias("maximum"),
@@ -47,9 +49,12 @@ def age_fare_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The age and fare fill values from mergeable sketches, to within 0.1% of their rank."""
-    typed = cast_columns(merge_passengers(spark, data_dir), dict.fromkeys(MEDIAN_FILLED, "double"))
-    return approximate_medians(typed, MEDIAN_FILLED)
+    """The age and fare fill values from mergeable sketches, to within 0.5% of their rank."""
+    merged = merge_counted(load_inputs(spark, data_dir))
+    typed = cast_columns(merged, dict.fromkeys(MEDIAN_FILLED, "double"))
+    found = approximate_medians(typed, MEDIAN_FILLED, weight=F.col(COPIES))
+    names = [(name,) for name in MEDIAN_FILLED]
+    return complete(found, ["column_name"], names, zeros=["value_count", "median"])
 
 
 def fare_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

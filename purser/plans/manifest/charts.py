@@ -97,5 +97,8 @@ def write_charts(
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titled and ordered bars of the six report charts."""
+    """The titled and ordered bars of the six report charts.
+
+    The job `purser.jobs.stages.charts` reads the stored tables and stores each chart's bars.
+    """
     return bars(survival_stats_tables(spark, data_dir))

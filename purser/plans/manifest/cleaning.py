@@ -1,5 +1,7 @@
 """Cleaning: null the markers, type the numbers, fill gaps and keep one row per passenger."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,39 +10,50 @@ from purser.functions.ordering import nulls_last, with_sort_field
 from purser.operators.cleaning import canonicalize, cast_columns, normalize_nulls
 from purser.operators.frequencies import value_counts
 from purser.operators.imputation import FillValues, fill_values
-from purser.operators.labels import COPIES, with_label_copies
-from purser.operators.reshape import stack, stack_ragged
-from purser.plans.manifest.merging import Inputs, load_input, load_inputs
+from purser.operators.labels import COPIES
+from purser.operators.reshape import stack_ragged
+from purser.plans.manifest.merging import Inputs, load_input, load_inputs, merge_counted
 from purser.schema import CELLS, COLUMNS, ID, NUMBER_TYPES
 
 MEDIAN_FILLED = ("age", "fare")
 MODE_FILLED = ("cabin", "embarked")
 FILLED = MEDIAN_FILLED + MODE_FILLED
 
+SOURCES = ("labelled", "unlabelled")
+
 
-def fit_fills(counts: DataFrame) -> FillValues:
+def fit_fills(counts: DataFrame, columns: Sequence[str] = FILLED) -> FillValues:
     """The median age and fare and the most frequent cabin and port, from counts of raw cells.
 
     Counting first means that a text is judged and parsed once, not once per row.
     """
-    return fill_values(counts.where(~is_missing(F.col("value"))), MEDIAN_FILLED, MODE_FILLED)
+    median = [name for name in MEDIAN_FILLED if name in columns]
+    mode = [name for name in MODE_FILLED if name in columns]
+    return fill_values(counts.where(~is_missing(F.col("value"))), median, mode)
 
 
-def manifest_fills(inputs: Inputs) -> FillValues:
+def manifest_fills(inputs: Inputs, columns: Sequence[str] = FILLED) -> FillValues:
     """The fill values of the merged manifest, without building its rows."""
-    unlabelled = with_label_copies(inputs.unlabelled, inputs.labels, ID)
-    rows = stack(unlabelled, inputs.labelled.withColumn(COPIES, F.lit(1)), widen=True)
-    return fit_fills(value_counts(rows, FILLED, weight=COPIES))
+    return fit_fills(value_counts(merge_counted(inputs), columns, weight=COPIES), columns)
 
 
-def clean_cells(rows: DataFrame, fills: FillValues | None = None) -> DataFrame:
-    """Clean each row on its own, in a batch or a stream; without `fills`, gaps stay null."""
+def read_cells(rows: DataFrame) -> DataFrame:
+    """Type the numbers, and make missing and unreadable cells null."""
     texts = [name for name in CELLS if name not in NUMBER_TYPES]
-    typed = cast_columns(normalize_nulls(rows, texts), NUMBER_TYPES)
+    return cast_columns(normalize_nulls(rows, texts), NUMBER_TYPES)
+
+
+def finish_cells(typed: DataFrame, fills: FillValues | None) -> DataFrame:
+    """Fill the gaps of rows from `read_cells`, if there are `fills`, and standardise the codes."""
     filled = typed.fillna(fills) if fills else typed
     return canonicalize(filled, lower=["sex"], upper=["embarked"])
 
 
+def clean_cells(rows: DataFrame, fills: FillValues | None = None) -> DataFrame:
+    """Clean each row on its own, in a batch or a stream; without `fills`, gaps stay null."""
+    return finish_cells(read_cells(rows), fills)
+
+
 def clean(merged: DataFrame, fills: FillValues | None) -> DataFrame:
     """Clean the cells and keep one row per id, null being an id.
 
@@ -52,38 +65,43 @@ def clean(merged: DataFrame, fills: FillValues | None) -> DataFrame:
     return kept.select(ID, *[f"entry.{name}" for name in CELLS])
 
 
-def merge_and_clean(inputs: Inputs, fills: FillValues | None) -> DataFrame:
+def merge_and_clean(
+    inputs: Inputs, fills: FillValues | None, through: str = CELLS[-1]
+) -> DataFrame:
     """The rows of `clean(merge(inputs))`, each marked `is_labelled`, `is_unlabelled` or both.
 
     The smallest of an id's backfilled rows is its smallest unlabelled row with its smallest label.
     So the join and the choice of a row fold into one aggregation, and labels multiply nothing.
+
+    The cells after `through` are neither read nor returned. They only decide between rows that
+    agree in all earlier cells, so leaving them out changes nothing else.
     """
-    from_labelled = F.col("source") == "labelled"
+    cells = _cells_through(through)
+    entry = nulls_last(cells)
     entries = clean_cells(_by_source(inputs.labelled, inputs.unlabelled), fills).select(
-        ID,
-        F.when(from_labelled, nulls_last(CELLS)).alias("labelled"),
-        F.when(~from_labelled, nulls_last(CELLS)).alias("unlabelled"),
+        ID, *[F.when(F.col("source") == source, entry).alias(source) for source in SOURCES]
     )
     labels = inputs.labels.where(F.col(ID).isNotNull()).select(
         ID, read_number(F.col("survived"), NUMBER_TYPES["survived"]).alias("label")
     )
-    smallest = [F.min(name).alias(name) for name in ("labelled", "unlabelled", "label")]
-    origins = {f"is_{name}": F.col(name).isNotNull() for name in ("labelled", "unlabelled")}
+    smallest = [F.min(name).alias(name) for name in (*SOURCES, "label")]
+    origins = {f"is_{source}": F.col(source).isNotNull() for source in SOURCES}
     backfilled = with_sort_field(F.col("unlabelled"), "survived", F.col("label"))
     return (
         stack_ragged(entries, labels)
         .groupBy(ID)
         .agg(*smallest)
         .withColumns(origins | {"entry": F.least("labelled", backfilled)})
-        .where(F.col("is_labelled") | F.col("is_unlabelled"))
-        .select(ID, *[f"entry.{name}" for name in CELLS], *origins)
+        .where("is_labelled OR is_unlabelled")
+        .select(ID, *[f"entry.{name}" for name in cells], *origins)
     )
 
 
-def cleaned_with_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned passengers of a data folder, marked as by `merge_and_clean`."""
+def cleaned_with_origin(spark: SparkSession, data_dir: str, through: str = CELLS[-1]) -> DataFrame:
+    """The cleaned passengers of a data folder, as `merge_and_clean` gives them."""
     inputs = load_inputs(spark, data_dir)
-    return merge_and_clean(inputs, manifest_fills(inputs))
+    filled = [name for name in FILLED if name in _cells_through(through)]
+    return merge_and_clean(inputs, manifest_fills(inputs, filled) if filled else None, through)
 
 
 def clean_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +114,7 @@ def clean_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of both passenger tables as it stands, with its `source`."""
-    return _by_source(*[load_input(spark, data_dir, kind) for kind in ("labelled", "unlabelled")])
+    return _by_source(*[load_input(spark, data_dir, source) for source in SOURCES])
 
 
 def typed_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +122,10 @@ def typed_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_cells(raw_passengers(spark, data_dir))
 
 
-def _by_source(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
-    return stack_ragged(
-        labelled.select(F.lit("labelled").alias("source"), "*"),
-        unlabelled.select(F.lit("unlabelled").alias("source"), "*"),
-    )
+def _cells_through(last: str) -> tuple[str, ...]:
+    return CELLS[: CELLS.index(last) + 1]
+
+
+def _by_source(*tables: DataFrame) -> DataFrame:
+    marked = [df.select(F.lit(source).alias("source"), "*") for source, df in zip(SOURCES, tables)]
+    return stack_ragged(*marked)

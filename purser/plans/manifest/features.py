@@ -1,5 +1,7 @@
 """Processing: the six features that are derived from a cleaned passenger."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ TITLE_PATTERN = r",\s*([^.]+)\."
 # Upper bounds, exclusive, of all bands but the last, and the names of the bands.
 AGE_BOUNDS, AGE_GROUPS = (13, 18, 60), ("Child", "Teen", "Adult", "Senior")
 FARE_BOUNDS, FARE_GROUPS = (10, 50), ("Low", "Medium", "High")
+CHILD_BELOW = AGE_BOUNDS[0]
 
 PREVIEW_COLUMNS = (ID, "survived", "pclass", "sex", "age", *FEATURE_TYPES)
 
@@ -24,19 +27,18 @@ def title() -> Column:
     return extract(F.col("name"), TITLE_PATTERN)
 
 
-def with_features(cleaned: DataFrame) -> DataFrame:
-    """Add the six features to each row, in a batch or a stream."""
+def with_features(cleaned: DataFrame, names: Iterable[str] = tuple(FEATURE_TYPES)) -> DataFrame:
+    """Add the named features, by default all six, to each row of a batch or a stream."""
     family_size = sum_plus([F.col("sibsp"), F.col("parch")], 1)
-    return cleaned.withColumns(
-        {
-            "family_size": family_size,
-            "is_alone": flag(family_size == 1),
-            "title": title(),
-            "age_group": bucketize(F.col("age"), AGE_BOUNDS, AGE_GROUPS),
-            "fare_group": bucketize(F.col("fare"), FARE_BOUNDS, FARE_GROUPS),
-            "deck": first_char(F.col("cabin"), DEFAULT_TEXT),
-        }
-    )
+    features = {
+        "family_size": family_size,
+        "is_alone": flag(family_size == 1),
+        "title": title(),
+        "age_group": bucketize(F.col("age"), AGE_BOUNDS, AGE_GROUPS),
+        "fare_group": bucketize(F.col("fare"), FARE_BOUNDS, FARE_GROUPS),
+        "deck": first_char(F.col("cabin"), DEFAULT_TEXT),
+    }
+    return cleaned.withColumns({name: features[name] for name in names})
 
 
 def process_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def process_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_observed(passengers: DataFrame) -> DataFrame:
-    """Add `is_observed` to rows of `merge_and_clean`: an outcome of 0 or 1 that is no label."""
+    """Add `is_observed` to rows of `merge_and_clean`: a 0 or 1 that cannot be a supplied label."""
     observed = F.col("survived").isin(0, 1) & F.col(ID).isNotNull() & ~F.col("is_unlabelled")
     return passengers.withColumn("is_observed", observed.eqNullSafe(True))
 
@@ -64,5 +66,8 @@ def export(processed: DataFrame) -> DataFrame:
 
 
 def sorted_passenger_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All processed passengers, numbered in id order, as `purser.jobs.stages.export` writes them."""
+    """All processed passengers, numbered in id order.
+
+    The job `purser.jobs.stages.export` writes them as CSV files that follow this order.
+    """
     return export(process_passengers(spark, data_dir))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from purser.functions.cells import read_number
 from purser.operators.joins import lookup
-from purser.operators.labels import attach_labels
+from purser.operators.labels import COPIES, attach_labels, with_label_copies
 from purser.operators.reshape import align_to, stack
-from purser.schema import ID, INPUT_COLUMNS, UNLABELLED_COLUMNS
+from purser.schema import CELLS, ID, INPUT_COLUMNS, UNLABELLED_COLUMNS
 from purser.sources.tables import load
 
 INPUT_TABLES = {
@@ -35,14 +35,25 @@ def read_id() -> Column:
     return read_number(F.col(ID).cast("string"), "bigint")
 
 
+def read_outcome() -> Column:
+    """The raw `survived` cell if it says 0 or 1, else null."""
+    number = read_number(F.col("survived"), "int")
+    return F.when(number.isin(0, 1), number)
+
+
+def with_raw_types(df: DataFrame) -> DataFrame:
+    """Give the id 64 bits, or null if it is unreadable, and turn typed cells back into text."""
+    types = dict(df.dtypes)
+    typed_cells = [name for name in CELLS if types.get(name, "string") != "string"]
+    changes = {name: F.col(name).cast("string") for name in typed_cells}
+    if types[ID] != "bigint":
+        changes[ID] = read_id()
+    return df.withColumns(changes) if changes else df
+
+
 def as_input(df: DataFrame, kind: str) -> DataFrame:
-    """Bring a table into the shape of one of the inputs; an unreadable id becomes null."""
-    aligned = align_to(df, INPUT_COLUMNS[kind], f"the {kind} input")
-    types = dict(aligned.dtypes)
-    if types.pop(ID) != "bigint":
-        aligned = aligned.withColumn(ID, read_id())
-    others = [name for name, cell_type in types.items() if cell_type != "string"]
-    return aligned.withColumns({name: F.col(name).cast("string") for name in others})
+    """Bring a table into the shape of one of the inputs; stop if it lacks a column."""
+    return with_raw_types(align_to(df, INPUT_COLUMNS[kind], f"the {kind} input"))
 
 
 def load_input(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -68,6 +79,12 @@ def merge(inputs: Inputs, *, mark_source: bool = False) -> DataFrame:
     return stack(observed, backfilled)
 
 
+def merge_counted(inputs: Inputs) -> DataFrame:
+    """The merged rows without `survived`, each standing for as many rows as its `copies` says."""
+    unlabelled = with_label_copies(inputs.unlabelled, inputs.labels, ID)
+    return stack(unlabelled, inputs.labelled.withColumn(COPIES, F.lit(1).cast("bigint")))
+
+
 def merge_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One manifest of all passengers, with supplied outcomes where none were observed.
 
@@ -82,8 +99,7 @@ def attach_labels_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     `label_status` is absent (no label row), invalid (none says 0 or 1), conflict (both are said)
     or ok. Unlike merging, repeated labels never multiply a passenger.
     """
-    number = read_number(F.col("survived"), "int")
-    valid = F.when(number.isin(0, 1), number)
+    valid = read_outcome()
     labels = (
         load_input(spark, data_dir, "labels")
         .where(F.col(ID).isNotNull())

@@ -109,5 +109,8 @@ def read_report(
 
 
 def survival_stats_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survival by sex, class, port, age group, family size and title, and fares by class."""
+    """Survival by sex, class, port, age group, family size and title, and fares by class.
+
+    The job `purser.jobs.stages.stats` stores the seven tables from the processed folder.
+    """
     return report(process_passengers(spark, data_dir))

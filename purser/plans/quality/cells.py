@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from purser.functions.cells import is_missing, is_unreadable
 from purser.functions.features import names_where
 from purser.operators.frequencies import mode_of, value_counts
-from purser.operators.joins import with_group_totals
+from purser.operators.joins import lookup, with_group_totals
 from purser.operators.reshape import complete, stack
 from purser.plans.manifest.cleaning import FILLED, typed_passengers
 from purser.plans.manifest.merging import INPUT_TABLES, load_input, load_inputs
@@ -41,15 +41,15 @@ def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = load_inputs(spark, data_dir)
     labelled, unlabelled, labels = map(_rejected_by_id, inputs)
-    partners = rows_per_id(unlabelled=inputs.unlabelled, labels=inputs.labels)
-    copies = F.when(F.col("column_name") == "survived", F.col("unlabelled_rows")).otherwise(
-        F.greatest("label_rows", F.lit(1))
-    )
+    rejected = checkpoint(stack(unlabelled, labels))
+    per_id = rows_per_id(passengers=inputs.unlabelled, labels=inputs.labels, rejected=rejected)
+    # A label comes once per passenger row of its id, and a passenger once per label or else once.
+    is_label = F.col("column_name") == "survived"
+    copies = F.when(is_label, F.col("passengers")).otherwise(F.greatest("labels", F.lit(1)))
     backfilled = (
-        stack(unlabelled, labels)
-        .join(partners, ID, "left")
+        lookup(rejected, per_id.where("rejected > 0"), [ID])
         .withColumn("cells", F.col("cells") * copies)
-        .where(F.col("cells") > 0)
+        .where("cells > 0")
     )
     return (
         stack(labelled, backfilled)

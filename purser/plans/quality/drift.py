@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from purser.operators.frequencies import marginals
 from purser.operators.ranking import with_running_totals
 from purser.operators.reshape import complete
-from purser.plans.manifest.cleaning import typed_passengers
+from purser.plans.manifest.cleaning import SOURCES, typed_passengers
 
-SOURCES = ("labelled", "unlabelled")
 CATEGORICAL = ("pclass", "sex", "embarked")
 ORDERED = ("age", "sibsp", "parch", "fare")
 

@@ -1,19 +1,59 @@
-"""What filling gaps with one median does, and a finer way to fill ages."""
+"""What filling every gap with one value does, and a finer way to fill ages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.operators.frequencies import medians, value_counts
+from purser.operators.frequencies import value_counts
 from purser.operators.imputation import DEFAULT_NUMBER
 from purser.operators.joins import lookup
-from purser.plans.manifest.cleaning import MEDIAN_FILLED, typed_passengers
-from purser.plans.manifest.features import title
+from purser.operators.quantiles import medians
+from purser.plans.manifest.cleaning import (
+    MEDIAN_FILLED,
+    finish_cells,
+    manifest_fills,
+    raw_passengers,
+    read_cells,
+    typed_passengers,
+)
+from purser.plans.manifest.features import title, with_features
+from purser.plans.manifest.merging import load_inputs
 from purser.schema import ID
 from purser.sources.scratch import checkpoint_summary
 
 # The groups whose median may fill an age, from the most alike to the least.
 AGE_PEERS = {"class_title": ("pclass", "title"), "class": ("pclass",)}
 
+# Each filled column, with the grouping that follows from it.
+FILLED_GROUPS = {"age": "age_group", "fare": "fare_group", "cabin": "deck", "embarked": "embarked"}
+
+
+def filled_share_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each age group, fare group, deck and port are there only by being filled.
+
+    All gaps of a column get the same value and so land in one group, whose survival then says
+    little about its true members. Every row of both passenger tables counts.
+    """
+    typed = read_cells(raw_passengers(spark, data_dir))
+    marked = typed.withColumns({f"no_{name}": F.isnull(name) for name in FILLED_GROUPS})
+    rows = with_features(finish_cells(marked, manifest_fills(load_inputs(spark, data_dir))))
+    places = [
+        F.struct(F.col(group).alias("value"), F.col(f"no_{name}").alias("is_filled")).alias(group)
+        for name, group in FILLED_GROUPS.items()
+    ]
+    is_filled, survived = F.col("place.is_filled"), F.col("survived")
+    return (
+        rows.select(survived, *places)
+        .unpivot("survived", list(FILLED_GROUPS.values()), "feature", "place")
+        .groupBy("feature", F.col("place.value").alias("group_value"))
+        .agg(
+            F.count_if(~is_filled).alias("given_rows"),
+            F.count_if(is_filled).alias("filled_rows"),
+            (F.count_if(is_filled) / F.count("*")).alias("filled_share"),
+            (F.avg(F.when(~is_filled, survived)) * 100).alias("given_survival_percent"),
+            (F.avg(F.when(is_filled, survived)) * 100).alias("filled_survival_percent"),
+        )
+    )
+
 
 def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread of age and fare in each class, before and after filling."""

@@ -12,14 +12,14 @@ from purser.plans.manifest.merging import ROW_COUNTS, load_inputs
 from purser.schema import CELLS, COLUMNS, ID
 
 
-def rows_per_id(**inputs: DataFrame) -> DataFrame:
-    """One row per non-null id, with its number of rows in each of the given inputs."""
-    ids = [table.select(ID, F.lit(kind).alias("input")) for kind, table in inputs.items()]
+def rows_per_id(**tables: DataFrame) -> DataFrame:
+    """One row per non-null id, with its number of rows in each table under that table's name."""
+    ids = [table.select(ID, F.lit(name).alias("table")) for name, table in tables.items()]
     return (
         stack(*ids)
         .where(F.col(ID).isNotNull())
         .groupBy(ID)
-        .agg(*[F.count_if(F.col("input") == kind).alias(ROW_COUNTS[kind]) for kind in inputs])
+        .agg(*[F.count_if(F.col("table") == name).alias(name) for name in tables])
     )
 
 
@@ -27,7 +27,7 @@ def id_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the ids of the three inputs overlap, and how many rows merging will make of them."""
     labelled, unlabelled, labels = map(F.col, ROW_COUNTS.values())
     return (
-        rows_per_id(**load_inputs(spark, data_dir)._asdict())
+        rows_per_id(**dict(zip(ROW_COUNTS.values(), load_inputs(spark, data_dir))))
         .groupBy(*[(F.col(rows) > 0).alias(f"in_{kind}") for kind, rows in ROW_COUNTS.items()])
         .agg(
             F.count("*").alias("ids"),

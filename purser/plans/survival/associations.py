@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from purser.functions.statistics import clamp
 from purser.operators.joins import with_group_totals
 from purser.operators.reshape import complete
-from purser.plans.manifest.features import process_passengers
+from purser.plans.manifest.cleaning import cleaned_with_origin
+from purser.plans.manifest.features import process_passengers, with_features
 from purser.plans.manifest.report import REPORT_GROUPS
 from purser.plans.survival.breakdowns import UNREPORTED_FEATURES, outcome_counts
 from purser.sources.scratch import checkpoint_summary
@@ -39,7 +40,8 @@ def survival_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's correlation of every two numeric columns, over the rows that have both."""
     pairs = list(combinations(NUMERIC, 2))
-    numbers = process_passengers(spark, data_dir).select(
+    cleaned = cleaned_with_origin(spark, data_dir, through="fare")
+    numbers = with_features(cleaned, ["family_size", "is_alone"]).select(
         *[F.col(name).cast("double") for name in NUMERIC]
     )
     values = [F.struct(F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs]

@@ -9,7 +9,7 @@ from purser.functions.words import ascii_words
 from purser.operators.frequencies import marginals
 from purser.operators.kpis import group_kpis
 from purser.operators.ranking import with_running_totals
-from purser.plans.manifest.cleaning import clean_passengers
+from purser.plans.manifest.cleaning import cleaned_with_origin
 from purser.plans.manifest.features import process_passengers
 from purser.plans.manifest.report import SURVIVAL, SURVIVAL_AND_MEANS
 
@@ -54,7 +54,8 @@ def survival_by_derived_features(spark: SparkSession, data_dir: str) -> DataFram
 
 def survival_by_fare_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival in ten fare bands of about equal size. Equal fares share a band."""
-    fares = clean_passengers(spark, data_dir).groupBy("fare").agg(*SURVIVAL.tallies())
+    passengers = cleaned_with_origin(spark, data_dir, through="fare")
+    fares = passengers.groupBy("fare").agg(*SURVIVAL.tallies())
     decile = F.expr("1 + 10 * (running_rows - rows) div total_rows").cast("int")
     return (
         with_running_totals(fares, ["fare"], ["rows"])
@@ -70,5 +71,5 @@ def survival_by_fare_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_word_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival for every word that occurs in passenger names."""
     word = F.explode(F.array_distinct(ascii_words(F.col("name"))))
-    named = clean_passengers(spark, data_dir).withColumn("word", word)
+    named = cleaned_with_origin(spark, data_dir, through="fare").withColumn("word", word)
     return group_kpis(named, ["word"], SURVIVAL_AND_MEANS)

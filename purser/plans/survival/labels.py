@@ -1,12 +1,13 @@
 """How far the supplied labels can be trusted, and an estimate that does without them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from purser.operators.raking import rake
+from purser.operators.reshape import stack_ragged
 from purser.plans.manifest.cleaning import clean_cells, cleaned_with_origin
 from purser.plans.manifest.features import observed_passengers
-from purser.plans.manifest.merging import load_input
+from purser.plans.manifest.merging import load_input, read_outcome
 from purser.plans.manifest.report import SURVIVAL
 from purser.schema import ID
 
@@ -23,7 +24,7 @@ def survival_by_label_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     total, *outcomes = SURVIVAL.aggregates()
     return (
-        cleaned_with_origin(spark, data_dir)
+        cleaned_with_origin(spark, data_dir, through="sex")
         .groupBy(source.alias("label_source"), "sex")
         .agg(total, F.count_if(F.col("survived").isNull()).alias("without_outcome"), *outcomes)
     )
@@ -49,6 +50,24 @@ def sex_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def supplied_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against supplied outcomes, for the passengers who happen to have both.
+
+    They are the only direct test of the supplied labels. A passenger counts if the valid entries of
+    each kind agree among themselves.
+    """
+    inputs = {"observed": "labelled", "supplied": "labels"}
+    outcomes = [
+        load_input(spark, data_dir, kind).select(ID, read_outcome().alias(name))
+        for name, kind in inputs.items()
+    ]
+    agreed = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in inputs]
+    passengers = stack_ragged(*outcomes).groupBy(ID).agg(*agreed).dropna()
+    cells = passengers.groupBy(*inputs).agg(F.count("*").alias("passengers"))
+    with_outcome = F.sum("passengers").over(Window.partitionBy("observed"))
+    return cells.withColumn("share_of_observed", F.col("passengers") / with_outcome)
+
+
 def survival_reweighting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate all survivors by weighting observed passengers to the whole manifest's mix."""
     observed = F.col("is_observed")

@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from purser.operators.imputation import FillValues
 from purser.operators.ranking import dedupe
+from purser.operators.reshape import align_to
 from purser.plans.manifest.cleaning import clean_cells, manifest_fills, merge_and_clean
-from purser.plans.manifest.merging import Inputs, load_inputs
+from purser.plans.manifest.merging import Inputs, load_inputs, with_raw_types
 from purser.schema import CLEANED, COLUMNS, ID, MERGED
 from purser.sources.batches import KeyedTable
 from purser.sources.folders import child, read_note, write_note
@@ -18,6 +19,23 @@ UPDATES_TABLE = "passenger_updates"
 
 # What makes one update newer than another, in order. A null time is the oldest.
 VERSION_TYPES = {"changed_at": "timestamp_ntz", "update_id": "long"}
+LOG_TYPES = VERSION_TYPES | {"received_at": "timestamp_ntz"}
+
+
+def as_updates(df: DataFrame) -> DataFrame:
+    """Bring a batch or a stream into the shape of the update log; stop if it lacks a column."""
+    aligned = with_raw_types(align_to(df, [*LOG_TYPES, *COLUMNS], "the update log"))
+    return aligned.withColumns({name: F.col(name).cast(kind) for name, kind in LOG_TYPES.items()})
+
+
+def load_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The update log of a data folder."""
+    return as_updates(load(spark, data_dir, UPDATES_TABLE))
+
+
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """The newest update of each passenger."""
+    return dedupe(updates.dropna(subset=ID), [ID], [F.desc(name) for name in VERSION_TYPES])
 
 
 def version() -> Column:
@@ -65,14 +83,12 @@ class PassengerStore:
 
         Only changed rows are written, and they become visible all at once.
         """
-        if not self.exists():
-            raise ValueError("the passenger store has not been created")
+        stored = self._stored()
         anonymous = updates.where(F.col(ID).isNull()).dropDuplicates(["update_id"])
         self._set_aside.upsert(anonymous, self._set_aside.next_batch())
 
-        stored = self._table.read()
-        latest = dedupe(updates.dropna(subset=ID), [ID], [F.desc(name) for name in VERSION_TYPES])
-        compared = latest.join(stored.select(ID, version().alias("stored")), ID, "left")
+        versions = stored.select(ID, version().alias("stored"))
+        compared = latest_updates(updates).join(versions, ID, "left")
         is_new = F.col("stored").isNull()
         changes, counts = checkpoint_observed(
             clean_cells(compared.where(is_new | (version() > F.col("stored"))), self.fills()),
@@ -90,12 +106,17 @@ class PassengerStore:
 
     def read(self) -> DataFrame:
         """One row per passenger, with the `update_id` that was applied to it, if any."""
-        return self._table.read().select(*COLUMNS, "update_id")
+        return self._stored().select(*COLUMNS, "update_id")
 
     def set_aside(self) -> DataFrame:
         """The updates that name no passenger, each once."""
         return self._set_aside.read()
 
+    def _stored(self) -> DataFrame:
+        if not self.exists():
+            raise ValueError("the passenger store has not been created")
+        return self._table.read()
+
 
 def new_store(spark: SparkSession, data_dir: str) -> PassengerStore:
     """The cleaned passengers of a data folder, stored in working storage."""
@@ -105,7 +126,10 @@ def new_store(spark: SparkSession, data_dir: str) -> PassengerStore:
 
 
 def upsert_passenger_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned passengers after late corrections and new passengers are merged in."""
+    """The cleaned passengers after late corrections and new passengers are merged in.
+
+    The jobs `create_store` and `upsert` of `purser.jobs.maintenance` do this on a lasting store.
+    """
     store = new_store(spark, data_dir)
-    store.merge(load(spark, data_dir, UPDATES_TABLE))
+    store.merge(load_updates(spark, data_dir))
     return store.read()

@@ -12,10 +12,9 @@ from purser.plans.manifest.report import (
     report,
     write_report,
 )
-from purser.plans.updates.corrections import UPDATES_TABLE, new_store
+from purser.plans.updates.corrections import load_updates, new_store
 from purser.sources.folders import child, is_finished
 from purser.sources.scratch import checkpoint_summary, scratch_folder
-from purser.sources.tables import load
 
 
 def refresh_report(cleaned: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +40,11 @@ def refresh_report(cleaned: DataFrame, folder: str) -> DataFrame:
 
 
 def refresh_survival_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven report tables after the corrections, with how each group's size moved."""
+    """The seven report tables after the corrections, with how each group's size moved.
+
+    The job `purser.jobs.maintenance.refresh` does this on lasting tables.
+    """
     store, folder = new_store(spark, data_dir), scratch_folder(spark, "report")
     write_report(report(with_features(store.read())), folder)
-    store.merge(load(spark, data_dir, UPDATES_TABLE))
+    store.merge(load_updates(spark, data_dir))
     return refresh_report(store.read(), folder)

@@ -44,7 +44,10 @@ def word_report(lines: DataFrame) -> DataFrame:
 
 
 def text_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word-length report of the corpus."""
+    """The mean, median and standard deviation of word length in the corpus, also as a text.
+
+    The job `purser.jobs.words.word_report` stores the text, and also reads plain text files.
+    """
     return word_report(load_corpus(spark, data_dir))
 
 

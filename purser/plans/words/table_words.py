@@ -1,4 +1,7 @@
-"""The words in a table's cells: runs of ASCII letters, whatever column they stand in."""
+"""The words in a table's cells: runs of ASCII letters, whatever column they stand in.
+
+The jobs of `purser.jobs.words` run the four word queries on any table and store their results.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -37,6 +37,9 @@ NUMBER_TYPES = {
     "fare": "double",
 }
 
+# The ages that are taken to be possible.
+AGE_RANGE = (0.0, 100.0)
+
 FEATURE_TYPES = {
     "family_size": "int",
     "is_alone": "int",

@@ -34,7 +34,8 @@ class BatchLog:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        markers = folders.matching(self.spark, folders.child(self._path("*"), "_SUCCESS"))
+        pattern = folders.child(self._path("*"), folders.SUCCESS_MARKER)
+        markers = folders.matching(self.spark, pattern)
         return sorted(int(marker.split("/")[-2].removeprefix(f"{BATCH}=")) for marker in markers)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:

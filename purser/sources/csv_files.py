@@ -44,32 +44,38 @@ def write_named(tables: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
     return dict(zip(tables, side_by_side(spark, write_csv, writes)))
 
 
+def reader_options(
+    *, line_end: str | None = LINE_END, multiline: bool = True, keep_empty: bool = True
+) -> dict[str, str | bool]:
+    """Options for reading headed CSV; a file whose header differs from the others stops the job.
+
+    `line_end=None` detects the line end file by file, at the price of turning CRLF inside cells
+    into LF. `multiline=False` promises cells without line breaks, which lets Spark split large
+    files. `keep_empty=False` reads the empty string as null.
+    """
+    return {
+        **_DIALECT,
+        **({"lineSep": line_end} if line_end else {}),
+        "charToEscapeQuoteEscaping": '"',
+        "enforceSchema": False,
+        "multiLine": multiline,
+        "nullValue": _NULL_NAME if keep_empty else "",
+    }
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
     *,
-    line_end: str | None = LINE_END,
-    multiline: bool = True,
     infer: bool = False,
-    keep_empty: bool = True,
+    **layout: str | bool | None,
 ) -> DataFrame:
-    """Read headed CSV files; a file whose header differs from the others stops the job.
+    """Read headed CSV files, with a `layout` as `reader_options` takes it.
 
     Without a schema every column is text, unless `infer` asks for an extra pass to guess types.
-    `line_end=None` detects the line end file by file, at the price of turning CRLF inside cells
-    into LF. `multiline=False` promises cells without line breaks, which lets Spark split large
-    files. `keep_empty=False` reads the empty string as null.
     """
-    reader = spark.read.options(
-        **_DIALECT,
-        charToEscapeQuoteEscaping='"',
-        enforceSchema=False,
-        inferSchema=infer,
-        multiLine=multiline,
-        nullValue=_NULL_NAME if keep_empty else "",
-    )
-    return reader.csv(path, schema=schema, lineSep=line_end)
+    return spark.read.options(**reader_options(**layout)).csv(path, schema, inferSchema=infer)
 
 
 def read_named(

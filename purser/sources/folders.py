@@ -4,6 +4,7 @@ import json
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -35,6 +36,26 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, SUCCESS_MARKER))
 
 
+def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Stop if replacing the output folder would destroy one of the inputs."""
+
+    def absolute(path: str) -> str:
+        file_system, location = _locate(spark, path)
+        return child(file_system.makeQualified(location).toString(), "")
+
+    for path in inputs:
+        if absolute(path).startswith(absolute(output)):
+            raise ValueError(f"the output {output} would replace the input {path}")
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes whenever a file at the paths is added, removed or written again."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    stamp = F.xxhash64("path", "length", "modificationTime")
+    count, digest = files.agg(F.count("*"), F.bit_xor(stamp)).first()
+    return f"{count} files, digest {digest}"
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -8,6 +8,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,8 +21,8 @@ from purser.sources.folders import child
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # A table within both limits is small enough for one task to sort.
-SMALL_TABLE_ROWS = 500_000
-SMALL_TABLE_BYTES = 64 << 20
+SMALL_TABLE_ROWS = 200_000
+SMALL_TABLE_BYTES = 32 << 20
 
 _BYTES_PER_FIELD = 8
 
@@ -85,14 +87,6 @@ def checkpoint_summary(df: DataFrame) -> DataFrame:
     return stored.coalesce(1) if size.is_small else stored
 
 
-def _variable_bytes(field: StructField) -> Column | int:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, AtomicType):
-        return 0
-    return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-
-
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """The rows as a Parquet table in shared storage.
 
@@ -101,3 +95,21 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. Lost parts are recomputed."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def _variable_bytes(field: StructField) -> Column | int:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(field.name), F.lit(0))
+    if isinstance(field.dataType, AtomicType):
+        return 0
+    return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))

@@ -1,6 +1,7 @@
 """Tables and plain text, by path or by name within a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from purser.sources import folders
 from purser.sources.csv_files import header_line_end, read_csv, write_csv
@@ -11,23 +12,30 @@ _UNSPLIT_BYTES_PER_CORE = 2 << 20
 _SPLIT_BYTES_PER_CORE = 128 << 20
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table: one Parquet file or a folder of them."""
-    return folders.child(data_dir, f"{name}.parquet")
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table: `<name>.parquet`, `<name>.csv` or `<name>`.
+
+    Each may be a single file or a folder of files.
+    """
+    for suffix in (".parquet", ".csv", ""):
+        if folders.exists(spark, path := folders.child(data_dir, name + suffix)):
+            return path
+    raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_table(spark, table_path(spark, data_dir, name))
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, for work that costs much more than reading it."""
-    return spread(load(spark, data_dir, name), table_path(data_dir, name))
+    path = table_path(spark, data_dir, name)
+    return spread(read_table(spark, path), path)
 
 
 def spread(df: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of a Parquet path out to all cores if its scan would leave most of them idle.
+    """Deal the rows of a table out to all cores if the scan of its path would leave most idle.
 
     That happens with small inputs and with those that have few row groups, never with large ones.
     """
@@ -36,7 +44,8 @@ def spread(df: DataFrame, path: str) -> DataFrame:
     bytes_per_core = folders.stored_bytes(spark, path) / cores
     if bytes_per_core > _SPLIT_BYTES_PER_CORE:
         return df
-    if bytes_per_core > _UNSPLIT_BYTES_PER_CORE:
+    if bytes_per_core > _UNSPLIT_BYTES_PER_CORE and is_parquet(spark, path):
+        # Counting rows reads only the footers.
         busy_tasks = spark.read.parquet(path).groupBy(F.spark_partition_id()).count().take(cores)
         if len(busy_tasks) > cores / 2:
             return df

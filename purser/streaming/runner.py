@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from purser.sources.csv_files import header_line_end, reader_options
 from purser.sources.folders import child, is_file
-from purser.sources.tables import table_path
+from purser.sources.tables import is_parquet, read_table, table_path
 
 # A backlog is worked off in batches of this size.
 BYTES_PER_BATCH = 256 << 30
@@ -29,8 +30,16 @@ STATE_SETTINGS = {
 
 
 def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of a Parquet file or folder as they arrive; the schema is that of what is there."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    """The rows of Parquet or headed CSV files as they arrive at a path.
+
+    The format and the columns are those of the files that are there already.
+    """
+    reader = spark.readStream.schema(read_table(spark, path).schema)
+    if is_parquet(spark, path):
+        reader = reader.format("parquet")
+    else:
+        options = reader_options(line_end=header_line_end(spark, path))
+        reader = reader.format("csv").options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -39,12 +48,12 @@ def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
         # The file source takes a folder or a pattern, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return reader.load(path)
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder as a stream."""
-    return read_stream(spark, table_path(data_dir, name))
+    return read_stream(spark, table_path(spark, data_dir, name))
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:

@@ -15,7 +15,7 @@ from purser.plans.manifest.cleaning import clean_cells, manifest_fills
 from purser.plans.manifest.features import with_features
 from purser.plans.manifest.merging import Inputs, load_inputs
 from purser.plans.manifest.report import MEASURE_TYPES, SURVIVAL_AND_MEANS
-from purser.plans.updates.corrections import UPDATES_TABLE, VERSION_TYPES
+from purser.plans.updates.corrections import UPDATES_TABLE, VERSION_TYPES, as_updates
 from purser.schema import CLEANED, ID, PROCESSED
 from purser.sources.batches import BatchLog, KeyedTable
 from purser.sources.folders import child, read_note, write_note
@@ -38,7 +38,8 @@ class ProcessedUpdates:
         self, updates: DataFrame, manifest: Callable[[], Inputs], every: str | None = None
     ) -> StreamingQuery:
         """Follow the feed. The manifest is read for its fill values at the first start only."""
-        cleaned = clean_cells(first_deliveries(updates, "update_id"), self._fills(manifest))
+        arrivals = first_deliveries(as_updates(updates), "update_id")
+        cleaned = clean_cells(arrivals, self._fills(manifest))
         processed = with_features(cleaned).select(*self._schema.names)
         writer = processed.writeStream.format("parquet").option("path", self._table)
         return start(self._spark, writer, self._output, every)
@@ -78,7 +79,7 @@ class CurrentSurvival:
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed."""
         latest = (
-            clean_cells(updates.dropna(subset=ID))
+            clean_cells(as_updates(updates).dropna(subset=ID))
             .groupBy(ID)
             .agg(F.max(F.struct(*VERSION_TYPES, *self.CELLS)).alias("latest"))
             .select(ID, "latest.*")
@@ -107,7 +108,7 @@ class DailyUpdateQuality:
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed."""
-        marked = updates.select(
+        marked = as_updates(updates).select(
             "update_id",
             F.col("changed_at").cast("date").alias("change_date"),
             F.lit(True).alias("updates"),

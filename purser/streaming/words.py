@@ -65,7 +65,7 @@ class LiveWordLengths:
 
 
 def _corpus_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = table_path(data_dir, CORPUS_TABLE)
+    path = table_path(spark, data_dir, CORPUS_TABLE)
     return spread(read_stream(spark, path), path)
 
 

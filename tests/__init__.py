@@ -1 +1,5 @@
 """Tests of the library. Every passenger and every text in them is made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.compare")
