@@ -1,11 +1,10 @@
 """The streaming jobs. Each catches up and ends, or with `every` ("1 minute") keeps running."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from purser.jobs import paths
 from purser.jobs.stages import Report, read_inputs
-from purser.sources.deliveries import stream_deliveries
 from purser.sources.tables import is_parquet
 from purser.streaming.backfill import LabelBackfill
 from purser.streaming.ingest import ManifestIngest
@@ -22,7 +21,7 @@ def follow_deliveries(
     every: str | None = None,
 ) -> Report:
     """Ingest the CSV files that arrive in the subfolders labelled, unlabelled and labels."""
-    return _finish(ManifestIngest(spark, output).start(stream_deliveries(spark, deliveries), every))
+    return _finish(ManifestIngest(spark, output).start_on_folders(deliveries, every))
 
 
 def follow_labels(
@@ -99,7 +98,7 @@ def follow_word_lengths(
     return _finish(LiveWordLengths(spark, output).start(_stream_lines(spark, text), every))
 
 
-def _stream_lines(spark: SparkSession, path: str):
+def _stream_lines(spark: SparkSession, path: str) -> DataFrame:
     if is_parquet(spark, path):
         return read_stream(spark, path)
     return spark.readStream.text(path).toDF("line")
@@ -107,4 +106,5 @@ def _stream_lines(spark: SparkSession, path: str):
 
 def _finish(query: StreamingQuery) -> Report:
     query.awaitTermination()
-    return {"query_id": str(query.id)}
+    progress = query.lastProgress
+    return {"query_id": str(query.id), "last_batch": progress.batchId if progress else None}

@@ -38,6 +38,10 @@ class BatchLog:
         markers = folders.matching(self.spark, pattern)
         return sorted(int(marker.split("/")[-2].removeprefix(f"{BATCH}=")) for marker in markers)
 
+    def batches_before(self, batch: int) -> list[int]:
+        """The finished batches that came before the given one, also when that is being repeated."""
+        return [number for number in self.batches() if number < batch]
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches; by default, of all finished ones."""
         return self.read_numbered(self.batches() if batches is None else batches).drop(BATCH)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +13,35 @@ DELIVERY_COLUMNS = "file_id bigint, folder string, file_name string, body string
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def as_deliveries(binary_files: DataFrame, folder: Column) -> DataFrame:
-    """Turn rows of Spark's `binaryFile` source into deliveries.
+def read_deliveries(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """One row per file, given the path of each kind of delivery.
 
-    The id is a hash of the path, so it is the same in every run and needs no global numbering.
+    A file is read as one value. Single files of gigabytes belong to `read_table` instead.
     """
+    parts = []
+    for folder, path in paths.items():
+        files = spark.read.format("binaryFile").load(path)
+        parts += [_as_deliveries(each, F.lit(folder)) for each in (files, _empty_files(files))]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stream_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file as it arrives in any subfolder of `root`, whose name is its `folder`.
+
+    A file of no bytes starts a batch but gives no row; `empty_deliveries` finds those.
+    """
+    files = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(child(root, "*"))
+    return _as_deliveries(files, _parent_name())
+
+
+def empty_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The files of no bytes that now lie in the subfolders of `root`."""
+    files = spark.read.format("binaryFile").load(child(root, "*"))
+    return _as_deliveries(_empty_files(files), _parent_name())
+
+
+def _as_deliveries(binary_files: DataFrame, folder: Column) -> DataFrame:
+    """The id is a hash of the path, so it is the same in every run and needs no numbering."""
     return binary_files.select(
         F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id"),
         folder.alias("folder"),
@@ -25,17 +50,13 @@ def as_deliveries(binary_files: DataFrame, folder: Column) -> DataFrame:
     )
 
 
-def read_deliveries(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """One row per file, given the path of each kind of delivery.
-
-    A file is read as one value. Single files of gigabytes belong to `read_table` instead.
-    """
-    reader = spark.read.format("binaryFile")
-    parts = [as_deliveries(reader.load(path), F.lit(folder)) for folder, path in paths.items()]
-    return reduce(DataFrame.unionByName, parts)
+def _empty_files(binary_files: DataFrame) -> DataFrame:
+    """The files that Spark has listed but that its scan passes over, since they have no bytes."""
+    names = pa.table({"path": pa.array(binary_files.inputFiles(), pa.string())})
+    listed = binary_files.sparkSession.createDataFrame(names)
+    scanned = binary_files.select(F.input_file_name().alias("path"))
+    return listed.join(scanned, "path", "left_anti").withColumn("content", F.lit(""))
 
 
-def stream_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file as it arrives in any subfolder of `root`, whose name is its `folder`."""
-    files = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(child(root, "*"))
-    return as_deliveries(files, F.split_part("path", F.lit("/"), F.lit(-2)))
+def _parent_name() -> Column:
+    return F.split_part("path", F.lit("/"), F.lit(-2))

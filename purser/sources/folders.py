@@ -52,8 +52,8 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A text that changes whenever a file at the paths is added, removed or written again."""
     files = spark.read.format("binaryFile").load(list(paths))
     stamp = F.xxhash64("path", "length", "modificationTime")
-    count, digest = files.agg(F.count("*"), F.bit_xor(stamp)).first()
-    return f"{count} files, digest {digest}"
+    # The scan passes over files of no bytes, so those show in the count alone.
+    return f"{len(files.inputFiles())} files, digest {files.agg(F.bit_xor(stamp)).first()[0]}"
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -55,7 +55,7 @@ class LabelBackfill:
         side_by_side(
             arrivals.sparkSession, lambda log, side: log.write(arrivals.where(side), batch), sides
         )
-        earlier = [number for number in self._waiting.batches() if number < batch]
+        earlier = self._waiting.batches_before(batch)
         new_passengers, new_labels = self._passengers.read([batch]), self._labels.read([batch])
 
         matches = attach_labels(self._passengers.read([*earlier, batch]), new_labels, ID, "inner")

@@ -11,10 +11,10 @@ from purser.plans.deliveries.records import DELIVERIES_TABLE, records, rejected_
 from purser.plans.manifest.merging import read_id
 from purser.schema import ID, INPUT_COLUMNS
 from purser.sources.batches import BatchLog
-from purser.sources.deliveries import DELIVERY_COLUMNS
+from purser.sources.deliveries import DELIVERY_COLUMNS, empty_deliveries, stream_deliveries
 from purser.sources.folders import child
 from purser.sources.parallel import side_by_side
-from purser.sources.scratch import scratch_folder
+from purser.sources.scratch import checkpoint, scratch_folder
 from purser.streaming.runner import load_stream, start_batches
 
 
@@ -25,7 +25,7 @@ class ManifestIngest:
         def log(name: str, *columns: str) -> BatchLog:
             return BatchLog(spark, child(output, name), StructType.fromDDL(", ".join(columns)))
 
-        self._output = output
+        self._spark, self._output = spark, output
         self.records = {
             kind: log(kind, "file_id bigint", *[f"{name} string" for name in columns])
             for kind, columns in INPUT_COLUMNS.items()
@@ -37,6 +37,17 @@ class ManifestIngest:
         """Follow a stream of deliveries."""
         return start_batches(files, "append", self._store, self._output, every)
 
+    def start_on_folders(self, root: str, every: str | None = None) -> StreamingQuery:
+        """Follow the files that arrive in the subfolders of `root`, empty ones included."""
+
+        def store(files: DataFrame, batch: int) -> None:
+            known = self.quarantine.read(self.quarantine.batches_before(batch))
+            empty = empty_deliveries(self._spark, root).join(known, "file_id", "left_anti")
+            self._store(files.unionByName(checkpoint(empty)), batch)
+
+        arrivals = stream_deliveries(self._spark, root)
+        return start_batches(arrivals, "append", store, self._output, every)
+
     def read(self) -> DataFrame:
         """Per folder: files, rejected files, records, records without an id, and passengers."""
         ids = [

@@ -29,7 +29,7 @@ STATE_SETTINGS = {
 }
 
 
-def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str) -> DataFrame:
     """The rows of Parquet or headed CSV files as they arrive at a path.
 
     The format and the columns are those of the files that are there already.
@@ -40,15 +40,11 @@ def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     else:
         options = reader_options(line_end=header_line_end(spark, path))
         reader = reader.format("csv").options(**options)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if is_file(spark, path):
         # The file source takes a folder or a pattern, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.load(path)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).load(path)
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Comparing results as multisets of rows."""
 
+import csv
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from purser.statements import statement
 
@@ -42,6 +43,13 @@ def run_statement(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def stated_rows(name: str, data_dir: str) -> list[Row]:
+    """The rows of a statement with named fields, as input for a brute-force check."""
+    columns, rows = run_statement(name, data_dir)
+    named = Row(*dict(columns))
+    return [named(*row) for row in rows]
+
+
 def assert_matches_statement(actual: DataFrame, name: str, data_dir: str) -> None:
     """The same columns, types and rows as the named statement gives."""
     columns, rows = run_statement(name, data_dir)
@@ -49,6 +57,21 @@ def assert_matches_statement(actual: DataFrame, name: str, data_dir: str) -> Non
     assert_same_rows(actual, rows)
 
 
+def assert_near_rank(value: float, values: list[float], share: float, slack: float) -> None:
+    """The value stands among the sorted values within `slack` * n + 1 of position `share` * n."""
+    positions = [place for place, other in enumerate(sorted(values), start=1) if other == value]
+    assert min(abs(place - share * len(values)) for place in positions) <= slack * len(values) + 1
+
+
+def stored_csv(folder: Path) -> list[dict[str, str]]:
+    """The records of a CSV folder in the order of its file names, read without Spark."""
+    records = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as it finally ran."""
     df.collect()

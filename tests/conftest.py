@@ -1,9 +1,13 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from purser.operators import joins
+from purser.plans.manifest.merging import INPUT_TABLES
 from purser.session import build_session
 from purser.sources import scratch
 from tests import tables
@@ -14,17 +18,43 @@ def spark(tmp_path_factory):
     session = build_session(
         "purser tests",
         {
-            "spark.master": "local[*]",
+            # Each task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Keeps tasks from importing the package out of the working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
         },
     )
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Build a DataFrame from tuples and a list of typed columns."""
+
+    def build(rows, columns):
+        schema = StructType.fromDDL(columns)
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+    return build
+
+
+@pytest.fixture(scope="session")
+def evaluate(frame):
+    """The values of a column function for a list of inputs."""
+
+    def run(function, inputs, input_type="string"):
+        df = frame([(value,) for value in inputs], f"input {input_type}")
+        return [row[0] for row in df.select(function(df["input"])).collect()]
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder with some thirteen thousand passengers."""
@@ -43,6 +73,12 @@ def empty_dir(tmp_path_factory):
     return tables.write_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     """Make every size check fail, so that few rows take the paths that are meant for many."""
@@ -58,3 +94,16 @@ def nothing_is_small(spark, monkeypatch):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture(params=["as_small", "as_large"])
+def either_size(request):
+    """Run a test once as it is and once with `nothing_is_small`."""
+    if request.param == "as_large":
+        request.getfixturevalue("nothing_is_small")
+
+
+@pytest.fixture(scope="session")
+def input_paths(awkward_dir):
+    """The awkward labelled, unlabelled and label tables, as the jobs take them."""
+    return [f"{awkward_dir}/{name}.parquet" for name in INPUT_TABLES.values()]

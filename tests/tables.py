@@ -74,10 +74,10 @@ LINES = [
     "* * * -- !?",
     "Don't stop: it's well-known, x_1 and 42.",
     "the The THE the\tthe",
-    "café café naïve Straße",
-    "no break thin space zero​width unit\x1fsep next\x85line bell\x07ring",
+    "café cafe\u0301 naïve Straße",
+    "no\u00a0break thin\u2009space zero\u200bwidth unit\x1fsep next\x85line bell\x07ring",
     "ΟΔΟΣ Мир 船客 \U0001f6a2 \U00010400b",
-    "İstanbul Kelvin ½ Ⅷ",
+    "İstanbul \u212aelvin ½ Ⅷ",
     "a b c d e f g h i j k l m n o p q r s t u v w x y z aa bb cc dd ee ff",
     "long" * 3000,
 ]
@@ -118,6 +118,13 @@ def write_folder(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def write_deliveries(root: Path, files) -> None:
+    """Write rows of `manifest_files` as real files, each in the subfolder that it names."""
+    for file in files:
+        (root / file["folder"]).mkdir(parents=True, exist_ok=True)
+        (root / file["folder"] / file["file_name"]).write_bytes(file["body"].encode())
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Rows for every table, with nulls, markers, unreadable cells, copies and one hot id."""
     dice = random.Random(seed)
@@ -168,14 +175,14 @@ def _awkward_files(passengers):
             plain,
             plain,
             csv_body(columns[::-1], passengers(6), "\r\n").removesuffix("\r\n"),
-            "﻿" + csv_body(columns, passengers(5), quoting=csv.QUOTE_ALL),
+            "\ufeff" + csv_body(columns, passengers(5), quoting=csv.QUOTE_ALL),
             csv_body(["Remarks", *columns, ID], odd_ids),
             csv_body(columns[1:-1] or ["Remarks"], passengers(3)),
             f"\n\r\n{header.upper()}\n\n{rest}\r\n\n",
             f'{header}\n41\n""\n  \n42,1,2,3,4,5,6,7,8,9,10,11,12,13\n',
             header,
             "",
-            "﻿\r\n",
+            "\ufeff\r\n",
         ]
         files += [(folder, body) for body in bodies]
     return [
