@@ -11,17 +11,26 @@ from purser.catalog import QUERIES
 from purser.jobs import chain, maintenance, stages, streams, words
 from purser.jobs.stages import PREVIEW_ROWS, Report
 from purser.session import build_session
-from purser.sources.tables import write_table
+from purser.sources.folders import child, matching, require_apart
+from purser.sources.tables import read_table, write_table
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> Report:
-    """Run a named query over a folder of Parquet tables, and show or store its rows."""
+    """Run a named query over a data folder, and show or store its rows."""
     result = QUERIES[name](spark, data_dir)
+    report = {"query": name, "columns": dict(result.dtypes)}
     if output is None:
         result.show(PREVIEW_ROWS, truncate=False)
-    else:
-        write_table(result, output)
-    return {"query": name, "columns": dict(result.dtypes)}
+        return report
+    require_apart(spark, output, *matching(spark, child(data_dir, "*")))
+    return report | {"rows": write_table(result, output)}
+
+
+def show(spark: SparkSession, table: str) -> Report:
+    """Show the first rows of any stored table, and report its columns and its size."""
+    rows = read_table(spark, table)
+    rows.show(PREVIEW_ROWS, truncate=False)
+    return {"columns": dict(rows.dtypes), "rows": rows.count()}
 
 
 JOBS: tuple[Callable[..., Report], ...] = (
@@ -51,6 +60,7 @@ JOBS: tuple[Callable[..., Report], ...] = (
     streams.follow_word_counts,
     streams.follow_word_lengths,
     query,
+    show,
 )
 
 

@@ -1,4 +1,7 @@
-"""The five stages of the manifest chain, each a job of its own, and two side outputs."""
+"""The five stages of the manifest chain, each a job of its own, and two side outputs.
+
+Passenger rows are stored as headed CSV, or as Parquet if the folder's name ends in .parquet.
+"""
 
 from typing import Any
 
@@ -14,10 +17,10 @@ from purser.plans.manifest.charts import CHARTS, write_charts
 from purser.plans.manifest.merging import Inputs, as_input
 from purser.plans.quality.cells import failing_columns, is_rejected
 from purser.schema import CLEANED, NUMBER_TYPES, PROCESSED
-from purser.sources.csv_files import read_csv, write_csv, write_named
+from purser.sources.csv_files import write_named
 from purser.sources.folders import child, require_apart
 from purser.sources.scratch import checkpoint_summary
-from purser.sources.tables import read_table
+from purser.sources.tables import read_table, read_typed, write_table
 
 Report = dict[str, Any]
 
@@ -58,7 +61,7 @@ def merge(
     require_apart(spark, output, labelled, unlabelled, labels)
     inputs = read_inputs(spark, labelled, unlabelled, labels)
     merged = merging.merge(inputs, mark_source=mark_source)
-    return input_counts(inputs) | {"merged_rows": write_csv(merged, output)}
+    return input_counts(inputs) | {"merged_rows": write_table(merged, output)}
 
 
 def clean(
@@ -84,7 +87,7 @@ def clean(
     found = {name: count or 0 for name, count in seen.get.items()}
     if strict and (unreadable := found["unreadable_cells"]):
         raise UnreadableCellsError(f"{merged} has {unreadable} unreadable number cells")
-    cleaned_rows = write_csv(cleaning.clean(rows, fills), output)
+    cleaned_rows = write_table(cleaning.clean(rows, fills), output)
     return found | {"cleaned_rows": cleaned_rows} | fill_report(fills)
 
 
@@ -94,8 +97,8 @@ def process(
     """Derive family size, travelling alone, title, age group, fare group and deck."""
     require_apart(spark, output, cleaned)
     read = Observation()
-    rows = read_csv(spark, cleaned, CLEANED).observe(read, F.count("*").alias("rows"))
-    processed_rows = write_csv(features.with_features(rows), output)
+    rows = read_typed(spark, cleaned, CLEANED).observe(read, F.count("*").alias("rows"))
+    processed_rows = write_table(features.with_features(rows), output)
     return {"input_rows": read.get["rows"], "processed_rows": processed_rows}
 
 
@@ -103,7 +106,7 @@ def stats(
     spark: SparkSession, processed: str = paths.PROCESSED, output: str = paths.STATS
 ) -> Report:
     """Write the seven report tables."""
-    tables = checkpoint_summary(report.report(read_csv(spark, processed, PROCESSED)))
+    tables = checkpoint_summary(report.report(read_typed(spark, processed, PROCESSED)))
     one_table = tables.where(F.col("stat_table") == "survival_by_sex")
     input_rows = one_table.agg(F.sum("total_passengers")).first()[0] or 0
     return {"input_rows": input_rows, "table_rows": report.write_report(tables, output)}
@@ -120,8 +123,8 @@ def export(
 ) -> Report:
     """Publish the processed passengers in id order, and show the first twenty."""
     require_apart(spark, output, processed)
-    numbered = features.export(read_csv(spark, processed, PROCESSED))
-    exported_rows = write_csv(numbered, output)
+    numbered = features.export(read_typed(spark, processed, PROCESSED))
+    exported_rows = write_table(numbered, output)
     numbered.show(PREVIEW_ROWS, truncate=False)
     return {"exported_rows": exported_rows}
 

@@ -3,21 +3,23 @@
 A hot key is salted: its rows are spread over many tasks, and their partners are copied to each.
 """
 
-import re
 from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from purser.session import broadcast_bytes, shuffle_partitions
 from purser.sources.scratch import Size, checkpoint_sized
 
-# A key is hot above this many rows. The heaviest hot keys are salted; every other key then holds
-# about a thousandth of the rows at most and is joined as it is.
+# A key is hot above this many rows. The heaviest hot keys are salted. Every other key then holds
+# about a thousandth of the rows at most, and is left to Spark's adaptive skew handling.
 HOT_KEY_ROWS = 100_000
 SALTED_KEYS = 1_000
-SALTS = 1_024
+
+# Salts are hashed to shuffle partitions, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 8
 
 # The sketches that find hot keys are merged in this many tasks.
 _SKETCH_GROUPS = 64
@@ -69,7 +71,7 @@ def lookup(
     table_keys = {key: f"_table_{key}" for key in keys}
     table = table.withColumnsRenamed(table_keys)
     matches = [F.col(key).eqNullSafe(F.col(table_key)) for key, table_key in table_keys.items()]
-    if size.bytes <= broadcast_limit(rows.sparkSession):
+    if size.bytes <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(table), matches, how).drop(*table_keys.values())
 
     row_hash, table_hash = F.xxhash64(*keys), F.xxhash64(*table_keys.values())
@@ -97,13 +99,6 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return lookup(rows, groups, keys, "inner", rows_per_key="_group_rows").drop("_group_rows")
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
-
-
 def _check_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> None:
     if how not in ("left", "inner"):
         raise ValueError(f'the join is "left" or "inner", not {how!r}')
@@ -114,9 +109,10 @@ def _check_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 def _salted(df: DataFrame, name: str, *, spread: Column, copied: Column) -> DataFrame:
     """Add a salt: one of many for `spread` rows, every one for `copied` rows, else 0."""
+    count = _SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession)
     # The partition number also separates exact copies, and a retried task gets the same one.
-    own_salt = F.when(spread, F.spark_partition_id() % SALTS).otherwise(0)
-    salts = F.when(copied, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(name))
+    own_salt = F.when(spread, F.spark_partition_id() % count).otherwise(0)
+    salts = F.when(copied, F.sequence(F.lit(0), F.lit(count - 1))).otherwise(F.array(name))
     return df.withColumn(name, own_salt).withColumn(name, F.explode(salts))
 
 

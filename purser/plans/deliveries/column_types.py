@@ -13,15 +13,19 @@ WIDENING_TYPES = ("int", "bigint", "double", "string")
 
 def infer_manifest_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type that fits each column of each file, to show where dirt makes it drift."""
-    cell = F.col("cell")
-    fits = {kind: read_number(cell, kind).isNotNull() for kind in WIDENING_TYPES[:-1]}
-    fits["double"] |= F.trim(cell) == "NaN"
-    fits["string"] = cell.isNotNull()
+    cell, whole = F.col("cell"), F.col("whole")
+    fits = {
+        "int": whole.between(-(2**31), 2**31 - 1),
+        "bigint": whole.isNotNull(),
+        "double": read_number(cell, "double").isNotNull() | (F.trim(cell) == "NaN"),
+        "string": cell.isNotNull(),
+    }
     width = F.coalesce(*[F.when(fits[kind], index) for index, kind in enumerate(WIDENING_TYPES)])
     widest = F.get(F.lit(list(WIDENING_TYPES)), F.max(width))
     return (
         read_manifest_files(spark, data_dir)
         .unpivot("file_id", list(COLUMNS), "column_name", "cell")
+        .withColumn("whole", read_number(cell, "bigint"))
         .groupBy("file_id", "column_name")
         .agg(
             F.count(cell).alias("filled_cells"),

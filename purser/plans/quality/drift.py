@@ -1,8 +1,9 @@
 """Whether labelled and unlabelled passengers are distributed alike."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purser.functions.statistics import clamp
 from purser.operators.frequencies import marginals
 from purser.operators.ranking import with_running_totals
 from purser.operators.reshape import complete
@@ -25,13 +26,12 @@ def labelled_unlabelled_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("column_name", F.coalesce(*ORDERED).alias("number"), *SOURCES)
     )
 
-    def share_gap(prefix: str):
+    def share_gap(prefix: str) -> Column:
         first, second = (F.try_divide(f"{prefix}{name}", f"total_{name}") for name in SOURCES)
         return F.abs(first - second)
 
-    distance = F.when(
-        F.col("column_name").isin(*CATEGORICAL), F.sum(share_gap("")) / 2
-    ).otherwise(F.max(share_gap("running_")))
+    variation, largest_gap = clamp(F.sum(share_gap("")) / 2, 0.0, 1.0), F.max(share_gap("running_"))
+    distance = F.when(F.col("column_name").isin(*CATEGORICAL), variation).otherwise(largest_gap)
     sizes = {f"{source}_values": F.sum(source) for source in SOURCES}
     drift = (
         with_running_totals(counts, ["number"], SOURCES, ["column_name"])

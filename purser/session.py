@@ -1,5 +1,9 @@
-"""The Spark session of the command-line jobs. The library itself works with any session."""
+"""The Spark session of the command-line jobs, and the settings that size the library's plans.
 
+The library itself works with any session.
+"""
+
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -7,8 +11,11 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python line of every column expression makes plans four times slower to build.
+    # Recording the Python line of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default cache holds, and a class that is generated
+    # again also has to be optimised again by the JVM.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -17,3 +24,23 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or join a session. Master, memory and partition counts are left to spark-submit."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return builder.getOrCreate()
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most that the session lets a join broadcast; negative if broadcasting is off."""
+    return _as_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """How much the session means one task to read from a shuffle."""
+    return _as_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many parts the session cuts a shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _as_bytes(setting: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

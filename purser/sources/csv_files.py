@@ -74,8 +74,10 @@ def read_csv(
     """Read headed CSV files, with a `layout` as `reader_options` takes it.
 
     Without a schema every column is text, unless `infer` asks for an extra pass to guess types.
+    With one, a record that does not fit it stops the job.
     """
-    return spark.read.options(**reader_options(**layout)).csv(path, schema, inferSchema=infer)
+    reader = spark.read.options(**reader_options(**layout), inferSchema=infer)
+    return reader.csv(path, schema, mode="PERMISSIVE" if schema is None else "FAILFAST")
 
 
 def read_named(

@@ -16,27 +16,23 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from purser.session import task_bytes
 from purser.sources.folders import child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A table within both limits is small enough for one task to sort.
+# A table is small if it has at most this many rows, and no more bytes than one task should read.
 SMALL_TABLE_ROWS = 200_000
-SMALL_TABLE_BYTES = 32 << 20
 
 _BYTES_PER_FIELD = 8
 
 
 class Size(NamedTuple):
-    """How many rows a table has and about how many bytes they take in memory."""
+    """A table's rows, about how many bytes they take, and whether one task can take them all."""
 
     rows: int
     bytes: int
-
-    @property
-    def is_small(self) -> bool:
-        """Whether one task can take the whole table."""
-        return self.rows <= SMALL_TABLE_ROWS and self.bytes <= SMALL_TABLE_BYTES
+    is_small: bool
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -77,8 +73,10 @@ def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, Size]:
     """Checkpoint the rows and measure them, for steps that choose their method by size."""
     fixed_bytes = F.lit(_BYTES_PER_FIELD * len(df.columns)).cast("bigint")
     row_bytes = sum(map(_variable_bytes, df.schema), fixed_bytes)
-    stored, size = checkpoint_observed(df, rows=F.count("*"), bytes=F.sum(row_bytes))
-    return stored, Size(size["rows"], size["bytes"] or 0)
+    stored, seen = checkpoint_observed(df, rows=F.count("*"), bytes=F.sum(row_bytes))
+    rows, total_bytes = seen["rows"], seen["bytes"] or 0
+    is_small = rows <= SMALL_TABLE_ROWS and total_bytes <= task_bytes(df.sparkSession)
+    return stored, Size(rows, total_bytes, is_small)
 
 
 def checkpoint_summary(df: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Tables and plain text, by path or by name within a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from purser.sources import folders
 from purser.sources.csv_files import header_line_end, read_csv, write_csv
@@ -54,8 +55,7 @@ def spread(df: DataFrame, path: str) -> DataFrame:
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a path is named like Parquet or is a folder of files that are."""
-    named_so = path.rstrip("/").endswith(".parquet")
-    return named_so or folders.has_match(spark, folders.child(path, "*.parquet"))
+    return _is_named_parquet(path) or folders.has_match(spark, folders.child(path, "*.parquet"))
 
 
 def read_table(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
@@ -66,12 +66,23 @@ def read_table(spark: SparkSession, path: str, *, multiline: bool = True) -> Dat
     return read_csv(spark, path, line_end=line_end, multiline=multiline)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace a folder with Parquet if its name ends in .parquet, or else with headed CSV."""
-    if path.rstrip("/").endswith(".parquet"):
-        df.write.mode("overwrite").parquet(path)
-    else:
-        write_csv(df, path)
+def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that `write_table` stored, with its stated column types."""
+    if is_parquet(spark, path):
+        return spark.read.parquet(path).select(*schema.names).to(schema)
+    return read_csv(spark, path, schema)
+
+
+def write_table(df: DataFrame, path: str) -> int:
+    """Replace a folder with the rows and return their number.
+
+    It is written as Parquet if its name ends in .parquet, or else as headed CSV.
+    """
+    if not _is_named_parquet(path):
+        return write_csv(df, path)
+    written = Observation()
+    df.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+    return written.get["rows"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -84,3 +95,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_lines(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write a single text column as plain text; by default, stop if the folder exists."""
     df.write.mode(mode).text(folder)
+
+
+def _is_named_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")

@@ -8,8 +8,9 @@ tables replace a batch that is written again.
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from purser.sources.csv_files import header_line_end, reader_options
@@ -55,11 +56,15 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Pass each key's row on once, however late or often it comes.
 
-    Dropping duplicates shuffles without combining first. So the copies of a key are thinned out to
-    one per input partition before they meet.
+    On a stream, dropping duplicates shuffles without combining first. So each block of rows is
+    thinned out to one copy per key where it is read, and a hot key floods no task.
     """
-    thinned = stream.withColumn("_lane", F.spark_partition_id()).dropDuplicates([key, "_lane"])
-    return thinned.drop("_lane").dropDuplicates([key])
+
+    def thin(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield block.take(pc.index_in(block[key].unique(), block[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
 def start(

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from purser import cli
 from purser.jobs import maintenance, paths, stages, words
@@ -103,6 +104,22 @@ def test_merging_takes_csv_files_and_replaces_its_folder(spark, output, tmp_path
     assert_same_rows(*[map(dict.items, stored_csv(root / "merged")) for root in (tmp_path, output)])
 
 
+def test_stages_hand_over_parquet_if_the_folders_are_named_so(
+    spark, awkward_dir, input_paths, reports, tmp_path
+):
+    merged, cleaned, processed = (f"{tmp_path}/{number}.parquet" for number in range(3))
+    assert stages.merge(spark, *input_paths, merged) == reports["merge"]
+    assert stages.clean(spark, merged, cleaned) == reports["clean"]
+    assert stages.process(spark, cleaned, processed) == reports["process"]
+    assert_matches_statement(spark.read.parquet(processed), "process_passengers", awkward_dir)
+
+
+@pytest.mark.usefixtures("reports")
+def test_processing_stops_at_rows_that_were_never_cleaned(spark, output, tmp_path):
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        stages.process(spark, f"{output}/merged", str(tmp_path))
+
+
 def test_merging_stops_at_a_lacking_column(spark, input_paths, tmp_path):
     _, unlabelled, labels = input_paths
     with pytest.raises(ValueError, match="labelled input lacks the columns survived"):

@@ -22,7 +22,6 @@ def largest_task_share(df):
 def skewed(spark, nothing_is_small, monkeypatch):
     """Rows of which half have the key 0, and a table with each key once."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
-    monkeypatch.setattr(joins, "SALTS", 64)
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 500).alias("key")
     return spark.range(6400, numPartitions=64).select(key), spark.range(500).toDF("key")
 
