@@ -1,5 +1,7 @@
 """Statistical formulas as column expressions."""
 
+from math import inf
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,8 +41,9 @@ def t_95(inverse_freedom: Column) -> Column:
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
-    """The value moved into the range from low to high; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    """The value moved into the range from low to high; null and NaN stay as they are."""
+    # Spark takes NaN to be greater than any number, infinity included.
+    return F.when(value < low, low).when(value.between(high, inf), high).otherwise(value)
 
 
 def hashed_uniform(*keys: Column) -> Column:

@@ -1,6 +1,8 @@
 """Passenger segments that are learned from age, fare and family size instead of fixed bands."""
 
-from pyspark.sql import DataFrame, SparkSession
+from math import isfinite
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.features import log_scale
@@ -27,8 +29,10 @@ def passenger_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         **{f"sd_{axis}": F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for axis in axes},
     )
 
-    def standardised(axis: str):
+    def standardised(axis: str) -> Column:
         sd = moments[f"sd_{axis}"]
+        if sd and not isfinite(sd):
+            raise OverflowError(f"a value is too large to give {axis}")
         return (F.col(axis) - moments[f"mean_{axis}"]) / sd if sd else F.lit(0.0)
 
     points = places.withColumns({axis: standardised(axis) for axis in axes})

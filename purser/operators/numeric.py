@@ -30,4 +30,7 @@ def sum_over_blocks(
 
     numbers = df.select(*[F.col(name).cast("double") for name in columns])
     parts = numbers.mapInArrow(sum_partition, "place long, part double")
-    return np.array([total for _, total in sorted(parts.groupBy("place").sum("part").collect())])
+    sums = np.array([total for _, total in sorted(parts.groupBy("place").sum("part").collect())])
+    if not np.isfinite(sums).all():
+        raise OverflowError(f"a value in {', '.join(columns)} is too large to fit a model to")
+    return sums

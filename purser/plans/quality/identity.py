@@ -7,7 +7,7 @@ from purser.functions.features import names_where
 from purser.operators.frequencies import marginals, mode_of
 from purser.operators.joins import lookup
 from purser.operators.reshape import stack
-from purser.plans.manifest.cleaning import typed_passengers
+from purser.plans.manifest.cleaning import clean_cells, raw_passengers
 from purser.plans.manifest.merging import ROW_COUNTS, load_inputs
 from purser.schema import CELLS, COLUMNS, ID
 
@@ -42,9 +42,9 @@ def _with_repeats(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
 
     Those ids are found from the id column alone, so the costly steps see only their rows.
     """
-    entries = typed_passengers(spark, data_dir).where(F.col(ID).isNotNull()).select(*COLUMNS)
+    entries = raw_passengers(spark, data_dir).where(F.col(ID).isNotNull()).select(*COLUMNS)
     repeated = entries.groupBy(ID).agg(F.count("*").alias("row_count")).where("row_count > 1")
-    return lookup(entries, repeated, [ID], how, rows_per_key="row_count")
+    return clean_cells(lookup(entries, repeated, [ID], how, rows_per_key="row_count"))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

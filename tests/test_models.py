@@ -192,6 +192,13 @@ def test_segments_are_as_tight_as_the_best_of_many_plain_runs(spark, filled_dir)
     assert to_own.sum() <= 1.02 * min(map(plain_run, range(30)))
 
 
+@pytest.mark.parametrize("query", [survival_logistic_model, passenger_segments])
+def test_an_age_whose_square_overflows_stops_the_fit(spark, tmp_path, query):
+    rows = [passenger(1, survived="1"), passenger(2, age="1e200")]
+    with pytest.raises(OverflowError, match="too large"):
+        query(spark, write_folder(tmp_path, passengers_labelled=rows))
+
+
 def test_a_forest_finds_that_sex_and_class_matter_and_the_port_does_not(spark, sample_dir):
     found = {row.feature: row for row in survival_feature_importance(spark, sample_dir).collect()}
     ranked = sorted(found.values())
