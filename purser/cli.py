@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from purser.catalog import QUERIES
-from purser.jobs import chain, maintenance, stages, streams, words
+from purser.jobs import analyses, chain, maintenance, stages, streams, words
 from purser.jobs.stages import PREVIEW_ROWS, Report
 from purser.session import build_session
 from purser.sources.folders import child, matching, require_apart
@@ -43,6 +43,7 @@ JOBS: tuple[Callable[..., Report], ...] = (
     stages.quarantine,
     chain.chain,
     chain.run_all,
+    analyses.analyse,
     words.word_count,
     words.word_mean,
     words.word_median,

@@ -13,6 +13,7 @@ CLEANED = f"{OUTPUT}/cleaned"
 PROCESSED = f"{OUTPUT}/processed"
 STATS = f"{OUTPUT}/stats"
 CHARTS = f"{OUTPUT}/charts"
+ANALYSES = f"{OUTPUT}/analyses"
 EXPORT = f"{OUTPUT}/export"
 CHECKED = f"{OUTPUT}/checked"
 STORE = f"{OUTPUT}/store"

@@ -1,14 +1,13 @@
 """The streaming jobs. Each catches up and ends, or with `every` ("1 minute") keeps running."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from purser.jobs import paths
 from purser.jobs.stages import Report, read_inputs
-from purser.sources.tables import is_parquet
 from purser.streaming.backfill import LabelBackfill
 from purser.streaming.ingest import ManifestIngest
-from purser.streaming.runner import read_stream
+from purser.streaming.runner import read_stream, stream_lines
 from purser.streaming.updates import CurrentSurvival, DailyUpdateQuality, ProcessedUpdates
 from purser.streaming.words import LiveWordCounts, LiveWordLengths
 
@@ -32,7 +31,7 @@ def follow_labels(
     *,
     every: str | None = None,
 ) -> Report:
-    """Attach outcomes to passengers as Parquet files of both arrive."""
+    """Attach outcomes to passengers as files of both arrive."""
     streams = read_stream(spark, unlabelled), read_stream(spark, labels)
     return _finish(LabelBackfill(spark, output).start(*streams, every))
 
@@ -84,7 +83,7 @@ def follow_word_counts(
     every: str | None = None,
 ) -> Report:
     """Keep word counts up to date as text arrives."""
-    return _finish(LiveWordCounts(spark, output).start(_stream_lines(spark, text), every))
+    return _finish(LiveWordCounts(spark, output).start(stream_lines(spark, text), every))
 
 
 def follow_word_lengths(
@@ -95,13 +94,7 @@ def follow_word_lengths(
     every: str | None = None,
 ) -> Report:
     """Publish word-length statistics as text arrives."""
-    return _finish(LiveWordLengths(spark, output).start(_stream_lines(spark, text), every))
-
-
-def _stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    if is_parquet(spark, path):
-        return read_stream(spark, path)
-    return spark.readStream.text(path).toDF("line")
+    return _finish(LiveWordLengths(spark, output).start(stream_lines(spark, text), every))
 
 
 def _finish(query: StreamingQuery) -> Report:

@@ -55,7 +55,7 @@ def word_report(
     """Write and show the word-length report of plain text; never overwrite an earlier one."""
     if folders.exists(spark, output):
         raise FileExistsError(f"{output} exists already")
-    figures = checkpoint(corpus.word_report(read_lines(spark, text)))
+    figures = checkpoint(corpus.word_report(spread(read_lines(spark, text), text)))
     write_lines(figures.select("report"), output)
     report = figures.first().asDict()
     print(report.pop("report"))

@@ -4,7 +4,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,7 +67,7 @@ def survival_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
 def _encode(rows: DataFrame) -> DataFrame:
     """Numbers for all features, with categories and the outcome declared as such to MLlib."""
 
-    def nominal(name: str, value, levels: int):
+    def nominal(name: str, value: Column, levels: int) -> Column:
         metadata = {"ml_attr": {"type": "nominal", "num_vals": max(levels, 2)}}
         return F.coalesce(value, F.lit(0)).cast("double").alias(name, metadata=metadata)
 
@@ -101,7 +101,9 @@ def _permutation_losses(model: PipelineModel, held_out: DataFrame, size: int) ->
     }
     shuffled = paired.withColumn("feature", F.explode(F.lit(list(FEATURES)))).withColumns(borrowed)
     growth = F.col("shuffled_loss") - F.col("loss")
-    figures = with_loss(shuffled, "shuffled_loss").groupBy("feature").agg(
-        F.avg(growth), F.stddev_samp(growth) / F.sqrt(F.count("*")), F.avg("loss")
+    figures = (
+        with_loss(shuffled, "shuffled_loss")
+        .groupBy("feature")
+        .agg(F.avg(growth), F.stddev_samp(growth) / F.sqrt(F.count("*")), F.avg("loss"))
     )
     return {row.feature: row[1:] for row in figures.collect()}

@@ -15,16 +15,15 @@ from purser.sources.scratch import checkpoint_observed
 SEGMENTS = 5
 
 
-def passenger_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each passenger's standardised age, log fare and family size, and one of five segments."""
+def segments(processed: DataFrame) -> DataFrame:
+    """Standardise age, log fare and family size, and cluster the passengers by them."""
     axes = {
         "age_z": F.col("age"),
         "fare_z": log_scale(F.col("fare")),
         "family_z": F.coalesce("family_size", F.lit(1)).cast("double"),
     }
-    cleaned = cleaned_with_origin(spark, data_dir, through="fare")
     places, moments = checkpoint_observed(
-        with_features(cleaned, ["family_size"]).withColumns(axes).select(ID, *axes),
+        processed.withColumns(axes).select(ID, *axes),
         **{f"mean_{axis}": F.avg(axis) for axis in axes},
         **{f"sd_{axis}": F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for axis in axes},
     )
@@ -37,3 +36,9 @@ def passenger_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
     points = places.withColumns({axis: standardised(axis) for axis in axes})
     return points.withColumn("segment", kmeans(points, list(axes), SEGMENTS))
+
+
+def passenger_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passenger's standardised age, log fare and family size, and one of five segments."""
+    cleaned = cleaned_with_origin(spark, data_dir, through="fare")
+    return segments(with_features(cleaned, ["family_size"]))

@@ -117,7 +117,10 @@ def _salted(df: DataFrame, name: str, *, spread: Column, copied: Column) -> Data
 
 
 def _frequent_keys(*sides: DataFrame) -> list[Counter]:
-    """For each one-column table, the estimated rows of its most frequent values, from sketches."""
+    """For each one-column table, the estimated rows of its most frequent values.
+
+    What is collected is a fixed number of sketches, each of a fixed size.
+    """
     tagged = [side.toDF("key").withColumn("side", F.lit(index)) for index, side in enumerate(sides)]
     sketch = F.call_function("approx_top_k", F.col("key"), F.lit(SALTED_KEYS), F.lit(SALTED_KEYS))
     estimates = (

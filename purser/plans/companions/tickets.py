@@ -16,13 +16,13 @@ def ticket_key() -> Column:
     return F.when(F.col("ticket").rlike("[0-9]"), F.upper(F.trim("ticket")))
 
 
-def ticket_companions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each passenger: how many share the ticket, the fare per head, and how the others fared.
+def companions(cleaned: DataFrame) -> DataFrame:
+    """One row per passenger, with figures of the others who hold the same ticket.
 
     The companions' figures are the ticket's totals less the passenger's own; no pairs are formed.
     """
     passengers = checkpoint(
-        cleaned_with_origin(spark, data_dir, through="fare").select(
+        cleaned.select(
             ID,
             "fare",
             ticket_key().alias("ticket_key"),
@@ -53,8 +53,8 @@ def ticket_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def family_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families, found by surname and ticket, with their declared size and their common fate."""
+def families(processed: DataFrame) -> DataFrame:
+    """One row per surname and ticket that at least two passengers share."""
     name = F.col("name")
     surname = F.when(name.contains(","), F.lower(F.trim(F.substring_index(name, ",", 1))))
     any_survived, any_died = F.col("survivors") > 0, F.col("deaths") > 0
@@ -65,8 +65,7 @@ def family_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("unknown")
     )
     return (
-        with_features(cleaned_with_origin(spark, data_dir, through="ticket"), ["family_size"])
-        .withColumns({"surname": surname, "ticket_key": ticket_key()})
+        processed.withColumns({"surname": surname, "ticket_key": ticket_key()})
         .where((F.col("surname") != "") & F.col("ticket_key").isNotNull())
         .groupBy("surname", "ticket_key")
         .agg(
@@ -78,3 +77,14 @@ def family_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("members > 1")
         .withColumn("outcome", outcome)
     )
+
+
+def ticket_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many share each passenger's ticket, the fare per head, and how the others fared."""
+    return companions(cleaned_with_origin(spark, data_dir, through="fare"))
+
+
+def family_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families, found by surname and ticket, with their declared size and their common fate."""
+    cleaned = cleaned_with_origin(spark, data_dir, through="ticket")
+    return families(with_features(cleaned, ["family_size"]))

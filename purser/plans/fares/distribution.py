@@ -74,13 +74,18 @@ def fare_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_fares_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest-paying passengers of each port and class."""
+def top_fares(cleaned: DataFrame) -> DataFrame:
+    """The first passengers of each port and class by falling fare, ties going by id."""
     order = [F.desc("fare"), F.asc_nulls_last(ID)]
-    top = top_n(clean_passengers(spark, data_dir), order, TOP_FARES, by=["embarked", "pclass"])
+    top = top_n(cleaned, order, TOP_FARES, by=["embarked", "pclass"])
     return top.select("embarked", "pclass", "position", ID, "name", "fare")
 
 
+def top_fares_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-paying passengers of each port and class."""
+    return top_fares(clean_passengers(spark, data_dir))
+
+
 def fare_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's typical fare, after repeatedly removing fares beyond three deviations."""
     counts = value_counts(typed_passengers(spark, data_dir), ["fare"], by=["pclass"])

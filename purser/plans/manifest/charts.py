@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.operators.ranking import with_running_totals
@@ -60,7 +60,7 @@ CHARTS = (
 def bars(tables: DataFrame, charts: Sequence[Chart] = CHARTS) -> DataFrame:
     """One row per bar, numbered by ascending group. A null group reads None, a null value 0."""
 
-    def bar(chart: Chart):
+    def bar(chart: Chart) -> Column:
         is_numeric = REPORT_TABLES[chart.table].group_type != "string"
         fields = F.struct(
             F.lit(chart.name).alias("chart"),

@@ -9,7 +9,7 @@ from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.operators.kpis import Kpis, kpi_suite
@@ -69,7 +69,7 @@ def report(processed: DataFrame) -> DataFrame:
     ]
     rows = groups.withColumn("stat_table", F.explode(F.array_compact(F.array(*table_names))))
 
-    def where_shown(measure: str):
+    def where_shown(measure: str) -> Column:
         tables = [name for name, table in REPORT_TABLES.items() if measure in table.measures]
         return F.when(F.col("stat_table").isin(tables), F.col(measure)).alias(measure)
 

@@ -18,32 +18,29 @@ CATEGORICAL = REPORT_GROUPS + UNREPORTED_FEATURES
 NUMERIC = ("survived", "pclass", "age", "sibsp", "parch", "fare", "family_size", "is_alone")
 
 
-def survival_associations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson's chi-square and Cramér's V of each categorical feature against survival."""
+def associations(processed: DataFrame) -> DataFrame:
+    """One row per categorical feature, with its association with outcomes of 0 or 1."""
     passengers, survivors, rate = F.col("passengers"), F.col("survived_count"), F.col("rate")
-    counts = checkpoint_summary(outcome_counts(process_passengers(spark, data_dir), CATEGORICAL))
+    counts = checkpoint_summary(outcome_counts(processed, CATEGORICAL))
     categories = with_group_totals(counts, ["feature"], rate=F.sum(survivors) / F.sum(passengers))
 
     # A category's two cells miss their expectations by the same amount, so they fold into one term.
     term = F.try_divide(F.pow(survivors - passengers * rate, 2), passengers * rate * (1 - rate))
     chi_square = F.when(F.count("*") > 1, F.sum(term))
-    associations = categories.groupBy("feature").agg(
+    found = categories.groupBy("feature").agg(
         F.sum(passengers).alias("passengers"),
         F.count("*").alias("categories"),
         chi_square.alias("chi_square"),
         clamp(F.sqrt(chi_square / F.sum(passengers)), 0.0, 1.0).alias("cramers_v"),
     )
     features = [(name,) for name in CATEGORICAL]
-    return complete(associations, ["feature"], features, zeros=["passengers", "categories"])
+    return complete(found, ["feature"], features, zeros=["passengers", "categories"])
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson's correlation of every two numeric columns, over the rows that have both."""
+def correlations(processed: DataFrame) -> DataFrame:
+    """One row per pair of numeric columns; the correlation is null if either is constant."""
     pairs = list(combinations(NUMERIC, 2))
-    cleaned = cleaned_with_origin(spark, data_dir, through="fare")
-    numbers = with_features(cleaned, ["family_size", "is_alone"]).select(
-        *[F.col(name).cast("double") for name in NUMERIC]
-    )
+    numbers = processed.select(*[F.col(name).cast("double") for name in NUMERIC])
     values = [F.struct(F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs]
     paired = numbers.select(F.posexplode(F.array(*values))).select("pos", "col.*").dropna()
 
@@ -51,7 +48,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     firsts, seconds = (F.lit(list(names)) for names in zip(*pairs))
-    correlations = (
+    found = (
         paired.groupBy("pos")
         .agg(
             F.count("*").alias("pair_rows"),
@@ -60,4 +57,15 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({"column_a": F.get(firsts, "pos"), "column_b": F.get(seconds, "pos")})
         .drop("pos")
     )
-    return complete(correlations, ["column_a", "column_b"], pairs, zeros=["pair_rows"])
+    return complete(found, ["column_a", "column_b"], pairs, zeros=["pair_rows"])
+
+
+def survival_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson's chi-square and Cramér's V of each categorical feature against survival."""
+    return associations(process_passengers(spark, data_dir))
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson's correlation of every two numeric columns, over the rows that have both."""
+    cleaned = cleaned_with_origin(spark, data_dir, through="fare")
+    return correlations(with_features(cleaned, ["family_size", "is_alone"]))

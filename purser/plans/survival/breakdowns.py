@@ -1,4 +1,9 @@
-"""Survival figures by further groups."""
+"""Survival figures by further groups.
+
+Each breakdown takes processed passengers, so it runs on a stored table as well as on raw inputs.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +22,7 @@ CUBE_COLUMNS = ("sex", "pclass", "age_group", "embarked")
 UNREPORTED_FEATURES = ("deck", "fare_group", "is_alone")
 
 
-def outcome_counts(processed: DataFrame, features: tuple[str, ...]) -> DataFrame:
+def outcome_counts(processed: DataFrame, features: Sequence[str]) -> DataFrame:
     """`passengers` and `survived_count` per `feature` and value, among outcomes of 0 or 1."""
     counts = [F.count("*").alias("passengers"), F.sum("survived").alias("survived_count")]
     return marginals(processed.where(F.col("survived").isin(0, 1)), features, counts).select(
@@ -25,12 +30,11 @@ def outcome_counts(processed: DataFrame, features: tuple[str, ...]) -> DataFrame
     )
 
 
-def survival_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survival for every combination of sex, class, age group and port, with all subtotals.
+def by_every_combination(processed: DataFrame) -> DataFrame:
+    """The figures for every subset of the cube's columns, which `grouped_by` names.
 
     The subtotals are taken from the finest cells, so a passenger is aggregated once, not 16 times.
     """
-    processed = process_passengers(spark, data_dir)
     cells = processed.groupBy(*CUBE_COLUMNS).agg(*SURVIVAL_AND_MEANS.tallies())
     grouped_by = names_where({name: F.grouping(name) == 0 for name in CUBE_COLUMNS})
     cube = cells.cube(*CUBE_COLUMNS).agg(
@@ -39,11 +43,11 @@ def survival_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.select("grouped_by", *cube.columns[:-1]).replace("", "all", "grouped_by")
 
 
-def survival_by_derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survival by deck, fare group and travelling alone, with 95% Wilson intervals."""
+def by_unreported_features(processed: DataFrame) -> DataFrame:
+    """The survival rate and its interval by each feature that has no report table."""
     survivors, passengers = F.col("survived_count"), F.col("passengers")
     low, high = wilson_interval(survivors, passengers)
-    return outcome_counts(process_passengers(spark, data_dir), UNREPORTED_FEATURES).withColumns(
+    return outcome_counts(processed, UNREPORTED_FEATURES).withColumns(
         {
             "survival_rate_percent": percent(survivors, passengers),
             "low_percent": low * 100,
@@ -52,10 +56,9 @@ def survival_by_derived_features(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def survival_by_fare_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survival in ten fare bands of about equal size. Equal fares share a band."""
-    passengers = cleaned_with_origin(spark, data_dir, through="fare")
-    fares = passengers.groupBy("fare").agg(*SURVIVAL.tallies())
+def by_fare_decile(processed: DataFrame) -> DataFrame:
+    """The figures per decile, which follows from the exact number of strictly lower fares."""
+    fares = processed.groupBy("fare").agg(*SURVIVAL.tallies())
     decile = F.expr("1 + 10 * (running_rows - rows) div total_rows").cast("int")
     return (
         with_running_totals(fares, ["fare"], ["rows"])
@@ -68,8 +71,27 @@ def survival_by_fare_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def by_name_word(processed: DataFrame) -> DataFrame:
+    """The figures per word. A passenger counts once for each distinct word of their name."""
+    word = F.explode(F.array_distinct(ascii_words(F.col("name"))))
+    return group_kpis(processed.withColumn("word", word), ["word"], SURVIVAL_AND_MEANS)
+
+
+def survival_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival for every combination of sex, class, age group and port, with all subtotals."""
+    return by_every_combination(process_passengers(spark, data_dir))
+
+
+def survival_by_derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival by deck, fare group and travelling alone, with 95% Wilson intervals."""
+    return by_unreported_features(process_passengers(spark, data_dir))
+
+
+def survival_by_fare_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival in ten fare bands of about equal size. Equal fares share a band."""
+    return by_fare_decile(cleaned_with_origin(spark, data_dir, through="fare"))
+
+
 def name_word_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival for every word that occurs in passenger names."""
-    word = F.explode(F.array_distinct(ascii_words(F.col("name"))))
-    named = cleaned_with_origin(spark, data_dir, through="fare").withColumn("word", word)
-    return group_kpis(named, ["word"], SURVIVAL_AND_MEANS)
+    return by_name_word(cleaned_with_origin(spark, data_dir, through="fare"))

@@ -1,6 +1,6 @@
 """What the corrections would change, to be read before they are merged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.operators.reshape import complete
@@ -13,7 +13,7 @@ from purser.schema import CELLS, ID
 def column_changes(cleaned: DataFrame, corrected: DataFrame) -> DataFrame:
     """Compare two tables of cleaned passengers, column by column, over the ids that both have."""
 
-    def change(name: str):
+    def change(name: str) -> Column:
         old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
         kind = (
             F.when(old.eqNullSafe(new), "unchanged")

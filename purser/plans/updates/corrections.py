@@ -87,7 +87,9 @@ class PassengerStore:
         anonymous = updates.where(F.col(ID).isNull()).dropDuplicates(["update_id"])
         self._set_aside.upsert(anonymous, self._set_aside.next_batch())
 
-        versions = stored.select(ID, version().alias("stored"))
+        # Narrowing the store first spares it a shuffle whenever the updates are few.
+        named = stored.join(updates.select(ID).distinct(), ID, "left_semi")
+        versions = named.select(ID, version().alias("stored"))
         compared = latest_updates(updates).join(versions, ID, "left")
         is_new = F.col("stored").isNull()
         changes, counts = checkpoint_observed(

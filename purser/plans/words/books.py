@@ -9,7 +9,7 @@ from purser.operators.ranking import top_n
 from purser.operators.text import vocabulary_stats, word_counts
 from purser.plans.words.corpus import CORPUS_TABLE, load_corpus
 from purser.sources.scratch import checkpoint, checkpoint_observed
-from purser.sources.tables import load, load_spread
+from purser.sources.tables import load, load_spread, read_lines, table_path
 
 TOP_WORDS_PER_BOOK = 10
 
@@ -30,7 +30,7 @@ def _with_word_stats(groups: DataFrame, counts: DataFrame, key: str) -> DataFram
 
 def word_stats_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's lines, words, vocabulary size and word-length statistics."""
-    lines = load(spark, data_dir, CORPUS_TABLE)
+    lines = read_lines(spark, table_path(spark, data_dir, CORPUS_TABLE))
     books = lines.groupBy("book_id").agg(F.count("*").alias("line_count"))
     return _with_word_stats(books, _book_words(spark, data_dir), "book_id")
 

@@ -7,7 +7,7 @@ from purser.functions.words import TOKENIZERS, ascii_words, unicode_words
 from purser.operators.ranking import top_n, with_running_totals
 from purser.operators.text import length_stats, vocabulary_lengths, word_counts, word_lengths
 from purser.sources.scratch import checkpoint_observed
-from purser.sources.tables import load_spread
+from purser.sources.tables import read_lines, spread, table_path
 
 CORPUS_TABLE = "book_lines"
 TOP_WORDS = 30
@@ -25,7 +25,8 @@ REPORT_LINES = {
 
 def load_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all books."""
-    return load_spread(spark, data_dir, CORPUS_TABLE)
+    path = table_path(spark, data_dir, CORPUS_TABLE)
+    return spread(read_lines(spark, path), path)
 
 
 def word_report(lines: DataFrame) -> DataFrame:

@@ -86,10 +86,10 @@ def write_table(df: DataFrame, path: str) -> int:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One `line` per row, from plain text files or from a Parquet table with that column."""
+    """Rows of `book_id` and `line`: a Parquet table, or plain text with one book per file."""
     if is_parquet(spark, path):
-        return spread(spark.read.parquet(path).select("line"), path)
-    return spark.read.text(path).toDF("line")
+        return spark.read.parquet(path)
+    return spark.read.text(path).select("_metadata.file_name", "value").toDF("book_id", "line")
 
 
 def write_lines(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:

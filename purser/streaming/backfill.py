@@ -7,12 +7,13 @@ from pyspark.sql.types import StructType
 
 from purser.operators.joins import lookup
 from purser.operators.labels import attach_labels
+from purser.operators.reshape import stack
 from purser.plans.manifest.merging import INPUT_TABLES, as_input
 from purser.schema import COLUMNS, ID, LABEL_COLUMNS, MERGED, UNLABELLED_COLUMNS
 from purser.sources.batches import BatchLog
 from purser.sources.folders import child
 from purser.sources.parallel import side_by_side
-from purser.sources.scratch import scratch_folder
+from purser.sources.scratch import checkpoint, scratch_folder
 from purser.streaming.runner import load_stream, start_batches
 
 
@@ -58,11 +59,15 @@ class LabelBackfill:
         earlier = self._waiting.batches_before(batch)
         new_passengers, new_labels = self._passengers.read([batch]), self._labels.read([batch])
 
-        matches = attach_labels(self._passengers.read([*earlier, batch]), new_labels, ID, "inner")
+        matches = attach_labels(new_passengers, new_labels, ID, "inner")
         if earlier:
-            new_ids = new_passengers.select(ID).distinct()
-            old_labels = lookup(self._labels.read(earlier), new_ids, [ID], "inner")
-            matches = matches.union(attach_labels(new_passengers, old_labels, ID, "inner"))
+            old_passengers = _with_ids_of(self._passengers.read(earlier), new_labels)
+            old_labels = _with_ids_of(self._labels.read(earlier), new_passengers)
+            matches = stack(
+                matches,
+                attach_labels(old_passengers, new_labels, ID, "inner"),
+                attach_labels(new_passengers, old_labels, ID, "inner"),
+            )
         self._matched.write(matches, batch)
 
         matched_ids = self._matched.read([batch]).select(ID, F.lit(True).alias("found")).distinct()
@@ -70,6 +75,16 @@ class LabelBackfill:
         self._waiting.write(lookup(candidates, matched_ids, [ID]).where("found IS NULL"), batch)
 
 
+def _with_ids_of(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored rows that share an id with the arrivals, from one scan of the history.
+
+    The range lets the scan skip the files that hold only lower or higher ids.
+    """
+    low, high = arrivals.agg(F.min(ID), F.max(ID)).first()
+    in_range = history.where(F.col(ID).between(low, high))
+    return checkpoint(lookup(in_range, arrivals.select(ID).distinct(), [ID], "inner"))
+
+
 def stream_label_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled passengers with their outcomes once both streams have arrived."""
     backfill = LabelBackfill(spark, scratch_folder(spark, "backfill"))

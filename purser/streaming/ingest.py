@@ -1,12 +1,11 @@
 """Ingesting CSV files as they are delivered."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from purser.operators.reshape import stack
 from purser.plans.deliveries.records import DELIVERIES_TABLE, records, rejected_files, with_verdict
 from purser.plans.manifest.merging import read_id
 from purser.schema import ID, INPUT_COLUMNS
@@ -54,14 +53,14 @@ class ManifestIngest:
             log.read().select(F.lit(kind).alias("folder"), read_id().alias(ID))
             for kind, log in self.records.items()
         ]
-        stored = reduce(DataFrame.union, ids).groupBy("folder").agg(
+        records_by_folder = stack(*ids).groupBy("folder")
+        stored = records_by_folder.agg(
             F.count("*").alias("records"),
             F.count_if(F.col(ID).isNull()).alias("records_without_id"),
             F.count_distinct(ID).alias("passengers"),
         )
-        files = self._file_counts.read().groupBy("folder").agg(
-            F.sum("files").alias("files"), F.sum("rejected_files").alias("rejected_files")
-        )
+        totals = [F.sum(name).alias(name) for name in ("files", "rejected_files")]
+        files = self._file_counts.read().groupBy("folder").agg(*totals)
         return files.join(stored, "folder", "left").fillna(0)
 
     def _store(self, files: DataFrame, batch: int) -> None:

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from purser.sources.csv_files import header_line_end, reader_options
 from purser.sources.folders import child, is_file
@@ -41,11 +41,14 @@ def read_stream(spark: SparkSession, path: str) -> DataFrame:
     else:
         options = reader_options(line_end=header_line_end(spark, path))
         reader = reader.format("csv").options(**options)
-    if is_file(spark, path):
-        # The file source takes a folder or a pattern, so name the file by a pattern.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).load(path)
+    return _follow(spark, reader, path)
+
+
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` of the Parquet or plain text files that arrive at a path."""
+    if is_parquet(spark, path):
+        return read_stream(spark, path)
+    return _follow(spark, spark.readStream.format("text"), path).toDF("line")
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,6 +92,14 @@ def start_batches(
     return start(stream.sparkSession, writer, output, every)
 
 
+def _follow(spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
+    if is_file(spark, path):
+        # The file source takes a folder or a pattern, so name the file by a pattern.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).load(path)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open; a query copies them as it starts."""

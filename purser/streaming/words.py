@@ -13,7 +13,7 @@ from purser.sources.batches import BatchLog, KeyedTable
 from purser.sources.folders import child
 from purser.sources.scratch import scratch_folder
 from purser.sources.tables import spread, table_path
-from purser.streaming.runner import read_stream, start_batches
+from purser.streaming.runner import start_batches, stream_lines
 
 
 class LiveWordCounts:
@@ -66,7 +66,7 @@ class LiveWordLengths:
 
 def _corpus_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(spark, data_dir, CORPUS_TABLE)
-    return spread(read_stream(spark, path), path)
+    return spread(stream_lines(spark, path), path)
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,21 @@ from py4j.protocol import Py4JJavaError
 
 from purser import cli
 from purser.jobs import maintenance, paths, stages, words
+from purser.jobs.analyses import ANALYSES, analyse
 from purser.jobs.chain import run_all
 from purser.plans.manifest.charts import CHARTS
 from purser.plans.manifest.merging import INPUT_TABLES
 from purser.plans.manifest.report import REPORT_TABLES, read_report
 from purser.schema import CLEANED, ID, INPUT_COLUMNS, MERGED, PROCESSED
 from purser.sources.csv_files import read_csv
-from tests.compare import assert_matches_statement, assert_same_rows, stated_rows, stored_csv
+from purser.statements import has_statement
+from tests.compare import (
+    assert_matches_statement,
+    assert_same_rows,
+    run_statement,
+    stated_rows,
+    stored_csv,
+)
 from tests.tables import awkward_tables, csv_body, passenger, write_folder
 
 
@@ -162,6 +170,15 @@ def test_exported_files_follow_the_positions(spark, awkward_dir, output, tmp_pat
     assert "only showing top 20 rows" in capsys.readouterr().out
 
 
+def test_analyses_run_on_the_stored_passengers(spark, awkward_dir, output, reports, tmp_path):
+    written = analyse(spark, f"{output}/processed", str(tmp_path))["table_rows"]
+    assert written["passenger_segments"] == reports["process"]["processed_rows"]
+    for name in filter(has_statement, ANALYSES):
+        columns, rows = run_statement(name, awkward_dir)
+        schema = ", ".join(map(" ".join, columns))
+        assert_same_rows(read_csv(spark, str(tmp_path / name), schema), rows)
+
+
 def test_word_counts_of_a_csv_file_are_stored_in_order(spark, awkward_dir, tmp_path, capsys):
     words.word_count(spark, write_csv_input(tmp_path, "unlabelled"), str(tmp_path / "count"))
     stored = [(row["word"], int(row["count"])) for row in stored_csv(tmp_path / "count")]

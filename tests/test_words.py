@@ -10,8 +10,10 @@ from string import ascii_letters
 import pytest
 
 from purser.functions.words import ascii_words, unicode_words
+from purser.plans.words.books import word_stats_by_book
 from purser.plans.words.corpus import word_report
 from purser.plans.words.table_words import count_words, describe_words
+from purser.streaming.words import stream_word_count
 from tests.compare import assert_same_rows
 from tests.tables import LINES
 
@@ -67,3 +69,14 @@ def test_length_statistics_match_the_statistics_module(frame):
 )
 def test_report_text(frame, line, report):
     assert word_report(frame([(line,)], "line string")).select("report").collect() == [(report,)]
+
+
+def test_a_folder_of_text_files_serves_as_the_books(spark, tmp_path):
+    (tmp_path / "book_lines").mkdir()
+    for name, text in {"one.txt": "To be,\r\n\nto go", "two.txt": "* * *"}.items():
+        (tmp_path / "book_lines" / name).write_bytes(text.encode())
+    assert_same_rows(
+        word_stats_by_book(spark, str(tmp_path)),
+        [("one.txt", 3, 4, 3, 2.0, 2, 0.0), ("two.txt", 1, 0, 0, None, None, None)],
+    )
+    assert dict(stream_word_count(spark, str(tmp_path)).collect()) == {"to": 2, "be": 1, "go": 1}
