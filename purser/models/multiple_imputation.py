@@ -8,7 +8,7 @@ from purser.functions.statistics import clamp, hashed_uniform
 from purser.operators.chained_equations import Target, impute_chained, pool
 from purser.operators.frequencies import frequent_values, marginals
 from purser.plans.manifest.cleaning import merge_and_clean
-from purser.plans.manifest.features import with_features
+from purser.plans.manifest.features import AGE_BOUNDS, with_features
 from purser.plans.manifest.merging import load_inputs
 from purser.plans.manifest.report import REPORT_GROUPS, REPORT_KEY, REPORT_TABLES, ReportTable
 from purser.schema import AGE_RANGE, ID
@@ -19,6 +19,11 @@ SWEEPS = 4
 
 # Only this many of the most frequent decks, ports and titles are modelled.
 LEVELS = 8
+CROSSED_TITLES = 4
+
+# Ages are far from normally distributed, so a missing age is drawn as a band and gets that band's
+# mean. The bands divide the report's age groups further.
+AGE_BAND_BOUNDS = sorted([*AGE_BOUNDS, 6, 25, 32, 40, 50])
 
 # A cabin number belongs to one booking, so a missing cabin is filled as far as its deck.
 # No report table uses the deck; an eighth table shows it.
@@ -29,50 +34,58 @@ COUNTED = ("total_passengers", "survived_count")
 
 def imputations(unfilled: DataFrame, chains: int = CHAINS, sweeps: int = SWEEPS) -> DataFrame:
     """Each cleaned but unfilled passenger once per `chain`, with age, fare, deck and port drawn."""
-    age, fare = clamp(F.col("age"), *AGE_RANGE), log_scale(F.col("fare"))
+    log_fare = log_scale(F.col("fare"))
     deck = F.when(F.col("cabin").isNotNull(), F.col("deck"))
     processed = with_features(unfilled).withColumn("deck", deck)
     rows, means = checkpoint_observed(
-        processed.select(ID, "survived", "age", "fare", *GROUPS), age=F.avg(age), fare=F.avg(fare)
+        processed.select(ID, "survived", "age", "fare", *GROUPS), log_fare=F.avg(log_fare)
     )
     levels = frequent_values(rows, ["deck", "embarked", "title"], LEVELS)
-    predictors = _predictors(levels["title"])
+    predictors = _predictors(levels.pop("title"))
     targets = {
-        Target("years", start=means["age"] or 0.0): age,
-        Target("log_fare", start=means["fare"] or 0.0): fare,
+        Target("age_band", len(AGE_BAND_BOUNDS) + 1): _age_band(),
+        Target("log_fare", start=means["log_fare"] or 0.0): log_fare,
     }
-    for name in ("deck", "embarked"):
-        target = Target(f"{name}_level", len(levels[name]))
-        targets[target] = level_number(F.col(name), levels[name])
+    for name, values in levels.items():
+        targets[Target(f"{name}_level", len(values))] = level_number(F.col(name), values)
 
     numbers = {target.name: value for target, value in targets.items()}
     encoded = rows.withColumns({"seed": hashed_uniform(F.col(ID))} | predictors | numbers)
     drawn = impute_chained(encoded, "seed", list(predictors), list(targets), chains, sweeps)
 
-    def drawn_level(name: str) -> Column:
-        known = F.lit(levels[name]).cast("array<string>")
-        return F.get(known, F.col(f"drawn_{name}_level").cast("int") - 1)
+    def drawn_from(values: list, target: str) -> Column:
+        return F.get(F.lit(values), F.col(f"drawn_{target}").cast("int") - 1)
 
-    draws = {
-        "age": clamp(F.col("drawn_years"), *AGE_RANGE),
-        "fare": F.greatest(F.expm1("drawn_log_fare"), F.lit(0.0)),
-        "deck": drawn_level("deck"),
-        "embarked": drawn_level("embarked"),
-    }
+    draws = {name: drawn_from(values, f"{name}_level") for name, values in levels.items()}
+    draws["age"] = drawn_from(_band_means(rows), "age_band")
+    draws["fare"] = F.greatest(F.expm1("drawn_log_fare"), F.lit(0.0))
     filled = drawn.withColumns({name: F.coalesce(name, draw) for name, draw in draws.items()})
     return with_features(filled, ["age_group"]).select("chain", *rows.columns)
 
 
+def _age_band() -> Column:
+    return 1 + sum((F.col("age") >= bound).cast("int") for bound in AGE_BAND_BOUNDS)
+
+
+def _band_means(rows: DataFrame) -> list[float]:
+    """The mean given age of each band, or its lower bound if nobody is in it."""
+    means = dict(rows.groupBy(_age_band()).agg(F.avg(clamp(F.col("age"), *AGE_RANGE))).collect())
+    return [means.get(band, float(low)) for band, low in enumerate([0, *AGE_BAND_BOUNDS], start=1)]
+
+
 def _predictors(titles: list[str]) -> dict[str, Column]:
     """What is known of everyone. The outcome is in it, or filling would dilute its associations."""
+    is_alone, titled = F.col("family_size") == 1, [F.col("title") == title for title in titles]
     conditions = [
         F.col("survived") == 1,
         F.col("survived") == 0,
         F.col("sex") == "female",
         F.col("pclass") == 1,
         F.col("pclass") == 2,
-        F.col("family_size") == 1,
-        *[F.col("title") == title for title in titles],
+        is_alone,
+        *titled,
+        # Relatives aboard make a Miss likely to be a child, but say little about a Mr.
+        *[has_title & is_alone for has_title in titled[:CROSSED_TITLES]],
     ]
     family = F.log(clamp(F.coalesce("family_size", F.lit(1)), 1, 20))
     values = [family, *map(flag, conditions)]

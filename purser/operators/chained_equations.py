@@ -1,8 +1,10 @@
 """Multiple imputation by chained equations, and the pooling of its results by Rubin's rules.
 
-Each incomplete column is modelled on all the others: numbers by linear regression, categories by
-linear discriminant analysis. Both need only cross-products, so one pass over the table refits every
-model of every chain. Bayesian bootstrap weights carry the models' own uncertainty into the draws.
+Each incomplete column is regressed on all the others: a number as it is, a category as one
+indicator per level. Least squares needs only cross-products, so one pass over the table refits
+every model of every chain. Bayesian bootstrap weights carry the models' own uncertainty into the
+draws. A fitted indicator is no probability, so a level's chance is how often it was found among
+the rows with about the same fitted value.
 
 A draw depends only on the row's seed, so a pass replays the earlier sweeps instead of storing one
 copy of the table per chain and sweep, and a retried task draws the same values again.
@@ -25,6 +27,9 @@ from purser.operators.numeric import as_block, sum_over_blocks
 # Added to the diagonal of the cross-products, so that constant or duplicate predictors do no harm.
 RIDGE = 1e-2
 
+# A fitted indicator is taken to the nearest of these marks.
+_MARKS = np.linspace(0, 1, 41)
+
 
 class Target(NamedTuple):
     """A double column to fill: a number, or a category numbered from 1 to `levels`.
@@ -39,7 +44,8 @@ class Target(NamedTuple):
 
     def encode(self, values: np.ndarray) -> np.ndarray:
         """The values as columns of a design: the number itself, or one indicator per category."""
-        return values[:, None] == np.arange(self.levels + 1) if self.levels else values[:, None]
+        column = values[:, None]
+        return column == np.arange(1, self.levels + 1) if self.levels else column
 
 
 def impute_chained(
@@ -59,7 +65,7 @@ def impute_chained(
     rows = rows.withColumns({name: F.col(name).cast("double") for name in columns})
     sampler = _Sampler(len(predictors), targets, chains)
     for _ in range(sweeps):
-        sampler.add_sweep(sum_over_blocks(rows, columns, sampler.cross_products))
+        sampler.add_sweep(sum_over_blocks(rows, columns, sampler.summarise))
 
     schema = StructType(list(rows.drop(*columns).schema)).add("chain", "long")
     for target in targets:
@@ -95,10 +101,22 @@ def pool(estimates: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 class _Model(NamedTuple):
-    """Weights on the design that give a number's mean or each category's log odds."""
+    """A target's weights on the design, with a number's spread or a category's chances."""
 
     weights: np.ndarray
-    spread: float = 0.0
+    spread: float
+    chances: np.ndarray
+
+    def slots(self, design: np.ndarray) -> np.ndarray:
+        """Per level and row, the place in `chances` of that level and its nearest mark."""
+        marks = np.rint((self.weights.T @ design.T).clip(0, 1) / _MARKS[1]).astype(int)
+        return marks + len(_MARKS) * np.arange(len(marks))[:, None]
+
+    def tally(self, design: np.ndarray, indicators: np.ndarray) -> np.ndarray:
+        """Per level and mark: the rows that are fitted there, and those that have the level."""
+        slots, size = self.slots(design).ravel(), self.chances.size
+        counts = np.bincount(slots, None, size), np.bincount(slots, indicators.T.ravel(), size)
+        return np.reshape(counts, (2, *self.chances.shape))
 
 
 class _Sampler:
@@ -110,29 +128,36 @@ class _Sampler:
 
     def __init__(self, predictors: int, targets: Sequence[Target], chains: int):
         self._fixed, self._targets, self._chains = 1 + predictors, list(targets), chains
-        edges = list(accumulate((target.levels + 1 for target in targets), initial=self._fixed))
-        self._places = [slice(*pair) for pair in pairwise(edges)]
-        self._sums_shape = (chains, len(targets), edges[-1], edges[-1])
+        edges = list(accumulate((target.levels or 1 for target in targets), initial=self._fixed))
+        self._places, self._width = [slice(*pair) for pair in pairwise(edges)], edges[-1]
         self._models: dict[tuple[int, int, int], _Model] = {}
         self._sweeps = 0
 
-    def cross_products(self, block: np.ndarray) -> np.ndarray:
-        """Per chain and target, the design's cross-products over the rows that have the target."""
-        sums = np.zeros(self._sums_shape)
+    def summarise(self, block: np.ndarray) -> np.ndarray:
+        """Per chain and target, the cross-products and tallies of the rows that have the target."""
+        products, tallies = self._zero_sums()
         for members, gaps in self._patterns(block):
             rows = block[members]
             for chain, (design, _) in enumerate(self._replay(rows, gaps)):
                 bootstrap_weight = -np.log(_uniform(rows, chain, self._sweeps))
-                design *= np.sqrt(bootstrap_weight)[:, None]
-                sums[chain, ~gaps] += design.T @ design
-        return sums
+                products[chain, ~gaps] += (design.T * bootstrap_weight) @ design
+                for index, (target, place) in enumerate(zip(self._targets, self._places)):
+                    if target.levels and self._sweeps and not gaps[index]:
+                        latest = self._models[chain, self._sweeps - 1, index]
+                        tallies[chain, :, place] += latest.tally(design, design[:, place])
+        return np.append(products, tallies)
 
     def add_sweep(self, sums: np.ndarray) -> None:
-        """Fit every model once more, from the whole table's `cross_products`."""
-        matrices = sums.reshape(self._sums_shape) if sums.size else np.zeros(self._sums_shape)
-        for chain, index in np.ndindex(matrices.shape[:2]):
-            model = _fit(matrices[chain, index], self._places[index], self._targets[index])
-            self._models[chain, self._sweeps, index] = model
+        """Fit every model once more, from the sum of `summarise` over the whole table."""
+        products, tallies = self._zero_sums()
+        if sums.size:
+            products.flat, tallies.flat = np.split(sums, [products.size])
+        for chain, (index, place) in product(range(self._chains), enumerate(self._places)):
+            rows, hits = tallies[chain, :, place]
+            # A mark that few rows or none have reached is taken at face value.
+            chances = (hits + _MARKS) / (rows + 1)
+            weights, spread = _regress(products[chain, index], place)
+            self._models[chain, self._sweeps, index] = _Model(weights, spread, chances)
         self._sweeps += 1
 
     def draws(self, block: np.ndarray) -> np.ndarray:
@@ -142,6 +167,10 @@ class _Sampler:
             drawn[:, members] = [values for _, values in self._replay(block[members], gaps)]
         return drawn
 
+    def _zero_sums(self) -> tuple[np.ndarray, np.ndarray]:
+        products = np.zeros((self._chains, len(self._targets), self._width, self._width))
+        return products, np.zeros((self._chains, 2, self._width, len(_MARKS)))
+
     def _patterns(self, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The sets of rows that lack the same targets, each with a mask of those targets."""
         gaps = np.isnan(block[:, self._fixed :])
@@ -165,12 +194,11 @@ class _Sampler:
 
     def _draw(self, rows: np.ndarray, design: np.ndarray, key: tuple[int, int, int]) -> np.ndarray:
         model, luck = self._models[key], _uniform(rows, *key)
-        scores = model.weights.T @ design.T
         if self._targets[key[-1]].levels:
-            odds = np.exp(scores - scores.max(axis=0)).cumsum(axis=0)
-            return 1 + (odds < luck * odds[-1]).sum(axis=0)
+            chances = model.chances.take(model.slots(design)).cumsum(axis=0)
+            return 1 + (chances < luck * chances[-1]).sum(axis=0)
         normal = np.sqrt(-2 * np.log(luck)) * np.cos(2 * np.pi * _uniform(rows, *key, 0))
-        return scores[0] + model.spread * normal
+        return design @ model.weights[:, 0] + model.spread * normal
 
 
 def _uniform(rows: np.ndarray, *stream: int) -> np.ndarray:
@@ -179,21 +207,13 @@ def _uniform(rows: np.ndarray, *stream: int) -> np.ndarray:
     return ((pd.util.hash_array(rows[:, 0].view(np.uint64) ^ key) >> 12) + 0.5) / 2.0**52
 
 
-def _fit(products: np.ndarray, place: slice, target: Target) -> _Model:
-    """Model the design's columns at `place` on all the others."""
+def _regress(products: np.ndarray, place: slice) -> tuple[np.ndarray, float]:
+    """The weights of the design's columns at `place` on all others, and the residual spread."""
     others = np.delete(np.arange(len(products)), place)
     xx = products[np.ix_(others, others)] + RIDGE * np.eye(len(others))
-    xy, rows = products[others, place], products[0, 0]
-    weights = np.zeros((len(products), target.levels or 1))
-    if not target.levels:
-        weights[others] = np.linalg.solve(xx, xy)
-        residual = max(products[place, place].item() - (weights[others] * xy).sum(), 0.0)
-        return _Model(weights, np.sqrt(residual / max(rows - len(others), 1.0)))
-
-    sizes = np.maximum(xy[0], np.finfo(float).tiny)
-    means = xy[1:] / sizes
-    scatter_within = xx[1:, 1:] - means @ xy[1:].T
-    slopes = rows * np.linalg.solve(scatter_within, means)
-    intercepts = np.log(sizes) - (means * slopes).sum(axis=0) / 2
-    weights[others] = np.vstack([intercepts, slopes])[:, 1:]
-    return _Model(weights)
+    xy = products[:, place]
+    weights = np.zeros_like(xy)
+    weights[others] = np.linalg.solve(xx, xy[others])
+    residual = max(np.trace(products[place, place]) - (weights * xy).sum(), 0.0)
+    rows = products[0, 0]
+    return weights, np.sqrt(residual / max(rows - len(others), 1.0))

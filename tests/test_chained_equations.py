@@ -37,6 +37,21 @@ def test_draws_restore_what_the_gaps_distort_under_any_partitioning(frame):
     assert draws(table.repartition(3)) == pytest.approx(chains, abs=1e-6)
 
 
+@pytest.mark.parametrize("sweeps", [1, 2])
+def test_a_category_is_drawn_as_often_as_it_occurs_among_like_rows(frame, sweeps):
+    cycles = {0.0: [1, 2, 3], 1.0: [3, 4, 4, 4]}
+    cells = [(group, kind) for group, kinds in cycles.items() for kind in [*kinds, None] * 1000]
+    rows = [(seed, group, group, kind is None, kind) for seed, (group, kind) in enumerate(cells)]
+    table = frame(rows, "seed double, x double, group double, is_gap boolean, kind double")
+    imputed = impute_chained(table, "seed", ["x"], [Target("kind", levels=4)], CHAINS, sweeps)
+    drawn = imputed.where("is_gap").collect()
+    for group, kinds in cycles.items():
+        own = [row.drawn_kind for row in drawn if row.group == group]
+        for kind in range(1, 5):
+            share = kinds.count(kind) / len(kinds)
+            assert own.count(kind) / len(own) == pytest.approx(share, abs=0.03)
+
+
 def test_pooling_follows_rubins_rules(frame):
     rows = [("varies", estimate, 3.0) for estimate in (1, 2, 3, 4, 5)] + [("firm", 7, 0)] * 5
     pooled = pool(frame(rows, "key string, estimate double, variance double"), ["key"])

@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 from purser.models.ages import impute_age_learned, with_estimated_age
 from purser.models.importance import FEATURES, survival_feature_importance
 from purser.models.logistic import survival_cross_validation, survival_logistic_model
-from purser.models.multiple_imputation import POOLED_TABLES, multiple_imputation_stats
+from purser.models.multiple_imputation import (
+    POOLED_TABLES,
+    imputations,
+    multiple_imputation_stats,
+    pooled_report,
+)
 from purser.models.prediction import is_held_out, predict_survival, prediction_calibration
 from purser.models.segments import passenger_segments
-from purser.plans.manifest.cleaning import typed_passengers
+from purser.plans.manifest.cleaning import merge_and_clean, typed_passengers
+from purser.plans.manifest.features import with_features
+from purser.plans.manifest.merging import load_inputs
 from tests.compare import assert_same_rows, stated_rows
 from tests.tables import passenger, write_folder
 
@@ -234,3 +241,13 @@ def test_pooled_tables_are_uncertain_only_where_something_was_filled(spark, data
             assert rate.filling_share == pytest.approx(0)
             assert pooled[*plain[:2], "avg_age"].filling_share > 0.01
             assert pooled["survival_by_age_group", "Child", "total_passengers"].standard_error > 0
+
+
+def test_pooled_age_groups_recover_the_truth_behind_hidden_ages(spark, sample_dir):
+    truth = merge_and_clean(load_inputs(spark, sample_dir), fills=None).dropna(subset="age")
+    hidden = truth.withColumn("age", F.when(~is_held_out(), F.col("age")))
+    pooled = {row[:3]: row.estimate for row in pooled_report(imputations(hidden)).collect()}
+    for group, size in with_features(truth).groupBy("age_group").count().collect():
+        estimate = pooled["survival_by_age_group", group, "total_passengers"]
+        # Three standard deviations of how many of the group happen to be hidden.
+        assert estimate == pytest.approx(size, abs=3 * (size * 0.25) ** 0.5)
