@@ -4,22 +4,27 @@ A hot key is salted: its rows are spread over many tasks, and their partners are
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.session import broadcast_bytes, shuffle_partitions
 from purser.sources.scratch import Size, checkpoint_sized
 
-# A key is hot above this many rows. The heaviest hot keys are salted. Every other key then holds
-# about a thousandth of the rows at most, and is left to Spark's adaptive skew handling.
-HOT_KEY_ROWS = 100_000
+# Salts are hashed to shuffle partitions, so it takes several for each to fill them evenly.
+SALTS_PER_PARTITION = 8
+
+# A key is hot if it gives this many rows for each salt, which makes the copies worth their cost.
+HOT_ROWS_PER_SALT = 16
+
+# The heaviest hot keys are salted. Every other key then holds about a thousandth of the rows at
+# most, and is joined as it is, under Spark's adaptive skew handling.
 SALTED_KEYS = 1_000
 
-# Salts are hashed to shuffle partitions, so it takes several for each to fill them evenly.
-_SALTS_PER_PARTITION = 8
+# With more partners per row than this, even one input partition's rows are too much for a task.
+_FAN_OUT_PER_TASK = 4
 
 # The sketches that find hot keys are merged in this many tasks.
 _SKETCH_GROUPS = 64
@@ -35,10 +40,13 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "left"
     value = F.col(key)
     right = right.where(value.isNotNull())
     on_left, on_right = _frequent_keys(left.select(key), right.select(key))
-    hot = {k for k in on_left | on_right if (on_left[k] or 1) * (on_right[k] or 1) > HOT_KEY_ROWS}
+    joined_rows = {k: (on_left[k] or 1) * (on_right[k] or 1) for k in on_left | on_right}
+    hot = _hot_keys(left.sparkSession, joined_rows)
     if not hot:
         return left.join(right, key, how)
 
+    if exploding := {k for k in hot if min(on_left[k], on_right[k]) > _FAN_OUT_PER_TASK}:
+        left, right = (_dealt_out(side, value.isin(exploding)) for side in (left, right))
     from_right = {k for k in hot if on_right[k] > on_left[k]}
     spread_right = value.isNotNull() & value.isin(from_right)
     spread_left = value.isNull() | value.isin(hot - from_right - {None})
@@ -80,8 +88,8 @@ def lookup(
     else:
         by_rows = table.select(table_hash, rows_per_key).orderBy(F.desc(rows_per_key))
         heaviest = dict(by_rows.take(SALTED_KEYS))
-    if hot := [key_hash for key_hash, count in heaviest.items() if count > HOT_KEY_ROWS]:
-        rows = _salted(rows, "_salt", spread=row_hash.isin(hot), copied=F.lit(False))
+    if hot := _hot_keys(rows.sparkSession, heaviest):
+        rows = _salted(rows, "_salt", spread=row_hash.isin(hot))
         table = _salted(table, "_table_salt", spread=F.lit(False), copied=table_hash.isin(hot))
         matches.append(F.col("_salt") == F.col("_table_salt"))
     joined = rows.join(table.hint("merge"), matches, how)
@@ -107,13 +115,30 @@ def _check_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
             raise ValueError(f"key {key!r} has different types on the two sides")
 
 
-def _salted(df: DataFrame, name: str, *, spread: Column, copied: Column) -> DataFrame:
+def _salt_count(spark: SparkSession) -> int:
+    return SALTS_PER_PARTITION * shuffle_partitions(spark)
+
+
+def _hot_keys(spark: SparkSession, rows_per_key: Mapping) -> set:
+    limit = HOT_ROWS_PER_SALT * _salt_count(spark)
+    return {key for key, rows in rows_per_key.items() if rows > limit}
+
+
+def _dealt_out(df: DataFrame, chosen: Column) -> DataFrame:
+    """The same rows, with the chosen ones dealt out evenly to partitions of their own."""
+    dealt = df.where(chosen).repartition(shuffle_partitions(df.sparkSession))
+    return df.where(~chosen.eqNullSafe(True)).union(dealt)
+
+
+def _salted(df: DataFrame, name: str, *, spread: Column, copied: Column | None = None) -> DataFrame:
     """Add a salt: one of many for `spread` rows, every one for `copied` rows, else 0."""
-    count = _SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    count = _salt_count(df.sparkSession)
     # The partition number also separates exact copies, and a retried task gets the same one.
-    own_salt = F.when(spread, F.spark_partition_id() % count).otherwise(0)
+    salted = df.withColumn(name, F.when(spread, F.spark_partition_id() % count).otherwise(0))
+    if copied is None:
+        return salted
     salts = F.when(copied, F.sequence(F.lit(0), F.lit(count - 1))).otherwise(F.array(name))
-    return df.withColumn(name, own_salt).withColumn(name, F.explode(salts))
+    return salted.withColumn(name, F.explode(salts))
 
 
 def _frequent_keys(*sides: DataFrame) -> list[Counter]:

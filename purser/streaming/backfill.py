@@ -7,12 +7,10 @@ from pyspark.sql.types import StructType
 
 from purser.operators.joins import lookup
 from purser.operators.labels import attach_labels
-from purser.operators.reshape import stack
 from purser.plans.manifest.merging import INPUT_TABLES, as_input
-from purser.schema import COLUMNS, ID, LABEL_COLUMNS, MERGED, UNLABELLED_COLUMNS
+from purser.schema import ID, LABEL_COLUMNS, MERGED, UNLABELLED_COLUMNS
 from purser.sources.batches import BatchLog
 from purser.sources.folders import child
-from purser.sources.parallel import side_by_side
 from purser.sources.scratch import checkpoint, scratch_folder
 from purser.streaming.runner import load_stream, start_batches
 
@@ -26,14 +24,12 @@ class LabelBackfill:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        def log(name: str, columns: tuple[str, ...]) -> BatchLog:
-            return BatchLog(spark, child(output, name), StructType([MERGED[c] for c in columns]))
-
         self._output = output
-        self._passengers = log("passengers", UNLABELLED_COLUMNS)
-        self._labels = log("labels", LABEL_COLUMNS)
-        self._matched = log("matched", COLUMNS)
-        self._waiting = log("waiting", UNLABELLED_COLUMNS)
+        arrivals = StructType(list(MERGED)).add("is_label", "boolean")
+        waiting = StructType([MERGED[name] for name in UNLABELLED_COLUMNS])
+        self._arrivals = BatchLog(spark, child(output, "arrivals"), arrivals)
+        self._matched = BatchLog(spark, child(output, "matched"), MERGED)
+        self._waiting = BatchLog(spark, child(output, "waiting"), waiting)
 
     def start(
         self, passengers: DataFrame, labels: DataFrame, every: str | None = None
@@ -51,29 +47,27 @@ class LabelBackfill:
         return self._matched.read(finished).unionByName(waiting, allowMissingColumns=True)
 
     def _store(self, arrivals: DataFrame, batch: int) -> None:
-        is_label = F.col("is_label")
-        sides = [(self._passengers, ~is_label), (self._labels, is_label & F.col(ID).isNotNull())]
-        side_by_side(
-            arrivals.sparkSession, lambda log, side: log.write(arrivals.where(side), batch), sides
-        )
-        earlier = self._waiting.batches_before(batch)
-        new_passengers, new_labels = self._passengers.read([batch]), self._labels.read([batch])
-
+        self._arrivals.write(arrivals, batch)
+        new_passengers, new_labels = self._arrived([batch])
         matches = attach_labels(new_passengers, new_labels, ID, "inner")
-        if earlier:
-            old_passengers = _with_ids_of(self._passengers.read(earlier), new_labels)
-            old_labels = _with_ids_of(self._labels.read(earlier), new_passengers)
-            matches = stack(
-                matches,
-                attach_labels(old_passengers, new_labels, ID, "inner"),
-                attach_labels(new_passengers, old_labels, ID, "inner"),
-            )
+        if earlier := self._waiting.batches_before(batch):
+            old_passengers, old_labels = self._arrived(earlier)
+            late_labels = _with_ids_of(old_passengers, new_labels), new_labels
+            late_passengers = new_passengers, _with_ids_of(old_labels, new_passengers)
+            for sides in (late_labels, late_passengers):
+                matches = matches.union(attach_labels(*sides, ID, "inner"))
         self._matched.write(matches, batch)
 
         matched_ids = self._matched.read([batch]).select(ID, F.lit(True).alias("found")).distinct()
         candidates = self._waiting.read(earlier[-1:]).union(new_passengers)
         self._waiting.write(lookup(candidates, matched_ids, [ID]).where("found IS NULL"), batch)
 
+    def _arrived(self, batches: list[int]) -> tuple[DataFrame, DataFrame]:
+        """The passengers and the labels that came in the given batches."""
+        rows = self._arrivals.read(batches)
+        passengers, labels = rows.where("NOT is_label"), rows.where("is_label")
+        return passengers.select(*UNLABELLED_COLUMNS), labels.select(*LABEL_COLUMNS)
+
 
 def _with_ids_of(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The stored rows that share an id with the arrivals, from one scan of the history.

@@ -13,7 +13,7 @@ from purser.sources.batches import BatchLog
 from purser.sources.deliveries import DELIVERY_COLUMNS, empty_deliveries, stream_deliveries
 from purser.sources.folders import child
 from purser.sources.parallel import side_by_side
-from purser.sources.scratch import checkpoint, scratch_folder
+from purser.sources.scratch import cached, checkpoint, scratch_folder
 from purser.streaming.runner import load_stream, start_batches
 
 
@@ -49,8 +49,9 @@ class ManifestIngest:
 
     def read(self) -> DataFrame:
         """Per folder: files, rejected files, records, records without an id, and passengers."""
+        finished = self._file_counts.batches()
         ids = [
-            log.read().select(F.lit(kind).alias("folder"), read_id().alias(ID))
+            log.read(finished).select(F.lit(kind).alias("folder"), read_id().alias(ID))
             for kind, log in self.records.items()
         ]
         records_by_folder = stack(*ids).groupBy("folder")
@@ -60,19 +61,23 @@ class ManifestIngest:
             F.count_distinct(ID).alias("passengers"),
         )
         totals = [F.sum(name).alias(name) for name in ("files", "rejected_files")]
-        files = self._file_counts.read().groupBy("folder").agg(*totals)
+        files = self._file_counts.read(finished).groupBy("folder").agg(*totals)
         return files.join(stored, "folder", "left").fillna(0)
 
     def _store(self, files: DataFrame, batch: int) -> None:
-        judged = with_verdict(files)
-        accepted = records(judged.where("accepted"))
-        file_counts = judged.groupBy("folder").agg(
-            F.count("*").alias("files"), F.count_if(~F.col("accepted")).alias("rejected_files")
-        )
-        writes = [(self.quarantine, rejected_files(files)), (self._file_counts, file_counts)]
-        for kind, log in self.records.items():
-            writes.append((log, accepted.where(F.col("folder") == kind)))
-        side_by_side(files.sparkSession, lambda log, rows: log.write(rows, batch), writes)
+        with cached(with_verdict(files)) as judged:
+            self.quarantine.write(rejected_files(judged), batch)
+            accepted = records(judged.where("accepted"))
+
+            def store_records(kind: str, log: BatchLog) -> None:
+                log.write(accepted.where(F.col("folder") == kind), batch)
+
+            side_by_side(files.sparkSession, store_records, list(self.records.items()))
+            # The counts are written last, so they also mark the batch as complete.
+            file_counts = judged.groupBy("folder").agg(
+                F.count("*").alias("files"), F.count_if(~F.col("accepted")).alias("rejected_files")
+            )
+            self._file_counts.write(file_counts, batch)
 
 
 def stream_manifest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def data_dir(request):
 def nothing_is_small(spark, monkeypatch):
     """Make every size check fail, so that few rows take the paths that are meant for many."""
     monkeypatch.setattr(scratch, "SMALL_TABLE_ROWS", 0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(joins, "HOT_ROWS_PER_SALT", 3 / 64)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -21,7 +21,7 @@ def largest_task_share(df):
 @pytest.fixture
 def skewed(spark, nothing_is_small, monkeypatch):
     """Rows of which half have the key 0, and a table with each key once."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    monkeypatch.setattr(joins, "HOT_ROWS_PER_SALT", 1000 / 64)
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 500).alias("key")
     return spark.range(6400, numPartitions=64).select(key), spark.range(500).toDF("key")
 
@@ -74,6 +74,15 @@ def test_a_hot_key_is_spread_over_the_tasks(skewed, join):
     assert largest_task_share(join(rows, keys)) < 0.25
 
 
+@pytest.mark.usefixtures("either_size")
+@pytest.mark.parametrize("sizes", [(600, 500), (500, 600)])
+def test_the_product_of_copies_from_single_partitions_is_spread_too(spark, sizes):
+    left, right = (spark.range(n, numPartitions=1).selectExpr("id div 1000 AS key") for n in sizes)
+    joined = balanced_join(left, right, "key")
+    assert joined.count() == 300_000
+    assert largest_task_share(joined) < 0.4
+
+
 def test_keys_of_different_types_are_refused(frame):
     with pytest.raises(ValueError, match="different types"):
         balanced_join(frame([], "key int"), frame([], "key string"), "key")
