@@ -17,12 +17,13 @@ from purser.sources.tables import read_table, write_table
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> Report:
     """Run a named query over a data folder, and show or store its rows."""
+    if output is not None:
+        require_apart(spark, output, *matching(spark, child(data_dir, "*")))
     result = QUERIES[name](spark, data_dir)
     report = {"query": name, "columns": dict(result.dtypes)}
     if output is None:
         result.show(PREVIEW_ROWS, truncate=False)
         return report
-    require_apart(spark, output, *matching(spark, child(data_dir, "*")))
     return report | {"rows": write_table(result, output)}
 
 

@@ -19,8 +19,9 @@ from purser.plans.quality.cells import failing_columns, is_rejected
 from purser.schema import CLEANED, NUMBER_TYPES, PROCESSED
 from purser.sources.csv_files import write_named
 from purser.sources.folders import child, require_apart
-from purser.sources.scratch import checkpoint_summary
-from purser.sources.tables import read_table, read_typed, write_table
+from purser.sources.parallel import side_by_side
+from purser.sources.scratch import checkpoint_summary, written
+from purser.sources.tables import is_parquet, read_table, read_typed, write_table
 
 Report = dict[str, Any]
 
@@ -32,9 +33,18 @@ class UnreadableCellsError(ValueError):
 
 
 def read_inputs(spark: SparkSession, labelled: str, unlabelled: str, labels: str) -> Inputs:
-    """The three inputs from Parquet or headed CSV, with their columns matched by name."""
-    sources = zip(Inputs._fields, (labelled, unlabelled, labels))
-    return Inputs(*[as_input(read_table(spark, path), kind) for kind, path in sources])
+    """The three inputs from Parquet or headed CSV, with their columns matched by name.
+
+    The jobs make several passes over them. CSV can be neither split nor read by column, so it is
+    parsed only once, into a working table.
+    """
+
+    def read(kind: str, path: str) -> DataFrame:
+        table = as_input(read_table(spark, path), kind)
+        return table if is_parquet(spark, path) else written(table, kind)
+
+    sources = list(zip(Inputs._fields, (labelled, unlabelled, labels)))
+    return Inputs(*side_by_side(spark, read, sources))
 
 
 def input_counts(inputs: Inputs) -> Report:
@@ -106,6 +116,8 @@ def stats(
     spark: SparkSession, processed: str = paths.PROCESSED, output: str = paths.STATS
 ) -> Report:
     """Write the seven report tables."""
+    for name in report.REPORT_TABLES:
+        require_apart(spark, child(output, name), processed)
     tables = checkpoint_summary(report.report(read_typed(spark, processed, PROCESSED)))
     one_table = tables.where(F.col("stat_table") == "survival_by_sex")
     input_rows = one_table.agg(F.sum("total_passengers")).first()[0] or 0
@@ -114,6 +126,8 @@ def stats(
 
 def charts(spark: SparkSession, stats: str = paths.STATS, output: str = paths.CHARTS) -> Report:
     """Write the bars of the six charts from the stored report tables."""
+    for chart in CHARTS:
+        require_apart(spark, child(output, chart.name), child(stats, chart.table))
     tables = report.read_report(spark, stats, dict.fromkeys(chart.table for chart in CHARTS))
     return {"bars": write_charts(tables, output)}
 

@@ -1 +1 @@
-"""The queries, by subject. Beside each stands a .sql file that states the same result."""
+"""The queries, by subject. Beside most stands a .sql file that states the same result."""

@@ -1,6 +1,6 @@
 """The Spark session of the command-line jobs, and the settings that size the library's plans.
 
-The library itself works with any session.
+The library also works with a session that was built elsewhere.
 """
 
 import re

@@ -3,6 +3,7 @@
 import json
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ def child(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -36,15 +38,20 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, SUCCESS_MARKER))
 
 
-def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
-    """Stop if replacing the output folder would destroy one of the inputs."""
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is the folder or something inside it, however the two are spelt."""
 
-    def absolute(path: str) -> str:
-        file_system, location = _locate(spark, path)
+    def absolute(name: str) -> str:
+        file_system, location = _locate(spark, name)
         return child(file_system.makeQualified(location).toString(), "")
 
+    return absolute(path).startswith(absolute(folder))
+
+
+def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Stop if replacing the output folder would destroy one of the inputs."""
     for path in inputs:
-        if absolute(path).startswith(absolute(output)):
+        if lies_in(spark, path, output):
             raise ValueError(f"the output {output} would replace the input {path}")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from purser.session import task_bytes
-from purser.sources.folders import child
+from purser.sources.folders import child, lies_in
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,8 +38,9 @@ class Size(NamedTuple):
 def shared_root(spark: SparkSession) -> str:
     """This application's own folder inside the shared checkpoint folder."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_root(spark))
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if current is None or (named and not lies_in(spark, current, named)):
+        context.setCheckpointDir(named or _local_root(spark))
     return context.getCheckpointDir()
 
 

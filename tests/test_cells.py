@@ -11,6 +11,7 @@ from purser.operators.imputation import impute
 from tests.compare import assert_same_rows
 from tests.tables import LOOK_ALIKES, MISSING
 
+# Made-up cells at the edges of what counts as a number.
 READABLE = {
     "int": {"0": 0, "7": 7, " +03 ": 3, "-2147483648": -(2**31), "0" * 30 + "1": 1},
     "bigint": {"2147483648": 2**31, "-9223372036854775808": -(2**63)},

@@ -12,10 +12,6 @@ from tests.compare import assert_matches_statement, stated_rows, stored_csv
 from tests.tables import awkward_tables, write_deliveries
 
 
-class Stop(Exception):
-    pass
-
-
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory):
     root = tmp_path_factory.mktemp("delivered")
@@ -67,10 +63,11 @@ def test_a_finished_run_is_reused(redone):
 
 def test_a_restart_replaces_what_a_stopped_stage_left(spark, awkward_dir, output, redone):
     def stop_halfway(*_):
+        # Made up for the test: a file that is cut off on purpose.
         (output / "processed" / "part-99999.csv").write_text("half a fi")
-        raise Stop
+        raise InterruptedError
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(stages, "process", stop_halfway)
         redone(stage="process")
     with pytest.raises(ValueError, match="needs stage 'process'"):

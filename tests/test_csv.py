@@ -93,6 +93,7 @@ def test_a_cell_of_megabytes_is_read_whole(frame):
 
 
 def test_a_file_with_broken_quotes_leaves_the_others_alone(frame):
+    # Made up for the test: the first file is broken on purpose.
     files = delivered(frame, ("labelled", 'Name\n"open\nx"y"z\r'), ("labelled", "Name\nfine\n"))
     assert [row.name for row in records(files).collect() if row.file_id == 1] == ["fine"]
 

@@ -149,6 +149,12 @@ def test_a_job_refuses_to_replace_its_own_input(spark, tmp_path, job):
     assert Path(table).exists()
 
 
+@pytest.mark.usefixtures("reports")
+def test_charts_do_not_replace_the_tables_that_they_are_named_after(spark, output):
+    with pytest.raises(ValueError, match="would replace the input"):
+        stages.charts(spark, f"{output}/stats", f"{output}/stats")
+
+
 def test_quarantined_and_typed_rows_add_up_to_the_merged_ones(spark, output, reports, tmp_path):
     report = stages.quarantine(spark, f"{output}/merged", str(tmp_path))
     assert report["typed_rows"] + report["quarantine_rows"] == reports["merge"]["merged_rows"]
@@ -240,3 +246,4 @@ def test_the_command_line_stores_a_query_and_prints_a_report(spark, awkward_dir,
     cli.main(["query", "top_words", awkward_dir, output])
     assert json.loads(capsys.readouterr().out)["query"] == "top_words"
     assert_matches_statement(spark.read.parquet(output), "top_words", awkward_dir)
+    assert cli.show(spark, output)["rows"] == 30

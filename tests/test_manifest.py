@@ -1,4 +1,4 @@
-"""The rules of the manifest chain, each on a few passengers whose result is worked out by hand."""
+"""The rules of the manifest chain, on a few made-up passengers with results worked out by hand."""
 
 import random
 from math import nan

@@ -37,7 +37,8 @@ def unreliable(spark):
     return spark.range(30_000, numPartitions=2).mapInArrow(fail_once, "id long")
 
 
-def test_working_tables_lie_in_the_shared_folder(spark):
+def test_working_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     shared = spark.conf.get(CHECKPOINT_SETTING)
     assert shared in shared_root(spark)
     assert {shared in path for path in written(spark.range(3), "test").inputFiles()} == {True}
@@ -80,6 +81,7 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, frame, tmp_path, monkeyp
 
 
 def test_a_half_written_note_counts_as_none(spark, tmp_path):
+    # Made up for the test: a note that is cut off on purpose.
     (tmp_path / "half.json").write_text('{"age": 2')
     assert folders.read_note(spark, str(tmp_path / "half.json")) is None
     folders.write_note(spark, str(tmp_path / "half.json"), {"cabin": " ö"})
