@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from purser.operators.joins import lookup
+from purser.session import shuffle_partitions
 from purser.sources.scratch import checkpoint, checkpoint_sized
 
 Order = Sequence[Column | str]
@@ -67,17 +68,25 @@ def with_running_totals(
     piece = ["_range", *by]
     totals = [f"total_{name}" for name in columns]
 
-    sums = ranged.groupBy(*piece).agg(*[F.sum(name).alias(name) for name in columns])
+    sums = ranged.groupBy(*piece).agg(
+        F.count("*").alias("_rows"), *[F.sum(name).alias(name) for name in columns]
+    )
     starts = with_windowed_totals(sums, ["_range"], columns, by).select(
         *piece,
+        "_rows",
         *[(F.col(f"running_{name}") - F.col(name)).alias(f"_start_{name}") for name in columns],
         *totals,
     )
+
+    # Hashing would pile several ranges onto some tasks and leave others idle.
+    by_range = ranged.repartitionById(shuffle_partitions(df.sparkSession), "_range")
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = by_range.withColumns({f"_own_{name}": F.sum(name).over(so_far) for name in columns})
     running = {
-        f"running_{name}": F.col(f"_start_{name}") + F.sum(name).over(so_far) for name in columns
+        f"running_{name}": F.col(f"_start_{name}") + F.col(f"_own_{name}") for name in columns
     }
-    return lookup(ranged, starts, piece).withColumns(running).select(*df.columns, *running, *totals)
+    started = lookup(summed, starts, piece, rows_per_key="_rows")
+    return started.withColumns(running).select(*df.columns, *running, *totals)
 
 
 def with_windowed_totals(
