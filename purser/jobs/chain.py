@@ -15,7 +15,7 @@ from purser.plans.manifest.features import with_features
 from purser.plans.manifest.merging import Inputs, load_inputs, merge
 from purser.plans.manifest.report import REPORT_TABLES, read_report, report, write_report
 from purser.schema import COLUMNS
-from purser.sources.csv_files import write_named
+from purser.sources.csv_files import write_csv, write_named
 from purser.sources.deliveries import read_deliveries
 from purser.sources.folders import (
     child,
@@ -25,6 +25,7 @@ from purser.sources.folders import (
     require_apart,
     write_note,
 )
+from purser.sources.parallel import side_by_side
 from purser.sources.scratch import cached, checkpoint_summary, scratch_folder
 from purser.sources.tables import load_spread, table_path
 
@@ -95,10 +96,13 @@ class StagedChain:
 
     def _merge(self) -> Report:
         inputs = accepted_inputs(self._files)
-        outputs = {"merged": merge(inputs), "set_aside": rejected_files(self._files)}
-        written = write_named(outputs, self._output)
-        counts = {"merged_rows": written["merged"], "set_aside_files": written["set_aside"]}
-        return stages.input_counts(inputs) | counts
+        counts, merged_rows, set_aside_files = side_by_side(
+            self._spark,
+            lambda: stages.input_counts(inputs),
+            lambda: write_csv(merge(inputs), self._path("merged")),
+            lambda: write_csv(rejected_files(self._files), self._path("set_aside")),
+        )
+        return counts | {"merged_rows": merged_rows, "set_aside_files": set_aside_files}
 
     def _path(self, name: str) -> str:
         return child(self._output, name)
@@ -113,11 +117,17 @@ def run_in_one_session(inputs: Inputs, output: str) -> Report:
     with cached(merge_and_clean(inputs, fills).select(*COLUMNS)) as cleaned:
         processed = with_features(cleaned)
         tables = checkpoint_summary(report(processed))
-        rows = {"merged": merge(inputs), "cleaned": cleaned, "processed": processed}
-        written = {f"{name}_rows": count for name, count in write_named(rows, output).items()}
-    written["stat_rows"] = sum(write_report(tables, child(output, "stats")).values())
-    write_charts(tables, child(output, "charts"))
-    return stages.input_counts(inputs) | written | stages.fill_report(fills)
+        counts, merged_rows, passenger_rows, stat_rows, _ = side_by_side(
+            cleaned.sparkSession,
+            lambda: stages.input_counts(inputs),
+            lambda: write_csv(merge(inputs), child(output, "merged")),
+            lambda: write_named({"cleaned": cleaned, "processed": processed}, output),
+            lambda: write_report(tables, child(output, "stats")),
+            lambda: write_charts(tables, child(output, "charts")),
+        )
+    written = {"merged": merged_rows, **passenger_rows, "stat": sum(stat_rows.values())}
+    counts |= {f"{name}_rows": rows for name, rows in written.items()}
+    return counts | stages.fill_report(fills)
 
 
 def chain(

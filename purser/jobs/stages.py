@@ -3,6 +3,7 @@
 Passenger rows are stored as headed CSV, or as Parquet if the folder's name ends in .parquet.
 """
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -43,8 +44,8 @@ def read_inputs(spark: SparkSession, labelled: str, unlabelled: str, labels: str
         table = as_input(read_table(spark, path), kind)
         return table if is_parquet(spark, path) else written(table, kind)
 
-    sources = list(zip(Inputs._fields, (labelled, unlabelled, labels)))
-    return Inputs(*side_by_side(spark, read, sources))
+    sources = zip(Inputs._fields, (labelled, unlabelled, labels))
+    return Inputs(*side_by_side(spark, *[partial(read, *source) for source in sources]))
 
 
 def input_counts(inputs: Inputs) -> Report:

@@ -16,7 +16,6 @@ from purser.operators.kpis import Kpis, kpi_suite
 from purser.plans.manifest.features import process_passengers
 from purser.schema import PROCESSED
 from purser.sources.csv_files import read_named, write_named
-from purser.sources.scratch import checkpoint_summary
 
 SURVIVAL = Kpis(flag="survived", total="total_passengers", rate="survival_rate_percent")
 SURVIVAL_AND_MEANS = replace(SURVIVAL, means=("age", "fare"))
@@ -77,12 +76,14 @@ def report(processed: DataFrame) -> DataFrame:
 
 
 def write_report(tables: DataFrame, folder: str) -> dict[str, int]:
-    """Replace one CSV folder per table, sorted by its group; return each table's row count."""
-    stored = checkpoint_summary(tables)
+    """Replace one CSV folder per table, sorted by its group; return each table's row count.
+
+    The rows are read once per table, so pass them through `checkpoint_summary` first.
+    """
 
     def own_table(name: str, table: ReportTable) -> DataFrame:
         group = F.col("group_value").try_cast(table.group_type).alias(table.group)
-        rows = stored.where(F.col("stat_table") == name).select(group, *table.measures)
+        rows = tables.where(F.col("stat_table") == name).select(group, *table.measures)
         return rows.orderBy(table.group)
 
     return write_named({name: own_table(name, t) for name, t in REPORT_TABLES.items()}, folder)

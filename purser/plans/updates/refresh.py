@@ -45,6 +45,6 @@ def refresh_survival_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     The job `purser.jobs.maintenance.refresh` does this on lasting tables.
     """
     store, folder = new_store(spark, data_dir), scratch_folder(spark, "report")
-    write_report(report(with_features(store.read())), folder)
+    write_report(checkpoint_summary(report(with_features(store.read()))), folder)
     store.merge(load_updates(spark, data_dir))
     return refresh_report(store.read(), folder)

@@ -5,6 +5,7 @@ The files follow RFC 4180 with LF line ends. A null is an empty field and the em
 
 import uuid
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ def write_csv(df: DataFrame, folder: str) -> int:
 def write_named(tables: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
     """Replace one subfolder per table, side by side; return each table's number of rows."""
     spark = next(iter(tables.values())).sparkSession
-    writes = [(df, child(folder, name)) for name, df in tables.items()]
-    return dict(zip(tables, side_by_side(spark, write_csv, writes)))
+    writes = [partial(write_csv, df, child(folder, name)) for name, df in tables.items()]
+    return dict(zip(tables, side_by_side(spark, *writes)))
 
 
 def reader_options(

@@ -1,17 +1,18 @@
-"""Running a few independent writes at the same time."""
+"""Running a few independent Spark actions at the same time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, action: Callable, arguments: Sequence[tuple]) -> list:
-    """Call `action` with each tuple of arguments, concurrently, and return the results in order.
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Call the actions concurrently and return their results in order.
 
     The Spark jobs stay in the caller's job group. All calls have ended when this returns or raises.
     """
-    with ThreadPoolExecutor(max(len(arguments), 1)) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), *each) for each in arguments]
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [call.result() for call in calls]

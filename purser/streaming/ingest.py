@@ -1,5 +1,7 @@
 """Ingesting CSV files as they are delivered."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,11 +70,11 @@ class ManifestIngest:
         with cached(with_verdict(files)) as judged:
             self.quarantine.write(rejected_files(judged), batch)
             accepted = records(judged.where("accepted"))
-
-            def store_records(kind: str, log: BatchLog) -> None:
-                log.write(accepted.where(F.col("folder") == kind), batch)
-
-            side_by_side(files.sparkSession, store_records, list(self.records.items()))
+            writes = [
+                partial(log.write, accepted.where(F.col("folder") == kind), batch)
+                for kind, log in self.records.items()
+            ]
+            side_by_side(files.sparkSession, *writes)
             # The counts are written last, so they also mark the batch as complete.
             file_counts = judged.groupBy("folder").agg(
                 F.count("*").alias("files"), F.count_if(~F.col("accepted")).alias("rejected_files")
