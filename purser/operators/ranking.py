@@ -62,9 +62,7 @@ def with_running_totals(
     if size.is_small:
         return with_windowed_totals(stored.coalesce(1), order, columns, by)
 
-    # Range bounds are sampled anew by every query, so the ranges are stored before they are used.
-    ranged = stored.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    ranged = checkpoint(ranged)
+    ranged = _sorted_ranges(stored, [*by, *order])
     piece = ["_range", *by]
     totals = [f"total_{name}" for name in columns]
 
@@ -78,8 +76,7 @@ def with_running_totals(
         *totals,
     )
 
-    # Hashing would pile several ranges onto some tasks and leave others idle.
-    by_range = ranged.repartitionById(shuffle_partitions(df.sparkSession), "_range")
+    by_range = _one_range_per_task(ranged)
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = by_range.withColumns({f"_own_{name}": F.sum(name).over(so_far) for name in columns})
     running = {
@@ -101,3 +98,46 @@ def with_windowed_totals(
         *[F.sum(name).over(so_far).alias(f"running_{name}") for name in columns],
         *[F.sum(name).over(whole).alias(f"total_{name}") for name in columns],
     )
+
+
+def with_following(
+    df: DataFrame, order: Order, columns: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Add `following`, a struct of the columns of the group's next row; null in its last row.
+
+    The order has no ties within a group. A table that is measured to be small gets one window. A
+    larger one is cut into sorted ranges, so a hot group spans many tasks, and the last row of each
+    range is given the first row of the next.
+    """
+    stored, size = checkpoint_sized(df)
+    values, group = F.struct(*columns), F.struct(*by)
+    if size.is_small:
+        in_group = Window.partitionBy(*by).orderBy(*order)
+        return stored.withColumn("following", F.lead(values).over(in_group))
+
+    ranged = _sorted_ranges(stored, [*by, *order])
+    # This window sees one row per range.
+    ranges = Window.orderBy("_range")
+    borders = dedupe(ranged, ["_range"], [*by, *order]).select(
+        "_range",
+        F.lead(group).over(ranges).alias("_group_beyond"),
+        F.lead(values).over(ranges).alias("_beyond"),
+    )
+    in_piece = Window.partitionBy("_range", *by).orderBy(*order)
+    led = _one_range_per_task(ranged).withColumn("_within", F.lead(values).over(in_piece))
+    following = F.coalesce("_within", F.when(group == F.col("_group_beyond"), F.col("_beyond")))
+    return lookup(led, borders, ["_range"]).select(*df.columns, following.alias("following"))
+
+
+def _sorted_ranges(stored: DataFrame, order: Order) -> DataFrame:
+    """The rows with the number of their `_range` in the given order.
+
+    Range bounds are sampled anew by every query, so the ranges are stored before they are used.
+    """
+    ranged = stored.repartitionByRange(*order)
+    return checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+
+
+def _one_range_per_task(ranged: DataFrame) -> DataFrame:
+    """Hashing would pile several ranges onto some tasks and leave others idle."""
+    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), "_range")

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from purser.operators.frequencies import frequent_values, value_counts
 from purser.operators.quantiles import approximate_medians, quantiles
-from purser.operators.ranking import dedupe, sort_with_positions, top_n, with_running_totals
+from purser.operators.ranking import (
+    dedupe,
+    sort_with_positions,
+    top_n,
+    with_following,
+    with_running_totals,
+)
 from tests.compare import assert_near_rank, assert_same_rows, plan_of
 
 COLUMNS = "key string, place int, amount int"
@@ -51,6 +57,16 @@ def test_positions_follow_the_order_without_gaps(frame, rows):
     assert numbered.collect() == list(enumerate(sorted(row[1] for row in rows), start=1))
 
 
+@pytest.mark.usefixtures("either_size")
+def test_the_following_row_is_found_across_ranges_but_never_across_groups(frame, rows):
+    expected = []
+    for group in sorted_groups(rows):
+        following = [row[1:] for row in group[1:]] + [(None, None)]
+        expected += [row + next_row for row, next_row in zip(group, following)]
+    led = with_following(frame(rows, COLUMNS), [F.desc("place")], ["place", "amount"], ["key"])
+    assert_same_rows(led.select("key", "place", "amount", "following.*"), expected)
+
+
 @pytest.mark.usefixtures("either_size")
 def test_running_totals_start_afresh_in_each_group(frame, rows):
     expected = []
