@@ -7,9 +7,9 @@ from purser.plans.deliveries import column_types, hand_off, records
 from purser.plans.fares import distribution
 from purser.plans.manifest import charts, cleaning, features, merging, report
 from purser.plans.quality import cells, drift, filling, identity, plausibility
-from purser.plans.survival import associations, breakdowns, labels
-from purser.plans.updates import changes, corrections, refresh
-from purser.plans.words import books, corpus, table_words
+from purser.plans.survival import associations, breakdowns, labels, odds, titles
+from purser.plans.updates import changes, corrections, history, refresh
+from purser.plans.words import books, corpus, table_words, vocabulary
 from purser.streaming import backfill, ingest, updates, words
 
 TOPICS = {
@@ -49,9 +49,11 @@ TOPICS = {
         breakdowns.survival_cube,
         breakdowns.survival_by_derived_features,
         breakdowns.survival_by_fare_decile,
+        titles.survival_by_title_group,
         breakdowns.name_word_survival,
         associations.survival_associations,
         associations.feature_correlations,
+        odds.adjusted_survival_odds,
         labels.survival_by_label_source,
         labels.sex_rule_evaluation,
         labels.supplied_label_agreement,
@@ -81,6 +83,8 @@ TOPICS = {
         corpus.tokenizer_differences,
         books.word_stats_by_book,
         books.top_words_by_book,
+        vocabulary.book_keywords,
+        vocabulary.vocabulary_growth,
         books.vocabulary_size_approx,
         books.document_word_stats,
     ),
@@ -88,6 +92,8 @@ TOPICS = {
         changes.correction_changes,
         corrections.upsert_passenger_updates,
         refresh.refresh_survival_stats,
+        history.passenger_history,
+        history.survival_timeline,
     ),
     "Streams": (
         ingest.stream_manifest_ingest,

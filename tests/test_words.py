@@ -5,6 +5,7 @@ import statistics
 import sys
 from collections import Counter
 from itertools import groupby
+from math import log
 from string import ascii_letters
 
 import pytest
@@ -13,6 +14,7 @@ from purser.functions.words import ascii_words, unicode_words
 from purser.plans.words.books import word_stats_by_book
 from purser.plans.words.corpus import word_report
 from purser.plans.words.table_words import count_words, describe_words
+from purser.plans.words.vocabulary import growth, keywords
 from purser.streaming.words import stream_word_count
 from tests.compare import assert_same_rows
 from tests.tables import LINES
@@ -80,3 +82,17 @@ def test_a_folder_of_text_files_serves_as_the_books(spark, tmp_path):
         [("one.txt", 3, 4, 3, 2.0, 2, 0.0), ("two.txt", 1, 0, 0, None, None, None)],
     )
     assert dict(stream_word_count(spark, str(tmp_path)).collect()) == {"to": 2, "be": 1, "go": 1}
+
+
+def test_a_word_is_new_only_in_the_first_book_that_has_it(frame):
+    lines = [(7, "b c c"), (2, "a B"), (2, "a"), (5, "...")]
+    assert_same_rows(
+        growth(frame(lines, "book_id bigint, line string")),
+        [(2, 3, 2, 3, 2), (5, 0, 0, 3, 2), (7, 3, 1, 6, 3)],
+    )
+
+
+def test_a_word_that_all_books_use_alike_is_no_keyword(frame):
+    counts = [(1, "the", 6), (1, "sail", 4), (2, "the", 6), (2, "oar", 3), (2, "mast", 1)]
+    found = keywords(frame(counts, "book_id bigint, word string, count bigint"), per_book=1)
+    assert_same_rows(found, [(1, 1, "sail", 4, 4, 8 * log(2)), (2, 1, "oar", 3, 3, 6 * log(2))])
