@@ -1,0 +1,162 @@
+"""Reading one large CSV file in many tasks, although its cells may hold line breaks.
+
+Spark gives such a file to a single task, since a task that starts in the middle cannot tell whether
+it is inside a cell. But only a line with an odd number of quotes opens or closes a record of
+several lines. So each task counts those turns in its block of the file, and the blocks' totals tell
+where each one starts. Only the lines of such records are shuffled, to be put together.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from purser.session import scan_bytes, shuffle_partitions
+from purser.sources.csv_files import read_csv, reader_options
+from purser.sources.folders import stored_bytes
+from purser.sources.scratch import written
+
+# Splitting a file takes several times the work of reading it whole. So a file counts as large only
+# if it holds this many times one task's fair share of the input.
+SHARES_PER_LARGE_FILE = 8
+
+# The name endings of compressed files, which are read from their start in any case.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+
+# `from_csv` takes this noncharacter for the end of a record.
+_END_MARK = "\uffff"
+
+_BLOCK = ["file", "block"]
+
+
+def read_text_cells(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    """Headed CSV files of any size, with every column as exact text.
+
+    If a large file has a stray or unclosed quote, counting quotes would misplace its records. The
+    files are then left to Spark's own reader, at one task each.
+    """
+    whole = read_csv(spark, path, line_end=line_end)
+    total_bytes = stored_bytes(spark, path)
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    limit = SHARES_PER_LARGE_FILE * max(scan_bytes(spark), total_bytes // tasks)
+    if total_bytes <= limit:
+        return whole
+
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_large = (F.col("_metadata.file_size") > limit) & ~is_compressed
+    text = spark.read.text(path, lineSep="\n").where(is_large)
+    if text.isEmpty():
+        return whole
+
+    # Block borders depend on the cores at hand, so a second scan might cut the file elsewhere.
+    carriage_return = line_end.removesuffix("\n")
+    lines = written(_with_turns_before(_judged_lines(text, carriage_return)), "csv-lines")
+    blocks = written(_blocks(lines), "csv-blocks")
+    if not blocks.where("is_faulty").isEmpty():
+        return whole
+    records = _records(lines, blocks)
+    if carriage_return:
+        records = records.withColumn("text", F.rtrim("text", F.lit(carriage_return)))
+    return whole.where(~is_large).union(_cells(records, whole.columns))
+
+
+def _judged_lines(text: DataFrame, empty_line: str) -> DataFrame:
+    """Each line's place, its `turns` (0 or 1), and whether it `fits` outside and inside a cell."""
+    line, quotes = F.col("value"), F.col("quotes")
+
+    def fits(open_quotes: int) -> Column:
+        closing = F.repeat(F.lit('"'), (open_quotes + quotes) % 2)
+        completed = F.concat(F.lit('"' * open_quotes), line, closing)
+        return ((quotes == 0) | completed.rlike(_RECORD)) & ~line.contains(_END_MARK)
+
+    counted = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return text.withColumn("quotes", counted).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        line.alias("text"),
+        (~line.isin("", empty_line)).alias("is_filled"),
+        (quotes % 2).alias("turns"),
+        *[fits(open_quotes).alias(f"fits_{open_quotes}") for open_quotes in (0, 1)],
+    )
+
+
+def _with_turns_before(lines: DataFrame) -> DataFrame:
+    """Add `turns_before`, counted from the start of the task. A window would shuffle the text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in batches:
+            turns = batch["turns"].to_numpy().astype(np.int64)
+            yield batch.append_column("turns_before", pa.array(seen + turns.cumsum() - turns))
+            seen += turns.sum()
+
+    return lines.mapInArrow(count, StructType(list(lines.schema)).add("turns_before", "long"))
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """One row per block, with whether it `is_faulty`, and its `header_line` if it is the first.
+
+    Adding `shift` to a line's `turns_before` counts them from the start of the file instead.
+    """
+    turns, before = F.col("turns"), F.col("turns_before")
+
+    def fits(state: Column) -> Column:
+        return F.when(state % 2 == 0, F.col("fits_0")).otherwise(F.col("fits_1"))
+
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.sum(turns).alias("turns"),
+        F.min(before).alias("turns_before"),
+        F.min(F.when(F.col("is_filled"), F.col("line"))).alias("first_line"),
+        *[F.bool_and(fits(before + shift)).alias(f"fits_{shift}") for shift in (0, 1)],
+    )
+    # These windows see one row per block.
+    file = Window.partitionBy("file")
+    shift = F.sum(turns).over(file.orderBy("block")) - turns - before
+    return blocks.select(
+        *_BLOCK,
+        shift.alias("shift"),
+        F.when(F.col("block") == 0, F.col("first_line")).alias("header_line"),
+        (~fits(shift) | (F.sum(turns).over(file) % 2 == 1)).alias("is_faulty"),
+    )
+
+
+def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The `text` of each record of each `file`, and whether it `is_header`."""
+    in_file = F.col("turns_before") + F.coalesce("shift", F.lit(0))
+    # An even shift changes no line's state, so few blocks take part in this join.
+    telling = blocks.where("shift % 2 != 0 OR header_line IS NOT NULL")
+    placed = lines.join(telling, _BLOCK, "left").select(
+        *lines.columns,
+        ((F.col("turns") == 1) | (in_file % 2 != 0)).alias("is_piece"),
+        F.col("line").eqNullSafe(F.col("header_line")).alias("is_header"),
+    )
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
+    joined = (
+        placed.where("is_piece")
+        .join(blocks, _BLOCK)
+        .groupBy("file", F.shiftright(in_file, 1))
+        .agg(F.array_join(pieces, "\n").alias("text"), F.max("is_header").alias("is_header"))
+    )
+    columns = ["file", "text", "is_header"]
+    return placed.where("is_filled AND NOT is_piece").select(columns).union(joined.select(columns))
+
+
+def _cells(records: DataFrame, headers: list[str]) -> DataFrame:
+    """The cells of the data records; a file with other headers stops the job."""
+    fields = [f"field_{index}" for index in range(len(headers))]
+    schema = ", ".join(f"{field} string" for field in fields)
+    options = {key: str(value) for key, value in reader_options(line_end=None).items()}
+    parsed = records.withColumn("row", F.from_csv("text", schema, options))
+
+    found = F.array(*[F.lower(f"row.{field}") for field in fields])
+    agrees = found == F.lit([header.lower() for header in headers])
+    error = F.raise_error(F.concat(F.lit("CSV header differs from the others in "), "file"))
+    rows = parsed.where(F.when(~F.col("is_header"), True).when(agrees, False).otherwise(error))
+    return rows.select("row.*").toDF(*headers)

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from purser.sources import folders
 from purser.sources.csv_files import header_line_end, read_csv, write_csv
+from purser.sources.large_csv import read_text_cells
 
 # Stored bytes per core below which a scan is too small to be split among all cores, and above which
 # it surely is.
@@ -62,8 +63,9 @@ def read_table(spark: SparkSession, path: str, *, multiline: bool = True) -> Dat
     """Parquet with its own types, or else headed CSV with every column as exact text."""
     if is_parquet(spark, path):
         return spark.read.parquet(path)
-    line_end = header_line_end(spark, path) if multiline else None
-    return read_csv(spark, path, line_end=line_end, multiline=multiline)
+    if multiline:
+        return read_text_cells(spark, path, header_line_end(spark, path))
+    return read_csv(spark, path, line_end=None, multiline=False)
 
 
 def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

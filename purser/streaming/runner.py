@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from purser.sources.csv_files import header_line_end, reader_options
 from purser.sources.folders import child, is_file
-from purser.sources.tables import is_parquet, read_table, table_path
+from purser.sources.tables import is_parquet, table_path
 
 # A backlog is worked off in batches of this size.
 BYTES_PER_BATCH = 256 << 30
@@ -35,13 +35,12 @@ def read_stream(spark: SparkSession, path: str) -> DataFrame:
 
     The format and the columns are those of the files that are there already.
     """
-    reader = spark.readStream.schema(read_table(spark, path).schema)
     if is_parquet(spark, path):
-        reader = reader.format("parquet")
+        source, options = "parquet", {}
     else:
-        options = reader_options(line_end=header_line_end(spark, path))
-        reader = reader.format("csv").options(**options)
-    return _follow(spark, reader, path)
+        source, options = "csv", reader_options(line_end=header_line_end(spark, path))
+    schema = spark.read.load(path, source, **options).schema
+    return _follow(spark, spark.readStream.format(source).options(**options).schema(schema), path)
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,0 +1,72 @@
+"""A large CSV file is read by many tasks, with the cells that one task would find."""
+
+import csv
+import gzip
+
+import pytest
+from pyspark.errors import PySparkException
+
+from purser.schema import COLUMNS
+from purser.sources import large_csv
+from purser.sources.csv_files import header_line_end, read_csv
+from purser.sources.tables import read_table
+from tests.compare import assert_same_rows, plan_of
+from tests.tables import awkward_tables, csv_body, passenger
+
+# Made-up names with line breaks in awkward places; the last is longer than several blocks.
+NAMES = ["\n", '"\n"', "a\n\n\r\nb", '\n1,"2",3\n', "ends in\r", 'a "long" note,\n' * 400]
+ROWS = [passenger(1, name=name, cabin=name) for name in NAMES]
+ROWS += awkward_tables()["passengers_labelled"]
+
+
+@pytest.fixture(autouse=True)
+def small_blocks(spark, monkeypatch):
+    """Cut files of a few kilobytes into blocks, as if they were large."""
+    monkeypatch.setattr(large_csv, "SHARES_PER_LARGE_FILE", 1)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.fixture
+def is_split_when_read(spark, tmp_path):
+    """Check the folder's rows against Spark's own reader, and tell whether a file was split."""
+
+    def run():
+        path = str(tmp_path)
+        table = read_table(spark, path)
+        whole = read_csv(spark, path, line_end=header_line_end(spark, path))
+        assert table.dtypes == whole.dtypes
+        assert_same_rows(table, whole)
+        return "from_csv" in plan_of(table)
+
+    return run
+
+
+@pytest.mark.parametrize("line_end, quoting", [("\n", csv.QUOTE_MINIMAL), ("\r\n", csv.QUOTE_ALL)])
+def test_records_are_put_together_across_blocks(tmp_path, is_split_when_read, line_end, quoting):
+    body = csv_body(COLUMNS, ROWS, line_end, quoting)
+    ragged = line_end.join(["", "41", '""', "  ", ",".join("0123456789abcd")])
+    small = csv_body(COLUMNS, ROWS[:3], line_end, quoting)
+    for name, text in {"a.csv": body + ragged, "b.csv": "\ufeff" + body, "c.csv": small}.items():
+        (tmp_path / name).write_bytes(text.encode())
+    assert is_split_when_read()
+
+
+# Made up for the test: records that are broken on purpose.
+@pytest.mark.parametrize("broken", ['1,6" tall\n2,5" tall\n', '1,"never closed\n', "1,\uffff,3\n"])
+def test_a_file_with_a_broken_record_is_read_whole(tmp_path, is_split_when_read, broken):
+    (tmp_path / "a.csv").write_bytes((csv_body(COLUMNS, ROWS) + broken).encode())
+    assert not is_split_when_read()
+
+
+def test_a_compressed_file_is_read_whole(tmp_path, is_split_when_read):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(csv_body(COLUMNS, ROWS).encode(), 0))
+    assert not is_split_when_read()
+
+
+def test_a_large_file_with_other_headers_stops_the_job(spark, tmp_path):
+    for name, columns in {"a.csv": COLUMNS, "b.csv": COLUMNS[::-1]}.items():
+        (tmp_path / name).write_bytes(csv_body(columns, ROWS).encode())
+    with pytest.raises(PySparkException, match="header differs"):
+        read_table(spark, str(tmp_path)).collect()
