@@ -53,6 +53,7 @@ JOBS: tuple[Callable[..., Report], ...] = (
     maintenance.create_store,
     maintenance.upsert,
     maintenance.refresh,
+    maintenance.rewind,
     maintenance.predict,
     streams.follow_deliveries,
     streams.follow_labels,

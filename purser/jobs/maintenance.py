@@ -1,5 +1,7 @@
 """Jobs that improve a manifest after its first run: corrections and predicted labels."""
 
+from datetime import datetime
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,11 @@ from purser.models.prediction import (
 from purser.plans.manifest.cleaning import manifest_fills, merge_and_clean
 from purser.plans.manifest.features import mark_observed, with_features
 from purser.plans.updates.corrections import PassengerStore, as_updates
+from purser.plans.updates.history import manifest_versions, valid_at
 from purser.plans.updates.refresh import refresh_report
+from purser.schema import COLUMNS
 from purser.sources.folders import child, read_note, require_apart, write_note
-from purser.sources.tables import read_table
+from purser.sources.tables import read_table, write_table
 
 
 def create_store(
@@ -46,6 +50,26 @@ def refresh(spark: SparkSession, store: str = paths.STORE, stats: str = paths.ST
     return groups.agg(*counts).first().asDict()
 
 
+def rewind(
+    spark: SparkSession,
+    moment: str,
+    updates: str = paths.UPDATES,
+    labelled: str = paths.LABELLED,
+    unlabelled: str = paths.UNLABELLED,
+    labels: str = paths.LABELS,
+    output: str = paths.REWOUND,
+) -> Report:
+    """Write the cleaned passengers as they stood at a moment, such as 2025-03-15T12:00.
+
+    The jobs `process` and `stats` then give the report of that time.
+    """
+    time = datetime.fromisoformat(moment)
+    require_apart(spark, output, updates, labelled, unlabelled, labels)
+    inputs = read_inputs(spark, labelled, unlabelled, labels)
+    history = manifest_versions(inputs, as_updates(read_table(spark, updates)))
+    return {"cleaned_rows": write_table(valid_at(history, time).select(*COLUMNS), output)}
+
+
 def predict(
     spark: SparkSession,
     labelled: str = paths.LABELLED,

@@ -17,6 +17,7 @@ ANALYSES = f"{OUTPUT}/analyses"
 EXPORT = f"{OUTPUT}/export"
 CHECKED = f"{OUTPUT}/checked"
 STORE = f"{OUTPUT}/store"
+REWOUND = f"{OUTPUT}/rewound"
 MODEL = f"{OUTPUT}/model"
 PREDICTED_LABELS = f"{OUTPUT}/predicted_labels"
 

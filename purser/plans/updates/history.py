@@ -1,5 +1,7 @@
 """Every version of every passenger, and the survival figures as they stood on each day."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from purser.plans.manifest.cleaning import (
     manifest_fills,
     merge_and_clean,
 )
-from purser.plans.manifest.merging import load_inputs
+from purser.plans.manifest.merging import Inputs, load_inputs
 from purser.plans.updates.corrections import VERSION_TYPES, load_updates, version
 from purser.schema import COLUMNS, ID
 
@@ -38,6 +40,20 @@ def versions(cleaned: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def manifest_versions(inputs: Inputs, updates: DataFrame) -> DataFrame:
+    """The `versions` of a raw manifest and its update log, filled with the manifest's values."""
+    fills = manifest_fills(inputs)
+    return versions(merge_and_clean(inputs, fills).select(*COLUMNS), clean_cells(updates, fills))
+
+
+def valid_at(history: DataFrame, moment: datetime) -> DataFrame:
+    """From rows of `versions`, the one that held at a moment for each passenger known by then."""
+    time = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= time)
+    still_holds = F.col("superseded_by").isNull() | (F.col("valid_to") > time)
+    return history.where(has_begun & still_holds)
+
+
 def timeline(history: DataFrame) -> DataFrame:
     """From rows of `versions`, each group's figures at the end of each day that touched it.
 
@@ -77,12 +93,10 @@ def passenger_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Merging corrections overwrites rows, so this is what explains or rebuilds an earlier report.
     `valid_from` is null for a manifest row and for an update without a time, which counts as the
-    oldest. The current versions are those with a null `superseded_by`.
+    oldest. The current versions are those with a null `superseded_by`. The job
+    `purser.jobs.maintenance.rewind` stores the versions that held at a given time.
     """
-    inputs = load_inputs(spark, data_dir)
-    fills = manifest_fills(inputs)
-    cleaned = merge_and_clean(inputs, fills).select(*COLUMNS)
-    return versions(cleaned, clean_cells(load_updates(spark, data_dir), fills))
+    return manifest_versions(load_inputs(spark, data_dir), load_updates(spark, data_dir))
 
 
 def survival_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ from datetime import date, datetime
 
 import pytest
 
+from purser.jobs import maintenance, stages
+from purser.plans.manifest.merging import INPUT_TABLES
 from purser.plans.updates.history import passenger_history, survival_timeline
 from purser.schema import COLUMNS, ID
-from tests.compare import assert_matches_statement, assert_same_rows
+from tests.compare import assert_matches_statement, assert_same_rows, stored_csv
 from tests.tables import passenger, update, write_folder
 
 
@@ -56,3 +58,13 @@ def test_a_correction_moves_its_passenger_between_groups_on_its_day(spark, corre
             ("female", 3, date(2025, 3, 5), -1, 0, None, None),
         ],
     )
+
+
+@pytest.mark.parametrize("moment, sex", [("2025-03-01T23:59", "male"), ("2025-03-02", "female")])
+def test_rewinding_gives_cleaned_rows_of_that_moment(spark, corrected_dir, tmp_path, moment, sex):
+    tables = "passenger_updates", *INPUT_TABLES.values()
+    inputs, cleaned = [f"{corrected_dir}/{name}.parquet" for name in tables], str(tmp_path / "then")
+    assert maintenance.rewind(spark, moment, *inputs, cleaned) == {"cleaned_rows": 2}
+    stages.process(spark, cleaned, str(tmp_path / "processed"))
+    stored = {row[ID]: row["sex"] for row in stored_csv(tmp_path / "processed")}
+    assert stored == {"1": sex, "2": "male"}
