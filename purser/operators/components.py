@@ -3,18 +3,14 @@
 In each step every node moves into one of its neighbours, or stays, and the edges follow. Choosing
 that neighbour by a fresh hash shrinks any graph geometrically, however long its chains are
 (Bögeholz et al., "In-database connected component analysis", 2020). The choice is an aggregate, so
-a hub is never gathered in one task. Once the rest is measured to be small, one task finishes it.
+a hub is never gathered in one task.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.operators.joins import lookup, with_group_totals
-from purser.sources.scratch import checkpoint, checkpoint_sized, written
+from purser.sources.scratch import checkpoint, checkpoint_sized, tasks_for, written
 
 _ENDS = ("low", "high")
 
@@ -51,19 +47,23 @@ def component_labels(edges: DataFrame) -> DataFrame:
     """
     steps = []
     edges, size = checkpoint_sized(_simple_graph(edges))
-    while not size.is_small:
-        moves, moves_size = checkpoint_sized(_moves(edges, len(steps)))
+    while size.rows:
+        # The graph shrinks fast, and the number of tasks follows it.
+        tasks = tasks_for(edges.sparkSession, size)
+        moves, moves_size = checkpoint_sized(_moves(edges, len(steps)).coalesce(tasks))
         for end in _ENDS:
             targets = moves.withColumnRenamed("node", end)
             moved = lookup(edges, targets, [end], "inner", rows_per_key="degree", size=moves_size)
             edges = moved.withColumn(end, F.col("target")).select(*_ENDS)
-        edges, size = checkpoint_sized(_simple_graph(edges))
-        steps.append(moves)
+        edges, size = checkpoint_sized(_simple_graph(edges).coalesce(tasks))
+        steps.append((moves, moves_size))
 
-    labels = _label_small_graph(edges)
-    for moves in reversed(steps):
-        labelled = lookup(moves, labels.withColumnRenamed("node", "target"), ["target"])
+    # A step's labels have one row for each of its moves, so their size is known.
+    labels = edges.toDF("node", "label")
+    for moves, moves_size in reversed(steps):
+        labelled = lookup(moves, labels.withColumnRenamed("node", "target"), ["target"], size=size)
         labels = labelled.select("node", F.coalesce("label", "target").alias("label"))
+        size = moves_size
     return labels
 
 
@@ -86,21 +86,3 @@ def _moves(edges: DataFrame, step: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by(first_end, F.least(*ranks)).alias("target"), F.count("*").alias("degree"))
     )
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (received := list(batches)):
-            return
-        encoded = pa.concat_arrays(pa.concat_batches(received).columns).dictionary_encode()
-        nodes, ends = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes), dtype=ends.dtype)
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "label": nodes.take(root)})
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "label").schema)

@@ -25,6 +25,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS = 200_000
 
 _BYTES_PER_FIELD = 8
+_NARROW_ROWS_PER_TASK = 1_000_000
 
 
 class Size(NamedTuple):
@@ -80,6 +81,11 @@ def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, Size]:
     return stored, Size(rows, total_bytes, is_small)
 
 
+def tasks_for(spark: SparkSession, size: Size) -> int:
+    """How many tasks suit a measured table of narrow rows; at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, size.rows // _NARROW_ROWS_PER_TASK)
+
+
 def checkpoint_summary(df: DataFrame) -> DataFrame:
     """Checkpoint an aggregate that is used again; a small one then needs no further shuffle."""
     stored, size = checkpoint_sized(df)
