@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.llm.columns import whole_text
+from purser.llm.sharing import broadcast
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -96,7 +97,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column | str =
     letter is `und`, scores 0 and is rejected. Of equally probable languages the first by name wins.
     Rows don't affect each other.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast(spark, model)
 
     @F.arrow_udf(_PREDICTION)
     def language(texts: pa.Array) -> pa.Array:

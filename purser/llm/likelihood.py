@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from purser.llm.arrays import offsets_of, positions_in, split_words, text_slices
 from purser.llm.columns import whole_text
 from purser.llm.lattice import Segmenter, Vocabulary
+from purser.llm.sharing import broadcast
 from purser.session import shuffle_partitions
 from purser.sources.scratch import written
 
@@ -122,7 +123,7 @@ def _totals(texts: DataFrame, words: DataFrame) -> _Totals:
 
 def _adapted(vocabulary: Vocabulary, words: DataFrame) -> Vocabulary:
     """One step of expectation maximisation, in which the old scores weigh one use per piece."""
-    shared = words.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast(words.sparkSession, vocabulary)
     size = len(vocabulary.pieces)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +142,7 @@ def _adapted(vocabulary: Vocabulary, words: DataFrame) -> Vocabulary:
 
 def _scored_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each `word` with its `uses` and with what one occurrence adds to each of the sums."""
-    shared = words.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast(words.sparkSession, vocabulary)
 
     @F.arrow_udf("double")
     def log_prob(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -161,7 +162,7 @@ def _scored_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _sums_per_document(texts: DataFrame, words: DataFrame, frequent_words: int) -> DataFrame:
     short = words.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
     frequent = short.where(F.col("uses") >= _least_uses(short, frequent_words))
-    shared = texts.sparkSession.sparkContext.broadcast(frequent.drop("uses").toArrow())
+    shared = broadcast(texts.sparkSession, frequent.drop("uses").toArrow())
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value["word"].combine_chunks()

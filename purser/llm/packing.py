@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from purser.llm.arrays import offsets_of, packed, ranges
 from purser.llm.columns import constant, literal_table, whole_text
+from purser.llm.sharing import broadcast
 from purser.llm.tokenizing import TokenizerFile
 from purser.sources.scratch import written
 
@@ -38,7 +39,7 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id:
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = broadcast(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value.encoder()

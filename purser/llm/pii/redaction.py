@@ -9,7 +9,7 @@ from purser.llm.pii.model import SpanModel
 
 # In UTF-32 a span is found without counting characters. Decoding drops one leading byte order mark.
 _WIDE = "UTF-32"
-_WIDE_MARK = "﻿".encode("utf-32-be")
+_WIDE_MARK = "\ufeff".encode("utf-32-be")
 
 
 def personal_spans(model: SpanModel, text: Column | str = "text") -> Column:
