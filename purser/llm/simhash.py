@@ -113,10 +113,10 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             forests = [
-                _forest(left.values.to_numpy(), right.values.to_numpy(), max_distance)
+                _forest(_links(left.values.to_numpy(), right.values.to_numpy(), max_distance))
                 for left, right in zip(*batch.columns)
             ]
-            yield pa.record_batch(list(np.concatenate(forests, axis=1)), ["node", "root"])
+            yield pa.record_batch(list(_forest(np.hstack(forests))), ["node", "root"])
 
     return close.union(equal).mapInArrow(verify, "node bigint, root bigint")
 
@@ -190,12 +190,17 @@ def _meetings(
     return joined.select(ours.alias("ours"), theirs.alias("theirs"))
 
 
-def _forest(left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
-    """Two rows: the fingerprints that links between the blocks tie to a smaller one, and that."""
+def _links(left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
+    """The links between two blocks, as two rows of fingerprints."""
     distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
     rows, columns = np.nonzero(distances <= max_distance)
-    nodes, places = np.unique(np.concatenate([left, right]), return_inverse=True)
-    ends, roots = places[np.stack([rows, len(left) + columns])], np.arange(len(nodes))
+    return np.stack([left[rows], right[columns]])
+
+
+def _forest(links: np.ndarray) -> np.ndarray:
+    """The fewest edges that connect what the links do: from each node to its smallest relative."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    roots = np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while (roots[roots] != roots).any():
