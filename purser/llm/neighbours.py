@@ -32,7 +32,7 @@ def build_graph_index(
     shard_rows: int = 4_096,
     degree: int = 32,
     beam: int = 64,
-    relaxation: float = 1.2,
+    relaxation: float = 1.05,
 ) -> DataFrame:
     """Store graphs over all usable vectors in a new Parquet table, and return that table.
 
@@ -68,7 +68,7 @@ def build_graph_index(
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int, *, beam: int = 96, skip_own: bool = True
+    index: DataFrame, queries: DataFrame, k: int, *, beam: int = 128, skip_own: bool = True
 ) -> DataFrame:
     """Each query's k nearest indexed vectors found, as `query_id`, `rank`, `vec_id` and `score`.
 
