@@ -59,7 +59,7 @@ _MAIL_START = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _MASKED_AT = r"(?: ?[\[({](?i:at)[\])}] ?| @ )"
 _MASKED_DOT = r"(?: ?[\[({](?i:dot)[\])}] ?| (?i:dot) |\.)"
 
-# Spans are listed in this order of kinds.
+# Spans are listed in this order of kinds, and of two equal spans the earlier kind is kept.
 GENERATORS = (
     Generator("email", _MAIL_START + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", F.isnotnull),
     Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]", _is_ip),
@@ -82,13 +82,13 @@ GENERATORS = (
         "[0-9]{4}",
     ),
     Generator("identity", r"(?<![\w-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])", "[0-9]{4}"),
+    Generator("birthdate", r"(?<![\w./-])[0-9]{1,4}(?:[./-][0-9]{1,4}+){2}(?!\w)", "[0-9][./-]"),
     Generator(
         "telephone",
         r"(?<![\w.-])(?:(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}"
         r"|\(?[0-9]{2,5}\)?(?:[ .-][0-9]{2,8}+){1,4}|[0-9]{10,11}+)(?!\w)",
         "[0-9]{2}",
     ),
-    Generator("birthdate", r"(?<![\w./-])[0-9]{1,4}(?:[./-][0-9]{1,4}+){2}(?!\w)", "[0-9][./-]"),
     Generator("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}", "[0-9]"),
 )
 
