@@ -1,5 +1,6 @@
 """Statistical formulas as column expressions."""
 
+from collections.abc import Callable
 from math import inf
 
 from pyspark.sql import Column
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 # The normal quantile of a two-sided 95% interval.
 Z_95 = 1.96
 
+# Sums of squares are safe for values up to the first number, and for all others times the second.
+_SAFE_EXTENT = 2.0**440
+_SHRINK = 2.0**-584
+
 
 def percent(part: Column, whole: Column) -> Column:
     """100 times part over whole; null if the whole is 0."""
@@ -19,6 +24,21 @@ def weighted_mean(value: Column, weight: Column) -> Column:
     return F.sum(value * weight) / F.sum(weight)
 
 
+def without_overflow(aggregate: Callable[[float], Column], extent: Column) -> Column:
+    """Aggregate: a mean or deviation of finite values, however large their squares would be.
+
+    `aggregate(scale)` gives it for the values times `scale`, and `extent` bounds a row's absolute
+    value. Scaling is by a power of two, which rounds nothing.
+    """
+    is_huge = F.max(extent) > _SAFE_EXTENT
+    return F.when(is_huge, aggregate(_SHRINK) / _SHRINK).otherwise(aggregate(1.0))
+
+
+def safe_moment(moment: Callable[[Column], Column], value: Column) -> Column:
+    """Aggregate: a moment such as `F.avg` or `F.stddev_samp`, through `without_overflow`."""
+    return without_overflow(lambda scale: moment(value * scale), F.abs(value))
+
+
 def wilson_interval(hits: Column, trials: Column, z: float = Z_95) -> tuple[Column, Column]:
     """The ends of the Wilson score interval of a share; exactly 0 and 1 at the extremes."""
     centre = hits + z * z / 2
@@ -52,3 +72,14 @@ def hashed_uniform(*keys: Column) -> Column:
     Unlike `rand`, it gives a row the same number under any partitioning and after a task retry.
     """
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / 2.0**52
+
+
+def hashed_gamma(shape: Column, *keys: Column) -> Column:
+    """A draw like `hashed_uniform`, from about the gamma distribution with that shape, 1 or more.
+
+    This is the approximation of Wilson and Hilferty, from a normal draw by Box and Muller.
+    """
+    radius = F.sqrt(-2 * F.log(hashed_uniform(*keys, F.lit(0))))
+    normal = radius * F.cos(2 * F.pi() * hashed_uniform(*keys, F.lit(1)))
+    root = 1 - 1 / (9 * shape) + normal / F.sqrt(9 * shape)
+    return shape * F.pow(F.greatest(root, F.lit(0.0)), 3)

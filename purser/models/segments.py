@@ -1,11 +1,10 @@
 """Passenger segments that are learned from age, fare and family size instead of fixed bands."""
 
-from math import isfinite
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.features import log_scale
+from purser.functions.statistics import safe_moment
 from purser.operators.kmeans import kmeans
 from purser.plans.manifest.cleaning import cleaned_with_origin
 from purser.plans.manifest.features import with_features
@@ -24,14 +23,13 @@ def segments(processed: DataFrame) -> DataFrame:
     }
     places, moments = checkpoint_observed(
         processed.withColumns(axes).select(ID, *axes),
-        **{f"mean_{axis}": F.avg(axis) for axis in axes},
-        **{f"sd_{axis}": F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for axis in axes},
+        **{f"mean_{axis}": safe_moment(F.avg, F.col(axis)) for axis in axes},
+        **{f"sd_{axis}": safe_moment(F.stddev_pop, F.col(axis)) for axis in axes},
+        **{f"varies_{axis}": F.min(axis) < F.max(axis) for axis in axes},
     )
 
     def standardised(axis: str) -> Column:
-        sd = moments[f"sd_{axis}"]
-        if sd and not isfinite(sd):
-            raise OverflowError(f"a value is too large to give {axis}")
+        sd = moments[f"varies_{axis}"] and moments[f"sd_{axis}"]
         return (F.col(axis) - moments[f"mean_{axis}"]) / sd if sd else F.lit(0.0)
 
     points = places.withColumns({axis: standardised(axis) for axis in axes})

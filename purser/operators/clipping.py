@@ -2,17 +2,13 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from purser.functions.statistics import without_overflow
 from purser.operators.joins import lookup
 from purser.operators.quantiles import medians
-from purser.sources.scratch import checkpoint_sized
-
-_FIGURES = "cuts long, kept long, removed long, mean double, sd double, min double, max double"
+from purser.sources.scratch import checkpoint_sized, checkpoint_summary
 
 
 def sigma_clip(
@@ -21,21 +17,11 @@ def sigma_clip(
     """Cut the values beyond `sigmas` sample deviations from their group's mean, again and again.
 
     Takes value counts and gives one row per group: the `cuts` that removed something, the `kept`
-    and `removed` values, and the `mean`, `sd`, `min` and `max` of those kept. Counts that are
-    measured to be small are clipped group by group in memory; others take an aggregation per cut.
+    and `removed` values, and the `mean`, `sd`, `min` and `max` of those kept. What is kept is
+    always a range, so a group's state is one row, and a cut is one aggregation over the counts.
     """
     if sigmas < 1:
         raise ValueError("cutting at less than one deviation could leave no value")
-    counts = counts.select(*by, "value", "occurrences").dropna(subset="value")
-    counts, size = checkpoint_sized(counts)
-    clip = _clip_in_memory if size.is_small else _clip_by_aggregation
-    return clip(counts, by, sigmas, max_cuts).withColumn("cuts", F.col("cuts").cast("int"))
-
-
-def _clip_by_aggregation(
-    counts: DataFrame, by: Sequence[str], sigmas: float, max_cuts: int
-) -> DataFrame:
-    """What is kept is always a range, so a group's state is one row and the counts stay put."""
 
     def is_outlier(candidate: str) -> Column:
         return (F.abs(F.col(candidate) - F.col("mean")) > sigmas * F.col("sd")).eqNullSafe(True)
@@ -44,52 +30,41 @@ def _clip_by_aggregation(
     stays = F.col("value").between(F.col("min"), F.col("max")) & ~is_outlier("value")
     cuts = F.max(F.col("cuts") + will_cut.cast("int"))
 
+    counts = checkpoint_summary(counts.select(*by, "value", "occurrences").dropna(subset="value"))
     centred = lookup(counts, medians(counts, by, "origin"), by)
-    groups, size = checkpoint_sized(_describe(centred, by, F.sum("occurrences"), F.lit(0)))
-    for _ in range(max_cuts):
-        if groups.where(will_cut).isEmpty():
+    described = _describe(centred, by, F.sum("occurrences"), F.lit(0))
+    for _ in range(max_cuts + 1):
+        seen = Observation()
+        groups, size = checkpoint_sized(described.observe(seen, F.some(will_cut).alias("will_cut")))
+        if not size.rows or not seen.get["will_cut"]:
             break
         remaining = lookup(counts, groups, by, rows_per_key="size", size=size).where(stays)
-        groups, size = checkpoint_sized(_describe(remaining, by, F.max("size"), cuts))
+        described = _describe(remaining, by, F.max("size"), cuts)
     removed = (F.col("size") - F.col("kept")).alias("removed")
     return groups.select(*by, "cuts", "kept", removed, "mean", "sd", "min", "max")
 
 
 def _describe(values: DataFrame, by: Sequence[str], size: Column, cuts: Column) -> DataFrame:
     """Moments per group, taken around the median so that the variance does not cancel away."""
-    weight, offset = F.col("occurrences"), F.col("value") - F.col("origin")
-    n, first, second = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
-    low, high = F.min("value"), F.max("value")
-    squares = F.when(low < high, F.greatest(second - first * first / n, F.lit(0.0))).otherwise(0.0)
+    value, origin, weight = F.col("value"), F.col("origin"), F.col("occurrences")
+    n, low, high = F.sum(weight), F.min(value), F.max(value)
+
+    def mean(scale: float) -> Column:
+        return origin * scale + F.sum(weight * (value * scale - origin * scale)) / n
+
+    def sd(scale: float) -> Column:
+        offset = value * scale - origin * scale
+        first, second = F.sum(weight * offset), F.sum(weight * offset * offset)
+        squares = F.when(low < high, F.greatest(second - first * first / n, F.lit(0.0)))
+        return F.sqrt(F.try_divide(squares.otherwise(0.0), n - 1))
+
+    extent = F.greatest(F.abs(value), F.abs(origin))
     return values.groupBy(*by, "origin").agg(
         size.alias("size"),
         cuts.alias("cuts"),
         n.alias("kept"),
-        F.when(low < high, F.col("origin") + first / n).otherwise(low).alias("mean"),
-        F.sqrt(F.try_divide(squares, n - 1)).alias("sd"),
+        F.when(low < high, without_overflow(mean, extent)).otherwise(low).alias("mean"),
+        without_overflow(sd, extent).alias("sd"),
         low.alias("min"),
         high.alias("max"),
     )
-
-
-def _clip_in_memory(
-    counts: DataFrame, by: Sequence[str], sigmas: float, max_cuts: int
-) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        values, weights = group["value"].to_numpy(), group["occurrences"].to_numpy()
-        size = weights.sum()
-        for cuts in range(max_cuts + 1):
-            kept = weights.sum()
-            mean = weights @ values / kept if len(values) > 1 else values[0]
-            sd = np.sqrt(weights @ (values - mean) ** 2 / max(kept - 1, 1))
-            outlying = np.abs(values - mean) > sigmas * sd
-            if cuts == max_cuts or not outlying.any():
-                break
-            values, weights = values[~outlying], weights[~outlying]
-        figures = (cuts, kept, size - kept, mean, sd, values.min(), values.max())
-        keys = [group[name][:1] for name in by]
-        return pa.table([*keys, *[[figure] for figure in figures]], schema.names)
-
-    schema = StructType([*counts.select(*by).schema, *StructType.fromDDL(_FIGURES)])
-    clipped = counts.groupBy(*by).applyInArrow(clip, schema)
-    return clipped.withColumn("sd", F.when(F.col("kept") > 1, F.col("sd")))

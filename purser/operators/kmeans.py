@@ -1,110 +1,116 @@
 """K-means for points with few, standardised dimensions.
 
 A good optimum takes many restarts, and with MLlib each would read all rows dozens of times. Here
-the restarts run on a grid summary of bounded size. Only their winner is refined on all rows, which
-then takes a few aggregations.
+all restarts share each pass over the distinct points, both to draw their k-means++ starts and to
+move their centres, and the costliest restart drops out after every pass but the first few.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purser.functions.statistics import weighted_mean
-from purser.sources.scratch import checkpoint_sized
+from purser.functions.statistics import hashed_uniform, weighted_mean
+from purser.operators.reshape import constant
+from purser.sources.scratch import checkpoint
 
-GRID_STEP = 0.08
-MAX_GRID_CELLS = 20_000
 RESTARTS = 16
-MAX_PASSES = 50
+MAX_PASSES = 300
+_PASSES_WITH_ALL = 4
 
 # Centres are final once moving them would save less than this share of the squared distances.
 TOLERANCE = 1e-4
 
+Centres = list[list[float]]
+
+
+class _Run(NamedTuple):
+    """What a pass found out about one restart. Better runs sort first."""
+
+    unused_centres: int
+    cost: float
+    is_settled: bool
+    centres: Centres
+    moved: Centres
+
 
 def kmeans(points: DataFrame, columns: Sequence[str], k: int, seed: int = 0) -> Column:
     """Fit k clusters and return the expression for a row's cluster, from 1.
 
-    All k are used if there are k distinct points. The points are read once per pass.
+    All k are used if there are k distinct points. A fit that doesn't converge is an error.
     """
-    cells = _grid_summary(points, columns)
-    if not len(cells):
+    distinct = checkpoint(points.groupBy(*columns).agg(F.count("*").alias("_weight")))
+    restarts = _starts(distinct, columns, k, seed)
+    if not restarts:
         return F.lit(1)
-    random = np.random.default_rng(seed)
-    starts = [_cluster_cells(cells[:, 1:], cells[:, 0], k, random) for _ in range(RESTARTS)]
-    _, centres = min(starts, key=lambda start: start[0])
-
-    point = F.struct(*columns)
-    for passes in count(1):
-        distances = _squared_distances(columns, centres)
-        nearest = F.array_position(distances, F.array_min(distances)).cast("int")
-        clusters = sorted(
-            points.groupBy(nearest.alias("number"))
-            .agg(
-                F.count("*").alias("size"),
-                F.sum(F.array_min(distances)).alias("cost"),
-                F.array(*map(F.avg, columns)).alias("mean"),
-                F.min(point).alias("first"),
-                F.max(point).alias("last"),
-            )
-            .collect()
+    for passes in range(1, MAX_PASSES + 1):
+        runs = sorted(_lloyd_pass(distinct, columns, restarts))
+        if all(run.is_settled for run in runs):
+            distances = _squared_distances(columns, [runs[0].centres], F.lit(0))
+            return F.array_position(distances, F.array_min(distances)).cast("int")
+        restarts = [run.moved for run in runs[: max(RESTARTS + _PASSES_WITH_ALL - passes, 1)]]
+    raise RuntimeError(f"k-means did not converge in {MAX_PASSES} passes")
+
+
+def _starts(distinct: DataFrame, columns: Sequence[str], k: int, seed: int) -> list[Centres]:
+    """Up to k centres per restart, each drawn in proportion to weight times squared distance."""
+    restart, restarts = F.col("_restart"), [[] for _ in range(RESTARTS)]
+    for draw in range(k):
+        pull = F.col("_weight")
+        if draw:
+            pull *= F.array_min(_squared_distances(columns, restarts, restart))
+        # The first to arrive of exponential clocks is drawn in proportion to its rate.
+        arrival = -F.log(hashed_uniform(F.lit(seed), F.lit(draw), restart, *columns)) / pull
+        by_restart = _per_restart(distinct, RESTARTS).where(pull > 0).groupBy(restart)
+        drawn = dict(by_restart.agg(F.min_by(F.array(*columns), arrival)).collect())
+        if len(drawn) < RESTARTS:
+            break
+        restarts = [[*centres, drawn[number]] for number, centres in enumerate(restarts)]
+    return restarts if restarts[0] else []
+
+
+def _lloyd_pass(distinct: DataFrame, columns: Sequence[str], restarts: list[Centres]) -> list[_Run]:
+    weight, nearest = F.col("_weight"), F.array_min("_distances")
+    sums = (
+        _per_restart(distinct, len(restarts))
+        .withColumn("_distances", _squared_distances(columns, restarts, F.col("_restart")))
+        .groupBy("_restart", F.array_position("_distances", nearest) - 1)
+        .agg(
+            F.sum(weight),
+            F.sum(weight * nearest),
+            F.array(*[weighted_mean(F.col(name), weight) for name in columns]),
         )
-        divisible = [cluster for cluster in clusters if cluster.first != cluster.last]
-        if len(clusters) < k and divisible and passes < 2 * MAX_PASSES:
-            # A centre is left without rows, so the costliest cluster is split at its two ends.
-            widest = max(divisible, key=lambda cluster: cluster.cost)
-            others = [cluster.mean for cluster in clusters if cluster is not widest]
-            centres = np.array([*others, widest.first, widest.last])
-            continue
-        saving = sum(c.size * ((centres[c.number - 1] - c.mean) ** 2).sum() for c in clusters)
-        cost = sum(cluster.cost for cluster in clusters)
-        if not divisible or saving <= TOLERANCE * cost or passes >= MAX_PASSES:
-            return nearest
-        centres = np.array([cluster.mean for cluster in clusters])
-
-
-def _squared_distances(columns: Sequence[str], centres: np.ndarray) -> Column:
-    def to(centre: list[float]) -> Column:
-        gaps = [F.col(name) - place for name, place in zip(columns, centre)]
+    )
+    clusters = defaultdict(list)
+    for restart, *cluster in sorted(sums.collect()):
+        clusters[restart].append(cluster)
+
+    def run(centres: Centres, found: list) -> _Run:
+        moved, cost, saving = list(centres), 0.0, 0.0
+        for number, size, own_cost, mean in found:
+            saving += size * np.square(np.subtract(mean, centres[number])).sum()
+            moved[number], cost = mean, cost + own_cost
+        is_settled = not cost or saving <= TOLERANCE * cost
+        return _Run(len(centres) - len(found), cost, is_settled, centres, moved)
+
+    return [run(centres, clusters[number]) for number, centres in enumerate(restarts)]
+
+
+def _per_restart(distinct: DataFrame, restarts: int) -> DataFrame:
+    return distinct.withColumn("_restart", F.explode(constant(list(range(restarts)), "array<int>")))
+
+
+def _squared_distances(columns: Sequence[str], restarts: list[Centres], restart: Column) -> Column:
+    """An array of a row's squared distances to the centres of one restart."""
+    k, dimensions = np.shape(restarts)[1:]
+    places = constant(np.ravel(restarts).tolist(), "array<double>")
+
+    def to(centre: int) -> Column:
+        first = (restart * k + centre) * dimensions
+        gaps = [F.col(name) - places[first + axis] for axis, name in enumerate(columns)]
         return sum(gap * gap for gap in gaps)
 
-    return F.array(*map(to, centres.tolist()))
-
-
-def _grid_summary(points: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    """The size and mean of each grid cell. Cells widen outwards, and until they are few enough."""
-    cells, step = points.select(F.lit(1).alias("size"), *columns), GRID_STEP
-    means = [weighted_mean(F.col(name), F.col("size")).alias(name) for name in columns]
-    while True:
-        grid = cells.groupBy(*[F.floor(F.asinh(name) / step) for name in columns])
-        summary = grid.agg(F.sum("size").alias("size"), *means).select("size", *columns)
-        cells, size = checkpoint_sized(summary)
-        if size.rows <= MAX_GRID_CELLS:
-            return np.array(sorted(cells.collect()))
-        step *= 2
-
-
-def _cluster_cells(
-    places: np.ndarray, sizes: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one weighted k-means++ run on the grid cells."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((axis - ends[:, None]) ** 2 for axis, ends in zip(places.T, centres.T))
-
-    centres, pull = places[:0], sizes
-    while len(centres) < k and pull.any():
-        centres = np.vstack([centres, random.choice(places, p=pull / pull.sum())])
-        pull = sizes * distances(centres).min(axis=0)
-
-    cost = np.inf
-    while True:
-        to_centres = distances(centres)
-        previous, cost = cost, sizes @ to_centres.min(axis=0)
-        if previous - cost <= TOLERANCE * cost:
-            return cost, centres
-        nearest = to_centres.argmin(axis=0)
-        members = sizes * (nearest == np.unique(nearest)[:, None])
-        centres = members @ places / members.sum(axis=1, keepdims=True)
+    return F.array(*map(to, range(k)))

@@ -9,8 +9,10 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from purser.operators.numeric import sum_over_blocks
+from purser.sources.scratch import checkpoint_observed
 
 # A model has converged when a full step promises to lower its objective by less than this.
 TOLERANCE = 1e-12
@@ -30,10 +32,16 @@ def fit_logistic(
     """One row of coefficients per spec. The first term is the intercept, a column of ones.
 
     The objective is the mean log loss plus penalty / 2 times the squares of the other
-    coefficients. Each model must see both outcomes. The rows are read once per pass.
+    coefficients. Each model must see both outcomes. Equal rows are counted first and are then read
+    once per pass, with each term divided by its greatest size so that no square overflows.
     """
-    columns = [label, fold, *terms]
-    ridge = np.outer([spec.penalty for spec in specs], np.arange(len(terms)) > 0)
+    counted = rows.groupBy(label, fold, *terms).agg(F.count("*").alias("_copies"))
+    counted, sizes = checkpoint_observed(counted, **{name: F.max(F.abs(name)) for name in terms})
+    scale = np.array([max(sizes[name], 1.0) for name in terms])
+    rows = counted.withColumns({name: F.col(name) / s for name, s in zip(terms, scale.tolist())})
+    columns = ["_copies", label, fold, *terms]
+    penalised = (np.arange(len(terms)) > 0) / scale / scale
+    ridge = np.outer([spec.penalty for spec in specs], penalised)
     held_out = np.array([spec.held_out for spec in specs])
     best, step = np.zeros_like(ridge), np.zeros_like(ridge)
     lowest, promised = np.full(len(specs), np.inf), np.full(len(specs), np.inf)
@@ -52,7 +60,7 @@ def fit_logistic(
                 step[model] /= 2
                 promised[model] /= 2
         if (promised < TOLERANCE).all():
-            return best
+            return best / scale
     raise RuntimeError(f"logistic regression did not converge in {MAX_PASSES} passes")
 
 
@@ -62,7 +70,8 @@ def _loss_and_derivatives(
     """The mean log loss of each model, with its gradient and its Hessian."""
 
     def summarise(block: np.ndarray) -> np.ndarray:
-        outcome, used, x = block[:, 0], block[:, 1] != held_out[:, None], block[:, 2:]
+        outcome, x = block[:, 1], block[:, 3:]
+        used = block[:, 0] * (block[:, 2] != held_out[:, None])
         score = coefficients @ x.T
         softplus = np.maximum(score, 0) + np.log1p(np.exp(-np.abs(score)))
         probability = np.exp(score - softplus)

@@ -1,15 +1,21 @@
-"""Raking (iterative proportional fitting): weight a sample to match a population's margins."""
+"""Raking (iterative proportional fitting): weight a sample to match a population's margins.
 
-from collections.abc import Iterator, Sequence
+A cell's weight is the product of one factor for each of its values. Those factors are the model,
+and fitting changes nothing else: a step is one aggregation over cells that are stored once.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from math import prod
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from purser.operators.joins import with_group_totals
-from purser.sources.scratch import checkpoint_sized, written
+from purser.operators.frequencies import value_counts
+from purser.operators.reshape import constant
+from purser.sources.scratch import checkpoint_summary
+
+# Every task is sent all factors, so margins with more values than this are refused.
+MAX_FACTORS = 1_000_000
 
 
 def rake(
@@ -18,43 +24,31 @@ def rake(
     """Add the `weight` of each sampled unit to a contingency table; unsampled cells are dropped.
 
     `sample` and `population` name each cell's two counts. A sweep takes the columns in order and
-    scales the weights of each value until they add up to its population. A table that is measured
-    to be small is fitted in one task; a larger one takes an aggregation per step.
+    scales the weights of each value, null being one, until they add up to its population.
     """
-    cells, size = checkpoint_sized(cells)
-    fit = _fit_in_one_task if size.is_small else _fit_by_aggregation
-    return fit(cells, list(columns) * sweeps, sample, population).where(F.col(sample) > 0)
-
-
-def _fit_by_aggregation(
-    cells: DataFrame, steps: Sequence[str], sample: str, population: str
-) -> DataFrame:
-    weight = F.col("weight")
-    factor = F.try_divide(F.sum(population), F.sum(weight * F.col(sample)))
-    cells = cells.withColumn("weight", F.lit(1.0))
-    for column in steps:
-        scaled = with_group_totals(cells, [column], factor=F.coalesce(factor, F.lit(1.0)))
-        scaled = scaled.withColumn("weight", weight * F.col("factor")).drop("factor")
-        cells = written(scaled, "rake")
-    return cells
-
-
-def _fit_in_one_task(
-    cells: DataFrame, steps: Sequence[str], sample: str, population: str
-) -> DataFrame:
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (received := list(batches)):
-            return
-        table = pa.concat_batches(received)
-        sampled, everyone = table[sample].to_numpy(), table[population].to_numpy()
-        codes = {
-            name: table[name].dictionary_encode("encode").indices.to_numpy() for name in set(steps)
-        }
-        weight = np.ones(table.num_rows)
-        for code in map(codes.get, steps):
-            target, reached = np.bincount(code, everyone), np.bincount(code, weight * sampled)
-            weight *= np.divide(target, reached, out=np.ones_like(target), where=reached > 0)[code]
-        yield table.append_column("weight", pa.array(weight))
-
-    schema = StructType(list(cells.schema)).add("weight", "double")
-    return cells.coalesce(1).mapInArrow(fit, schema)
+    cells = checkpoint_summary(cells)
+    texts = {name: F.col(name).cast("string") for name in columns}
+    margins = value_counts(cells.withColumns(texts), columns, weight=population)
+    margins = margins.take(MAX_FACTORS + 1)
+    if len(margins) > MAX_FACTORS:
+        raise ValueError(f"{', '.join(columns)} have more than {MAX_FACTORS} values to weight by")
+    targets = {
+        name: {row.value: row.occurrences for row in margins if row.column_name == name}
+        for name in columns
+    }
+
+    # A value's factor stands at its place among the column's values, with null at place 0.
+    values = {name: [None, *sorted(targets[name].keys() - {None})] for name in columns}
+    places = {
+        f"_{name}": F.zeroifnull(F.array_position(constant(own[1:], "array<string>"), texts[name]))
+        for name, own in values.items()
+    }
+    sampled = checkpoint_summary(cells.where(F.col(sample) > 0).withColumns(places))
+    factors: dict[str, Column] = dict.fromkeys(columns, F.lit(1.0))
+    for name in list(columns) * sweeps:
+        by_others = F.col(sample) * prod(factors[other] for other in columns if other != name)
+        fitted = [1.0] * len(values[name])
+        for place, reached in sampled.groupBy(f"_{name}").agg(F.sum(by_others)).collect():
+            fitted[place] = targets[name][values[name][place]] / reached
+        factors[name] = F.get(constant(fitted, "array<double>"), F.col(f"_{name}").cast("int"))
+    return sampled.withColumn("weight", prod(factors.values())).drop(*places)

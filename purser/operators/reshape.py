@@ -1,12 +1,12 @@
 """Matching columns by name, stacking tables, and completing summaries."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def align_to(df: DataFrame, columns: Sequence[str], what: str = "the table") -> DataFrame:
@@ -43,12 +43,15 @@ def stack_ragged(*tables: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+def constant(value: list | dict, data_type: DataType | str) -> Column:
+    """A nested literal that is a single node of the plan, whatever its size."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A few constant rows as a table, built inside the JVM."""
-    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
-    return spark.range(1, numPartitions=1).select(
-        F.inline(F.from_json(F.lit(text), ArrayType(schema)))
-    )
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(constant(records, ArrayType(schema))))
 
 
 def complete(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purser.functions.statistics import safe_moment
 from purser.operators.frequencies import value_counts
 from purser.operators.imputation import DEFAULT_NUMBER
 from purser.operators.joins import lookup
@@ -65,8 +66,8 @@ def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("value").alias("given_rows"),
             F.count_if(F.col("value").isNull()).alias("filled_rows"),
-            F.avg("value").alias("mean_before"),
-            F.stddev_samp("value").alias("sd_before"),
+            safe_moment(F.avg, F.col("value")).alias("mean_before"),
+            safe_moment(F.stddev_samp, F.col("value")).alias("sd_before"),
         )
     )
 
@@ -74,9 +75,9 @@ def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     n, filled, fill = F.col("given_rows"), F.col("filled_rows"), F.col("fill_value")
     gap = F.coalesce(F.col("mean_before") - fill, F.lit(0.0))
     given_share = n / (n + filled)
-    squares_within = F.coalesce(F.pow("sd_before", 2) * (n - 1), F.lit(0.0))
-    squares_between = F.pow(gap, 2) * given_share * filled
-    variance = F.try_divide(squares_within + squares_between, n + filled - 1)
+    freedom = n + filled - 1
+    within = F.zeroifnull(F.col("sd_before") * F.sqrt(F.try_divide(n - 1, freedom)))
+    between = gap * F.sqrt(F.try_divide(given_share * filled, freedom))
     return (
         lookup(given, fills, ["column_name"])
         .fillna(DEFAULT_NUMBER, ["fill_value"])
@@ -89,7 +90,7 @@ def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
             "mean_before",
             "sd_before",
             (fill + gap * given_share).alias("mean_after"),
-            F.sqrt(variance).alias("sd_after"),
+            F.hypot(within, between).alias("sd_after"),
         )
     )
 

@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.statistics import clamp
@@ -12,7 +12,7 @@ from purser.plans.manifest.cleaning import cleaned_with_origin
 from purser.plans.manifest.features import process_passengers, with_features
 from purser.plans.manifest.report import REPORT_GROUPS
 from purser.plans.survival.breakdowns import UNREPORTED_FEATURES, outcome_counts
-from purser.sources.scratch import checkpoint_summary
+from purser.sources.scratch import checkpoint, checkpoint_summary
 
 CATEGORICAL = REPORT_GROUPS + UNREPORTED_FEATURES
 NUMERIC = ("survived", "pclass", "age", "sibsp", "parch", "fare", "family_size", "is_alone")
@@ -39,25 +39,28 @@ def associations(processed: DataFrame) -> DataFrame:
 
 def correlations(processed: DataFrame) -> DataFrame:
     """One row per pair of numeric columns; the correlation is null if either is constant."""
-    pairs = list(combinations(NUMERIC, 2))
-    numbers = processed.select(*[F.col(name).cast("double") for name in NUMERIC])
-    values = [F.struct(F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs]
-    paired = numbers.select(F.posexplode(F.array(*values))).select("pos", "col.*").dropna()
+    numbers = checkpoint(processed.select(*[F.col(name).cast("double") for name in NUMERIC]))
+    # One row for each pattern of gaps, from which every pair's rows and ranges follow.
+    ranges = [F.struct(F.min(name), F.max(name)).alias(name) for name in NUMERIC]
+    by_gaps = numbers.groupBy(*map(F.isnull, NUMERIC))
+    patterns = by_gaps.agg(F.count("*").alias("rows"), *ranges).collect()
 
-    # `corr` raises on a constant column in ANSI mode, and rounding can hide that it is constant.
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    firsts, seconds = (F.lit(list(names)) for names in zip(*pairs))
-    found = (
-        paired.groupBy("pos")
-        .agg(
-            F.count("*").alias("pair_rows"),
-            F.when(both_vary, clamp(correlation, -1.0, 1.0)).alias("correlation"),
+    def figures(*pair: str) -> Column:
+        both = [row for row in patterns if all(row[name][0] is not None for name in pair)]
+        ends = {name: {end for row in both for end in row[name]} for name in pair}
+        correlation = F.lit(None).cast("double")
+        if all(len(own) > 1 for own in ends.values()):
+            # Scaling changes no correlation, and keeps squares from overflowing.
+            scaled = [F.col(name) / max(map(abs, own)) for name, own in ends.items()]
+            correlation = clamp(F.corr(*scaled), -1.0, 1.0)
+        return F.struct(
+            *[F.lit(name).alias(side) for name, side in zip(pair, ("column_a", "column_b"))],
+            F.lit(sum(row.rows for row in both)).cast("bigint").alias("pair_rows"),
+            correlation.alias("correlation"),
         )
-        .withColumns({"column_a": F.get(firsts, "pos"), "column_b": F.get(seconds, "pos")})
-        .drop("pos")
-    )
-    return complete(found, ["column_a", "column_b"], pairs, zeros=["pair_rows"])
+
+    pairs = F.array(*[figures(*pair) for pair in combinations(NUMERIC, 2)])
+    return numbers.agg(pairs.alias("pairs")).select(F.inline("pairs"))
 
 
 def survival_associations(spark: SparkSession, data_dir: str) -> DataFrame:

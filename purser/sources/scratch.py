@@ -72,7 +72,7 @@ def checkpoint_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, di
 
 
 def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, Size]:
-    """Checkpoint the rows and measure them, for steps that choose their method by size."""
+    """Checkpoint the rows and measure them, for steps that choose their plan by size."""
     fixed_bytes = F.lit(_BYTES_PER_FIELD * len(df.columns)).cast("bigint")
     row_bytes = sum(map(_variable_bytes, df.schema), fixed_bytes)
     stored, seen = checkpoint_observed(df, rows=F.count("*"), bytes=F.sum(row_bytes))

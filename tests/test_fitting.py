@@ -36,6 +36,8 @@ def test_sigma_clipping_stops_when_nothing_is_left_to_cut_or_at_the_limit(frame)
         "both tails": [dice.gauss(0, 1) for _ in range(60)] + [-40.0, 35.0],
         "far from 0": [1e9 + dice.randrange(5) for _ in range(30)],
         "constant": [0.1] * 7,
+        "one huge": [float(value) for value in range(59)] + [1e200],
+        "all huge": [1e300, 2e300, -3e300],
         None: [4.0],
     }
     cells = [(key, value) for key, values in groups.items() for value in [*values, None]]
@@ -79,8 +81,13 @@ def test_logistic_fits_reach_a_zero_gradient_without_their_held_out_fold(frame,
         assert gradient / (1 + x.std(axis=0)) == pytest.approx(0, abs=1e-5)
 
 
-def test_kmeans_finds_separated_clusters_also_from_a_coarsened_grid(frame, monkeypatch):
-    monkeypatch.setattr(kmeans_module, "MAX_GRID_CELLS", 30)
+def test_kmeans_stops_if_it_does_not_converge(frame, monkeypatch):
+    monkeypatch.setattr(kmeans_module, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        kmeans(frame([(float(x),) for x in range(100)], "x double"), ["x"], 3)
+
+
+def test_kmeans_finds_separated_clusters_of_very_different_sizes(frame):
     dice = random.Random(10)
     sizes = {(0, 0): 900, (3, 0): 60, (0, -3): 30, (9, 9): 3}
     rows = [
@@ -94,7 +101,7 @@ def test_kmeans_finds_separated_clusters_also_from_a_coarsened_grid(frame, monke
 
 
 @pytest.mark.parametrize("distinct, used", [(1, 1), (2, 2), (7, 3)])
-def test_kmeans_uses_every_cluster_even_if_the_points_share_a_grid_cell(frame, distinct, used):
+def test_kmeans_uses_every_cluster_even_if_the_points_lie_close(frame, distinct, used):
     points = frame([(1e-6 * (row % distinct),) for row in range(21)], "x double")
     clusters = points.select(kmeans(points, ["x"], 3)).distinct().collect()
     assert sorted(cluster for [cluster] in clusters) == list(range(1, used + 1))
