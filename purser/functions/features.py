@@ -51,11 +51,6 @@ def in_steps(value: Column, step: float) -> Column:
     return F.rint(value / step) * step
 
 
-def level_number(value: Column, levels: Sequence[str]) -> Column:
-    """The value's place among the levels, from 1; 0 for any other value, null for null."""
-    return F.array_position(F.lit(list(levels)).cast("array<string>"), value)
-
-
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in order and joined by commas; empty if none does."""
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])

@@ -4,24 +4,21 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from purser.functions.features import level_number
 from purser.models.prediction import is_held_out
-from purser.operators.frequencies import frequent_values
+from purser.operators.categories import with_mean_codes
 from purser.operators.reshape import literal_table
 from purser.plans.manifest.features import observed_passengers
 from purser.schema import FEATURE_TYPES, ID
-from purser.sources.scratch import checkpoint_observed
+from purser.sources.scratch import checkpoint, checkpoint_observed
 
 NUMERIC = ("pclass", "age", "sibsp", "parch", "fare", "family_size", "is_alone")
 CATEGORICAL = ("sex", "embarked", "title", "age_group", "fare_group", "deck")
 FEATURES = NUMERIC + CATEGORICAL
 
-# Rarer values of a category share one level with null.
-LEVELS = 15
 TREES, DEPTH = 20, 7
 SHUFFLE_BLOCK_ROWS = 2_000
 
@@ -46,7 +43,7 @@ def survival_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
     )
     importances, losses = dict.fromkeys(FEATURES), {}
     if sizes["training"]:
-        encoded = _encode(rows)
+        encoded = checkpoint(_encode(rows, rows.where(~held_out)))
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         forest = RandomForestClassifier(
             labelCol="survived", numTrees=TREES, maxDepth=DEPTH, minInstancesPerNode=5, seed=0
@@ -64,19 +61,15 @@ def survival_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
     return literal_table(spark, table, StructType.fromDDL(COLUMNS))
 
 
-def _encode(rows: DataFrame) -> DataFrame:
-    """Numbers for all features, with categories and the outcome declared as such to MLlib."""
-
-    def nominal(name: str, value: Column, levels: int) -> Column:
-        metadata = {"ml_attr": {"type": "nominal", "num_vals": max(levels, 2)}}
-        return F.coalesce(value, F.lit(0)).cast("double").alias(name, metadata=metadata)
-
-    categories = [
-        nominal(name, level_number(F.col(name), levels), len(levels) + 1)
-        for name, levels in frequent_values(rows, CATEGORICAL, LEVELS).items()
-    ]
+def _encode(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Numbers for all features. Each value of a category becomes its survival rate in training."""
+    for name in CATEGORICAL:
+        rows = with_mean_codes(rows, training, [name], {f"{name}_rate": F.col("survived")})
+    rates = [F.col(f"{name}_rate").alias(name) for name in CATEGORICAL]
     numbers = [F.coalesce(F.col(name).cast("double"), F.lit(-1.0)).alias(name) for name in NUMERIC]
-    return rows.select(ID, nominal("survived", F.col("survived"), 2), *numbers, *categories)
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    outcome = F.col("survived").cast("double").alias("survived", metadata=two_classes)
+    return rows.select(ID, outcome, *numbers, *rates)
 
 
 def _permutation_losses(model: PipelineModel, held_out: DataFrame, size: int) -> dict[str, tuple]:

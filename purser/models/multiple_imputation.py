@@ -1,95 +1,106 @@
-"""The report tables with intervals that reflect how much was filled in."""
+"""The report tables with intervals that reflect how much was filled in.
+
+A gap is filled in two steps. Chained equations draw the fare, and a stratum for each of age, cabin
+and port. The value itself is then drawn from all given values of that stratum by their frequency,
+so any age, cabin or port that occurs at all can come up.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.features import flag, level_number, log_scale
-from purser.functions.statistics import clamp, hashed_uniform
+from purser.functions.features import flag, log_scale
+from purser.functions.statistics import clamp, hashed_gamma, hashed_uniform
+from purser.operators.categories import with_drawn_value, with_mean_codes, with_strata
 from purser.operators.chained_equations import Target, impute_chained, pool
-from purser.operators.frequencies import frequent_values, marginals
+from purser.operators.frequencies import marginals, value_counts
 from purser.plans.manifest.cleaning import merge_and_clean
 from purser.plans.manifest.features import AGE_BOUNDS, with_features
 from purser.plans.manifest.merging import load_inputs
 from purser.plans.manifest.report import REPORT_GROUPS, REPORT_KEY, REPORT_TABLES, ReportTable
 from purser.schema import AGE_RANGE, ID
-from purser.sources.scratch import checkpoint_observed
+from purser.sources.scratch import checkpoint, checkpoint_observed, written
 
 CHAINS = 5
 SWEEPS = 4
 
-# Only this many of the most frequent decks, ports and titles are modelled.
-LEVELS = 8
-CROSSED_TITLES = 4
+# Cabins, by their deck, and ports are each modelled in at most this many strata.
+STRATA = 12
 
-# Ages are far from normally distributed, so a missing age is drawn as a band and gets that band's
-# mean. The bands divide the report's age groups further.
+# Ages are far from normally distributed, so they are modelled in bands that divide the report's
+# age groups further.
 AGE_BAND_BOUNDS = sorted([*AGE_BOUNDS, 6, 25, 32, 40, 50])
 
-# A cabin number belongs to one booking, so a missing cabin is filled as far as its deck.
 # No report table uses the deck; an eighth table shows it.
 POOLED_TABLES = REPORT_TABLES | {"survival_by_deck": ReportTable("deck")}
 GROUPS = (*REPORT_GROUPS, "deck")
 COUNTED = ("total_passengers", "survived_count")
 
+# Drawn frequencies are whole numbers of this many parts of a row.
+_PARTS_PER_ROW = 1_000
+
 
 def imputations(unfilled: DataFrame, chains: int = CHAINS, sweeps: int = SWEEPS) -> DataFrame:
-    """Each cleaned but unfilled passenger once per `chain`, with age, fare, deck and port drawn."""
+    """Each cleaned but unfilled passenger once per `chain`, with age, fare, cabin and port drawn.
+
+    A column without any given value can't be drawn and stays null.
+    """
     log_fare = log_scale(F.col("fare"))
     deck = F.when(F.col("cabin").isNotNull(), F.col("deck"))
     processed = with_features(unfilled).withColumn("deck", deck)
-    rows, means = checkpoint_observed(
-        processed.select(ID, "survived", "age", "fare", *GROUPS), log_fare=F.avg(log_fare)
-    )
-    levels = frequent_values(rows, ["deck", "embarked", "title"], LEVELS)
-    predictors = _predictors(levels.pop("title"))
-    targets = {
-        Target("age_band", len(AGE_BAND_BOUNDS) + 1): _age_band(),
-        Target("log_fare", start=means["log_fare"] or 0.0): log_fare,
-    }
-    for name, values in levels.items():
-        targets[Target(f"{name}_level", len(values))] = level_number(F.col(name), values)
-
-    numbers = {target.name: value for target, value in targets.items()}
-    encoded = rows.withColumns({"seed": hashed_uniform(F.col(ID))} | predictors | numbers)
-    drawn = impute_chained(encoded, "seed", list(predictors), list(targets), chains, sweeps)
-
-    def drawn_from(values: list, target: str) -> Column:
-        return F.get(F.lit(values), F.col(f"drawn_{target}").cast("int") - 1)
-
-    draws = {name: drawn_from(values, f"{name}_level") for name, values in levels.items()}
-    draws["age"] = drawn_from(_band_means(rows), "age_band")
-    draws["fare"] = F.greatest(F.expm1("drawn_log_fare"), F.lit(0.0))
-    filled = drawn.withColumns({name: F.coalesce(name, draw) for name, draw in draws.items()})
-    return with_features(filled, ["age_group"]).select("chain", *rows.columns)
-
-
-def _age_band() -> Column:
-    return 1 + sum((F.col("age") >= bound).cast("int") for bound in AGE_BAND_BOUNDS)
-
-
-def _band_means(rows: DataFrame) -> list[float]:
-    """The mean given age of each band, or its lower bound if nobody is in it."""
-    means = dict(rows.groupBy(_age_band()).agg(F.avg(clamp(F.col("age"), *AGE_RANGE))).collect())
-    return [means.get(band, float(low)) for band, low in enumerate([0, *AGE_BAND_BOUNDS], start=1)]
-
-
-def _predictors(titles: list[str]) -> dict[str, Column]:
+    columns = [ID, "survived", "age", "fare", "cabin", "is_alone", *GROUPS]
+    rows, means = checkpoint_observed(processed.select(*columns), log_fare=F.avg(log_fare))
+
+    age_band = 1 + sum((F.col("age") >= bound).cast("bigint") for bound in AGE_BAND_BOUNDS)
+    coded = with_strata(rows, "deck", log_fare, STRATA, "cabin_stratum")
+    coded = with_strata(coded, "embarked", log_fare, STRATA, "embarked_stratum")
+    coded, predictors = _with_predictors(coded, rows)
+    numbers = {"age_stratum": age_band, "log_fare": log_fare, "seed": hashed_uniform(F.col(ID))}
+    coded = checkpoint(coded.withColumns(numbers))
+
+    strata = {"age": len(AGE_BAND_BOUNDS) + 1, "cabin": STRATA, "embarked": STRATA}
+    targets = [Target(f"{name}_stratum", count) for name, count in strata.items()]
+    targets.append(Target("log_fare", start=means["log_fare"] or 0.0))
+    drawn = written(impute_chained(coded, "seed", predictors, targets, chains, sweeps), "draws")
+    for name in strata:
+        drawn = _filled_from_stratum(drawn, coded, name, chains)
+    fare = F.coalesce("fare", F.greatest(F.expm1("drawn_log_fare"), F.lit(0.0)))
+    filled = with_features(drawn.withColumn("fare", fare), ["age_group", "deck"])
+    return filled.select("chain", *columns)
+
+
+def _with_predictors(rows: DataFrame, training: DataFrame) -> tuple[DataFrame, list[str]]:
     """What is known of everyone. The outcome is in it, or filling would dilute its associations."""
-    is_alone, titled = F.col("family_size") == 1, [F.col("title") == title for title in titles]
-    conditions = [
-        F.col("survived") == 1,
-        F.col("survived") == 0,
-        F.col("sex") == "female",
-        F.col("pclass") == 1,
-        F.col("pclass") == 2,
-        is_alone,
-        *titled,
-        # Relatives aboard make a Miss likely to be a child, but say little about a Mr.
-        *[has_title & is_alone for has_title in titled[:CROSSED_TITLES]],
-    ]
-    family = F.log(clamp(F.coalesce("family_size", F.lit(1)), 1, 20))
-    values = [family, *map(flag, conditions)]
-    return {f"predictor_{index}": value for index, value in enumerate(values)}
+    age = F.col("age")
+    typical = {f"share_under_{bound}": (age < bound).cast("int") for bound in AGE_BOUNDS}
+    typical |= {"usual_age": clamp(age, *AGE_RANGE), "usual_fare": log_scale(F.col("fare"))}
+    conditions = {
+        "lived": F.col("survived") == 1,
+        "died": F.col("survived") == 0,
+        "female": F.col("sex") == "female",
+        "first_class": F.col("pclass") == 1,
+        "second_class": F.col("pclass") == 2,
+        "alone": F.col("is_alone") == 1,
+    }
+    own = {name: flag(condition) for name, condition in conditions.items()}
+    own["log_family"] = F.log(clamp(F.coalesce("family_size", F.lit(1)), 1, 20))
+    # Relatives aboard make a Miss likely to be a child, but say little about a Mr.
+    by_title = with_mean_codes(rows, training, ["title", "is_alone"], typical)
+    return by_title.withColumns(own), [*typical, *own]
+
+
+def _filled_from_stratum(drawn: DataFrame, given: DataFrame, name: str, chains: int) -> DataFrame:
+    """Fill a column's gaps. Each chain first draws its own frequencies, which are uncertain."""
+    stratum = f"drawn_{name}_stratum"
+    donors = given.select(name, F.col(f"{name}_stratum").cast("double").alias(stratum)).dropna()
+    counts = value_counts(donors, [name], [stratum])
+    chain = F.explode(F.sequence(F.lit(0), F.lit(chains - 1).cast("bigint")))
+    frequency = hashed_gamma(F.col("occurrences"), F.col("value"), F.col("chain"))
+    weights = counts.withColumn("chain", chain).select(
+        "chain", stratum, "value", (1 + F.floor(_PARTS_PER_ROW * frequency)).alias("weight")
+    )
+    luck = hashed_uniform(F.lit(name), F.col(ID), F.col("chain"))
+    filled = with_drawn_value(drawn, weights, ["chain", stratum], luck, "drawn_value")
+    return filled.withColumn(name, F.coalesce(name, "drawn_value")).drop("drawn_value")
 
 
 def _figures_per_chain(imputed: DataFrame) -> DataFrame:

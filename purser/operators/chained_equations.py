@@ -34,8 +34,7 @@ _MARKS = np.linspace(0, 1, 41)
 class Target(NamedTuple):
     """A double column to fill: a number, or a category numbered from 1 to `levels`.
 
-    A category that is 0 is known but rare; it stays as it is and is never drawn. `start` stands in
-    for missing values until their first draw.
+    `start` stands in for missing values until their first draw.
     """
 
     name: str

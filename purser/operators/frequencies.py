@@ -10,8 +10,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purser.operators.ranking import top_n
-
 
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows of each named table, from one query."""
@@ -52,11 +50,3 @@ def mode_of(value: Column) -> Column:
     """Aggregate over counts: the most frequent non-null value, the smallest among ties."""
     candidate = F.struct(-F.col("occurrences"), value.alias("value"))
     return F.min(F.when(value.isNotNull(), candidate))["value"]
-
-
-def frequent_values(df: DataFrame, columns: Sequence[str], n: int) -> dict[str, list]:
-    """The n most frequent non-null values of each column, the most frequent first."""
-    counts = value_counts(df, columns).dropna(subset="value")
-    top = top_n(counts, [F.desc("occurrences"), "value"], n, by=["column_name"]).collect()
-    top.sort(key=lambda row: row.position)
-    return {name: [row.value for row in top if row.column_name == name] for name in columns}

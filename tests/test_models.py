@@ -19,9 +19,12 @@ from purser.models.multiple_imputation import (
 )
 from purser.models.prediction import is_held_out, predict_survival, prediction_calibration
 from purser.models.segments import passenger_segments
+from purser.plans.fares.distribution import fare_outlier_clipping
 from purser.plans.manifest.cleaning import merge_and_clean, typed_passengers
 from purser.plans.manifest.features import with_features
 from purser.plans.manifest.merging import load_inputs
+from purser.plans.quality.filling import imputation_impact
+from purser.plans.survival.associations import feature_correlations
 from tests.compare import assert_same_rows, stated_rows
 from tests.tables import passenger, write_folder
 
@@ -199,11 +202,54 @@ def test_segments_are_as_tight_as_the_best_of_many_plain_runs(spark, filled_dir)
     assert to_own.sum() <= 1.02 * min(map(plain_run, range(30)))
 
 
-@pytest.mark.parametrize("query", [survival_logistic_model, passenger_segments])
-def test_an_age_whose_square_overflows_stops_the_fit(spark, tmp_path, query):
-    rows = [passenger(1, survived="1"), passenger(2, age="1e200")]
-    with pytest.raises(OverflowError, match="too large"):
-        query(spark, write_folder(tmp_path, passengers_labelled=rows))
+def test_a_number_whose_square_overflows_still_gives_results(spark, tmp_path):
+    rows = [passenger(k, survived=str(k % 2), age=str(k), fare=str(k % 7)) for k in range(59)]
+    rows.append(passenger(59, survived="1", age="1e200", fare="1e200"))
+    folder = write_folder(tmp_path, passengers_labelled=rows)
+
+    [fares] = fare_outlier_clipping(spark, folder).collect()
+    assert (fares.rounds, fares.removed, fares.max_fare) == (1, 1, 6)
+    correlation = {row[:2]: row[3] for row in feature_correlations(spark, folder).collect()}
+    assert correlation["age", "fare"] == pytest.approx(1)
+    assert correlation["survived", "age"] == pytest.approx(59**-0.5)
+    for row in imputation_impact(spark, folder).collect():
+        assert (row.sd_before, row.sd_after) == pytest.approx([1e200 / 60**0.5] * 2)
+
+    segments = sorted(passenger_segments(spark, folder).collect())
+    assert segments[-1].age_z == pytest.approx(59**0.5)
+    assert segments[-1].segment not in {row.segment for row in segments[:-1]}
+    weights = [row.coefficient for row in survival_logistic_model(spark, folder).collect()]
+    assert log_loss(*logistic_data(observed_rows(folder)), np.array(weights), 0.001) < np.log(2)
+    losses = [row.log_loss for row in survival_cross_validation(spark, folder).collect()]
+    assert len(losses) == 15 and np.isfinite(losses).all()
+
+
+def test_rare_titles_count_if_they_predict_survival(spark, tmp_path):
+    common = [(f"Common{key % 20}", key // 20 % 2) for key in range(2_000)]
+    rare = [(f"Rare{key % 40}", key % 2) for key in range(1_200)]
+    rows = [
+        passenger(key, name=f"Avo, {title}. Bel", survived=str(outcome))
+        for key, (title, outcome) in enumerate(common + rare)
+    ]
+    folder = write_folder(tmp_path, passengers_labelled=rows)
+    first = min(survival_feature_importance(spark, folder).collect())
+    assert first.feature == "title" and first.permutation_loss > 5 * first.permutation_loss_error
+
+
+def test_every_cabin_and_age_can_be_drawn(spark, tmp_path, either_size):
+    decks = [deck for rank, deck in enumerate("ABCDEFGHIJKLMNOPQRST") for _ in range(25 - rank)]
+    given = [passenger(k, cabin=f"{d}{k % 3}", age=str(40 + k % 9)) for k, d in enumerate(decks)]
+    gaps = [passenger(key, age=None, embarked=None) for key in range(1_000, 2_000)]
+    folder = write_folder(tmp_path, passengers_labelled=given + gaps)
+    imputed = imputations(merge_and_clean(load_inputs(spark, folder), fills=None)).checkpoint()
+
+    drawn = imputed.where("passenger_id >= 1000").collect()
+    assert len(drawn) == 5_000 and {row.embarked for row in drawn} == {"H"}
+    assert {row.cabin for row in drawn} == {row["cabin"] for row in given}
+    assert {row.age for row in drawn} == set(range(40, 49))
+    pooled = {row[:3]: row for row in pooled_report(imputed).collect()}
+    rarest = pooled["survival_by_deck", "T", "total_passengers"]
+    assert rarest.standard_error > 1 and rarest.low < 6 * 1_310 / 310 < rarest.high
 
 
 def test_a_forest_finds_that_sex_and_class_matter_and_the_port_does_not(spark, sample_dir):
