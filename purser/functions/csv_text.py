@@ -1,34 +1,56 @@
 """Splitting CSV text that stands in a column.
 
-`from_csv` reads one record against one fixed layout. Delivered files hold many records each and
-bring their own layouts, so they are split with patterns instead. The quantifiers are possessive,
-which keeps matching linear and the stack flat however long a cell is.
+`from_csv` reads one record against one fixed layout. Delivered files bring their own layouts, so
+their records are split with patterns instead. The quantifiers are possessive, which keeps matching
+linear and the stack flat however long a cell is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A non-empty stretch up to a line end outside quotes; a leading byte order mark is passed over.
+# A non-empty stretch up to a line end outside quotes, or up to any line end. A leading byte order
+# mark is passed over.
 _RECORD = r'(?:\A\x{FEFF})?+((?:[^"\r\n]++|"[^"]*+")++)'
-_FIELD_AFTER_COMMA = r',((?:[^",]++|"[^"]*+")*+)'
+_LINE = r"(?:\A\x{FEFF})?+([^\r\n]++)"
 
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD_AFTER_COMMA = rf",({_QUOTED}(?![^,])|[^,]*+)"
+_WELL_QUOTED = rf'\A(?:{_QUOTED}|[^",]*+)(?:,(?:{_QUOTED}|[^",]*+))*+\z'
 
-def header_record(body: Column) -> Column:
+
+def header_record(body: Column, multiline: bool = True) -> Column:
     """The first record of a file; empty if there is none."""
-    return F.regexp_extract(body, _RECORD, 1)
+    return F.regexp_extract(body, _RECORD if multiline else _LINE, 1)
 
 
-def data_records(body: Column) -> Column:
+def data_records(body: Column, multiline: bool = True) -> Column:
     """The records of a file after its header. Empty lines are no records."""
-    return F.slice(F.regexp_extract_all(body, F.lit(_RECORD), 1), 2, F.octet_length(body))
+    found = F.regexp_extract_all(body, F.lit(_RECORD if multiline else _LINE), 1)
+    return F.slice(found, 2, F.octet_length(body))
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
+    """The fields of a record, still in their quotes. A stray quote is an ordinary character."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
 
 
-def field_text(field: Column) -> Column:
-    """What a field says: outer quotes removed, doubled quotes single, null if that is nothing."""
+def is_well_quoted(record: Column) -> Column:
+    """Whether a record has neither a stray nor an unclosed quote."""
+    return record.rlike(_WELL_QUOTED)
+
+
+def field_text(field: Column, keep_empty: bool = False) -> Column:
+    """What a field says, without outer quotes and with doubled ones single.
+
+    An empty field is null, and so is `""` unless `keep_empty` is set.
+    """
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    is_null = field == "" if keep_empty else field.isin("", '""')
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(is_null, None).when(is_quoted, inner).otherwise(field)
+
+
+def header_names(header: Column, ignore_underscores: bool = False) -> Column:
+    """The names in a header record, lower-cased."""
+    text = F.replace(header, F.lit("_")) if ignore_underscores else header
+    return F.transform(split_fields(text), lambda field: F.lower(field_text(field)))

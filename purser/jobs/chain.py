@@ -8,7 +8,12 @@ from pyspark.sql.types import StructType
 from purser.jobs import paths, stages
 from purser.jobs.stages import Report
 from purser.operators.reshape import literal_table
-from purser.plans.deliveries.records import DELIVERIES_TABLE, accepted_inputs, rejected_files
+from purser.plans.deliveries.records import (
+    DELIVERIES_TABLE,
+    accepted_inputs,
+    load_deliveries,
+    rejected_files,
+)
 from purser.plans.manifest.charts import CHARTS, write_charts
 from purser.plans.manifest.cleaning import manifest_fills, merge_and_clean
 from purser.plans.manifest.features import with_features
@@ -16,7 +21,7 @@ from purser.plans.manifest.merging import Inputs, load_inputs, merge
 from purser.plans.manifest.report import REPORT_TABLES, read_report, report, write_report
 from purser.schema import COLUMNS
 from purser.sources.csv_files import write_csv, write_named
-from purser.sources.deliveries import read_deliveries
+from purser.sources.deliveries import Deliveries, FolderDeliveries
 from purser.sources.folders import (
     child,
     fingerprint,
@@ -27,7 +32,7 @@ from purser.sources.folders import (
 )
 from purser.sources.parallel import side_by_side
 from purser.sources.scratch import cached, checkpoint_summary, scratch_folder
-from purser.sources.tables import load_spread, table_path
+from purser.sources.tables import table_path
 
 # Each stage, in order, with the folders that it writes below the chain's output folder.
 STAGE_FOLDERS = {
@@ -53,8 +58,8 @@ class StagedChain:
     The first stage's receipt names `files_version`, which must change whenever the files do.
     """
 
-    def __init__(self, files: DataFrame, files_version: str, output: str):
-        self._spark, self._output = files.sparkSession, output
+    def __init__(self, spark: SparkSession, files: Deliveries, files_version: str, output: str):
+        self._spark, self._output = spark, output
         self._files, self._files_version = files, files_version
 
     def run(self, only: str | None = None) -> dict[str, Report]:
@@ -138,12 +143,14 @@ def chain(
     output: str = paths.OUTPUT,
     *,
     stage: str | None = None,
+    single_line: bool = False,
 ) -> Report:
     """Run all unfinished stages, or one, over three folders of delivered CSV files."""
     sources = (labelled, unlabelled, labels)
     _protect_inputs(spark, output, *sources)
-    files = read_deliveries(spark, dict(zip(Inputs._fields, sources)))
-    return StagedChain(files, fingerprint(spark, *sources), output).run(stage)
+    folders = {kind: [path] for kind, path in zip(Inputs._fields, sources)}
+    files = FolderDeliveries(spark, folders, multiline=not single_line)
+    return StagedChain(spark, files, fingerprint(spark, *sources), output).run(stage)
 
 
 def run_all(
@@ -152,17 +159,20 @@ def run_all(
     unlabelled: str = paths.UNLABELLED,
     labels: str = paths.LABELS,
     output: str = paths.OUTPUT,
+    *,
+    single_line: bool = False,
 ) -> Report:
     """Merge, clean, process, report and chart in one session."""
     _protect_inputs(spark, output, labelled, unlabelled, labels)
-    return run_in_one_session(stages.read_inputs(spark, labelled, unlabelled, labels), output)
+    inputs = stages.read_inputs(spark, labelled, unlabelled, labels, single_line=single_line)
+    return run_in_one_session(inputs, output)
 
 
 def manifest_files_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report tables that the staged chain stores for the delivered files."""
     output = scratch_folder(spark, "chain")
     files_version = fingerprint(spark, table_path(spark, data_dir, DELIVERIES_TABLE))
-    StagedChain(load_spread(spark, data_dir, DELIVERIES_TABLE), files_version, output).run()
+    StagedChain(spark, load_deliveries(spark, data_dir), files_version, output).run()
     return read_report(spark, child(output, "stats"))
 
 

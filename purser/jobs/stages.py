@@ -1,28 +1,34 @@
 """The five stages of the manifest chain, each a job of its own, and two side outputs.
 
 Passenger rows are stored as headed CSV, or as Parquet if the folder's name ends in .parquet.
+`single_line` promises CSV input with one record per line, so that a large file is read in parallel.
+`show` prints the first rows of what a stage has written.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from purser.jobs import paths
 from purser.operators.cleaning import cast_columns
 from purser.operators.frequencies import row_counts, value_counts
 from purser.operators.imputation import FillValues
-from purser.plans.manifest import cleaning, features, merging, report
+from purser.plans.deliveries.prepared import PreparedTable
+from purser.plans.manifest import cleaning, features, merging, previews, report
 from purser.plans.manifest.charts import CHARTS, write_charts
 from purser.plans.manifest.merging import Inputs, as_input
 from purser.plans.quality.cells import failing_columns, is_rejected
 from purser.schema import CLEANED, NUMBER_TYPES, PROCESSED
 from purser.sources.csv_files import write_named
+from purser.sources.deliveries import FolderDeliveries
 from purser.sources.folders import child, require_apart
 from purser.sources.parallel import side_by_side
 from purser.sources.scratch import checkpoint_summary, written
-from purser.sources.tables import is_parquet, read_table, read_typed, write_table
+from purser.sources.tables import is_foreign_csv, is_parquet, read_table, read_typed, write_table
 
 Report = dict[str, Any]
 
@@ -33,15 +39,17 @@ class UnreadableCellsError(ValueError):
     """Strict cleaning found number cells that are neither missing nor numbers."""
 
 
-def read_inputs(spark: SparkSession, labelled: str, unlabelled: str, labels: str) -> Inputs:
+def read_inputs(
+    spark: SparkSession, labelled: str, unlabelled: str, labels: str, *, single_line: bool = False
+) -> Inputs:
     """The three inputs from Parquet or headed CSV, with their columns matched by name.
 
-    The jobs make several passes over them. CSV can be neither split nor read by column, so it is
-    parsed only once, into a working table.
+    The jobs make several passes over them. CSV cannot be read by column, so its cells are parsed
+    only once, into a working table.
     """
 
     def read(kind: str, path: str) -> DataFrame:
-        table = as_input(read_table(spark, path), kind)
+        table = as_input(read_table(spark, path, multiline=not single_line), kind)
         return table if is_parquet(spark, path) else written(table, kind)
 
     sources = zip(Inputs._fields, (labelled, unlabelled, labels))
@@ -67,12 +75,17 @@ def merge(
     output: str = paths.MERGED,
     *,
     mark_source: bool = False,
+    single_line: bool = False,
+    show: bool = False,
 ) -> Report:
     """Give unlabelled passengers their outcomes and stack them with the labelled ones."""
     require_apart(spark, output, labelled, unlabelled, labels)
-    inputs = read_inputs(spark, labelled, unlabelled, labels)
+    inputs = read_inputs(spark, labelled, unlabelled, labels, single_line=single_line)
     merged = merging.merge(inputs, mark_source=mark_source)
-    return input_counts(inputs) | {"merged_rows": write_table(merged, output)}
+    merged_rows = write_table(merged, output)
+    if show:
+        _show(read_typed(spark, output, merged.schema), previews.merged_preview)
+    return input_counts(inputs) | {"merged_rows": merged_rows}
 
 
 def clean(
@@ -81,13 +94,15 @@ def clean(
     output: str = paths.CLEANED,
     *,
     strict: bool = False,
+    single_line: bool = False,
+    show: bool = False,
 ) -> Report:
     """Type the cells, fill the gaps and keep one row per passenger.
 
     With `strict`, an unreadable number stops the job before anything is written.
     """
     require_apart(spark, output, merged)
-    rows = _read_merged(spark, merged)
+    rows = _read_merged(spark, merged, single_line)
     column, occurrences, seen = F.col("column_name"), F.col("occurrences"), Observation()
     counts = value_counts(rows, (*NUMBER_TYPES, *cleaning.MODE_FILLED)).observe(
         seen,
@@ -99,30 +114,60 @@ def clean(
     if strict and (unreadable := found["unreadable_cells"]):
         raise UnreadableCellsError(f"{merged} has {unreadable} unreadable number cells")
     cleaned_rows = write_table(cleaning.clean(rows, fills), output)
+    if show:
+        _show(read_typed(spark, output, CLEANED), previews.cleaned_preview)
     return found | {"cleaned_rows": cleaned_rows} | fill_report(fills)
 
 
 def process(
-    spark: SparkSession, cleaned: str = paths.CLEANED, output: str = paths.PROCESSED
+    spark: SparkSession,
+    cleaned: str = paths.CLEANED,
+    output: str = paths.PROCESSED,
+    *,
+    single_line: bool = False,
+    show: bool = False,
 ) -> Report:
-    """Derive family size, travelling alone, title, age group, fare group and deck."""
+    """Derive family size, travelling alone, title, age group, fare group and deck.
+
+    Of CSV prepared elsewhere, files that lack a column and malformed records are set aside.
+    """
     require_apart(spark, output, cleaned)
+    rows, set_aside = _read_passengers(spark, cleaned, CLEANED, single_line)
     read = Observation()
-    rows = read_typed(spark, cleaned, CLEANED).observe(read, F.count("*").alias("rows"))
+    rows = rows.observe(read, F.count("*").alias("rows"))
     processed_rows = write_table(features.with_features(rows), output)
-    return {"input_rows": read.get["rows"], "processed_rows": processed_rows}
+    if show:
+        _show(read_typed(spark, output, PROCESSED), previews.processed_preview)
+    return {"input_rows": read.get["rows"], "processed_rows": processed_rows} | set_aside
 
 
 def stats(
-    spark: SparkSession, processed: str = paths.PROCESSED, output: str = paths.STATS
+    spark: SparkSession,
+    processed: str = paths.PROCESSED,
+    output: str = paths.STATS,
+    *,
+    single_line: bool = False,
+    show: bool = False,
 ) -> Report:
-    """Write the seven report tables."""
+    """Write the seven report tables.
+
+    Of CSV prepared elsewhere, files that lack a column and malformed records are set aside.
+    """
     for name in report.REPORT_TABLES:
         require_apart(spark, child(output, name), processed)
-    tables = checkpoint_summary(report.report(read_typed(spark, processed, PROCESSED)))
+    rows, set_aside = _read_passengers(spark, processed, report.REPORT_INPUT, single_line)
+    tables = checkpoint_summary(report.report(rows))
     one_table = tables.where(F.col("stat_table") == "survival_by_sex")
-    input_rows = one_table.agg(F.sum("total_passengers")).first()[0] or 0
-    return {"input_rows": input_rows, "table_rows": report.write_report(tables, output)}
+    input_rows, table_rows = side_by_side(
+        spark,
+        lambda: one_table.agg(F.sum("total_passengers")).first()[0] or 0,
+        lambda: report.write_report(tables, output),
+    )
+    if show:
+        for name, preview in previews.report_previews(tables).items():
+            print(name)
+            previews.show(preview)
+    return {"input_rows": input_rows, "table_rows": table_rows} | set_aside
 
 
 def charts(spark: SparkSession, stats: str = paths.STATS, output: str = paths.CHARTS) -> Report:
@@ -157,5 +202,23 @@ def quarantine(
     return {f"{name}_rows": count for name, count in write_named(outputs, output).items()}
 
 
-def _read_merged(spark: SparkSession, folder: str) -> DataFrame:
-    return as_input(read_table(spark, folder), "labelled")
+def _read_merged(spark: SparkSession, folder: str, single_line: bool = False) -> DataFrame:
+    return as_input(read_table(spark, folder, multiline=not single_line), "labelled")
+
+
+def _read_passengers(
+    spark: SparkSession, path: str, schema: StructType, single_line: bool
+) -> tuple[DataFrame, Report]:
+    """Typed passengers from an earlier stage or from elsewhere, and what was set aside."""
+    if not is_foreign_csv(spark, path):
+        return read_typed(spark, path, schema, multiline=not single_line), {}
+    delivered = FolderDeliveries(spark, {path: [path]}, multiline=not single_line)
+    table = PreparedTable(delivered, schema, ignore_underscores=True)
+    if table.complete_files.isEmpty():
+        raise ValueError(f"no file at {path} has all of the columns {', '.join(schema.names)}")
+    return table.passengers(), table.set_aside()
+
+
+def _show(stored: DataFrame, preview: Callable[[DataFrame], DataFrame]) -> None:
+    stored.printSchema()
+    previews.show(preview(stored))

@@ -18,9 +18,11 @@ def follow_deliveries(
     output: str = f"{paths.STREAMS}/ingest",
     *,
     every: str | None = None,
+    single_line: bool = False,
 ) -> Report:
     """Ingest the CSV files that arrive in the subfolders labelled, unlabelled and labels."""
-    return _finish(ManifestIngest(spark, output).start_on_folders(deliveries, every))
+    ingest = ManifestIngest(spark, output)
+    return _finish(ingest.start_on_folders(deliveries, every, multiline=not single_line))
 
 
 def follow_labels(

@@ -8,7 +8,8 @@ from purser.jobs.stages import Report
 from purser.plans.words import corpus
 from purser.plans.words.table_words import count_words, describe_words
 from purser.sources import folders
-from purser.sources.csv_files import read_csv, write_csv
+from purser.sources.csv_files import write_csv
+from purser.sources.deliveries import FolderDeliveries
 from purser.sources.scratch import checkpoint
 from purser.sources.tables import is_parquet, read_lines, spread, write_lines
 
@@ -16,37 +17,52 @@ PREVIEW_ROWS = 30
 
 
 def word_count(
-    spark: SparkSession, table: str = paths.UNLABELLED, output: str = f"{paths.WORDS}/count"
+    spark: SparkSession,
+    table: str = paths.UNLABELLED,
+    output: str = f"{paths.WORDS}/count",
+    *,
+    single_line: bool = False,
 ) -> Report:
     """Count the words in a table's cells, and show the thirty most frequent."""
     folders.require_apart(spark, output, table)
-    counts = checkpoint(count_words(_read_cells(spark, table))).orderBy(F.desc("count"), "word")
+    cells = _read_cells(spark, table, single_line)
+    counts = checkpoint(count_words(cells)).orderBy(F.desc("count"), "word")
     distinct_words = write_csv(counts, output)
     counts.show(PREVIEW_ROWS, truncate=False)
     return {"distinct_words": distinct_words}
 
 
 def word_mean(
-    spark: SparkSession, table: str = paths.UNLABELLED, output: str = f"{paths.WORDS}/mean"
+    spark: SparkSession,
+    table: str = paths.UNLABELLED,
+    output: str = f"{paths.WORDS}/mean",
+    *,
+    single_line: bool = False,
 ) -> Report:
     """Give the mean length of the words in a table's cells."""
-    return _write_figure(spark, table, output, "word_mean")
+    return _write_figure(spark, table, output, single_line, "word_mean")
 
 
 def word_median(
-    spark: SparkSession, table: str = paths.UNLABELLED, output: str = f"{paths.WORDS}/median"
+    spark: SparkSession,
+    table: str = paths.UNLABELLED,
+    output: str = f"{paths.WORDS}/median",
+    *,
+    single_line: bool = False,
 ) -> Report:
     """Give the median length of the words in a table's cells."""
-    return _write_figure(spark, table, output, "word_median")
+    return _write_figure(spark, table, output, single_line, "word_median")
 
 
 def word_standard_deviation(
     spark: SparkSession,
     table: str = paths.UNLABELLED,
     output: str = f"{paths.WORDS}/standard_deviation",
+    *,
+    single_line: bool = False,
 ) -> Report:
     """Give the sample standard deviation of the length of the words in a table's cells."""
-    return _write_figure(spark, table, output, "word_standard_deviation")
+    return _write_figure(spark, table, output, single_line, "word_standard_deviation")
 
 
 def word_report(
@@ -62,15 +78,18 @@ def word_report(
     return report
 
 
-def _read_cells(spark: SparkSession, path: str) -> DataFrame:
+def _read_cells(spark: SparkSession, path: str, single_line: bool) -> DataFrame:
     if is_parquet(spark, path):
         return spread(spark.read.parquet(path), path)
-    # Line ends only separate words, so the files of a folder may mix them.
-    return spread(read_csv(spark, path, line_end=None), path)
+    # Commas and quotes only separate words, so a record needs neither splitting nor its header.
+    delivered = FolderDeliveries(spark, {path: [path]}, multiline=not single_line)
+    return spread(delivered.with_records(delivered.files).select("record"), path)
 
 
-def _write_figure(spark: SparkSession, table: str, output: str, name: str) -> Report:
+def _write_figure(
+    spark: SparkSession, table: str, output: str, single_line: bool, name: str
+) -> Report:
     folders.require_apart(spark, output, table)
-    figure = checkpoint(describe_words(_read_cells(spark, table)).select(name))
+    figure = checkpoint(describe_words(_read_cells(spark, table, single_line)).select(name))
     write_csv(figure, output)
     return figure.first().asDict()

@@ -1,25 +1,22 @@
-"""Reading and checking delivered CSV files, each by its own header.
-
-A delivery is a row of `file_id`, `folder`, `file_name` and `body`. Files are parsed where they
-are read, so no body is ever shuffled.
-"""
+"""Reading and checking delivered CSV files, each by its own header."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.csv_text import data_records, field_text, header_record, split_fields
+from purser.functions.csv_text import data_records, header_names, split_fields
 from purser.operators.joins import with_group_totals
 from purser.plans.manifest.merging import Inputs, as_input
 from purser.schema import HEADERS, INPUT_COLUMNS
+from purser.sources.deliveries import Deliveries, TableDeliveries
 from purser.sources.scratch import checkpoint, written
 from purser.sources.tables import load_spread
 
 DELIVERIES_TABLE = "manifest_files"
 
 
-def _header() -> Column:
-    fields = split_fields(header_record(F.col("body")))
-    return F.transform(fields, lambda field: F.lower(field_text(field)))
+def load_deliveries(spark: SparkSession, data_dir: str) -> TableDeliveries:
+    """The delivered files of a data folder."""
+    return TableDeliveries(load_spread(spark, data_dir, DELIVERIES_TABLE))
 
 
 def _lacking_headers() -> Column:
@@ -32,7 +29,8 @@ def _lacking_headers() -> Column:
     )
     headers = list(HEADERS.values())
     spelling = F.map_from_arrays(F.lit([header.lower() for header in headers]), F.lit(headers))
-    return F.transform(F.array_except(required, _header()), lambda header: spelling[header])
+    lacking = F.array_except(required, header_names(F.col("header")))
+    return F.transform(lacking, lambda header: spelling[header])
 
 
 def with_verdict(files: DataFrame) -> DataFrame:
@@ -43,41 +41,31 @@ def with_verdict(files: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
+def rejected_files(delivered: Deliveries) -> DataFrame:
     """The files that do not pass, unchanged and with the `reason`."""
     lacking = F.col("lacking")
     reason = F.when(lacking == "", "unknown folder").otherwise(F.concat(F.lit("lacks "), lacking))
-    rejected = with_verdict(files).where(~F.col("accepted"))
-    return rejected.select(*files.columns, reason.alias("reason"))
+    rejected = delivered.with_bodies(with_verdict(delivered.files).where(~F.col("accepted")))
+    return rejected.select("file_id", "folder", "file_name", "body", reason.alias("reason"))
 
 
-def records(files: DataFrame) -> DataFrame:
+def records(delivered: Deliveries, *, only_accepted: bool = False) -> DataFrame:
     """One row of text cells per data record. What a header or a record lacks is null."""
-    places = {
-        f"{name}_at": F.array_position("header", header.lower()).cast("int") - 1
-        for name, header in HEADERS.items()
-    }
-    fields = (
-        files.withColumn("header", _header())
-        .withColumns(places)
-        .withColumn("record", F.explode(data_records(F.col("body"))))
-        .withColumn("fields", split_fields(F.col("record")))
-    )
-    cells = [field_text(F.get("fields", f"{name}_at")).alias(name) for name in HEADERS]
-    return fields.select("file_id", "folder", *cells)
+    files = with_verdict(delivered.files).where("accepted") if only_accepted else delivered.files
+    return delivered.with_cells(files, HEADERS).select("file_id", "folder", "cells.*")
 
 
-def accepted_inputs(files: DataFrame) -> Inputs:
+def accepted_inputs(delivered: Deliveries) -> Inputs:
     """The records of the files that pass, parsed once, as the three inputs of a manifest."""
-    rows = written(records(with_verdict(files).where("accepted")), "records")
+    rows = written(records(delivered, only_accepted=True), "records")
     return Inputs(*[as_input(rows.where(F.col("folder") == kind), kind) for kind in Inputs._fields])
 
 
-def validate(files: DataFrame) -> DataFrame:
+def validate(delivered: TableDeliveries) -> DataFrame:
     """Each file's verdict, its ragged records, and the first file that it is a copy of."""
     widths = F.transform(data_records(F.col("body")), lambda record: F.size(split_fields(record)))
-    measured = with_verdict(files).withColumns(
-        {"widths": widths, "header_width": F.size(split_fields(header_record(F.col("body"))))}
+    measured = with_verdict(delivered.files).withColumns(
+        {"widths": widths, "header_width": F.size(split_fields(F.col("header")))}
     )
     counts = {
         "records": F.col("widths"),
@@ -100,11 +88,11 @@ def validate(files: DataFrame) -> DataFrame:
 def read_manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all delivered files, with columns matched by header name.
 
-    For files that lie in folders, give `purser.sources.deliveries.read_deliveries` to `records`.
+    For files that lie in folders, give `FolderDeliveries` to `records`.
     """
-    return records(load_spread(spark, data_dir, DELIVERIES_TABLE))
+    return records(load_deliveries(spark, data_dir))
 
 
 def validate_manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file's header and records, and spot files that came twice."""
-    return validate(load_spread(spark, data_dir, DELIVERIES_TABLE))
+    return validate(load_deliveries(spark, data_dir))

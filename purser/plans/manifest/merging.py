@@ -1,5 +1,6 @@
 """Merging: give unlabelled passengers their supplied outcomes and stack them with the others."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from purser.operators.joins import lookup
 from purser.operators.labels import COPIES, attach_labels, with_label_copies
 from purser.operators.reshape import align_to, stack
 from purser.schema import CELLS, ID, INPUT_COLUMNS, UNLABELLED_COLUMNS
+from purser.sources.parallel import side_by_side
 from purser.sources.tables import load
 
 INPUT_TABLES = {
@@ -63,7 +65,8 @@ def load_input(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """All three inputs of a data folder."""
-    return Inputs(*[load_input(spark, data_dir, kind) for kind in Inputs._fields])
+    loads = [partial(load_input, spark, data_dir, kind) for kind in Inputs._fields]
+    return Inputs(*side_by_side(spark, *loads))
 
 
 def merge(inputs: Inputs, *, mark_source: bool = False) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from purser.operators.kpis import Kpis, kpi_suite
 from purser.plans.manifest.features import process_passengers
@@ -58,6 +59,7 @@ REPORT_TABLES = {
 }
 REPORT_GROUPS = tuple(dict.fromkeys(table.group for table in REPORT_TABLES.values()))
 REPORT_KEY = ("stat_table", "group_value")
+REPORT_INPUT = StructType([PROCESSED[name] for name in (*REPORT_GROUPS, "survived", "age", "fare")])
 
 
 def report(processed: DataFrame) -> DataFrame:
@@ -75,18 +77,20 @@ def report(processed: DataFrame) -> DataFrame:
     return rows.select(*REPORT_KEY, *map(where_shown, MEASURE_TYPES))
 
 
+def own_table(tables: DataFrame, name: str) -> DataFrame:
+    """One of the tables, with its own typed group column and only its own measures."""
+    table = REPORT_TABLES[name]
+    group = F.col("group_value").try_cast(table.group_type).alias(table.group)
+    return tables.where(F.col("stat_table") == name).select(group, *table.measures)
+
+
 def write_report(tables: DataFrame, folder: str) -> dict[str, int]:
     """Replace one CSV folder per table, sorted by its group; return each table's row count.
 
     The rows are read once per table, so pass them through `checkpoint_summary` first.
     """
-
-    def own_table(name: str, table: ReportTable) -> DataFrame:
-        group = F.col("group_value").try_cast(table.group_type).alias(table.group)
-        rows = tables.where(F.col("stat_table") == name).select(group, *table.measures)
-        return rows.orderBy(table.group)
-
-    return write_named({name: own_table(name, t) for name, t in REPORT_TABLES.items()}, folder)
+    ordered = {name: own_table(tables, name).orderBy(t.group) for name, t in REPORT_TABLES.items()}
+    return write_named(ordered, folder)
 
 
 def read_report(

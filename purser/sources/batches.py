@@ -2,27 +2,43 @@
 
 A batch counts once Spark has marked its folder as finished, and writing a number again replaces
 that batch. So a stopped writer leaves the table usable, and a repeated one counts nothing twice.
-A table has one writer at a time.
+A table has one writer at a time. It may be cut into buckets by a hash of its key, so that work on a
+few keys reads only their buckets.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from purser.session import shuffle_partitions
 from purser.sources import folders
 
 BATCH = "batch"
+BUCKET = "bucket"
 
 # A keyed table is rewritten as a whole once this many batches of changes have piled up.
 CHANGES_PER_SNAPSHOT = 16
 
 
+def bucket_of(spark: SparkSession, folder: str, key: str) -> Column:
+    """The bucket of a key. A folder keeps the number of shuffle partitions that it started with."""
+    path = folders.child(folder, "buckets.json")
+    if (note := folders.read_note(spark, path)) is None:
+        folders.write_note(spark, path, note := {"buckets": shuffle_partitions(spark)})
+    return F.pmod(F.xxhash64(key), F.lit(note["buckets"])).cast("int")
+
+
+def bucketed(schema: StructType) -> StructType:
+    """The schema of a table that is cut into buckets."""
+    return StructType(list(schema)).add(BUCKET, "integer")
+
+
 @dataclass(frozen=True)
 class BatchLog:
-    """A folder with one Parquet subfolder per batch."""
+    """A folder with one Parquet subfolder per batch, and in those one per bucket if it has any."""
 
     spark: SparkSession
     folder: str
@@ -30,7 +46,18 @@ class BatchLog:
 
     def write(self, df: DataFrame, batch: int) -> None:
         """Store the rows of a batch."""
-        df.select(*self.schema.names).write.mode("overwrite").parquet(self._path(batch))
+        rows = df.select(*self.schema.names)
+        if BUCKET in self.schema.names:
+            writer = rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+        else:
+            writer = rows.write
+        writer.options(**folders.MARK_SUCCESS, partitionOverwriteMode="static")
+        writer.mode("overwrite").parquet(self._path(batch))
+
+    def buckets(self, batch: int) -> list[int]:
+        """The buckets that a batch has rows in. A filter on `bucket` skips all other files."""
+        found = folders.matching(self.spark, folders.child(self._path(batch), f"{BUCKET}=*"))
+        return sorted(int(path.rpartition("=")[2]) for path in found)
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -53,7 +80,7 @@ class BatchLog:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._path, batches))
+        return reader.parquet(*map(self._path, batches)).select(*schema.names)
 
     def latest(self) -> DataFrame:
         """The rows of the last finished batch."""
@@ -89,13 +116,19 @@ class KeyedTable:
         if len(self._live_batches()[1]) >= CHANGES_PER_SNAPSHOT:
             self.replace(self.read(), batch)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def changed_buckets(self, batch: int) -> list[int]:
+        """The buckets that a batch of `upsert` touched."""
+        return self._changes.buckets(batch)
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current row of every key, or of the keys in some buckets."""
+        wanted = F.lit(True) if buckets is None else F.col(BUCKET).isin(buckets)
         snapshot, changes = self._live_batches()
-        base = self._snapshots.read(snapshot)
+        base = self._snapshots.read(snapshot).where(wanted)
         if not changes:
             return base
-        changed = self._changes.read(changes) if len(changes) == 1 else self._newest(changes)
+        changed = self._changes.read_numbered(changes).where(wanted)
+        changed = changed.drop(BATCH) if len(changes) == 1 else self._newest(changed)
         kept = base.join(changed.select(self._key), self._key, "left_anti")
         return changed.unionByName(kept)
 
@@ -104,6 +137,6 @@ class KeyedTable:
         start = max(snapshot, default=-1)
         return snapshot, [batch for batch in self._changes.batches() if batch > start]
 
-    def _newest(self, batches: Sequence[int]) -> DataFrame:
+    def _newest(self, changes: DataFrame) -> DataFrame:
         row = F.max_by(F.struct(*self._changes.schema.names), BATCH).alias("row")
-        return self._changes.read_numbered(batches).groupBy(self._key).agg(row).select("row.*")
+        return changes.groupBy(self._key).agg(row).select("row.*")

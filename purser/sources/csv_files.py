@@ -4,18 +4,21 @@ The files follow RFC 4180 with LF line ends. A null is an empty field and the em
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from purser.sources.folders import child
+from purser.sources.folders import MARK_SUCCESS, child, read_note, write_note
 from purser.sources.parallel import side_by_side
 
 LINE_END = "\n"
 
+# Lists the columns of a folder that `write_csv` wrote, and so vouches for its layout.
+_LAYOUT_NOTE = "_layout.json"
+
 # Files whose cells may hold line breaks cannot be split, so this bounds a reading task.
 MAX_RECORDS_PER_FILE = 2_000_000
 
@@ -34,10 +37,17 @@ def write_csv(df: DataFrame, folder: str) -> int:
     """Replace a folder with the rows, in as many files as they need; return their number."""
     written = Observation()
     writer = df.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
-    writer.options(**_DIALECT, lineSep=LINE_END, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(folder)
+    writer.options(**_DIALECT, **MARK_SUCCESS, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    writer.csv(folder, lineSep=LINE_END)
+    write_note(df.sparkSession, child(folder, _LAYOUT_NOTE), {"columns": df.columns})
     return written.get["rows"]
 
 
+def written_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns of a folder that `write_csv` wrote; None for any other path."""
+    return (read_note(spark, child(path, _LAYOUT_NOTE)) or {}).get("columns")
+
+
 def write_named(tables: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
     """Replace one subfolder per table, side by side; return each table's number of rows."""
     spark = next(iter(tables.values())).sparkSession
@@ -46,17 +56,16 @@ def write_named(tables: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
 
 
 def reader_options(
-    *, line_end: str | None = LINE_END, multiline: bool = True, keep_empty: bool = True
+    *, line_end: str = LINE_END, multiline: bool = True, keep_empty: bool = True
 ) -> dict[str, str | bool]:
     """Options for reading headed CSV; a file whose header differs from the others stops the job.
 
-    `line_end=None` detects the line end file by file, at the price of turning CRLF inside cells
-    into LF. `multiline=False` promises cells without line breaks, which lets Spark split large
-    files. `keep_empty=False` reads the empty string as null.
+    `multiline=False` promises cells without line breaks, which lets Spark split large files.
+    `keep_empty=False` reads the empty string as null.
     """
     return {
         **_DIALECT,
-        **({"lineSep": line_end} if line_end else {}),
+        **({"lineSep": line_end} if multiline else {}),
         "charToEscapeQuoteEscaping": '"',
         "enforceSchema": False,
         "multiLine": multiline,
@@ -70,15 +79,36 @@ def read_csv(
     schema: StructType | str | None = None,
     *,
     infer: bool = False,
-    **layout: str | bool | None,
+    **layout: str | bool,
 ) -> DataFrame:
-    """Read headed CSV files, with a `layout` as `reader_options` takes it.
+    """Read CSV files of one header and one line end, with a `layout` as `reader_options` takes it.
 
     Without a schema every column is text, unless `infer` asks for an extra pass to guess types.
-    With one, a record that does not fit it stops the job.
+    With one, a record that does not fit it stops the job. Mixed layouts belong to `read_table`.
     """
-    reader = spark.read.options(**reader_options(**layout), inferSchema=infer)
-    return reader.csv(path, schema, mode="PERMISSIVE" if schema is None else "FAILFAST")
+    if schema is not None:
+        return spark.read.options(**reader_options(**layout)).csv(path, schema, mode="FAILFAST")
+    layout = {"line_end": header_line_end(spark, path)} | layout
+    table = spark.read.options(**reader_options(**layout), inferSchema=infer).csv(path)
+    return require_line_end(table, layout["line_end"])
+
+
+def read_record_texts(spark: SparkSession, paths: Sequence[str], *, multiline: bool) -> DataFrame:
+    """Every non-empty `record` of CSV files as it stands, with its file's `uri` and its `place`.
+
+    Places ascend within a file. A record ends at LF or CRLF outside quotes or, without `multiline`,
+    at every line end.
+    """
+    if multiline:
+        # No record fits this schema, so the reader hands each one over as unparsed text.
+        options = reader_options() | {"header": False, "dateFormat": f"'{_NULL_NAME}'"}
+        reader = spark.read.options(**options, columnNameOfCorruptRecord="value")
+        scan = reader.csv(list(paths), "never date, value string").where(F.isnull("never"))
+    else:
+        scan = spark.read.text(list(paths))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    records = scan.select(F.input_file_name(), place, "value").toDF("uri", "place", "record")
+    return records.where(F.col("record") != "")
 
 
 def read_named(
@@ -92,3 +122,11 @@ def header_line_end(spark: SparkSession, path: str) -> str:
     """The line end, LF or CRLF, that closes the first header at a path."""
     header = spark.read.text(path, lineSep="\n").select(F.col("value").endswith("\r")).first()
     return "\r\n" if header and header[0] else "\n"
+
+
+def require_line_end(table: DataFrame, line_end: str) -> DataFrame:
+    """Stop at a record whose last cell shows that it ended otherwise than its header."""
+    last = table[len(table.columns) - 1].cast("string")
+    is_stray = last.endswith("\r") if line_end == "\n" else last.contains("\n")
+    error = F.raise_error(F.lit("a CSV file mixes LF and CRLF line ends"))
+    return table.where(F.when(is_stray, error).otherwise(True))

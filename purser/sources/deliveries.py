@@ -1,62 +1,164 @@
-"""Delivered CSV files as rows of `file_id`, `folder`, `file_name` and `body`."""
+"""CSV files from elsewhere, each with its own header and line ends, in a table or in folders."""
 
-from collections.abc import Mapping
-from functools import reduce
+import re
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property, reduce
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.sources.folders import child
+from purser.functions.csv_text import (
+    data_records,
+    field_text,
+    header_names,
+    header_record,
+    split_fields,
+)
+from purser.operators.joins import lookup
+from purser.sources.csv_files import read_record_texts
+from purser.sources.folders import listed_files
+from purser.sources.scratch import checkpoint, written
 
 DELIVERY_COLUMNS = "file_id bigint, folder string, file_name string, body string"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A file that is set aside is copied up to this size. A larger one is only named.
+MAX_COPIED_BYTES = 256 << 20
 
-def read_deliveries(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """One row per file, given the path of each kind of delivery.
 
-    A file is read as one value. Single files of gigabytes belong to `read_table` instead.
-    """
-    parts = []
-    for folder, path in paths.items():
-        files = spark.read.format("binaryFile").load(path)
-        parts += [_as_deliveries(each, F.lit(folder)) for each in (files, _empty_files(files))]
-    return reduce(DataFrame.unionByName, parts)
+class Deliveries(ABC):
+    """Delivered files. `files` has a `file_id`, `folder`, `file_name` and `header` for each."""
 
+    files: DataFrame
 
-def stream_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file as it arrives in any subfolder of `root`, whose name is its `folder`.
+    @abstractmethod
+    def with_records(self, files: DataFrame) -> DataFrame:
+        """Some rows of `files`, each once per data `record` of its file."""
 
-    A file of no bytes starts a batch but gives no row; `empty_deliveries` finds those.
-    """
-    files = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(child(root, "*"))
-    return _as_deliveries(files, _parent_name())
+    @abstractmethod
+    def with_bodies(self, files: DataFrame) -> DataFrame:
+        """A few rows of `files`, each with the whole text of its file as `body`."""
 
+    def with_cells(
+        self,
+        files: DataFrame,
+        headers: Mapping[str, str],
+        *,
+        ignore_underscores: bool = False,
+        keep_empty: bool = False,
+    ) -> DataFrame:
+        """The records with their `fields`, and a struct `cells` of those under the given headers.
 
-def empty_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The files of no bytes that now lie in the subfolders of `root`."""
-    files = spark.read.format("binaryFile").load(child(root, "*"))
-    return _as_deliveries(_empty_files(files), _parent_name())
+        Headers match in any case. What a header or a record lacks is null.
+        """
+        names = header_names(F.col("header"), ignore_underscores)
+        wanted = [h.replace("_", "") if ignore_underscores else h for h in headers.values()]
+        places = [F.array_position("names", header.lower()).cast("int") - 1 for header in wanted]
+        placed = files.withColumn("names", names).withColumn("places", F.array(*places))
+        cells = [
+            field_text(F.get("fields", F.col("places")[index]), keep_empty).alias(name)
+            for index, name in enumerate(headers)
+        ]
+        return (
+            self.with_records(placed.drop("names"))
+            .withColumn("fields", split_fields(F.col("record")))
+            .withColumn("cells", F.struct(*cells))
+        )
 
 
-def _as_deliveries(binary_files: DataFrame, folder: Column) -> DataFrame:
-    """The id is a hash of the path, so it is the same in every run and needs no numbering."""
-    return binary_files.select(
-        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id"),
-        folder.alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("body"),
-    )
+class TableDeliveries(Deliveries):
+    """Files that are the rows of a table. They are parsed where they lie, and never shuffled."""
+
+    def __init__(self, table: DataFrame, *, multiline: bool = True):
+        self._multiline = multiline
+        self.files = table.withColumn("header", header_record(F.col("body"), multiline))
+
+    def with_records(self, files: DataFrame) -> DataFrame:
+        return files.withColumn("record", F.explode(data_records(F.col("body"), self._multiline)))
 
+    def with_bodies(self, files: DataFrame) -> DataFrame:
+        return files
 
-def _empty_files(binary_files: DataFrame) -> DataFrame:
-    """The files that Spark has listed but that its scan passes over, since they have no bytes."""
-    names = pa.table({"path": pa.array(binary_files.inputFiles(), pa.string())})
-    listed = binary_files.sparkSession.createDataFrame(names)
-    scanned = binary_files.select(F.input_file_name().alias("path"))
-    return listed.join(scanned, "path", "left_anti").withColumn("content", F.lit(""))
+
+class FolderDeliveries(Deliveries):
+    """Files of any size at the paths that are given for each `folder`.
+
+    Spark's readers cut them into records once, and a working table holds those. Without
+    `multiline`, every line is a record, and a large file is read by many tasks.
+    """
+
+    def __init__(
+        self, spark: SparkSession, paths: Mapping[str, Sequence[str]], *, multiline: bool = True
+    ):
+        self._spark, self._paths, self._multiline = spark, paths, multiline
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """One row per file, also if it has no bytes."""
+        listings = [
+            listed_files(self._spark, paths).withColumn("folder", F.lit(folder))
+            for folder, paths in self._paths.items()
+        ]
+        name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
+        listed = reduce(DataFrame.union, listings).withColumns(
+            {"file_id": _file_id(F.col("folder"), F.col("uri")), "file_name": F.url_decode(name)}
+        )
+        headers = self._records.groupBy("file_id").agg(
+            F.min_by("record", "place").alias("header"),
+            F.min("place").alias("header_place"),
+            F.count("*").alias("record_count"),
+        )
+        found = listed.join(headers, "file_id", "left")
+        return checkpoint(found.fillna({"header": "", "record_count": 0}))
+
+    def with_records(self, files: DataFrame) -> DataFrame:
+        found = lookup(self._records, files, ["file_id"], "inner", rows_per_key="record_count")
+        return found.where(F.col("place") != F.col("header_place"))
+
+    def with_bodies(self, files: DataFrame) -> DataFrame:
+        paths = exact_paths(row.uri for row in files.select("uri").collect())
+        binary = self._spark.read.format("binaryFile").load(paths)
+        bodies = binary.where(F.col("length") <= MAX_COPIED_BYTES).select(
+            F.input_file_name().alias("uri"), F.col("content").cast("string").alias("body")
+        )
+        body = F.coalesce("body", F.when(F.col("record_count") == 0, ""))
+        return files.join(bodies, "uri", "left").withColumn("body", body)
+
+    @cached_property
+    def _records(self) -> DataFrame:
+        scans = [
+            read_record_texts(self._spark, paths, multiline=self._multiline).select(
+                _file_id(F.lit(folder), F.col("uri")).alias("file_id"), "place", "record"
+            )
+            for folder, paths in self._paths.items()
+        ]
+        return written(reduce(DataFrame.union, scans), "csv-records")
+
+
+def exact_paths(uris: Iterable[str]) -> list[str]:
+    """The files that Spark has listed, spelt so that a reader takes none for a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in sorted(set(uris))]
+
+
+def common_columns(files: DataFrame) -> list[str]:
+    """The names that all headers have, ignoring case and underscores, as the first spells them."""
+    headers = files.where(F.col("header") != "")
+    named = headers.select(
+        "file_id", "file_name", F.posexplode(split_fields(F.col("header")))
+    ).withColumn("name", field_text(F.col("col")))
+    shared = (
+        named.dropna(subset="name")
+        .groupBy(F.lower(F.replace("name", F.lit("_"))))
+        .agg(
+            F.min(F.struct("file_name", "pos", "name")).alias("first"),
+            F.count_distinct("file_id").alias("files"),
+        )
+        .where(F.col("files") == headers.count())
+    )
+    return [row.first.name for row in sorted(shared.select("first").collect())]
 
 
-def _parent_name() -> Column:
-    return F.split_part("path", F.lit("/"), F.lit(-2))
+def _file_id(folder: Column, uri: Column) -> Column:
+    """A hash of the path, which is the same in every run and needs no numbering."""
+    return F.shiftrightunsigned(F.xxhash64(folder, uri), 1)

@@ -1,14 +1,18 @@
 """Paths and small notes on any file system that Spark can write to."""
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Writer options that leave the marker even on a cluster that has turned it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside a folder."""
@@ -60,7 +64,15 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     files = spark.read.format("binaryFile").load(list(paths))
     stamp = F.xxhash64("path", "length", "modificationTime")
     # The scan passes over files of no bytes, so those show in the count alone.
-    return f"{len(files.inputFiles())} files, digest {files.agg(F.bit_xor(stamp)).first()[0]}"
+    return f"{len(files._jdf.inputFiles())} files, digest {files.agg(F.bit_xor(stamp)).first()[0]}"
+
+
+def listed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `uri` of every file at the paths, from Spark's own listing; a scan omits empty files."""
+    uris = spark.read.format("binaryFile").load(list(paths))._jdf.inputFiles()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(uris)
+    return DataFrame(spark._jsparkSession.createDataset(listing, as_text).toDF(), spark).toDF("uri")
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

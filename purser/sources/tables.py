@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from purser.operators.reshape import align_to
 from purser.sources import folders
-from purser.sources.csv_files import header_line_end, read_csv, write_csv
-from purser.sources.large_csv import read_text_cells
+from purser.sources.csv_files import read_csv, write_csv, written_columns
+from purser.sources.deliveries import FolderDeliveries, common_columns
 
 # Stored bytes per core below which a scan is too small to be split among all cores, and above which
 # it surely is.
@@ -59,20 +60,39 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return _is_named_parquet(path) or folders.has_match(spark, folders.child(path, "*.parquet"))
 
 
-def read_table(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Parquet with its own types, or else headed CSV with every column as exact text."""
-    if is_parquet(spark, path):
-        return spark.read.parquet(path)
-    if multiline:
-        return read_text_cells(spark, path, header_line_end(spark, path))
-    return read_csv(spark, path, line_end=None, multiline=False)
+def is_foreign_csv(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds CSV files that this library did not write, so of any layout."""
+    return not is_parquet(spark, path) and written_columns(spark, path) is None
 
 
-def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A table that `write_table` stored, with its stated column types."""
+def read_table(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+    """Parquet with its own types, or else headed CSV with every column as exact text.
+
+    CSV files may differ in their line ends and in the order of their columns. The table has the
+    named columns that all of them have. `multiline=False` promises one record per line, which lets
+    Spark split large files.
+    """
     if is_parquet(spark, path):
-        return spark.read.parquet(path).select(*schema.names).to(schema)
-    return read_csv(spark, path, schema)
+        return spark.read.parquet(path)
+    if columns := written_columns(spark, path):
+        schema = StructType([StructField(name, StringType()) for name in columns])
+        return read_csv(spark, path, schema, multiline=multiline)
+    delivered = FolderDeliveries(spark, {path: [path]}, multiline=multiline)
+    headers = {name: name for name in common_columns(delivered.files)}
+    if not headers:
+        raise ValueError(f"the files at {path} have no column in common")
+    rows = delivered.with_cells(delivered.files, headers, ignore_underscores=True, keep_empty=True)
+    return rows.select("cells.*")
+
+
+def read_typed(
+    spark: SparkSession, path: str, schema: StructType, *, multiline: bool = True
+) -> DataFrame:
+    """A table's columns, matched by name, in the stated types; a cell of another stops the job."""
+    if written_columns(spark, path) == schema.names:
+        return read_csv(spark, path, schema, multiline=multiline)
+    table = align_to(read_table(spark, path, multiline=multiline), schema.names, path)
+    return table.select(*[F.col(field.name).cast(field.dataType) for field in schema])
 
 
 def write_table(df: DataFrame, path: str) -> int:

@@ -7,9 +7,10 @@ from pyspark.sql.types import StructType
 
 from purser.operators.joins import lookup
 from purser.operators.labels import attach_labels
+from purser.operators.reshape import stack_ragged
 from purser.plans.manifest.merging import INPUT_TABLES, as_input
 from purser.schema import ID, LABEL_COLUMNS, MERGED, UNLABELLED_COLUMNS
-from purser.sources.batches import BatchLog
+from purser.sources.batches import BUCKET, BatchLog, bucket_of, bucketed
 from purser.sources.folders import child
 from purser.sources.scratch import checkpoint, scratch_folder
 from purser.streaming.runner import load_stream, start_batches
@@ -19,17 +20,16 @@ class LabelBackfill:
     """A stored table of unlabelled passengers, each once per label or once without.
 
     Spark's outer join of two streams needs a time limit and cannot take back an unmatched row, and
-    it keeps a hot id in one task. So both sides are stored and each batch joins only what is new.
-    Matches are final and are appended; the passengers who still wait are rewritten.
+    it keeps a hot id in one task. So both sides are stored by bucket of ids, and a batch joins what
+    is new with the stored rows of its own buckets. Matches are final, so nothing is ever rewritten:
+    whoever has no match yet is still waiting.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._output = output
-        arrivals = StructType(list(MERGED)).add("is_label", "boolean")
-        waiting = StructType([MERGED[name] for name in UNLABELLED_COLUMNS])
+        self._spark, self._output = spark, output
+        arrivals = bucketed(StructType(list(MERGED)).add("is_label", "boolean"))
         self._arrivals = BatchLog(spark, child(output, "arrivals"), arrivals)
         self._matched = BatchLog(spark, child(output, "matched"), MERGED)
-        self._waiting = BatchLog(spark, child(output, "waiting"), waiting)
 
     def start(
         self, passengers: DataFrame, labels: DataFrame, every: str | None = None
@@ -38,45 +38,42 @@ class LabelBackfill:
         passengers = as_input(passengers, "unlabelled").withColumn("is_label", F.lit(False))
         labels = as_input(labels, "labels").withColumn("is_label", F.lit(True))
         arrivals = passengers.unionByName(labels, allowMissingColumns=True)
+        arrivals = arrivals.withColumn(BUCKET, bucket_of(self._spark, self._output, ID))
         return start_batches(arrivals, "append", self._store, self._output, every)
 
     def read(self) -> DataFrame:
         """The table as of the last batch that was stored in full."""
-        finished = self._waiting.batches()
-        waiting = self._waiting.read(finished[-1:])
-        return self._matched.read(finished).unionByName(waiting, allowMissingColumns=True)
+        finished = self._matched.batches()
+        matched = self._matched.read(finished)
+        passengers, _ = _sides(self._arrivals.read(finished))
+        matched_ids = matched.groupBy(ID).agg(F.count("*").alias("matches"))
+        checked = lookup(passengers.dropna(subset=ID), matched_ids, [ID], rows_per_key="matches")
+        waiting = checked.where("matches IS NULL").drop("matches")
+        return stack_ragged(matched, waiting, passengers.where(F.col(ID).isNull()))
 
     def _store(self, arrivals: DataFrame, batch: int) -> None:
         self._arrivals.write(arrivals, batch)
-        new_passengers, new_labels = self._arrived([batch])
+        new_passengers, new_labels = _sides(self._arrivals.read([batch]))
         matches = attach_labels(new_passengers, new_labels, ID, "inner")
-        if earlier := self._waiting.batches_before(batch):
-            old_passengers, old_labels = self._arrived(earlier)
+        if earlier := self._matched.batches_before(batch):
+            touched = F.col(BUCKET).isin(self._arrivals.buckets(batch))
+            old_passengers, old_labels = _sides(self._arrivals.read(earlier).where(touched))
             late_labels = _with_ids_of(old_passengers, new_labels), new_labels
             late_passengers = new_passengers, _with_ids_of(old_labels, new_passengers)
             for sides in (late_labels, late_passengers):
                 matches = matches.union(attach_labels(*sides, ID, "inner"))
         self._matched.write(matches, batch)
 
-        matched_ids = self._matched.read([batch]).select(ID, F.lit(True).alias("found")).distinct()
-        candidates = self._waiting.read(earlier[-1:]).union(new_passengers)
-        self._waiting.write(lookup(candidates, matched_ids, [ID]).where("found IS NULL"), batch)
 
-    def _arrived(self, batches: list[int]) -> tuple[DataFrame, DataFrame]:
-        """The passengers and the labels that came in the given batches."""
-        rows = self._arrivals.read(batches)
-        passengers, labels = rows.where("NOT is_label"), rows.where("is_label")
-        return passengers.select(*UNLABELLED_COLUMNS), labels.select(*LABEL_COLUMNS)
+def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The passengers and the labels among stored arrivals."""
+    passengers, labels = arrivals.where("NOT is_label"), arrivals.where("is_label")
+    return passengers.select(*UNLABELLED_COLUMNS), labels.select(*LABEL_COLUMNS)
 
 
 def _with_ids_of(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The stored rows that share an id with the arrivals, from one scan of the history.
-
-    The range lets the scan skip the files that hold only lower or higher ids.
-    """
-    low, high = arrivals.agg(F.min(ID), F.max(ID)).first()
-    in_range = history.where(F.col(ID).between(low, high))
-    return checkpoint(lookup(in_range, arrivals.select(ID).distinct(), [ID], "inner"))
+    """The stored rows that share an id with the arrivals."""
+    return checkpoint(lookup(history, arrivals.select(ID).dropna().distinct(), [ID], "inner"))
 
 
 def stream_label_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Ingesting CSV files as they are delivered."""
 
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,17 @@ from purser.plans.deliveries.records import DELIVERIES_TABLE, records, rejected_
 from purser.plans.manifest.merging import read_id
 from purser.schema import ID, INPUT_COLUMNS
 from purser.sources.batches import BatchLog
-from purser.sources.deliveries import DELIVERY_COLUMNS, empty_deliveries, stream_deliveries
+from purser.sources.deliveries import (
+    DELIVERY_COLUMNS,
+    Deliveries,
+    FolderDeliveries,
+    TableDeliveries,
+    exact_paths,
+)
 from purser.sources.folders import child
 from purser.sources.parallel import side_by_side
-from purser.sources.scratch import cached, checkpoint, scratch_folder
-from purser.streaming.runner import load_stream, start_batches
+from purser.sources.scratch import cached, scratch_folder
+from purser.streaming.runner import files_of_batch, load_stream, start_batches, watch_files
 
 
 class ManifestIngest:
@@ -35,18 +42,27 @@ class ManifestIngest:
         self._file_counts = log("file_counts", "folder string, files bigint, rejected_files bigint")
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of deliveries."""
-        return start_batches(files, "append", self._store, self._output, every)
+        """Follow a stream that has one row per delivered file."""
 
-    def start_on_folders(self, root: str, every: str | None = None) -> StreamingQuery:
+        def store(arrived: DataFrame, batch: int) -> None:
+            with cached(arrived):
+                self._store(TableDeliveries(arrived), batch)
+
+        return start_batches(files, "append", store, self._output, every)
+
+    def start_on_folders(
+        self, root: str, every: str | None = None, *, multiline: bool = True
+    ) -> StreamingQuery:
         """Follow the files that arrive in the subfolders of `root`, empty ones included."""
 
-        def store(files: DataFrame, batch: int) -> None:
-            known = self.quarantine.read(self.quarantine.batches_before(batch))
-            empty = empty_deliveries(self._spark, root).join(known, "file_id", "left_anti")
-            self._store(files.unionByName(checkpoint(empty)), batch)
+        def store(_: DataFrame, batch: int) -> None:
+            paths = defaultdict(list)
+            for path in exact_paths(files_of_batch(self._spark, self._output, batch)):
+                paths[path.split("/")[-2].replace("\\", "")].append(path)
+            if paths:
+                self._store(FolderDeliveries(self._spark, paths, multiline=multiline), batch)
 
-        arrivals = stream_deliveries(self._spark, root)
+        arrivals = watch_files(self._spark, child(root, "*"))
         return start_batches(arrivals, "append", store, self._output, every)
 
     def read(self) -> DataFrame:
@@ -66,20 +82,20 @@ class ManifestIngest:
         files = self._file_counts.read(finished).groupBy("folder").agg(*totals)
         return files.join(stored, "folder", "left").fillna(0)
 
-    def _store(self, files: DataFrame, batch: int) -> None:
-        with cached(with_verdict(files)) as judged:
-            self.quarantine.write(rejected_files(judged), batch)
-            accepted = records(judged.where("accepted"))
-            writes = [
-                partial(log.write, accepted.where(F.col("folder") == kind), batch)
-                for kind, log in self.records.items()
-            ]
-            side_by_side(files.sparkSession, *writes)
-            # The counts are written last, so they also mark the batch as complete.
-            file_counts = judged.groupBy("folder").agg(
-                F.count("*").alias("files"), F.count_if(~F.col("accepted")).alias("rejected_files")
-            )
-            self._file_counts.write(file_counts, batch)
+    def _store(self, delivered: Deliveries, batch: int) -> None:
+        self.quarantine.write(rejected_files(delivered), batch)
+        accepted = records(delivered, only_accepted=True)
+        writes = [
+            partial(log.write, accepted.where(F.col("folder") == kind), batch)
+            for kind, log in self.records.items()
+        ]
+        side_by_side(accepted.sparkSession, *writes)
+        # The counts are written last, so they also mark the batch as complete.
+        by_folder = with_verdict(delivered.files).groupBy("folder")
+        file_counts = by_folder.agg(
+            F.count("*").alias("files"), F.count_if(~F.col("accepted")).alias("rejected_files")
+        )
+        self._file_counts.write(file_counts, batch)
 
 
 def stream_manifest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,17 +8,17 @@ tables replace a batch that is written again.
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from purser.sources.csv_files import header_line_end, reader_options
-from purser.sources.folders import child, is_file
+from purser.sources.csv_files import header_line_end, reader_options, require_line_end
+from purser.sources.folders import child, exists, is_file
 from purser.sources.tables import is_parquet, table_path
 
 # A backlog is worked off in batches of this size.
 BYTES_PER_BATCH = 256 << 30
+FILES_PER_BATCH = 100_000
 
 # No row is ever too late, so state only grows; RocksDB keeps it on disk instead of on the heap.
 STATE_SETTINGS = {
@@ -33,14 +33,35 @@ STATE_SETTINGS = {
 def read_stream(spark: SparkSession, path: str) -> DataFrame:
     """The rows of Parquet or headed CSV files as they arrive at a path.
 
-    The format and the columns are those of the files that are there already.
+    The format, the columns and the line end are those of the files that are there already. A CSV
+    file of another layout stops the stream.
     """
     if is_parquet(spark, path):
-        source, options = "parquet", {}
-    else:
-        source, options = "csv", reader_options(line_end=header_line_end(spark, path))
-    schema = spark.read.load(path, source, **options).schema
-    return _follow(spark, spark.readStream.format(source).options(**options).schema(schema), path)
+        schema = spark.read.parquet(path).schema
+        return _follow(spark, spark.readStream.format("parquet").schema(schema), path)
+    line_end = header_line_end(spark, path)
+    options = reader_options(line_end=line_end)
+    schema = spark.read.options(**options).csv(path).schema
+    reader = spark.readStream.format("csv").options(**options).schema(schema)
+    return require_line_end(_follow(spark, reader, path), line_end)
+
+
+def watch_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """A stream that starts a batch whenever files arrive; `files_of_batch` names them."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return reader.schema(schema).load(pattern).select("path")
+
+
+def files_of_batch(spark: SparkSession, output: str, batch: int) -> list[str]:
+    """The URIs of the files that arrived for one batch of `watch_files`.
+
+    A file of no bytes gives no row in the stream, so they are read from the query's checkpoint.
+    """
+    log = child(output, "checkpoint", "sources", "0", str(batch))
+    log = log if exists(spark, log) else f"{log}.compact"
+    entries = spark.read.json(log, "path string, batchId bigint").where(F.col("batchId") == batch)
+    return [entry.path for entry in entries.collect()]
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -58,15 +79,11 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Pass each key's row on once, however late or often it comes.
 
-    On a stream, dropping duplicates shuffles without combining first. So each block of rows is
-    thinned out to one copy per key where it is read, and a hot key floods no task.
+    On a stream, dropping duplicates shuffles without combining first. So a key's copies are first
+    thinned out to one per input partition, spread over all tasks, and a hot key floods none.
     """
-
-    def thin(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            yield block.take(pc.index_in(block[key].unique(), block[key]))
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    salted = stream.withColumn("_origin", F.spark_partition_id())
+    return salted.dropDuplicates([key, "_origin"]).drop("_origin").dropDuplicates([key])
 
 
 def start(

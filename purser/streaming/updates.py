@@ -10,14 +10,14 @@ from pyspark.sql.types import StructType
 
 from purser.functions.cells import read_number
 from purser.operators.imputation import FillValues
-from purser.operators.kpis import group_kpis
+from purser.operators.reshape import literal_table
 from purser.plans.manifest.cleaning import clean_cells, manifest_fills
 from purser.plans.manifest.features import with_features
 from purser.plans.manifest.merging import Inputs, load_inputs
 from purser.plans.manifest.report import MEASURE_TYPES, SURVIVAL_AND_MEANS
 from purser.plans.updates.corrections import UPDATES_TABLE, VERSION_TYPES, as_updates
 from purser.schema import CLEANED, ID, PROCESSED
-from purser.sources.batches import BatchLog, KeyedTable
+from purser.sources.batches import BUCKET, BatchLog, KeyedTable, bucket_of, bucketed
 from purser.sources.folders import child, read_note, write_note
 from purser.sources.scratch import scratch_folder
 from purser.streaming.runner import first_deliveries, load_stream, start, start_batches
@@ -60,20 +60,22 @@ class ProcessedUpdates:
 class CurrentSurvival:
     """Survival by sex and class over each passenger's latest update, published after each batch.
 
-    The state picks the latest update, and the passengers that a batch touched are stored. The
-    figures are summed afresh from that narrow table: taking a corrected fare back out of a running
-    sum would leave its rounding error behind for good.
+    The state picks the latest update, and the passengers that a batch touched are stored. Sums are
+    kept per bucket of ids, and only the touched buckets are summed afresh: taking a corrected fare
+    back out of a running sum would leave its rounding error behind for good.
     """
 
     GROUP = ("sex", "pclass")
     CELLS = (*GROUP, "survived", "age", "fare")
 
     def __init__(self, spark: SparkSession, output: str):
-        self._output = output
-        passengers = StructType([CLEANED[name] for name in (ID, *self.CELLS)])
+        self._spark, self._output = spark, output
+        passengers = bucketed(StructType([CLEANED[name] for name in (ID, *self.CELLS)]))
         measures = StructType.fromDDL(", ".join(map(" ".join, MEASURE_TYPES.items())))
         figures = StructType([*[CLEANED[name] for name in self.GROUP], *measures])
         self._passengers = KeyedTable(spark, child(output, "passengers"), passengers, ID)
+        sums = self._summed(literal_table(spark, [], passengers)).schema
+        self._sums = BatchLog(spark, child(output, "sums"), sums)
         self._figures = BatchLog(spark, child(output, "figures"), figures)
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -82,7 +84,7 @@ class CurrentSurvival:
             clean_cells(as_updates(updates).dropna(subset=ID))
             .groupBy(ID)
             .agg(F.max(F.struct(*VERSION_TYPES, *self.CELLS)).alias("latest"))
-            .select(ID, "latest.*")
+            .select(ID, "latest.*", bucket_of(self._spark, self._output, ID).alias(BUCKET))
         )
         return start_batches(latest, "update", self._publish, self._output, every)
 
@@ -92,8 +94,16 @@ class CurrentSurvival:
 
     def _publish(self, touched: DataFrame, batch: int) -> None:
         self._passengers.upsert(touched, batch)
-        figures = group_kpis(self._passengers.read(), self.GROUP, SURVIVAL_AND_MEANS)
-        self._figures.write(figures, batch)
+        buckets = self._passengers.changed_buckets(batch)
+        earlier = self._sums.read(self._sums.batches_before(batch)[-1:])
+        unchanged = earlier.where(~F.col("of_bucket").isin(buckets))
+        self._sums.write(unchanged.union(self._summed(self._passengers.read(buckets))), batch)
+        by_group = self._sums.read([batch]).groupBy(*self.GROUP)
+        self._figures.write(by_group.agg(*SURVIVAL_AND_MEANS.from_tallies()), batch)
+
+    def _summed(self, passengers: DataFrame) -> DataFrame:
+        by_bucket = passengers.groupBy(F.col(BUCKET).alias("of_bucket"), *self.GROUP)
+        return by_bucket.agg(*SURVIVAL_AND_MEANS.tallies())
 
 
 class DailyUpdateQuality:

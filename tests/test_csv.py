@@ -4,16 +4,18 @@ import csv
 import random
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from purser.jobs import stages, words
 from purser.plans.deliveries.hand_off import through_csv
 from purser.plans.deliveries.records import records, rejected_files
-from purser.schema import COLUMNS, LABEL_COLUMNS
-from purser.sources.csv_files import read_csv, write_csv
-from purser.sources.deliveries import DELIVERY_COLUMNS, read_deliveries
+from purser.schema import COLUMNS, ID, LABEL_COLUMNS, UNLABELLED_COLUMNS
+from purser.sources.csv_files import read_csv, read_record_texts, write_csv
+from purser.sources.deliveries import DELIVERY_COLUMNS, FolderDeliveries, TableDeliveries
 from purser.sources.tables import read_table
-from tests.compare import assert_same_rows
-from tests.tables import csv_body
+from tests.compare import assert_same_rows, stored_csv
+from tests.tables import csv_body, passenger
 
 PIECES = [*"a,\"'\\ \t\n\r#\0é\ufeff\u2028\x85\U0001f6a2", "\r\n", '""', "NULL", "x" * 300]
 
@@ -30,7 +32,7 @@ def noise(count, width, seed=0):
 
 def delivered(frame, *deliveries):
     rows = [(key, folder, f"{key}.csv", body) for key, (folder, body) in enumerate(deliveries)]
-    return frame(rows, DELIVERY_COLUMNS)
+    return TableDeliveries(frame(rows, DELIVERY_COLUMNS))
 
 
 def test_a_stored_folder_gives_back_every_cell(spark, frame, tmp_path):
@@ -39,6 +41,7 @@ def test_a_stored_folder_gives_back_every_cell(spark, frame, tmp_path):
     assert write_csv(table, str(tmp_path)) == len(rows)
     assert_same_rows(read_csv(spark, str(tmp_path), table.schema), rows)
     assert_same_rows(read_table(spark, str(tmp_path)), rows)
+    assert_same_rows(read_table(spark, f"{tmp_path}/*.csv"), rows)
 
 
 def test_a_hand_off_turns_only_empty_text_into_null(frame, tmp_path):
@@ -67,11 +70,75 @@ def test_a_foreign_file_keeps_its_quotes_and_line_breaks(spark, tmp_path, line_e
     assert_same_rows(table, zip(cells, cells))
 
 
-def test_files_with_different_headers_stop_the_job_instead_of_mixing_columns(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_table(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("single_line", [False, True])
+@pytest.mark.parametrize(
+    "bodies",
+    [
+        ["PassengerId,Survived\n2,1\r\n3,0\r\n"],
+        ["PassengerId,Survived\r\n2,1\n3,0\n"],
+        ["PassengerId,Survived\n2,1\n", 'PassengerId,Survived\r\n3,"0"\r\n'],
+        ["PassengerId,Survived\n2,1\n", "", "SURVIVED,Note,passenger_id\n0,x,3"],
+        [",PassengerId,Survived\n0,2,1\n1,3,0\n"],
+    ],
+)
+def test_each_file_may_have_its_own_layout(spark, tmp_path, bodies, single_line):
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number} [a+b].csv").write_bytes(body.encode())
+    table = read_table(spark, str(tmp_path), multiline=not single_line)
+    assert table.columns == ["PassengerId", "Survived"]
+    assert_same_rows(table, [("2", "1"), ("3", "0")])
+
+
+def test_merging_loses_no_label_and_stops_if_one_file_lacks_a_column(spark, tmp_path):
+    (tmp_path / "labels").mkdir()
+    (tmp_path / "labelled").write_text(csv_body(COLUMNS, [passenger(1)]))
+    (tmp_path / "unlabelled").write_text(csv_body(UNLABELLED_COLUMNS, map(passenger, (2, 3, 4))))
+    (tmp_path / "labels" / "1.csv").write_bytes(b"PassengerId,Survived\r\n2,1\n3,0\r\n")
+    (tmp_path / "labels" / "2.csv").write_bytes(b"Survived,PassengerId\n1,4\r\n")
+    paths = [str(tmp_path / name) for name in ("labelled", "unlabelled", "labels", "merged")]
+    stages.merge(spark, *paths)
+    outcomes = {row[ID]: row["survived"] for row in stored_csv(tmp_path / "merged")}
+    assert outcomes == {"1": "0", "2": "1", "3": "0", "4": "1"}
+
+    (tmp_path / "labels" / "3.csv").write_bytes(b"PassengerId\n5\n")
+    with pytest.raises(ValueError, match="labels input lacks the columns survived"):
+        stages.merge(spark, *paths)
+
+
+def test_stray_quotes_are_ordinary_characters(spark, tmp_path):
+    (tmp_path / "file.csv").write_text('a.b,c\n5 ft 3",x\nsay "no" twice,2020-01-01\n2020-01-01\n')
+    expected = [('5 ft 3"', "x"), ('say "no" twice', "2020-01-01"), ("2020-01-01", None)]
+    assert_same_rows(read_table(spark, str(tmp_path)), expected)
+
+
+def test_a_reader_of_one_layout_finds_the_line_end_and_stops_at_another(spark, tmp_path):
+    def read(name, body):
+        (tmp_path / name).write_bytes(body)
+        return read_csv(spark, str(tmp_path / name), infer=True)
+
+    assert read("crlf", b"a,b\r\n1,2\r\n").dtypes == [("a", "int"), ("b", "int")]
+    for name, body in {"one": b"a,b\n1,x\r\n", "other": b"a,b\r\n1,x\n2,y\n"}.items():
+        with pytest.raises(SparkRuntimeException, match="mixes LF and CRLF"):
+            read(name, body).collect()
+
+
+def test_one_large_file_of_single_lines_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(20_000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    scan = read_record_texts(session, [str(tmp_path)], multiline=False)
+    assert scan.select(F.spark_partition_id()).distinct().count() > 5
+    table = read_table(session, str(tmp_path), multiline=False)
+    assert sorted(int(row.n) for row in table.collect()) == list(range(20_000))
+
+
+def test_words_are_counted_in_every_cell_under_any_header(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").write_text(',name\n0,"One ""two""\nthree"\n')
+    (tmp_path / "in" / "2.csv").write_bytes(b"note,note\r\none,two,beyond\n")
+    words.word_count(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    counts = {row["word"]: row["count"] for row in stored_csv(tmp_path / "out")}
+    assert counts == {"one": "2", "two": "2", "three": "1", "beyond": "1"}
 
 
 def test_delivered_files_are_read_by_their_own_headers(spark, tmp_path):
@@ -82,7 +149,7 @@ def test_delivered_files_are_read_by_their_own_headers(spark, tmp_path):
         layout = dice.choice(["\n", "\r\n"]), dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         (tmp_path / f"{number}.csv").write_bytes(csv_body(columns, rows, *layout).encode())
         expected += [[row.get(name) or None for name in COLUMNS] for row in rows]
-    files = read_deliveries(spark, {"labelled": str(tmp_path)})
+    files = FolderDeliveries(spark, {"labelled": [str(tmp_path)]})
     assert_same_rows(records(files).select(*COLUMNS), expected)
 
 
@@ -98,6 +165,15 @@ def test_a_file_with_broken_quotes_leaves_the_others_alone(frame):
     assert [row.name for row in records(files).collect() if row.file_id == 1] == ["fine"]
 
 
+def test_rejected_files_of_a_folder_keep_their_name_and_text(spark, tmp_path):
+    bodies = {"a [1]+%.csv": "Survived\r\n1", "empty.csv": "", "fine.csv": "PassengerId,Survived"}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body.encode())
+    rejected = rejected_files(FolderDeliveries(spark, {"labels": [str(tmp_path)]}))
+    assert_same_rows(rejected.select("file_name", "body"), list(bodies.items())[:2])
+    assert rejected_files(FolderDeliveries(spark, {"labels": [f"{tmp_path}/f*"]})).count() == 0
+
+
 def test_rejected_files_say_why(frame):
     full = csv_body(LABEL_COLUMNS, [])
     deliveries = [("labels", full), ("labels", "passengerid\n"), ("labels", ""), ("other", full)]

@@ -23,7 +23,7 @@ from tests.compare import (
     stated_rows,
     stored_csv,
 )
-from tests.tables import awkward_tables, csv_body, passenger, write_folder
+from tests.tables import awkward_tables, csv_body, passenger, write_deliveries, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +73,8 @@ def test_the_stages_report_their_counts_and_fill_values(awkward_dir, reports):
         "unreadable_cells": sum(row.cells for row in stated_rows("rejected_cells", awkward_dir)),
     }
     assert reports["stats"]["input_rows"] == run.processed_rows
+    assert reported["merged_rows"] >= reported["labelled_rows"] + reported["unlabelled_rows"]
+    assert reported["raw_rows"] >= reported["cleaned_rows"] == reported["processed_rows"]
 
 
 @pytest.mark.usefixtures("reports")
@@ -128,6 +130,43 @@ def test_processing_stops_at_rows_that_were_never_cleaned(spark, output, tmp_pat
         stages.process(spark, f"{output}/merged", str(tmp_path))
 
 
+def test_the_stages_show_previews_and_write_the_same(spark, input_paths, reports, tmp_path, capsys):
+    merged, cleaned, processed, tables = (f"{tmp_path}/{number}" for number in range(4))
+    assert stages.merge(spark, *input_paths, merged, show=True) == reports["merge"]
+    assert "|-- age: string" in capsys.readouterr().out
+    assert stages.clean(spark, merged, cleaned, show=True) == reports["clean"]
+    assert "|-- age: double" in capsys.readouterr().out
+    assert stages.process(spark, cleaned, processed, show=True) == reports["process"]
+    shown = capsys.readouterr().out
+    assert "|-- ticket: string" in shown and "|deck" in shown and "|ticket" not in shown
+    assert stages.stats(spark, processed, tables, show=True) == reports["stats"]
+    assert set(REPORT_TABLES) <= set(capsys.readouterr().out.splitlines())
+
+
+def test_files_from_elsewhere_are_processed_like_those_of_the_table(spark, awkward_dir, tmp_path):
+    write_deliveries(tmp_path, awkward_tables()["manifest_files"])
+    report = stages.process(spark, f"{tmp_path}/labelled", f"{tmp_path}/out", single_line=True)
+    assert report["input_rows"] == report["processed_rows"] > 0
+    assert report["set_aside_files"] == 3 and report["set_aside_lines"] > 4
+    stages.stats(spark, f"{tmp_path}/out", f"{tmp_path}/stats", single_line=True)
+    tables = read_report(spark, f"{tmp_path}/stats")
+    assert_matches_statement(tables, "external_csv_report", awkward_dir)
+
+
+@pytest.mark.parametrize("single_line", [False, True])
+def test_statistics_take_features_under_other_spellings(spark, tmp_path, single_line):
+    (tmp_path / "in.csv").write_bytes(
+        b"Fare,Age,Survived,Title,FamilySize,AgeGroup,Embarked,Pclass,Sex,PassengerId\r\n"
+        b"10,30,1,Mrs,2,Adult,H,1,female,1\n20,,0,Mrs,2,Senior,H,1,female,2\r\n5,5\n"
+    )
+    report = stages.stats(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", single_line=single_line)
+    assert (report["input_rows"], report["set_aside_files"], report["set_aside_lines"]) == (2, 0, 1)
+    [row] = stored_csv(tmp_path / "out" / "survival_by_family_size")
+    assert list(row.values()) == ["2", "2", "1", "50.0", "30.0", "15.0"]
+    with pytest.raises(ValueError, match="has all of the columns"):
+        stages.process(spark, f"{tmp_path}/in.csv", f"{tmp_path}/other")
+
+
 def test_merging_stops_at_a_lacking_column(spark, input_paths, tmp_path):
     _, unlabelled, labels = input_paths
     with pytest.raises(ValueError, match="labelled input lacks the columns survived"):

@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the batches are and wherever a run is stopped."""
 
 import random
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
@@ -10,14 +11,14 @@ from pyspark.errors import StreamingQueryException
 from purser.jobs import streams
 from purser.schema import ID, LABEL_COLUMNS, UNLABELLED_COLUMNS
 from purser.sources import batches
-from purser.sources.batches import BatchLog
+from purser.sources.batches import BatchLog, bucket_of
 from purser.streaming.backfill import LabelBackfill
 from purser.streaming.ingest import ManifestIngest
 from purser.streaming.runner import read_stream
 from purser.streaming.updates import CurrentSurvival, DailyUpdateQuality, ProcessedUpdates
-from purser.streaming.words import LiveWordCounts, LiveWordLengths
+from purser.streaming.words import LiveWordCounts, LiveWordLengths, stream_word_count
 from tests.compare import assert_matches_statement, assert_same_rows, stated_rows
-from tests.tables import awkward_tables, csv_body, passenger, write_deliveries, write_table
+from tests.tables import awkward_tables, csv_body, passenger, update, write_deliveries, write_table
 
 PARTS = 3
 
@@ -99,6 +100,72 @@ def test_a_late_label_takes_back_the_row_without_one(spark, tmp_path):
     assert_same_rows(later, [(1, "1"), (2, "0")])
 
 
+def test_a_csv_file_with_mixed_line_ends_stops_a_stream(spark, tmp_path):
+    (tmp_path / "passengers.csv").write_text(csv_body(UNLABELLED_COLUMNS, [passenger(1)]))
+    (tmp_path / "labels.csv").write_bytes(b"PassengerId,Survived\n1,1\r\n")
+    paths = [str(tmp_path / name) for name in ("passengers.csv", "labels.csv", "output")]
+    with pytest.raises(StreamingQueryException, match="mixes LF and CRLF"):
+        streams.follow_labels(spark, *paths)
+
+
+@contextmanager
+def other_buckets_unreadable(spark, output: Path, passenger_id: int):
+    """Replace the stored files of all buckets but one by made-up bytes for a while."""
+    own = spark.range(passenger_id, passenger_id + 1).select(bucket_of(spark, str(output), "id"))
+    spared = f"bucket={own.first()[0]}"
+    files = output.rglob("bucket=*/*.parquet")
+    contents = {path: path.read_bytes() for path in files if path.parent.name != spared}
+    assert len(contents) >= 7
+    for path in contents:
+        path.write_bytes(b"not Parquet at all")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def test_a_small_batch_of_updates_reads_only_its_own_bucket(spark, tmp_path):
+    def arrive(name, updates):
+        write_table(tmp_path / "updates" / name, "passenger_updates", updates)
+        streams.follow_survival(spark, str(tmp_path / "updates"), str(output))
+
+    output = tmp_path / "output"
+    arrive("1.parquet", [update(key, key, 1) for key in range(100)])
+    with other_buckets_unreadable(spark, output, 5):
+        arrive("2.parquet", [update(100, 5, 2, sex="female", survived="1")])
+    expected = [("male", 3, 99, 0, 0.0, 30.0, 8.0), ("female", 3, 1, 1, 100.0, 30.0, 8.0)]
+    assert_same_rows(CurrentSurvival(spark, str(output)).read(), expected)
+
+
+def test_a_small_batch_of_labels_reads_only_its_own_bucket(spark, tmp_path):
+    def arrive(name, passengers, labels):
+        write_table(tmp_path / "passengers" / name, "passengers_unlabelled", passengers)
+        write_table(tmp_path / "labels" / name, "survival_labels", labels)
+        streams.follow_labels(spark, f"{tmp_path}/passengers", f"{tmp_path}/labels", str(output))
+
+    output = tmp_path / "output"
+    arrive("1.parquet", map(passenger, range(100)), [])
+    with other_buckets_unreadable(spark, output, 5):
+        arrive("2.parquet", [], [passenger(5, survived="1")])
+    table = LabelBackfill(spark, str(output)).read().select(ID, "survived")
+    assert_same_rows(table, [(key, "1" if key == 5 else None) for key in range(100)])
+
+
+def test_results_are_kept_where_success_markers_are_turned_off(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    counts = stream_word_count(session, awkward_dir)
+    assert_matches_statement(counts, "stream_word_count", awkward_dir)
+
+
+def test_each_batch_takes_its_own_files_also_from_a_compacted_log(spark, tmp_path):
+    session, output = spark.newSession(), str(tmp_path / "output")
+    session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    for name, body in {"1.csv": "PassengerId,Survived\n1,1", "2 [b].csv": ""}.items():
+        write_deliveries(tmp_path / "in", [{"folder": "labels", "file_name": name, "body": body}])
+        streams.follow_deliveries(session, str(tmp_path / "in"), output)
+    assert_same_rows(ManifestIngest(spark, output).read(), [("labels", 2, 1, 1, 0, 1)])
+
+
 def test_ingested_files_survive_stops(spark, awkward_dir, tmp_path):
     def run(part):
         write_deliveries(tmp_path / "delivered", part_of("manifest_files", part))
