@@ -1,6 +1,6 @@
 """The stored table of cleaned passengers, and how corrections are merged into it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,8 @@ from purser.plans.manifest.merging import Inputs, load_inputs, with_raw_types
 from purser.schema import CLEANED, COLUMNS, ID, MERGED
 from purser.sources.batches import KeyedTable
 from purser.sources.folders import child, read_note, write_note
-from purser.sources.scratch import checkpoint_observed, scratch_folder
+from purser.sources.parallel import side_by_side
+from purser.sources.scratch import scratch_folder, written
 from purser.sources.tables import load
 
 UPDATES_TABLE = "passenger_updates"
@@ -85,22 +86,22 @@ class PassengerStore:
         """
         stored = self._stored()
         anonymous = updates.where(F.col(ID).isNull()).dropDuplicates(["update_id"])
-        self._set_aside.upsert(anonymous, self._set_aside.next_batch())
+        latest, stored_rows, _ = side_by_side(
+            self._spark,
+            lambda: written(latest_updates(updates), "latest-updates"),
+            stored.count,
+            lambda: self._set_aside.upsert(anonymous, self._set_aside.next_batch()),
+        )
 
         # Narrowing the store first spares it a shuffle whenever the updates are few.
-        named = stored.join(updates.select(ID).distinct(), ID, "left_semi")
-        versions = named.select(ID, version().alias("stored"))
-        compared = latest_updates(updates).join(versions, ID, "left")
-        is_new = F.col("stored").isNull()
-        changes, counts = checkpoint_observed(
-            clean_cells(compared.where(is_new | (version() > F.col("stored"))), self.fills()),
-            inserted=F.count_if(is_new),
-            replaced=F.count_if(~is_new),
+        versions = stored.join(latest, ID, "left_semi").select(ID, version().alias("stored"))
+        is_new, seen = F.col("stored").isNull(), Observation()
+        changes = latest.join(versions, ID, "left").where(is_new | (version() > F.col("stored")))
+        counted = changes.observe(
+            seen, F.count_if(is_new).alias("inserted"), F.count_if(~is_new).alias("replaced")
         )
-        untouched = stored.count() - counts["replaced"]
-        if counts["inserted"] or counts["replaced"]:
-            self._table.upsert(changes, self._table.next_batch())
-        return counts | {"untouched": untouched}
+        self._table.upsert(clean_cells(counted, self.fills()), self._table.next_batch())
+        return seen.get | {"untouched": stored_rows - seen.get["replaced"]}
 
     def fills(self) -> FillValues:
         """The fill values, which updates never change."""
