@@ -3,13 +3,13 @@
 from purser.jobs import chain
 from purser.models import ages, importance, logistic, multiple_imputation, prediction, segments
 from purser.plans.companions import parties, tickets
-from purser.plans.deliveries import column_types, hand_off, records
+from purser.plans.deliveries import column_types, hand_off, prepared, records
 from purser.plans.fares import distribution
-from purser.plans.manifest import charts, cleaning, features, merging, report
-from purser.plans.quality import cells, drift, filling, identity, plausibility
-from purser.plans.survival import associations, breakdowns, labels, odds, titles
+from purser.plans.manifest import charts, cleaning, features, merging, previews, report
+from purser.plans.quality import cells, drift, filling, identity, orphans, plausibility
+from purser.plans.survival import associations, breakdowns, labels, odds, rules, titles
 from purser.plans.updates import changes, corrections, history, refresh
-from purser.plans.words import books, corpus, table_words, vocabulary
+from purser.plans.words import books, collocations, corpus, table_words, vocabulary
 from purser.streaming import backfill, ingest, updates, words
 
 TOPICS = {
@@ -22,6 +22,7 @@ TOPICS = {
         features.sorted_passenger_export,
         report.survival_stats_tables,
         charts.chart_series,
+        previews.stage_previews,
         chain.single_session_run,
         chain.manifest_files_to_stats,
     ),
@@ -30,6 +31,7 @@ TOPICS = {
         records.validate_manifest_files,
         column_types.infer_manifest_schema,
         hand_off.csv_round_trip,
+        prepared.external_csv_report,
     ),
     "Data quality": (
         cells.column_profile,
@@ -38,6 +40,7 @@ TOPICS = {
         cells.missing_patterns,
         plausibility.implausible_values,
         identity.id_reconciliation,
+        orphans.recover_missing_ids,
         identity.duplicate_conflicts,
         identity.consolidate_duplicates,
         filling.imputation_impact,
@@ -54,6 +57,7 @@ TOPICS = {
         associations.survival_associations,
         associations.feature_correlations,
         odds.adjusted_survival_odds,
+        rules.survival_rules,
         labels.survival_by_label_source,
         labels.sex_rule_evaluation,
         labels.supplied_label_agreement,
@@ -81,6 +85,7 @@ TOPICS = {
         corpus.frequent_words_approx,
         corpus.word_length_histogram,
         corpus.tokenizer_differences,
+        collocations.word_collocations,
         books.word_stats_by_book,
         books.top_words_by_book,
         vocabulary.book_keywords,
