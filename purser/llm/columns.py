@@ -1,12 +1,12 @@
 """Column expressions and small tables that several operators share."""
 
-import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import StructType
 
+from purser.operators.reshape import literal_table
 from purser.sources.scratch import checkpoint
 
 # Running values are built in blocks of this many, since appending to an array copies it.
@@ -56,14 +56,6 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return bound(values, in_blocks)
 
 
-def constant(value: list | dict, data_type: DataType | str) -> Column:
-    """A nested literal that is a single node of the plan, whatever its size."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A table of a model's constants. Unlike `createDataFrame`, it starts no Python worker."""
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    one_row = spark.range(1, numPartitions=1)
-    return checkpoint(one_row.select(F.inline(constant(records, ArrayType(schema)))))
+def model_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A stored table of constants. Unlike `createDataFrame`, it starts no Python worker."""
+    return checkpoint(literal_table(spark, rows, StructType.fromDDL(columns)))

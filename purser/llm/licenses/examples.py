@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from purser.llm.columns import literal_table
+from purser.llm.columns import model_table
 from purser.llm.licenses.templates import TEMPLATES, UNKNOWN
 
 _OPENINGS = (
@@ -78,4 +78,4 @@ def labelled_examples(spark: SparkSession, per_family: int = 120) -> DataFrame:
         for family, texts in groups
         for index in range(per_family)
     ]
-    return literal_table(spark, rows, "text string, family string")
+    return model_table(spark, rows, "text string, family string")

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.llm.columns import bound, literal_table, whole_text
+from purser.llm.columns import bound, model_table, whole_text
 from purser.llm.licenses.paragraphs import with_grams
 from purser.llm.licenses.templates import TEMPLATES, UNKNOWN
 from purser.sources.scratch import checkpoint
@@ -82,7 +82,7 @@ def fit_license_model(
     return LicenseModel(
         families,
         regression.interceptVector.toArray().round(5).tolist(),
-        literal_table(spark, [w for w in weights if any(w[1])], "gram long, weights array<double>"),
+        model_table(spark, [w for w in weights if any(w[1])], "gram long, weights array<double>"),
         _template_table(spark, templates),
         temperature,
         _threshold(held, families.index(UNKNOWN), temperature, false_alarm_rate),
@@ -116,7 +116,7 @@ def _threshold(held: DataFrame, unknown: int, temperature: float, false_alarm_ra
 
 def _template_table(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     rows = [(family, text) for family, texts in templates.items() for text in texts]
-    table = literal_table(spark, rows, "family string, template string")
+    table = model_table(spark, rows, "family string, template string")
     grams = with_grams(table, F.col("template"), "family", "template").where(F.col("size") > 1)
     shingles = F.collect_set("gram").alias("shingles")
     return checkpoint(grams.groupBy("family", "template").agg(shingles))

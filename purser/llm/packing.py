@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from purser.llm.arrays import offsets_of, packed, ranges
-from purser.llm.columns import constant, literal_table, whole_text
+from purser.llm.columns import model_table, whole_text
 from purser.llm.sharing import broadcast
 from purser.llm.tokenizing import TokenizerFile
+from purser.operators.reshape import constant
 from purser.sources.scratch import written
 
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -73,7 +74,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
     if any(length is None or not 1 <= length <= capacity for length in histogram):
         raise ValueError(f"every piece must have 1 to {capacity} tokens")
-    slots = literal_table(pieces.sparkSession, _slots(histogram, capacity), _SLOT)
+    slots = model_table(pieces.sparkSession, _slots(histogram, capacity), _SLOT)
 
     rank = F.col("rank")
     in_slot = (F.col("length") == F.col("slot_length")) & (rank >= F.col("first_rank"))

@@ -10,7 +10,7 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession
 
-from purser.llm.columns import literal_table
+from purser.llm.columns import model_table
 
 _ALPHABETS = {
     "#": string.digits,
@@ -93,4 +93,4 @@ def labelled_examples(spark: SparkSession, per_format_group: int = 100) -> DataF
         for group in groups
         for _ in range(per_format_group)
     ]
-    return literal_table(spark, rows, "text string, spans array<struct<start: int, end: int>>")
+    return model_table(spark, rows, "text string, spans array<struct<start: int, end: int>>")

@@ -12,8 +12,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from purser.llm.columns import bound, constant, whole_text
+from purser.llm.columns import bound, whole_text
 from purser.llm.pii.candidates import candidates, features
+from purser.operators.reshape import constant
 from purser.sources.scratch import checkpoint, checkpoint_observed
 
 # The threshold of a kind that calibration saw nothing of, and the least of any kind.
