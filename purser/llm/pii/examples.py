@@ -2,7 +2,7 @@
 
 Each puts one random value, personal or a harmless look-alike, into a context that is usual for it.
 In a format, `#` is a digit, `%` a hexadecimal digit, `&` a small letter, `^` a capital, and `*` a
-letter or a digit.
+letter or a digit. A closing `!` is the right Luhn check digit, and a closing `?` a wrong one.
 """
 
 import random
@@ -32,14 +32,15 @@ _DIGEST = ("commit {}", "sha256: {}", 'md5 = "{}"', "checksum {}", "hash={}", "r
 _AMOUNT = ("total {}", "{} bytes", "${}", "population {}", "{} km", "table {}")
 
 _DATES = ("19##-0#-1#", "1#/0#/19##", "2#.0#.19##", "0#/2#/200#", "201#-1#-0#")
+_CARDS = ("#" * 15, "#" * 15, "#### #### #### ###", "####-####-####-###", "3### ###### ####")
 _HASHES = ("%" * 32, "%" * 40, "%" * 64)
 
 # Formats with the contexts in which they are personal data.
 _PERSONAL = (
     (("&&&&& [at] &&&&&& [dot] com", "&&&.&&&(at)&&&&.org", "&&&& @ &&&&.net"), _BARE),
     (("2001:db8:%%%%::%%%:%%%%", ":".join(["%%%%"] * 8), ":".join(["%%"] * 6)), _BARE + _NETWORK),
-    (("#" * 16,), _BARE + _PAY),
-    (("#### #### #### ####", "####-####-####-####", "3### ###### #####"), _BARE + _PAY),
+    (tuple(f"{card}!" for card in _CARDS), _BARE * 3 + _PAY),
+    (tuple(f"{card}?" for card in _CARDS), _PAY),
     (("^^## #### #### #### #### ##", "^^##^^^^##############", "^^" + "#" * 20), _BARE + _PAY),
     (("#" * 12, "#" * 13, "#" * 15, "#" * 19), _PAY),
     (("###-##-####",), _BARE + _PERSON),
@@ -57,7 +58,8 @@ _HARMLESS = (
     (("1#:3#:0#", "#:#:#", "0#:1#:2#:##", "add::face::dead"), (*_BARE, "at {}", "ratio {}")),
     (("## @ #.##", "&&&&& @ ##.##"), _BARE + _AMOUNT),
     (("#" * 9, "#" * 10, "#" * 12, "#" * 13, "#" * 14, "#" * 19), _BARE + _REFERENCE + _AMOUNT),
-    (("#" * 16, "####-####-####", "###-###-####", "###-##-####"), _REFERENCE),
+    (tuple(f"{card}?" for card in _CARDS), _BARE * 3 + _REFERENCE),
+    (("####-####-####", "###-###-####", "###-##-####"), _REFERENCE),
     (("19## 19## 20## 20##", "19##-20##", "###-###", "##-##", "###-####"), (*_BARE, "pages {}")),
     (("##.##", "###.####", "## ###", "## ### ###", "## ## ##", "###.###.###"), _BARE + _AMOUNT),
     (("978-#-##-######-#", "978##########", "#####-####"), (*_BARE, "ISBN {}", "zip {}")),
@@ -82,6 +84,9 @@ def labelled_examples(spark: SparkSession, per_format_group: int = 100) -> DataF
 
     def sentence(formats: tuple, contexts: tuple, is_personal: bool) -> tuple[str, list[dict]]:
         value = "".join(draw.choice(_ALPHABETS.get(mark, mark)) for mark in draw.choice(formats))
+        if value[-1] in "!?":
+            error = draw.randrange(1, 10) if value[-1] == "?" else 0
+            value = f"{value[:-1]}{(_check_digit(value) + error) % 10}"
         before, after = f"{filler()} {draw.choice(contexts)} {filler()}".split("{}")
         text = before + value + after
         spans = [{"start": len(before), "end": len(before) + len(value)}] if is_personal else []
@@ -94,3 +99,8 @@ def labelled_examples(spark: SparkSession, per_format_group: int = 100) -> DataF
         for _ in range(per_format_group)
     ]
     return model_table(spark, rows, "text string, spans array<struct<start: int, end: int>>")
+
+
+def _check_digit(number: str) -> int:
+    digits = [int(mark) for mark in reversed(number) if mark.isdigit()]
+    return -sum(sum(divmod(digit * (2 - place % 2), 10)) for place, digit in enumerate(digits)) % 10
