@@ -152,6 +152,23 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        license_scan,
+        language_id,
+        lattice_scores,
+        token_counts,
+        stored_token_ids,
+        packed_pieces,
+        graph_neighbours,
+        personal_data,
+        simhash_groups,
+        benchmark_overlap,
+    )
+}
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_spread(spark, data_dir, "documents")
 
