@@ -58,6 +58,8 @@ def evaluate(frame):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder with some thirteen thousand passengers."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
