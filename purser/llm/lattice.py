@@ -2,18 +2,20 @@
 
 Pieces are independent, so a word's probability is the sum over its segmentations of the product of
 their pieces' probabilities (Kudo, "Subword regularization", 2018). The recursions run in log space
-and over many words at once. This is the part of `likelihood` that runs inside a task.
+and over many stretches at once, a stretch being what lies between two nodes that no piece reaches
+across. This is the part of `likelihood` that runs inside a task.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from purser.llm.arrays import joined_bytes, offsets_of, text_slices
+from purser.llm.arrays import byte_offsets, joined_bytes, text_slices
 from purser.llm.tokenizing import TokenizerFile
 
 # A lattice is built for this many bytes of words at a time.
@@ -56,6 +58,23 @@ class Vocabulary:
         return cls.of({p: weight for p, weight in zip(pieces, weights) if b" " not in p[1:]})
 
 
+class _Lattice(NamedTuple):
+    """`pieces[n - 1, node]` is the piece of n bytes that ends at a node. The rest is by stretch."""
+
+    pieces: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    words: np.ndarray
+
+    def layers(self, backwards: bool = False) -> Iterator[tuple[int, np.ndarray]]:
+        """Each depth with the nodes that lie so many bytes into their stretch."""
+        order = np.argsort(self.ends - self.starts)
+        starts, lengths = self.starts[order], (self.ends - self.starts)[order]
+        depths = np.arange(1, lengths[-1] + 1)[:: -1 if backwards else 1]
+        for depth, shorter in zip(depths, np.searchsorted(lengths, depths)):
+            yield depth, starts[shorter:] + depth
+
+
 class Segmenter:
     """Scores words against one vocabulary. A task builds this once."""
 
@@ -76,71 +95,71 @@ class Segmenter:
         self._row_of[inner] = np.arange(1, len(inner) + 1)
         self._children = np.zeros((len(inner) + 1, 256), np.min_scalar_type(len(states)))
         self._children[rows + 1, labels] = children
-        self._piece_of = np.full(len(states) + 1, self._no_piece, np.int32)
+        self._piece_of = np.full(len(states) + 1, self._no_piece, self._children.dtype)
         self._piece_of[[states[piece] for piece in vocabulary.pieces]] = np.arange(self._no_piece)
 
     def log_probs(self, words: pa.Array) -> np.ndarray:
         """The natural log of each word's probability, summed over all its segmentations."""
         totals = [np.empty(0)]
         for rows in text_slices(words, _SLICE_BYTES):
-            pieces, starts, lengths = self._lattice(words[rows])
-            totals.append(self._forward(pieces, starts, lengths)[starts + lengths])
+            lattice = self._lattice(words[rows])
+            totals.append(np.bincount(lattice.words, self._forward(lattice)[lattice.ends]))
         return np.concatenate(totals)
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used if each word occurs `counts` times."""
         totals = np.zeros(self._no_piece + 1)
         for rows in text_slices(words, _SLICE_BYTES):
-            pieces, starts, lengths = self._lattice(words[rows])
-            reach = self._forward(pieces, starts, lengths)
-            # Each word's count flows back from its end, shared among the pieces that lead there.
+            lattice = self._lattice(words[rows])
+            reach = self._forward(lattice)
+            # A word's count flows back from each end, shared among the pieces that lead there.
             flow = np.zeros(len(reach))
-            flow[starts + lengths] = counts[rows]
-            for nodes in _layers(starts, lengths, backwards=True):
-                origins, terms = self._incoming(pieces, reach, nodes)
+            flow[lattice.ends] = counts[rows][lattice.words]
+            for depth, nodes in lattice.layers(backwards=True):
+                pieces, origins, terms = self._incoming(lattice, reach, depth, nodes)
                 shares = flow[nodes] * np.exp(terms - reach[nodes])
-                np.add.at(flow, origins.ravel(), shares.ravel())
-                np.add.at(totals, pieces[:, nodes].ravel(), shares.ravel())
+                flow[origins] += shares[: len(origins)]
+                np.add.at(totals, pieces.ravel(), shares.ravel())
         return totals[:-1]
 
-    def _lattice(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """`pieces[n - 1, node]`, the piece of n bytes that ends there, and each word's nodes."""
+    def _lattice(self, words: pa.Array) -> _Lattice:
         # No piece holds a space but at its start, so none reaches from one word into the next.
-        space, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
-        data = joined_bytes(pc.binary_join_element_wise(space, words, space, nothing))
-        lengths = pc.binary_length(words).to_numpy() + 1
-        layers = []
-        nodes, states = np.arange(len(data) - 1), np.ones(len(data) - 1, np.int32)
+        marked = pc.binary_replace_slice(words, 0, 0, " ")
+        data, layers = joined_bytes(marked), []
+        longest = np.zeros(len(data) + 1, np.int64)
+        nodes, states = np.arange(len(data)), np.ones(len(data), np.int32)
         while len(nodes):
             states, nodes = self._children[self._row_of[states], data[nodes]], nodes + 1
-            layers.append(np.full(len(data), self._no_piece, np.int32))
+            layers.append(np.full(len(data) + 1, self._no_piece, self._piece_of.dtype))
             layers[-1][nodes] = self._piece_of[states]
-            alive = (self._row_of[states] > 0) & (nodes < len(data) - 1)
+            longest[nodes[self._piece_of[states] != self._no_piece]] = len(layers)
+            alive = (self._row_of[states] > 0) & (nodes < len(data))
             nodes, states = nodes[alive], states[alive]
-        return np.stack(layers), offsets_of(lengths + 1)[:-1], lengths
-
-    def _forward(self, pieces: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The log probability of reaching each node from the start of its word."""
-        reach = np.full(pieces.shape[1], -np.inf)
-        reach[starts] = 0
-        for nodes in _layers(starts, lengths):
-            _, terms = self._incoming(pieces, reach, nodes)
+
+        origins = np.arange(1, len(data) + 1) - longest[1:]
+        is_start = np.minimum.accumulate(origins[::-1])[::-1] == np.arange(len(data))
+        starts = np.flatnonzero(is_start)
+        owners = np.searchsorted(byte_offsets(marked), starts, side="right") - 1
+        return _Lattice(np.stack(layers), starts, np.append(starts[1:], len(data)), owners)
+
+    def _forward(self, lattice: _Lattice) -> np.ndarray:
+        """The log probability of reaching each node from the start of its stretch."""
+        reach = np.zeros(lattice.pieces.shape[1])
+        for depth, nodes in lattice.layers():
+            *_, terms = self._incoming(lattice, reach, depth, nodes)
             best = terms.max(axis=0)
             reach[nodes] = best + np.log(np.exp(terms - best).sum(axis=0))
         return reach
 
     def _incoming(
-        self, pieces: np.ndarray, reach: np.ndarray, nodes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Where the pieces that end at the nodes start, and the log probability through each."""
-        origins = nodes - np.arange(1, len(pieces) + 1)[:, None]
-        return origins, reach[origins] + self._log_probs[pieces[:, nodes]]
-
-
-def _layers(starts: np.ndarray, lengths: np.ndarray, backwards=False) -> Iterator[np.ndarray]:
-    """The nodes that lie one byte into their word, then those two bytes in, and so on."""
-    order = np.argsort(lengths)
-    starts, depths = starts[order], np.arange(1, lengths.max() + 1)
-    depths = depths[::-1] if backwards else depths
-    for depth, shorter in zip(depths, np.searchsorted(lengths[order], depths)):
-        yield starts[shorter:] + depth
+        self, lattice: _Lattice, reach: np.ndarray, depth: int, nodes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pieces that end at the nodes, their origins, and the log probability through each.
+
+        An origin that is the start of the stretch is left out, since reaching it is certain.
+        """
+        pieces = lattice.pieces[:depth, nodes]
+        origins = nodes - np.arange(1, min(depth, len(pieces) + 1))[:, None]
+        terms = self._log_probs[pieces]
+        terms[: len(origins)] += reach[origins]
+        return pieces, origins, terms
