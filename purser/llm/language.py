@@ -25,6 +25,9 @@ _LONGEST_SUBWORD = 4
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _SPACE = np.uint32(ord(" "))
 
+# A longer text is read in stretches of this many characters, which bounds working memory.
+_STRETCH = 1 << 16
+
 # A sampled text enters training as this many subwords, drawn evenly from all of it.
 _SUBWORDS_PER_EXAMPLE = 256
 _CALIBRATION_EVERY = 5
@@ -53,15 +56,15 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float, bool]:
         """The most probable language, its calibrated probability, and whether to reject it."""
-        subwords = hashed_subwords(text)
-        if not len(subwords) or not self.languages:
-            return UNDETERMINED, 0.0, not len(subwords)
-        if len(subwords) > len(self.embeddings):
-            total = np.bincount(subwords, minlength=len(self.embeddings)) @ self.embeddings
-        else:
-            total = np.ones(len(subwords), np.float32) @ self.embeddings.take(subwords, axis=0)
-        odds = _softmax((total / len(subwords)) @ self.output / self.temperature)
-        score, familiarity = float(odds.max()), self.is_known.take(subwords).mean()
+        total, count, known = np.zeros(_DIMENSIONS), 0, 0
+        for subwords in _subword_stretches(text):
+            total += np.ones(len(subwords), np.float32) @ self.embeddings.take(subwords, axis=0)
+            count += len(subwords)
+            known += np.count_nonzero(self.is_known.take(subwords))
+        if not count or not self.languages:
+            return UNDETERMINED, 0.0, not count
+        odds = _softmax((total / count) @ self.output / self.temperature)
+        score, familiarity = float(odds.max()), known / count
         rejected = bool(score < self.min_score or familiarity < self.min_familiarity)
         return self.languages[odds.argmax()], score, rejected
 
@@ -112,7 +115,22 @@ def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.where(~language_of(docs.sparkSession, model)["rejected"])
 
 
-def hashed_subwords(text: str) -> np.ndarray:
+def _subword_stretches(text: str) -> Iterator[np.ndarray]:
+    return (_subwords(text[start : start + _STRETCH]) for start in range(0, len(text), _STRETCH))
+
+
+def _drawn_subwords(text: str) -> np.ndarray | None:
+    """An even draw from all subwords of a text, in random order; None if it has none."""
+    random = np.random.default_rng(len(text))
+    drawn, lots = np.empty(0, np.intp), np.empty(0)
+    for subwords in _subword_stretches(text):
+        drawn, lots = np.append(drawn, subwords), np.append(lots, random.random(len(subwords)))
+        lowest = np.argsort(lots)[:_SUBWORDS_PER_EXAMPLE]
+        drawn, lots = drawn[lowest], lots[lowest]
+    return np.resize(drawn, _SUBWORDS_PER_EXAMPLE) if len(drawn) else None
+
+
+def _subwords(text: str) -> np.ndarray:
     """The buckets of all n-grams of 2 to 4 characters; anything but letters reads as one space."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
     is_letter = np.strings.isalpha(codes.view("<U1"))
@@ -133,12 +151,7 @@ def _sample(labelled: DataFrame, max_examples: int) -> pa.Table:
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = [
-                np.resize(np.random.default_rng(len(bag)).permutation(bag), _SUBWORDS_PER_EXAMPLE)
-                if len(bag)
-                else None
-                for bag in (hashed_subwords(text.as_py()) for text in batch["text"])
-            ]
+            bags = [_drawn_subwords(text.as_py()) for text in batch["text"]]
             subwords = pa.array(bags, pa.list_(pa.int64()))
             yield batch.drop_columns("text").append_column("subwords", subwords).drop_null()
 
