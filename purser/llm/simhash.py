@@ -6,10 +6,12 @@ its variants with one bit replaced by a wildcard, and an equality join on the va
 values together. Whole fingerprints are then compared.
 
 Copies share a fingerprint and take part once. The fingerprints with one value travel in blocks of a
-bounded size, and a pair of blocks yields a spanning forest of its links, never all of them.
+bounded size, the blocks of a crowded value meet in many tasks, and a pair of blocks yields a
+spanning forest of its links, never all of them.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -22,11 +24,14 @@ from purser.llm.columns import document_key, whole_text
 from purser.operators.components import component_labels
 from purser.operators.joins import lookup, with_group_totals
 from purser.operators.ranking import dedupe
-from purser.sources.scratch import checkpoint, written
+from purser.sources.scratch import checkpoint, checkpoint_sized, written
 
 BITS = 64
 SEED = 42
 
+# A segment, by its first bit, and one of its values.
+_VALUE = ["low_bit", "value"]
+
 # A segment value with more fingerprints than this is split into blocks of about this many.
 _BLOCK_SIZE = 512
 
@@ -34,7 +39,9 @@ _BLOCK_SIZE = 512
 # before they reach Python.
 _FEW_PAIRS = 16
 
-_HASHES_PER_STEP = 1 << 15
+# A longer text is read in stretches of about this many bytes, which bounds working memory.
+_STRETCH = 1 << 16
+_WHITE_SPACE = re.compile(rb"\s|\Z")
 
 
 def fingerprint_of(text: Column | str = "text", shingle_words: int = 4) -> Column:
@@ -93,22 +100,31 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """For distinct fingerprints, edges that connect exactly what links of `max_distance` do."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"the distance lies between 0 and {BITS - 1} bits")
-    blocks = written(_blocks(fingerprints, max_distance), "segments")
+    values = _segment_values(fingerprints, max_distance)
+    crowded, size = checkpoint_sized(_crowded(values))
+    counted = lookup(values, crowded, _VALUE, rows_per_key="holders", size=size)
+    blocks = written(_blocks(counted), "segments")
 
-    bit = F.explode(F.sequence("low_bit", F.col("end_bit") - 1)).alias("wildcard")
-    variants = blocks.select("value", "members", bit).select(
+    variants = blocks.withColumn("wildcard", F.explode(F.sequence("low_bit", "high_bit"))).select(
+        "low_bit",
         "wildcard",
         F.expr("value & ~shiftleft(1L, wildcard)").alias("variant"),
         F.bit_get("value", "wildcard").alias("hidden_bit"),
+        F.expr("value ^ shiftleft(1L, wildcard)").alias("partner"),
+        "lane",
         "members",
     )
+    partners = crowded.select(*_VALUE, "lanes").toDF("low_bit", "partner", "partner_lanes")
+    variants = lookup(variants, partners, ["low_bit", "partner"], size=size)
     # Two different values share a variant if one has a 0 under the wildcard and the other a 1.
     zeros, ones = (variants.where(F.col("hidden_bit") == value) for value in (0, 1))
     close = _meetings(zeros, ones, ["wildcard", "variant"], F.lit(True), max_distance)
+
     # Equal values share all their variants, so they meet once, on the value itself.
-    shared = blocks.where(F.col("holders") > 1)
+    shared = blocks.where((F.col("lanes") > 1) | (F.size("members") > 1))
+    shared = shared.withColumnRenamed("lanes", "partner_lanes")
     in_order = F.col("left.block") <= F.col("right.block")
-    equal = _meetings(shared, shared, ["low_bit", "value"], in_order, max_distance)
+    equal = _meetings(shared, shared, _VALUE, in_order, max_distance)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,14 +138,25 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    windows = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, windows), repeat(SEED)), "<u8")
-    votes = np.zeros(BITS, np.int64)
-    for start in range(0, len(hashes), _HASHES_PER_STEP):
-        bits = np.unpackbits(hashes[start : start + _HASHES_PER_STEP].view(np.uint8))
-        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(hashes)).tobytes()
+    votes, count = np.zeros(BITS, np.int64), 0
+    for shingles in _shingle_stretches(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(0, dtype=np.uint16)
+        count += len(hashes)
+    return np.packbits(2 * votes > count).tobytes()
+
+
+def _shingle_stretches(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    start, words, is_short = 0, [], True
+    while start < len(text):
+        end = _WHITE_SPACE.search(text, start + _STRETCH).end()
+        words += text[start:end].lower().split()
+        if len(words) >= size:
+            yield map(b" ".join, zip(*[words[offset:] for offset in range(size)]))
+            words, is_short = words[len(words) - size + 1 :], False
+        start = end
+    if is_short and words:
+        yield [b" ".join(words)]
 
 
 def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
@@ -147,26 +174,38 @@ def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _blocks(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Each segment's values, with their number of `holders` and those in blocks of `members`."""
+def _segment_values(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     count = max_distance // 2 + 1
     segments = [
         F.struct(
             F.lit(low).alias("low_bit"),
-            F.lit(end).alias("end_bit"),
+            F.lit(end - 1).alias("high_bit"),
             F.col("fingerprint").bitwiseAND(_mask(low, end)).alias("value"),
         )
         for low, end in pairwise(BITS * index // count for index in range(count + 1))
     ]
-    values = fingerprints.select("fingerprint", F.inline(F.array(*segments)))
-    crowded = values.groupBy("low_bit", "value").count().where(F.col("count") > _BLOCK_SIZE)
-    block = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / _BLOCK_SIZE))
+    return fingerprints.select("fingerprint", F.inline(F.array(*segments)))
+
+
+def _crowded(values: DataFrame) -> DataFrame:
+    """The values whose `holders` need several `blocks`, which are dealt out to `lanes`."""
+    return (
+        values.groupBy(*_VALUE)
+        .agg(F.count("*").alias("holders"))
+        .where(F.col("holders") > _BLOCK_SIZE)
+        .withColumn("blocks", F.ceil(F.col("holders") / _BLOCK_SIZE))
+        .withColumn("lanes", F.ceil(F.sqrt("blocks")))
+    )
+
+
+def _blocks(values: DataFrame) -> DataFrame:
+    """Each `block` of each value, with its `lane` and the fingerprints that are its `members`."""
+    block = F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block")
     return (
-        lookup(values, crowded, ["low_bit", "value"], rows_per_key="count")
-        .groupBy("low_bit", "end_bit", "value", "count", F.zeroifnull(block).alias("block"))
+        values.fillna(1, ["blocks", "lanes"])
+        .groupBy(*_VALUE, "high_bit", "lanes", block)
         .agg(F.collect_list("fingerprint").alias("members"))
-        .withColumn("holders", F.coalesce("count", F.size("members")))
-        .drop("count")
+        .withColumn("lane", F.col("block") % F.col("lanes"))
     )
 
 
@@ -178,14 +217,20 @@ def _mask(low_bit: int, end_bit: int) -> Column:
 def _meetings(
     left: DataFrame, right: DataFrame, keys: list[str], wanted: Column, max_distance: int
 ) -> DataFrame:
-    """The members of blocks with equal keys, unless it is cheap to see that none of them link."""
+    """The members of blocks with equal keys, unless it is cheap to see that none of them link.
+
+    A block is copied to each lane of its partner, so that every two lanes meet under their own key.
+    """
+    other_lane = F.explode(F.sequence(F.lit(0), F.coalesce("partner_lanes", F.lit(1)) - 1))
+    left = left.withColumn("other", other_lane).withColumn("tile", F.expr("(lane << 32) + other"))
+    right = right.withColumn("other", other_lane).withColumn("tile", F.expr("(other << 32) + lane"))
     ours, theirs = F.col("left.members"), F.col("right.members")
 
     def has_link(one: Column) -> Column:
         return F.exists(theirs, lambda x: F.bit_count(one.bitwiseXOR(x)).between(1, max_distance))
 
     may_link = (F.size(ours) * F.size(theirs) > _FEW_PAIRS) | F.exists(ours, has_link)
-    equal_keys = [F.col(f"left.{key}") == F.col(f"right.{key}") for key in keys]
+    equal_keys = [F.col(f"left.{key}") == F.col(f"right.{key}") for key in (*keys, "tile")]
     joined = left.alias("left").join(right.alias("right"), [*equal_keys, wanted, may_link])
     return joined.select(ours.alias("ours"), theirs.alias("theirs"))
 
