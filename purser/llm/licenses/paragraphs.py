@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A line break ends a paragraph, unless it follows a letter or comma and the next line has words.
-_PARAGRAPH_BREAK = r"\n(?:(?<![\p{L},]\n)(?<![\p{L},][ \r]\n)|(?![ \t#*/;-]*+[\p{L}\p{N}(\x22]))"
+# A line break ends a paragraph unless a sentence was wrapped there: the line ends in a letter or a
+# comma, and the next goes on in small letters or, after a full line, with any word.
+_OPEN_END = r"(?<=[\p{L},][ \r]?\n)"
+_COMMENT_MARKS = r"[ \t#*/;-]*+"
+_GOES_ON = rf"{_COMMENT_MARKS}\p{{Ll}}|(?<=[^\n]{{50}}\n){_COMMENT_MARKS}[\p{{L}}\p{{N}}(\x22]"
+_PARAGRAPH_BREAK = rf"\n(?!{_OPEN_END}(?:{_GOES_ON}))"
 
 _WORD = r"[a-z0-9\x{C0}-\x{1FFF}]+"
 

@@ -72,6 +72,8 @@ def test_several_licences_at_the_end_of_a_very_long_text(scan):
 def test_wrapped_lines_stay_in_one_paragraph(evaluate):
     [parts] = evaluate(paragraphs_of, ["one,\r\n * two\nthree.\nfour\n\nfive"])
     assert parts == ["one,\r\n * two\nthree.", "four", "", "five"]
+    short, full = evaluate(paragraphs_of, ["A heading\nThen text", "word " * 12 + "GNU\nGeneral"])
+    assert (len(short), len(full)) == (2, 1)
 
 
 def test_awkward_rows_give_one_row_each_and_no_python_runs(documents, model):
