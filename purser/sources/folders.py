@@ -1,7 +1,9 @@
 """Paths and small notes on any file system that Spark can write to."""
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -94,6 +96,18 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
 
 
+@contextmanager
+def temporary_child(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a new folder inside another, and remove it with its contents after the block."""
+    folder = child(parent, f"{purpose}-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Store a small JSON object in one file, replacing what the file held."""
     file_system, location = _locate(spark, path)

@@ -80,6 +80,13 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, frame, tmp_path, monkeyp
     assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["batch=2"]
 
 
+def test_a_temporary_folder_goes_and_its_parent_stays(spark, tmp_path):
+    (tmp_path / "other").touch()
+    with folders.temporary_child(spark, str(tmp_path), "work") as folder:
+        spark.range(3).write.parquet(f"{folder}/rows")
+    assert [path.name for path in tmp_path.iterdir()] == ["other"]
+
+
 def test_a_half_written_note_counts_as_none(spark, tmp_path):
     # Made up for the test: a note that is cut off on purpose.
     (tmp_path / "half.json").write_text('{"age": 2')
