@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.operators.joins import lookup, with_group_totals
-from purser.sources.scratch import checkpoint, checkpoint_sized, tasks_for, written
+from purser.sources.scratch import checkpoint, checkpoint_sized, tasks_for, written, written_sized
 
 _ENDS = ("low", "high")
 
@@ -55,7 +55,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
             targets = moves.withColumnRenamed("node", end)
             moved = lookup(edges, targets, [end], "inner", rows_per_key="degree", size=moves_size)
             edges = moved.withColumn(end, F.col("target")).select(*_ENDS)
-        edges, size = checkpoint_sized(_simple_graph(edges).coalesce(tasks))
+        edges, size = written_sized(_simple_graph(edges).coalesce(tasks), "edges")
         steps.append((moves, moves_size))
 
     # A step's labels have one row for each of its moves, so their size is known.

@@ -8,8 +8,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -73,12 +74,16 @@ def checkpoint_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, di
 
 def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, Size]:
     """Checkpoint the rows and measure them, for steps that choose their plan by size."""
-    fixed_bytes = F.lit(_BYTES_PER_FIELD * len(df.columns)).cast("bigint")
-    row_bytes = sum(map(_variable_bytes, df.schema), fixed_bytes)
-    stored, seen = checkpoint_observed(df, rows=F.count("*"), bytes=F.sum(row_bytes))
-    rows, total_bytes = seen["rows"], seen["bytes"] or 0
-    is_small = rows <= SMALL_TABLE_ROWS and total_bytes <= task_bytes(df.sparkSession)
-    return stored, Size(rows, total_bytes, is_small)
+    return _sized(df, checkpoint)
+
+
+def written_sized(df: DataFrame, purpose: str) -> tuple[DataFrame, Size]:
+    """Write the rows and measure them.
+
+    Loops of joins need this. A checkpoint inherits the planner's estimate of its size, and products
+    of such estimates soon have more digits than can be multiplied.
+    """
+    return _sized(df, partial(written, purpose=purpose))
 
 
 def tasks_for(spark: SparkSession, size: Size) -> int:
@@ -112,6 +117,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _sized(df: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Size]:
+    fixed_bytes = F.lit(_BYTES_PER_FIELD * len(df.columns)).cast("bigint")
+    row_bytes, seen = sum(map(_variable_bytes, df.schema), fixed_bytes), Observation()
+    stored = store(df.observe(seen, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
+    rows, total_bytes = seen.get["rows"], seen.get["bytes"] or 0
+    is_small = rows <= SMALL_TABLE_ROWS and total_bytes <= task_bytes(df.sparkSession)
+    return stored, Size(rows, total_bytes, is_small)
+
+
 def _variable_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(field.name), F.lit(0))

@@ -9,7 +9,6 @@ import pytest
 
 from purser.operators.components import linked_groups
 from purser.plans.companions.parties import travel_parties
-from purser.sources import scratch
 from tests.compare import assert_same_rows, stated_rows
 from tests.tables import passenger, write_folder
 
@@ -56,9 +55,8 @@ def test_what_links_passengers_and_what_does_not(spark, tmp_path):
     assert_same_rows(parties, [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)])
 
 
-@pytest.mark.usefixtures("nothing_is_small")
-def test_contraction_handles_long_chains_and_hubs(frame, monkeypatch):
-    monkeypatch.setattr(scratch, "SMALL_TABLE_ROWS", 20)
+@pytest.mark.usefixtures("either_size")
+def test_contraction_handles_long_chains_and_hubs(frame):
     dice = random.Random(6)
     ordered, shuffled = range(400), dice.sample(range(1000, 1400), 400)
     hub = [(2500, member) for member in range(2000, 2200)]
