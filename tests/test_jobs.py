@@ -277,6 +277,8 @@ def test_the_command_line_fills_in_default_paths():
         "merged": "elsewhere",
         "output": paths.CLEANED,
         "strict": True,
+        "single_line": False,
+        "show": False,
     }
 
 
