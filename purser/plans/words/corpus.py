@@ -1,12 +1,11 @@
 """The words of a plain-text corpus as a whole."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from purser.functions.words import TOKENIZERS, ascii_words, unicode_words
 from purser.operators.ranking import top_n, with_running_totals
 from purser.operators.text import length_stats, vocabulary_lengths, word_counts, word_lengths
-from purser.sources.scratch import checkpoint
 from purser.sources.tables import read_lines, spread, table_path
 
 CORPUS_TABLE = "book_lines"
@@ -79,14 +78,10 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     count only its vocabulary is shuffled, so a sketch would save little.
     """
     counts = word_counts(load_corpus(spark, data_dir), "line", unicode_words)
-    seen = Observation()
-    observed = counts.observe(seen, F.sum("count").alias("total"))
-    # No more words than this can be frequent.
-    top = checkpoint(observed.orderBy(F.desc("count")).limit(FREQUENT_ONE_IN))
-    total = F.lit(seen.get["total"]).cast("bigint")
-    return top.where(F.col("count") * FREQUENT_ONE_IN >= total).select(
-        "word", F.col("count").alias("estimated_count"), total.alias("total_words")
-    )
+    # The total is summed from the same shuffle as the counts, so the text is read once.
+    total = counts.agg(F.sum("count")).scalar().alias("total_words")
+    with_total = counts.select("word", F.col("count").alias("estimated_count"), total)
+    return with_total.where(F.col("estimated_count") * FREQUENT_ONE_IN >= F.col("total_words"))
 
 
 def _words_by_tokenizer(lines: DataFrame) -> DataFrame:

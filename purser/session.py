@@ -36,11 +36,6 @@ def task_bytes(spark: SparkSession) -> int:
     return _as_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
 
 
-def scan_bytes(spark: SparkSession) -> int:
-    """How much the session means one task to read from files."""
-    return _as_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many parts the session cuts a shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
