@@ -43,7 +43,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks. No row goes, and rows without any stay exactly as they are."""
+    """Replace personal data by marks. No row goes, and rows without any stay as they are."""
     return redact(docs, fit_span_model(labelled_examples(spark)))
 
 
