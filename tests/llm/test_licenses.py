@@ -14,7 +14,8 @@ from tests.llm.texts import awkward_rows, prose
 UNSEEN = {
     "Our parser is distributed under the MIT licence; enjoy.": "MIT",
     "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this "
-    'software and associated documentation\n# files (the "Software"), to deal in the Software': "MIT",
+    'software and associated documentation\n# files (the "Software"), to deal in the '
+    "Software": "MIT",
     "/* LICENSED UNDER THE APACHE LICENSE, VERSION 2.0 (THE LICENSE) */": "Apache",
     "The tool is available under the terms of the GNU General Public License v2.": "GPL",
     "This library is released under the GNU Lesser General Public License 2.1": "LGPL",

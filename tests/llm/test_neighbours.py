@@ -35,7 +35,8 @@ def test_recall_against_brute_force(frame, tmp_path, shape):
     truth = {(20 * q, v) for q, best in enumerate(np.argsort(-products)[:, :20]) for v in best}
     assert len(found) == len(truth)
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.93 * len(truth)
-    assert all(row.score == pytest.approx(products[row.query_id // 20, row.vec_id]) for row in found)
+    exact = [products[row.query_id // 20, row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(exact, rel=1e-12)
 
 
 def test_the_graph_is_bounded_and_every_node_is_reachable():
@@ -45,7 +46,7 @@ def test_the_graph_is_bounded_and_every_node_is_reachable():
     assert sorted(beam_search(points, graph, points[:1], beam=500)[0]) == list(range(500))
 
 
-def test_ties_copies_and_odd_rows_over_shards_and_blocks(frame, with_clashes, tmp_path, monkeypatch):
+def test_ties_and_odd_rows_over_shards_and_blocks(frame, with_clashes, tmp_path, monkeypatch):
     monkeypatch.setattr(neighbours, "_QUERIES_PER_BLOCK", 20)
     usable = [(i, [1.0, 0.0]) for i in range(40)] + [(i, [i - 45.5, 1.0]) for i in range(40, 50)]
     usable += [(60, [1.0, 2.0, 3.0]), (61, [1e100, 0.0, 0.0]), (62, [1.0]), (49, [0.5, 9.0])]

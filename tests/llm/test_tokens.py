@@ -16,7 +16,7 @@ from purser.llm.token_counts import count_tokens
 from purser.llm.token_store import read_token_store, write_token_store
 from purser.llm.tokenizing import TokenizerFile
 from tests.compare import assert_same_rows, plan_of
-from tests.llm.texts import ODD_TEXTS, awkward_rows, prose
+from tests.llm.texts import ODD_TEXTS, awkward_rows
 
 FRAGMENTS = [*"   \n\t,.'!1aZéß漢😀  \x85\x1c\x7f", "'s", "'ll", "the", "<|endoftext|>"]
 
