@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from purser.llm.arrays import offsets_of, ranges, text_slices
 from purser.llm.columns import document_key, free_name, whole_text
 from purser.llm.postings import BORDER, Segment, invert, merge_overlaps, split_terms
+from purser.operators.joins import lookup
 from purser.session import broadcast_bytes
 from purser.sources.scratch import checkpoint_sized, scratch_folder, written
 
@@ -169,10 +170,10 @@ def _passages(index: DataFrame, benchmark: DataFrame, window_words: int, slop: i
     needed = uses.groupBy("term").agg(F.collect_set("block").alias("blocks"))
     lists = written(_matching(index.drop("documents"), needed), "benchmark-postings")
 
+    # A word that no document has is the rarest of all, and sends its windows nowhere.
     frequencies = lists.groupBy("term").agg(F.sum("count").alias("frequency"))
     rarest = (
-        windows.select("window", F.explode("terms").alias("term"))
-        .join(frequencies, "term", "left")
+        lookup(windows.select("window", F.explode("terms").alias("term")), frequencies, ["term"])
         .groupBy("window")
         .agg(F.min(F.struct("frequency", "term"))["term"].alias("term"))
     )
