@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from purser.llm.arrays import offsets_of, ranges, text_slices
 from purser.llm.columns import document_key, free_name, whole_text
 from purser.llm.postings import BORDER, Segment, invert, merge_overlaps, split_terms
+from purser.llm.sharing import limit_text_batches
 from purser.operators.joins import lookup
 from purser.session import broadcast_bytes
 from purser.sources.scratch import checkpoint_sized, scratch_folder, written
@@ -64,6 +65,7 @@ def build_index(docs: DataFrame, folder: str) -> DataFrame:
                 }
             )
 
+    limit_text_batches(docs.sparkSession)
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
         document_key()["digest"].alias("digest"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.llm.columns import whole_text
-from purser.llm.sharing import broadcast
+from purser.llm.sharing import broadcast, limit_text_batches
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -78,6 +78,7 @@ def fit_language_model(
     sample is held back to calibrate the probabilities and the usual share of known subwords. With
     nothing to learn from, the model calls every text `und` and rejects only those without letters.
     """
+    limit_text_batches(labelled.sparkSession)
     examples = _sample(labelled, max_examples)
     languages, labels = np.unique(examples["lang"].to_numpy().astype(object), return_inverse=True)
     bags = examples["subwords"].combine_chunks().flatten().to_numpy()
@@ -100,6 +101,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column | str =
     letter is `und`, scores 0 and is rejected. Of equally probable languages the first by name wins.
     Rows don't affect each other.
     """
+    limit_text_batches(spark)
     shared = broadcast(spark, model)
 
     @F.arrow_udf(_PREDICTION)
@@ -152,7 +154,7 @@ def _sample(labelled: DataFrame, max_examples: int) -> pa.Table:
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bags = [_drawn_subwords(text.as_py()) for text in batch["text"]]
-            subwords = pa.array(bags, pa.list_(pa.int64()))
+            subwords = pa.array(bags, pa.list_(pa.int32()))
             yield batch.drop_columns("text").append_column("subwords", subwords).drop_null()
 
     # About the place that the text would have among its language's texts, sorted by hash.
@@ -160,7 +162,7 @@ def _sample(labelled: DataFrame, max_examples: int) -> pa.Table:
     size = sizes[F.col("lang")] if counts else F.lit(0)
     place = (F.xxhash64("text") / 2.0**64 + 0.5) * size
     chosen = rows.withColumn("place", place).where(place * len(counts) <= max_examples)
-    examples = chosen.mapInArrow(draw, "lang string, place double, subwords array<bigint>")
+    examples = chosen.mapInArrow(draw, "lang string, place double, subwords array<int>")
     sample = examples.distinct().orderBy("place", "lang").limit(max_examples).toArrow()
     return sample.sort_by([("lang", "ascending"), ("place", "ascending")])
 

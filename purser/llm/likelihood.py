@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from purser.llm.arrays import offsets_of, positions_in, split_words, text_slices
 from purser.llm.columns import whole_text
 from purser.llm.lattice import Segmenter, Vocabulary
-from purser.llm.sharing import broadcast
-from purser.session import shuffle_partitions
+from purser.llm.sharing import broadcast, limit_text_batches
 from purser.sources.scratch import written
 
 # Added to every count by the word-count model that serves as a baseline.
@@ -64,6 +63,7 @@ def score_documents(
     is scored on its own, also with a null or repeated id. Other columns are ignored, and an empty
     table gives no rows.
     """
+    limit_text_batches(docs.sparkSession)
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
         held_out.eqNullSafe(True).alias("held_out"),
@@ -98,21 +98,15 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             trains = ~batch["held_out"].to_numpy(zero_copy_only=False)
-            parts = []
             for rows in text_slices(batch["text"], _SLICE_BYTES):
                 words, owners = split_words(batch["text"][rows])
                 codes, size = words.indices.to_numpy(), len(words.dictionary)
                 uses = np.bincount(codes, minlength=size)
                 counts = np.bincount(codes[trains[rows][owners]], minlength=size)
-                parts.append(pa.table({"word": words.dictionary, "uses": uses, "count": counts}))
-            by_word = pa.concat_tables(parts).group_by("word", use_threads=False)
-            summed = by_word.aggregate([("uses", "sum"), ("count", "sum")])
-            yield from summed.rename_columns(parts[0].column_names).to_batches()
+                yield pa.record_batch({"word": words.dictionary, "uses": uses, "count": counts})
 
     partial = texts.drop("doc_id").mapInArrow(count, "word string, uses bigint, count bigint")
-    # The counts are combined already, so Spark is spared a second pass before the shuffle.
-    by_word = partial.repartition(shuffle_partitions(texts.sparkSession), "word").groupBy("word")
-    return by_word.agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
+    return partial.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
 
 
 def _totals(texts: DataFrame, words: DataFrame) -> _Totals:

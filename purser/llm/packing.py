@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from purser.llm.arrays import offsets_of, packed, ranges
 from purser.llm.columns import model_table, whole_text
-from purser.llm.sharing import broadcast
+from purser.llm.sharing import broadcast, limit_text_batches
 from purser.llm.tokenizing import TokenizerFile
 from purser.operators.reshape import constant
 from purser.sources.scratch import written
@@ -40,6 +40,7 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id:
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
+    limit_text_batches(docs.sparkSession)
     shared = broadcast(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Sending a model to the executors."""
+"""Sending models and texts to the Python workers of the executors."""
 
 import pickle
 from typing import Any
@@ -6,6 +6,9 @@ from typing import Any
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 class _WithClasses:
     """Unpickles as the value that it was made from, whose classes it brings along."""
@@ -17,6 +20,16 @@ class _WithClasses:
         return pickle.loads, (self._data,)
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    A batch is held several times over outside the heap, where Spark accounts for none of it. Plans
+    run later than they are built, so the limit stays on the session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def broadcast(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast a value of a bounded size to executors that may not have this package."""
     return spark.sparkContext.broadcast(_WithClasses(value))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.llm.columns import document_key, whole_text
+from purser.llm.sharing import limit_text_batches
 from purser.operators.components import component_labels
 from purser.operators.joins import lookup, with_group_totals
 from purser.operators.ranking import dedupe
@@ -72,8 +73,7 @@ def near_duplicate_groups(
     none but null ids has a null `component_id`. Other columns are ignored, and an empty table gives
     no rows.
     """
-    fingerprint = fingerprint_of("text", shingle_words).alias("fingerprint")
-    rows = written(docs.select("doc_id", fingerprint), "fingerprints")
+    rows = _fingerprinted(docs, F.col("doc_id"), shingle_words)
     groups = _groups(rows, max_distance)
     found = lookup(rows, groups, ["fingerprint"], rows_per_key="copies")
     return found.select("doc_id", "fingerprint", "component_id")
@@ -87,9 +87,7 @@ def drop_near_duplicates(
     It is the row with the smallest id, null coming first. A hash of the text breaks ties, and a
     hash of the whole row those that remain.
     """
-    fingerprint = fingerprint_of("text", shingle_words).alias("fingerprint")
-    rows = written(docs.select(document_key().alias("doc_id"), fingerprint), "fingerprints")
-    groups = _groups(rows, max_distance)
+    groups = _groups(_fingerprinted(docs, document_key(), shingle_words), max_distance)
     kept = groups.where(F.col("first_id") == F.col("component_id")).select("first_id").toDF("key")
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     single = dedupe(keyed, ["key"], [F.xxhash64(F.col("row").cast("string"))])
@@ -159,6 +157,12 @@ def _shingle_stretches(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
         yield [b" ".join(words)]
 
 
+def _fingerprinted(docs: DataFrame, doc_id: Column, shingle_words: int) -> DataFrame:
+    limit_text_batches(docs.sparkSession)
+    rows = docs.select(doc_id, fingerprint_of("text", shingle_words))
+    return written(rows.toDF("doc_id", "fingerprint"), "fingerprints")
+
+
 def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
     """Each `fingerprint` with its `copies`, its smallest id and its group's smallest id."""
     counted = rows.groupBy("fingerprint").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.llm.columns import whole_text
-from purser.llm.sharing import broadcast
+from purser.llm.sharing import broadcast, limit_text_batches
 from purser.llm.tokenizing import TokenizerFile
 from purser.operators.joins import lookup
 from purser.session import broadcast_bytes
@@ -61,6 +61,7 @@ def _entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _token_count(spark: SparkSession, tokenizer: TokenizerFile) -> Column:
+    limit_text_batches(spark)
     shared = broadcast(spark, tokenizer)
 
     @F.arrow_udf("bigint")

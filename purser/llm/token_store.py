@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from purser.llm.arrays import offsets_of
 from purser.llm.columns import whole_text
-from purser.llm.sharing import broadcast
+from purser.llm.sharing import broadcast, limit_text_batches
 from purser.llm.tokenizing import TokenizerFile
 from purser.sources.folders import child
 
@@ -39,6 +39,7 @@ def write_token_store(
     gives an empty store. Without `shards`, the session's shuffle settings size the files.
     """
     spark = docs.sparkSession
+    limit_text_batches(spark)
     shared = broadcast(spark, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
