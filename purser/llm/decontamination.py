@@ -21,7 +21,8 @@ from purser.llm.postings import BORDER, Segment, invert, merge_overlaps, split_t
 from purser.llm.sharing import limit_text_batches
 from purser.operators.joins import lookup
 from purser.session import broadcast_bytes
-from purser.sources.scratch import checkpoint_sized, scratch_folder, written
+from purser.sources.folders import child, temporary_child
+from purser.sources.scratch import checkpoint_sized, shared_root, written
 
 _SEGMENT_BYTES = 8 << 20
 
@@ -125,11 +126,13 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10
 ) -> DataFrame:
     """The rows, with all their columns, in whose text no benchmark window occurs exactly."""
-    index = build_index(docs, scratch_folder(docs.sparkSession, "postings"))
-    hit = contamination(index, benchmark, window_words=window_words).where(F.col("n_hit") > 0)
-    key = free_name(docs, "key")
-    keys = hit.select(F.struct(F.col("doc_id").alias("id"), "digest").alias(key)).distinct()
-    return docs.join(written(keys, "contaminated"), document_key() == F.col(key), "left_anti")
+    spark, key = docs.sparkSession, free_name(docs, "key")
+    with temporary_child(spark, shared_root(spark), "index") as folder:
+        index = build_index(docs, child(folder, "postings"))
+        hit = contamination(index, benchmark, window_words=window_words).where(F.col("n_hit") > 0)
+        keys = hit.select(F.struct(F.col("doc_id").alias("id"), "digest").alias(key)).distinct()
+        contaminated = written(keys, "contaminated")
+    return docs.join(contaminated, document_key() == F.col(key), "left_anti")
 
 
 def _documents(index: DataFrame) -> DataFrame:
