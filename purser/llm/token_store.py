@@ -65,7 +65,7 @@ def write_token_store(
         whole_text().alias("text"),
     )
     order = ["doc_id", "digest", "origin"]
-    ranged = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
+    ranged = texts.repartitionByRange(*([shards] if shards else []), *order)
     encoded = ranged.sortWithinPartitions(*order).mapInArrow(encode, _ENCODED)
     layout = {
         "compression": "zstd",
