@@ -15,7 +15,7 @@ from purser.operators.reshape import literal_table
 from purser.plans.manifest.cleaning import cleaned_with_origin
 from purser.plans.manifest.features import CHILD_BELOW, mark_observed, with_features
 from purser.schema import ID
-from purser.sources.scratch import checkpoint
+from purser.sources.scratch import checkpoint_summary
 
 PENALTY = 0.001
 CANDIDATE_PENALTIES = (0.001, 0.01, 0.1)
@@ -38,15 +38,15 @@ def terms() -> dict[str, Column]:
 
 
 class TrainingSet:
-    """The terms, outcome and fold of every observed passenger, computed once."""
+    """The observed passengers, counted once by their terms, outcome and fold."""
 
     def __init__(self, marked: DataFrame):
         columns = terms()
         self.terms = list(columns)
         fold = F.pmod(ID, F.lit(FOLDS)).cast("int").alias("fold")
         observed = marked.where("is_observed").withColumns(columns)
-        self.rows = checkpoint(observed.select("survived", fold, *self.terms))
-        self._counts = self.rows.groupBy("fold", "survived").count().collect()
+        self.rows = checkpoint_summary(observed.groupBy("survived", fold, *self.terms).count())
+        self._counts = self.rows.groupBy("fold", "survived").sum("count").collect()
 
     def fold_sizes(self) -> Counter:
         """The number of rows of each fold that has any."""
@@ -61,7 +61,7 @@ class TrainingSet:
         ]
         if not possible:
             return {}
-        coefficients = fit_logistic(self.rows, "survived", "fold", self.terms, possible)
+        coefficients = fit_logistic(self.rows, "survived", "fold", self.terms, possible, "count")
         return dict(zip(possible, coefficients))
 
     def evaluate(self, models: dict[LogisticSpec, np.ndarray]) -> dict[LogisticSpec, tuple]:
@@ -71,10 +71,11 @@ class TrainingSet:
         # One row per model, whatever the size of the data.
         weights = literal_table(self.rows.sparkSession, table, schema)
         linear = sum(F.col("weights")[index] * F.col(name) for index, name in enumerate(self.terms))
+        survivors = F.col("count") * F.col("survived")
         counts = (
             self.rows.join(F.broadcast(weights), "fold")
             .groupBy("penalty", "fold", linear.alias("score"))
-            .agg(F.sum("survived").alias("lived"), F.sum(1 - F.col("survived")).alias("died"))
+            .agg(F.sum(survivors).alias("lived"), F.sum(F.col("count") - survivors).alias("died"))
         )
 
         score, lived, died = F.col("score"), F.col("lived"), F.col("died")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.operators.numeric import sum_over_blocks
-from purser.sources.scratch import checkpoint_observed
 
 # A model has converged when a full step promises to lower its objective by less than this.
 TOLERANCE = 1e-12
@@ -27,18 +26,23 @@ class LogisticSpec(NamedTuple):
 
 
 def fit_logistic(
-    rows: DataFrame, label: str, fold: str, terms: Sequence[str], specs: Sequence[LogisticSpec]
+    rows: DataFrame,
+    label: str,
+    fold: str,
+    terms: Sequence[str],
+    specs: Sequence[LogisticSpec],
+    copies: str | None = None,
 ) -> np.ndarray:
     """One row of coefficients per spec. The first term is the intercept, a column of ones.
 
     The objective is the mean log loss plus penalty / 2 times the squares of the other
-    coefficients. Each model must see both outcomes. Equal rows are counted first and are then read
-    once per pass, with each term divided by its greatest size so that no square overflows.
+    coefficients. Each model must see both outcomes. `copies` names a column that says how many rows
+    a row stands for. The rows are read once per pass, with each term divided by its greatest size
+    so that no square overflows.
     """
-    counted = rows.groupBy(label, fold, *terms).agg(F.count("*").alias("_copies"))
-    counted, sizes = checkpoint_observed(counted, **{name: F.max(F.abs(name)) for name in terms})
-    scale = np.array([max(sizes[name], 1.0) for name in terms])
-    rows = counted.withColumns({name: F.col(name) / s for name, s in zip(terms, scale.tolist())})
+    scale = np.maximum(rows.agg(*[F.max(F.abs(name)) for name in terms]).first(), 1.0)
+    scaled = {name: F.col(name) / size for name, size in zip(terms, scale.tolist())}
+    rows = rows.withColumns(scaled | {"_copies": F.col(copies) if copies else F.lit(1)})
     columns = ["_copies", label, fold, *terms]
     penalised = (np.arange(len(terms)) > 0) / scale / scale
     ridge = np.outer([spec.penalty for spec in specs], penalised)
