@@ -88,8 +88,10 @@ def drop_near_duplicates(
     hash of the whole row those that remain.
     """
     groups = _groups(_fingerprinted(docs, document_key(), shingle_words), max_distance)
-    kept = groups.where(F.col("first_id") == F.col("component_id")).select("first_id").toDF("key")
-    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    firsts = groups.where(F.col("first_id") == F.col("component_id"))
+    # As text, the keys have exactly one type on both sides, so the join reuses the rows' shuffle.
+    kept = firsts.select(F.col("first_id").cast("string").alias("key"))
+    keyed = docs.select(document_key().cast("string").alias("key"), F.struct("*").alias("row"))
     single = dedupe(keyed, ["key"], [F.xxhash64(F.col("row").cast("string"))])
     return single.join(kept, "key", "left_semi").select("row.*")
 
