@@ -5,6 +5,7 @@ from the histogram of their lengths, which has at most one entry per possible le
 the corpus is. Each piece then finds its place from its rank among the pieces of its length.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -26,9 +27,9 @@ _SLOT = (
     "first_sequence bigint, first_offset bigint, sequence_tokens bigint"
 )
 
-# The n pieces of one length are ranked in about sqrt(n / this) groups, so that neither a group nor
-# the list of groups grows large.
-_GROUP_SCALE = 64
+# Pieces of one length that hold t tokens in all are ranked in about sqrt(t / this) groups, so that
+# neither a group nor the list of groups grows large.
+_GROUP_SCALE = 256
 
 
 def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int) -> DataFrame:
@@ -172,9 +173,8 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple]:
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Each `piece` with its `length` and its `rank`, from 0, among the pieces of that length."""
-    counts = np.zeros(max(histogram, default=0) + 1)
-    counts[list(histogram)] = list(histogram.values())
-    group_counts = np.ceil(np.sqrt(counts / _GROUP_SCALE)).astype(int).tolist()
+    tokens = [length * histogram.get(length, 0) for length in range(max(histogram, default=0) + 1)]
+    group_counts = [math.ceil(math.sqrt(total / _GROUP_SCALE)) for total in tokens]
     groups = F.get(constant(group_counts, "array<int>"), F.col("length").cast("int"))
     grouped = pieces.select(
         F.struct("*").alias("piece"),
