@@ -5,7 +5,6 @@ all restarts share each pass over the distinct points, both to draw their k-mean
 move their centres, and the costliest restart drops out after every pass but the first few.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purser.functions.statistics import hashed_uniform, weighted_mean
+from purser.functions.statistics import hashed_uniform
+from purser.operators.numeric import sum_over_blocks
 from purser.operators.reshape import constant
 from purser.sources.scratch import checkpoint
 
@@ -58,13 +58,14 @@ def kmeans(points: DataFrame, columns: Sequence[str], k: int, seed: int = 0) ->
 def _starts(distinct: DataFrame, columns: Sequence[str], k: int, seed: int) -> list[Centres]:
     """Up to k centres per restart, each drawn in proportion to weight times squared distance."""
     restart, restarts = F.col("_restart"), [[] for _ in range(RESTARTS)]
+    copies = distinct.withColumn("_restart", F.explode(F.lit(list(range(RESTARTS)))))
     for draw in range(k):
         pull = F.col("_weight")
         if draw:
             pull *= F.array_min(_squared_distances(columns, restarts, restart))
         # The first to arrive of exponential clocks is drawn in proportion to its rate.
         arrival = -F.log(hashed_uniform(F.lit(seed), F.lit(draw), restart, *columns)) / pull
-        by_restart = _per_restart(distinct, RESTARTS).where(pull > 0).groupBy(restart)
+        by_restart = copies.where(pull > 0).groupBy(restart)
         drawn = dict(by_restart.agg(F.min_by(F.array(*columns), arrival)).collect())
         if len(drawn) < RESTARTS:
             break
@@ -73,34 +74,27 @@ def _starts(distinct: DataFrame, columns: Sequence[str], k: int, seed: int) -> l
 
 
 def _lloyd_pass(distinct: DataFrame, columns: Sequence[str], restarts: list[Centres]) -> list[_Run]:
-    weight, nearest = F.col("_weight"), F.array_min("_distances")
-    sums = (
-        _per_restart(distinct, len(restarts))
-        .withColumn("_distances", _squared_distances(columns, restarts, F.col("_restart")))
-        .groupBy("_restart", F.array_position("_distances", nearest) - 1)
-        .agg(
-            F.sum(weight),
-            F.sum(weight * nearest),
-            F.array(*[weighted_mean(F.col(name), weight) for name in columns]),
-        )
-    )
-    clusters = defaultdict(list)
-    for restart, *cluster in sorted(sums.collect()):
-        clusters[restart].append(cluster)
-
-    def run(centres: Centres, found: list) -> _Run:
-        moved, cost, saving = list(centres), 0.0, 0.0
-        for number, size, own_cost, mean in found:
-            saving += size * np.square(np.subtract(mean, centres[number])).sum()
-            moved[number], cost = mean, cost + own_cost
-        is_settled = not cost or saving <= TOLERANCE * cost
-        return _Run(len(centres) - len(found), cost, is_settled, centres, moved)
-
-    return [run(centres, clusters[number]) for number, centres in enumerate(restarts)]
-
-
-def _per_restart(distinct: DataFrame, restarts: int) -> DataFrame:
-    return distinct.withColumn("_restart", F.explode(constant(list(range(restarts)), "array<int>")))
+    all_centres = np.array(restarts)
+    k = all_centres.shape[1]
+
+    def summarise(block: np.ndarray) -> np.ndarray:
+        """Per restart and cluster, the weighted sums of 1, the squared distance and each axis."""
+        weights, axes = block[:, 0], np.ascontiguousarray(block[:, 1:].T)
+        sums = []
+        for centres in all_centres:
+            distances = np.square(axes - centres[..., None]).sum(axis=1)
+            nearest, terms = distances.argmin(axis=0), (1, distances.min(axis=0), *axes)
+            sums.append([np.bincount(nearest, weights * term, k) for term in terms])
+        return np.array(sums)
+
+    def run(centres: np.ndarray, sums: np.ndarray) -> _Run:
+        sizes, cost = sums[0, :, None], sums[1].sum()
+        moved = np.divide(sums[2:].T, sizes, out=centres.copy(), where=sizes > 0)
+        is_settled = not cost or (sizes * np.square(moved - centres)).sum() <= TOLERANCE * cost
+        return _Run((sizes == 0).sum(), cost, is_settled, centres.tolist(), moved.tolist())
+
+    sums = sum_over_blocks(distinct, ["_weight", *columns], summarise)
+    return list(map(run, all_centres, sums.reshape(len(restarts), -1, k)))
 
 
 def _squared_distances(columns: Sequence[str], restarts: list[Centres], restart: Column) -> Column:
