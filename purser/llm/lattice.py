@@ -3,11 +3,14 @@
 Pieces are independent, so a word's probability is the sum over its segmentations of the product of
 their pieces' probabilities (Kudo, "Subword regularization", 2018). The recursions run in log space
 and over many stretches at once, a stretch being what lies between two nodes that no piece reaches
-across. This is the part of `likelihood` that runs inside a task.
+across. A long stretch, such as one character repeated, is cut into blocks that advance together.
+This is the part of `likelihood` that runs inside a task.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +24,9 @@ from purser.llm.tokenizing import TokenizerFile
 # A lattice is built for this many bytes of words at a time.
 _SLICE_BYTES = 64 << 10
 
+# A stretch of more bytes than this is long. That changes the order of the sums, not their value.
+_LONG_STRETCH = 4 << 10
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -67,13 +73,19 @@ class _Lattice(NamedTuple):
     words: np.ndarray
 
     def layers(self, backwards: bool = False) -> Iterator[tuple[int, np.ndarray]]:
-        """Each depth with the nodes that lie so many bytes into their stretch."""
-        order = np.argsort(self.ends - self.starts)
-        starts, lengths = self.starts[order], (self.ends - self.starts)[order]
-        depths = np.arange(1, lengths[-1] + 1)[:: -1 if backwards else 1]
+        """Each depth with the nodes that lie so many bytes into a stretch that isn't long."""
+        lengths = self.ends - self.starts
+        order = np.argsort(lengths)[: np.count_nonzero(lengths <= _LONG_STRETCH)]
+        starts, lengths = self.starts[order], lengths[order]
+        depths = np.arange(1, lengths.max(initial=0) + 1)[:: -1 if backwards else 1]
         for depth, shorter in zip(depths, np.searchsorted(lengths, depths)):
             yield depth, starts[shorter:] + depth
 
+    def long_stretches(self) -> Iterator[tuple[int, slice]]:
+        """The word of each long stretch, and its nodes after the start."""
+        for stretch in np.flatnonzero(self.ends - self.starts > _LONG_STRETCH):
+            yield self.words[stretch], slice(self.starts[stretch] + 1, self.ends[stretch] + 1)
+
 
 class Segmenter:
     """Scores words against one vocabulary. A task builds this once."""
@@ -120,6 +132,8 @@ class Segmenter:
                 shares = flow[nodes] * np.exp(terms - reach[nodes])
                 flow[origins] += shares[: len(origins)]
                 np.add.at(totals, pieces.ravel(), shares.ravel())
+            for word, nodes in lattice.long_stretches():
+                totals += counts[rows][word] * self._uses(lattice.pieces[:, nodes], reach[nodes])
         return totals[:-1]
 
     def _lattice(self, words: pa.Array) -> _Lattice:
@@ -147,10 +161,50 @@ class Segmenter:
         reach = np.zeros(lattice.pieces.shape[1])
         for depth, nodes in lattice.layers():
             *_, terms = self._incoming(lattice, reach, depth, nodes)
-            best = terms.max(axis=0)
-            reach[nodes] = best + np.log(np.exp(terms - best).sum(axis=0))
+            reach[nodes] = _log_sum(terms)
+        for _, nodes in lattice.long_stretches():
+            reach[nodes] = self._forward_in_blocks(lattice.pieces[:, nodes])
         return reach
 
+    def _forward_in_blocks(self, pieces: np.ndarray) -> np.ndarray:
+        """The forward recursion over one stretch of n bytes, in about 3 sqrt(n) steps.
+
+        A block depends only on the few nodes before it. All blocks are first walked from each of
+        those nodes, chaining the results gives the nodes' true values, and a last walk the rest.
+        """
+        size = pieces.shape[1]
+        side = math.isqrt(size) + 1
+        width = np.flatnonzero((pieces != self._no_piece).any(axis=1))[-1] + 1
+        padded = np.pad(pieces[:width], [(0, 0), (0, side * side - size)])
+        steps = padded.reshape(width, 1, side, side).transpose(3, 0, 1, 2)
+
+        def advance(recent: np.ndarray, step: np.ndarray) -> np.ndarray:
+            """Move `recent[bytes back, origin, block]` on by one byte."""
+            return np.concatenate([[_log_sum(recent + self._log_probs[step])], recent[:-1]])
+
+        origins = np.where(np.eye(width), 0, -np.inf)
+        crossings = reduce(advance, steps, np.repeat(origins[..., None], side, axis=2))
+        entries = [origins[0]]
+        for crossing in crossings.T[:-1]:
+            entries.append(_log_sum(crossing + entries[-1][:, None]))
+
+        recent, reach = np.transpose(entries)[:, None], np.empty((side, side))
+        for depth, step in enumerate(steps):
+            recent = advance(recent, step)
+            reach[:, depth] = recent[0, 0]
+        return reach.ravel()[:size]
+
+    def _uses(self, pieces: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """The expected uses of each piece in one stretch, which is also walked from its end."""
+        mirrored = np.stack([np.roll(row[::-1], shift) for shift, row in enumerate(pieces)])
+        before, after = np.append(0, reach), np.append(0, self._forward_in_blocks(mirrored))[::-1]
+        uses = np.zeros(self._no_piece + 1)
+        for length, row in enumerate(pieces, start=1):
+            fitting = row[length - 1 :]
+            through = before[:-length] + self._log_probs[fitting] + after[length:]
+            uses += np.bincount(fitting, np.exp(through - reach[-1]), len(uses))
+        return uses
+
     def _incoming(
         self, lattice: _Lattice, reach: np.ndarray, depth: int, nodes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,3 +217,10 @@ class Segmenter:
         terms = self._log_probs[pieces]
         terms[: len(origins)] += reach[origins]
         return pieces, origins, terms
+
+
+def _log_sum(terms: np.ndarray) -> np.ndarray:
+    """Add up probabilities that are given as logs, along the first axis."""
+    best = terms.max(axis=0, initial=np.finfo(float).min)
+    with np.errstate(divide="ignore"):
+        return best + np.log(np.exp(terms - best).sum(axis=0))

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from purser.llm import lattice
 from purser.llm.lattice import Segmenter, Vocabulary
 from purser.llm.likelihood import score_documents
 from purser.llm.tokenizing import TokenizerFile
@@ -38,12 +39,18 @@ def vocabulary():
     return Vocabulary.from_file(TokenizerFile.read("piece_bpe_32k.model"))
 
 
-def test_the_forward_recursion_sums_all_segmentations():
+@pytest.fixture(params=[0, 3, 1_000])
+def any_stretch_limit(request, monkeypatch):
+    """Let all, some or none of the stretches count as long."""
+    monkeypatch.setattr(lattice, "_LONG_STRETCH", request.param)
+
+
+def test_the_forward_recursion_sums_all_segmentations(any_stretch_limit):
     expected = [math.log(sum(p for _, p in weighted_segmentations(word))) for word in WORDS]
     assert Segmenter(SMALL).log_probs(pa.array(WORDS)) == pytest.approx(expected)
 
 
-def test_expected_counts_weigh_all_segmentations():
+def test_expected_counts_weigh_all_segmentations(any_stretch_limit):
     expected, counts = np.zeros(len(SMALL.pieces)), np.arange(1, len(WORDS) + 1)
     for word, count in zip(WORDS, counts):
         paths = weighted_segmentations(word)
@@ -58,6 +65,20 @@ def test_a_very_long_word_does_not_underflow():
     assert log_prob == pytest.approx(of_piece[b" "] + 20_000 * of_piece[b"z"])
 
 
+def test_blocks_give_what_a_walk_byte_by_byte_gives(vocabulary, monkeypatch):
+    words = pa.array(["a" * 5_000, "x" + "-" * 4_900 + "y" + "=" * 4_200, "word", "ha" * 2_500])
+    segmenter, counts = Segmenter(vocabulary), np.array([1, 2, 3, 4])
+    log_probs, uses = segmenter.log_probs(words), segmenter.expected_counts(words, counts)
+    monkeypatch.setattr(lattice, "_LONG_STRETCH", 10_000)
+    assert log_probs == pytest.approx(segmenter.log_probs(words), rel=1e-12)
+    assert np.allclose(uses, segmenter.expected_counts(words, counts))
+
+
+def test_the_pieces_of_an_unbroken_megabyte_spell_all_of_it(vocabulary):
+    uses = Segmenter(vocabulary).expected_counts(pa.array(["a" * 1_000_000]), np.ones(1))
+    assert uses @ list(map(len, vocabulary.pieces)) == pytest.approx(1_000_001, rel=1e-5)
+
+
 @pytest.mark.parametrize("frequent_words", [0, 40, 200_000])
 def test_scores_equal_a_direct_computation(documents, vocabulary, frequent_words):
     rows = awkward_rows()
