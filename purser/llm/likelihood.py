@@ -3,15 +3,18 @@
 A text is its words followed by an end. No piece spans two words, so the document's lattice falls
 apart into one lattice per word, and each distinct word of the corpus is scored once. The most
 frequent words are broadcast and looked up where the texts lie. That takes every hot key out of the
-join, which then carries the occurrences of the rarer words alone.
+join, which then carries the occurrences of the rarer words alone. A long word is known by its
+digest in both, so neither depends on how long words are.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +27,9 @@ from purser.sources.scratch import written
 # Added to every count by the word-count model that serves as a baseline.
 SMOOTHING = 0.5
 
-# With the number of frequent words, this bounds what is broadcast.
-_FREQUENT_WORD_BYTES = 64
+# A longer word's key is its SHA-256 after a space, which no word holds. With the number of frequent
+# words, this bounds what is broadcast.
+_SHORT_WORD_BYTES = 64
 _SLICE_BYTES = 8 << 20
 
 _SUMS = ("n_known", "log_counts", "log_prob")
@@ -135,7 +139,7 @@ def _adapted(vocabulary: Vocabulary, words: DataFrame) -> Vocabulary:
 
 
 def _scored_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each `word` with its `uses` and with what one occurrence adds to each of the sums."""
+    """Each `word`, as its key, with its `uses` and what one occurrence adds to each of the sums."""
     shared = broadcast(words.sparkSession, vocabulary)
 
     @F.arrow_udf("double")
@@ -144,8 +148,10 @@ def _scored_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             yield pa.array(segmenter.log_probs(batch) / math.log(10))
 
+    is_short = F.octet_length("word") <= _SHORT_WORD_BYTES
+    key = F.when(is_short, F.col("word")).otherwise(F.concat(F.lit(" "), F.sha2("word", 256)))
     return words.select(
-        "word",
+        key.alias("word"),
         "uses",
         (F.col("count") > 0).cast("double").alias("n_known"),
         F.log10(F.col("count") + SMOOTHING).alias("log_counts"),
@@ -153,9 +159,15 @@ def _scored_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def _keys(words: pa.Array) -> pa.Array:
+    """The keys under which `_scored_words` lists the words."""
+    is_long = pc.greater(pc.binary_length(words), _SHORT_WORD_BYTES)
+    digests = [f" {hashlib.sha256(word.as_buffer()).hexdigest()}" for word in words.filter(is_long)]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type))
+
+
 def _sums_per_document(texts: DataFrame, words: DataFrame, frequent_words: int) -> DataFrame:
-    short = words.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
-    frequent = short.where(F.col("uses") >= _least_uses(short, frequent_words))
+    frequent = words.where(F.col("uses") >= _least_uses(words, frequent_words))
     shared = broadcast(texts.sparkSession, frequent.drop("uses").toArrow())
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,10 +178,11 @@ def _sums_per_document(texts: DataFrame, words: DataFrame, frequent_words: int)
             for rows in text_slices(batch["text"], _SLICE_BYTES):
                 part = batch[rows]
                 found, owners = split_words(part["text"])
-                places = positions_in(known, found.dictionary)[found.indices.to_numpy()]
+                keys, codes = _keys(found.dictionary), found.indices.to_numpy()
+                places = positions_in(known, keys)[codes]
                 is_rare = places < 0
                 rare_offsets = offsets_of(np.bincount(owners[is_rare], minlength=len(part)))
-                rare = found.filter(is_rare).dictionary_decode()
+                rare = keys.take(codes[is_rare])
                 yield pa.record_batch(
                     {
                         "doc_id": part["doc_id"],

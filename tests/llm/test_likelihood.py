@@ -81,7 +81,7 @@ def test_the_pieces_of_an_unbroken_megabyte_spell_all_of_it(vocabulary):
 
 @pytest.mark.parametrize("frequent_words", [0, 40, 200_000])
 def test_scores_equal_a_direct_computation(documents, vocabulary, frequent_words):
-    rows = awkward_rows()
+    rows = [*awkward_rows(), (1, " ".join(["é" * 32, "é" * 33, "é" * 34] * 2_000))]
     is_held = [doc_id is not None and doc_id % 3 == 0 for doc_id, _ in rows]
     counts = Counter(t for row, held in zip(rows, is_held) if not held for t in tokens_of(row[1]))
     total, segmenter = counts.total(), Segmenter(vocabulary)
