@@ -22,6 +22,9 @@ BUCKET = "bucket"
 # A keyed table is rewritten as a whole once this many batches of changes have piled up.
 CHANGES_PER_SNAPSHOT = 16
 
+# So many batches are copied into one bundle, and so many bundles into a larger one.
+BATCHES_PER_BUNDLE = 16
+
 
 def bucket_of(spark: SparkSession, folder: str, key: str) -> Column:
     """The bucket of a key. A folder keeps the number of shuffle partitions that it started with."""
@@ -90,6 +93,37 @@ class BatchLog:
         return folders.child(self.folder, f"{BATCH}={batch}")
 
 
+class BundledLog(BatchLog):
+    """A log whose whole history is read again and again, and is therefore compacted as it grows.
+
+    The folders that a reader opens, and the copies that are made of a row, grow with the logarithm
+    of the number of batches. Only the latest batch may be written again.
+    """
+
+    def write(self, df: DataFrame, batch: int) -> None:
+        """Store the rows of a batch, after bundling the earlier ones if enough have piled up."""
+        _, loose = self._parts(batch - 1)
+        if len(loose) >= BATCHES_PER_BUNDLE:
+            self._bundles.write(self.read(loose), loose[-1])
+        super().write(df, batch)
+
+    def read_through(self, last: int) -> DataFrame:
+        """The rows of all finished batches up to and including the given one."""
+        bundled, loose = self._parts(last)
+        rows = self.read(loose)
+        return rows if bundled < 0 else rows.union(self._bundles.read_through(bundled))
+
+    @property
+    def _bundles(self) -> "BundledLog":
+        """The log of bundles, each of which has the number of its last batch."""
+        return BundledLog(self.spark, f"{self.folder}-bundles", self.schema)
+
+    def _parts(self, last: int) -> tuple[int, list[int]]:
+        """Up to a batch: the last that lies in a bundle, or -1, and those that follow it."""
+        bundled = max(self._bundles.batches_before(last + 1), default=-1)
+        return bundled, [batch for batch in self.batches_before(last + 1) if batch > bundled]
+
+
 class KeyedTable:
     """A table with one row per key, kept as a snapshot and the rows that changed since.
 

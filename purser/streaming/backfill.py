@@ -10,7 +10,7 @@ from purser.operators.labels import attach_labels
 from purser.operators.reshape import stack_ragged
 from purser.plans.manifest.merging import INPUT_TABLES, as_input
 from purser.schema import ID, LABEL_COLUMNS, MERGED, UNLABELLED_COLUMNS
-from purser.sources.batches import BUCKET, BatchLog, bucket_of, bucketed
+from purser.sources.batches import BUCKET, BundledLog, bucket_of, bucketed
 from purser.sources.folders import child
 from purser.sources.scratch import checkpoint, scratch_folder
 from purser.streaming.runner import load_stream, start_batches
@@ -21,15 +21,15 @@ class LabelBackfill:
 
     Spark's outer join of two streams needs a time limit and cannot take back an unmatched row, and
     it keeps a hot id in one task. So both sides are stored by bucket of ids, and a batch joins what
-    is new with the stored rows of its own buckets. Matches are final, so nothing is ever rewritten:
-    whoever has no match yet is still waiting.
+    is new with the stored rows of its own buckets. Matches are final, so no stored row ever changes:
+    whoever has no match yet is still waiting. Older batches are compacted into ever larger bundles.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark, self._output = spark, output
         arrivals = bucketed(StructType(list(MERGED)).add("is_label", "boolean"))
-        self._arrivals = BatchLog(spark, child(output, "arrivals"), arrivals)
-        self._matched = BatchLog(spark, child(output, "matched"), MERGED)
+        self._arrivals = BundledLog(spark, child(output, "arrivals"), arrivals)
+        self._matched = BundledLog(spark, child(output, "matched"), MERGED)
 
     def start(
         self, passengers: DataFrame, labels: DataFrame, every: str | None = None
@@ -43,9 +43,9 @@ class LabelBackfill:
 
     def read(self) -> DataFrame:
         """The table as of the last batch that was stored in full."""
-        finished = self._matched.batches()
-        matched = self._matched.read(finished)
-        passengers, _ = _sides(self._arrivals.read(finished))
+        last = max(self._matched.batches(), default=-1)
+        matched = self._matched.read_through(last)
+        passengers, _ = _sides(self._arrivals.read_through(last))
         matched_ids = matched.groupBy(ID).agg(F.count("*").alias("matches"))
         checked = lookup(passengers.dropna(subset=ID), matched_ids, [ID], rows_per_key="matches")
         waiting = checked.where("matches IS NULL").drop("matches")
@@ -57,7 +57,8 @@ class LabelBackfill:
         matches = attach_labels(new_passengers, new_labels, ID, "inner")
         if earlier := self._matched.batches_before(batch):
             touched = F.col(BUCKET).isin(self._arrivals.buckets(batch))
-            old_passengers, old_labels = _sides(self._arrivals.read(earlier).where(touched))
+            history = self._arrivals.read_through(earlier[-1]).where(touched)
+            old_passengers, old_labels = _sides(history)
             late_labels = _with_ids_of(old_passengers, new_labels), new_labels
             late_passengers = new_passengers, _with_ids_of(old_labels, new_passengers)
             for sides in (late_labels, late_passengers):

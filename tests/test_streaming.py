@@ -74,7 +74,10 @@ def test_figures_survive_stops(spark, awkward_dir, tmp_path, monkeypatch, name,
     assert_matches_statement(kept(spark, str(output)).read(), f"stream_{name}", awkward_dir)
 
 
-def test_backfilled_labels_survive_stops(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("bundle_size", [2, 16])
+def test_backfilled_labels_survive_stops(spark, awkward_dir, tmp_path, monkeypatch, bundle_size):
+    monkeypatch.setattr(batches, "BATCHES_PER_BUNDLE", bundle_size)
+
     def run(part):
         inputs = [deliver(tmp_path, t, part) for t in ("passengers_unlabelled", "survival_labels")]
         streams.follow_labels(spark, *inputs, str(output))
