@@ -34,6 +34,17 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def matrix_of(lists: pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+
+
+def lists_of(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
+    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The runs between the offsets as binary values of little-endian 32-bit integers."""
     buffers = [(offsets * 4).astype(np.int32), np.ascontiguousarray(values, "<u4")]
