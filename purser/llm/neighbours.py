@@ -1,8 +1,9 @@
 """Approximate search for the largest inner products, in sharded graphs.
 
 The vectors are dealt out by hash to shards of a bounded size, and each shard gets a graph of its
-own. Queries are gathered in blocks of a bounded size, every block searches every shard, and each
-query keeps the best of what the shards found. Nothing is broadcast or collected.
+own. Queries are gathered in blocks and shards in groups, both of a bounded size. A task searches the
+shards of one group for one block and passes on only each query's best, so queries and results are
+shuffled once per group and not once per shard. Nothing is broadcast or collected.
 """
 
 import math
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purser.llm.arrays import offsets_of, ranges
+from purser.llm.arrays import lists_of, matrix_of, offsets_of, ranges
 from purser.llm.graph import beam_search, build_graph, scaled
 from purser.operators.ranking import top_n
 from purser.sources.scratch import written
@@ -21,10 +22,36 @@ from purser.sources.scratch import written
 _NODE = "shard int, node int, vec_ids array<bigint>, embedding array<double>, edges array<int>"
 _HIT = "query_id bigint, vec_id bigint, score double"
 
-_QUERIES_PER_BLOCK = 20_000
+# A task holds about this many numbers of queries, and as many of indexed vectors. A row's ids,
+# edges and results count as some numbers more.
+_NUMBERS_PER_TASK = 8 << 20
+_NUMBERS_BESIDE_VECTOR = 64
+
 _QUERIES_PER_STEP = 256
 
 
+class _Shard:
+    """The nodes of one graph, ready to be searched."""
+
+    def __init__(self, nodes: pa.Table):
+        nodes = nodes.sort_by("node")
+        self._vectors, self._graph = matrix_of(nodes["embedding"]), matrix_of(nodes["edges"])
+        self._points = scaled(self._vectors)
+        id_lists = nodes["vec_ids"].combine_chunks()
+        self._ids, self._copies = id_lists.flatten().to_numpy(), id_lists.value_lengths().to_numpy()
+
+    def search(self, queries: np.ndarray, beam: int, ids_per_node: int) -> list[np.ndarray]:
+        """The query's row, the id and the exact score of all that the beams end on."""
+        found = beam_search(self._points, self._graph, scaled(queries, axis=1), beam)
+        with np.errstate(over="ignore", invalid="ignore"):
+            products = [(self._vectors.take(n, 0, mode="clip") * queries).sum(1) for n in found.T]
+        rows, columns = np.nonzero(found < len(self._vectors))
+        nodes, scores = found[rows, columns], np.array(products)[columns, rows]
+        members = np.minimum(self._copies[nodes], ids_per_node)
+        ids = self._ids[ranges(offsets_of(self._copies)[nodes], members)]
+        return [rows.repeat(members), ids, scores.repeat(members)]
+
+
 def build_graph_index(
     vectors: DataFrame,
     folder: str,
@@ -45,7 +72,7 @@ def build_graph_index(
 
     def build(table: pa.Table) -> pa.Table:
         ids = table["vec_id"].to_numpy()
-        matrix, owners = np.unique(_matrix(table["embedding"]), axis=0, return_inverse=True)
+        matrix, owners = np.unique(matrix_of(table["embedding"]), axis=0, return_inverse=True)
         # Sorted by content and then shuffled, the nodes' order doesn't depend on that of the rows.
         order = np.random.default_rng(0).permutation(len(matrix))
         order = order[np.argsort(-np.linalg.norm(scaled(matrix[order]), axis=1), kind="stable")]
@@ -56,8 +83,8 @@ def build_graph_index(
                 "shard": table["shard"][: len(matrix)],
                 "node": np.arange(len(matrix), dtype=np.int32),
                 "vec_ids": pa.ListArray.from_arrays(id_offsets, ids[np.lexsort([ids, owners])]),
-                "embedding": _lists(matrix),
-                "edges": _lists(build_graph(scaled(matrix), degree, beam, relaxation)),
+                "embedding": lists_of(matrix),
+                "edges": lists_of(build_graph(scaled(matrix), degree, beam, relaxation)),
             }
         )
 
@@ -78,24 +105,27 @@ def nearest_neighbours(
     either side, counts once with its best score. Without queries or vectors there are no rows.
     """
     asked = _usable(queries)
-    blocks = max(math.ceil(asked.count() / _QUERIES_PER_BLOCK), 1)
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    parts = F.ceil(F.sum(F.size("embedding") + _NUMBERS_BESIDE_VECTOR) / _NUMBERS_PER_TASK)
+    blocks = asked.agg(parts).first()[0] or 1
+    # A small index is cut finer than memory demands, so that every core has a task.
+    for_all_cores = F.lit(math.ceil(index.sparkSession.sparkContext.defaultParallelism / blocks))
+    groups = index.agg(F.least(F.max("shard") + 1, F.greatest(parts, for_all_cores))).first()[0]
 
     def search(nodes: pa.Table, block: pa.Table) -> pa.Table:
         schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
         if not len(nodes) or not len(block):
             return schema.empty_table()
-        found = _search_shard(nodes.sort_by("node"), block, k, max(beam, 2 * k), skip_own)
+        found = _search_group(nodes, block, k, max(beam, 2 * k), skip_own)
         return pa.Table.from_batches([pa.record_batch(columns, schema) for columns in found])
 
-    # One task searches one shard for one block.
     block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int")
-    shard_tasks = F.sequence(F.col("shard") * blocks, (F.col("shard") + 1) * blocks - 1)
-    block_tasks = F.sequence(block, F.lit(shards * blocks - 1), F.lit(blocks))
+    group = F.col("shard") % groups
+    shard_tasks = F.sequence(group * blocks, (group + 1) * blocks - 1)
+    block_tasks = F.sequence(block, F.lit(groups * blocks - 1), F.lit(blocks))
     nodes = index.withColumn("dimensions", F.size("embedding"))
     sides = [
         side.withColumn("task", F.explode(tasks))
-        .repartitionById(shards * blocks, "task")
+        .repartitionById(groups * blocks, "task")
         .groupBy("task", "dimensions")
         for side, tasks in ((nodes, shard_tasks), (asked, block_tasks))
     ]
@@ -114,39 +144,30 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return written(rows.distinct().withColumn("dimensions", F.size("embedding")), "vectors")
 
 
-def _search_shard(
+def _search_group(
     nodes: pa.Table, block: pa.Table, k: int, beam: int, skip_own: bool
 ) -> Iterator[list[np.ndarray]]:
-    """The k best ids of one shard for each query of a block, with their exact scores."""
-    vectors, graph = _matrix(nodes["embedding"]), _matrix(nodes["edges"])
-    points = scaled(vectors)
-    id_lists = nodes["vec_ids"].combine_chunks()
-    ids, copies = id_lists.flatten().to_numpy(), id_lists.value_lengths().to_numpy()
+    """The k best ids of some shards for each query of a block, with their exact scores."""
+    owners = nodes["shard"].to_numpy()
+    shards = [_Shard(nodes.filter(owners == shard)) for shard in np.unique(owners)]
     for start in range(0, len(block), _QUERIES_PER_STEP):
         part = block.slice(start, _QUERIES_PER_STEP)
-        query_ids, queries = part["vec_id"].to_numpy(), _matrix(part["embedding"])
-        found = beam_search(points, graph, scaled(queries, axis=1), beam)
-        with np.errstate(over="ignore", invalid="ignore"):
-            products = [(vectors.take(n, 0, mode="clip") * queries).sum(axis=1) for n in found.T]
-        rows, columns = np.nonzero(found < len(vectors))
-
-        # Of the ids that share a vector, only the smallest can be among the best.
-        members = np.minimum(copies[found[rows, columns]], k + 1)
-        hit_ids = ids[ranges(offsets_of(copies)[found[rows, columns]], members)]
-        rows, scores = rows.repeat(members), np.array(products)[columns, rows].repeat(members)
-        order = np.lexsort([hit_ids, -scores, rows])
-        if skip_own:
-            order = order[hit_ids[order] != query_ids[rows[order]]]
-        _, firsts = np.unique(np.column_stack([rows, hit_ids])[order], axis=0, return_index=True)
-        order = order[np.sort(firsts)]
-        order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
-        yield [query_ids[rows[order]], hit_ids[order], scores[order]]
-
-
-def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+        query_ids, queries = part["vec_id"].to_numpy(), matrix_of(part["embedding"])
+        rows, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        for shard in shards:
+            # Of the ids that share a vector, only the smallest can be among the best.
+            found = shard.search(queries, beam, k + 1)
+            rows, ids, scores = map(np.append, (rows, ids, scores), found)
+            order = np.lexsort([ids, -scores, rows])
+            if skip_own:
+                order = order[ids[order] != query_ids[rows[order]]]
+            best = order[_first_distinct(rows[order], ids[order], k)]
+            rows, ids, scores = rows[best], ids[best], scores[best]
+        yield [query_ids[rows], ids, scores]
+
+
+def _first_distinct(rows: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The places of the first k different ids of each row. The rows ascend."""
+    distinct_ids, codes = np.unique(ids, return_inverse=True)
+    places = np.sort(np.unique(rows * len(distinct_ids) + codes, return_index=True)[1])
+    return places[np.arange(len(places)) - np.searchsorted(rows[places], rows[places]) < k]

@@ -46,14 +46,15 @@ def test_the_graph_is_bounded_and_every_node_is_reachable():
     assert sorted(beam_search(points, graph, points[:1], beam=500)[0]) == list(range(500))
 
 
-def test_ties_and_odd_rows_over_shards_and_blocks(frame, with_clashes, tmp_path, monkeypatch):
-    monkeypatch.setattr(neighbours, "_QUERIES_PER_BLOCK", 20)
+@pytest.mark.parametrize("shard_rows", [2, 16])
+def test_ties_and_odd_rows_in_many_tasks(frame, with_clashes, tmp_path, monkeypatch, shard_rows):
+    monkeypatch.setattr(neighbours, "_NUMBERS_PER_TASK", 1_300)
     usable = [(i, [1.0, 0.0]) for i in range(40)] + [(i, [i - 45.5, 1.0]) for i in range(40, 50)]
     usable += [(60, [1.0, 2.0, 3.0]), (61, [1e100, 0.0, 0.0]), (62, [1.0]), (49, [0.5, 9.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [-inf, 1.0]]
     rows = usable + usable[:3] + list(enumerate(unusable, start=70)) + [(None, [5.0, 5.0])]
     table = with_clashes(frame(rows, COLUMNS))
-    index = build_graph_index(table, str(tmp_path / "index"), shard_rows=16)
+    index = build_graph_index(table, str(tmp_path / "index"), shard_rows=shard_rows)
 
     def best_three(query_id):
         scores = {}
@@ -68,6 +69,18 @@ def test_ties_and_odd_rows_over_shards_and_blocks(frame, with_clashes, tmp_path,
     assert_same_rows(nearest_neighbours(index, table, 3), expected)
 
 
+def test_results_do_not_depend_on_how_shards_are_grouped(frame, tmp_path, monkeypatch):
+    table = frame(list(enumerate(cloud("mixed lengths").tolist())), COLUMNS)
+    index = build_graph_index(table, str(tmp_path / "index"), shard_rows=150)
+
+    def search(numbers_per_task):
+        monkeypatch.setattr(neighbours, "_NUMBERS_PER_TASK", numbers_per_task)
+        found = nearest_neighbours(index, table.where("vec_id % 50 = 0"), 5, beam=10)
+        return sorted(found.collect())
+
+    assert search(10_000) == search(10_000_000)
+
+
 def test_empty_tables(frame, tmp_path):
     empty, one = frame([], COLUMNS), frame([(1, [2.0])], COLUMNS)
     assert nearest_neighbours(build_graph_index(empty, str(tmp_path / "a")), one, 3).count() == 0
