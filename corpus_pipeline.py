@@ -3,8 +3,14 @@
 Each stage takes a session, what the stage before it kept, and the data folder. All but the last
 return the columns that they were given. Every stage gives no rows for an empty table, and passes
 over columns that it doesn't know.
+
+As a script, it keeps each stage's rows in an output folder and resumes a run that was stopped.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +21,10 @@ from purser.llm.packing import cut_pieces, place_pieces
 from purser.llm.pii.examples import labelled_examples
 from purser.llm.pii.model import fit_span_model
 from purser.llm.pii.redaction import redact
+from purser.llm.runs import run_stages
 from purser.llm.simhash import drop_near_duplicates
 from purser.llm.tokenizing import TokenizerFile
+from purser.session import build_session
 from purser.sources.scratch import written
 from purser.sources.tables import load, load_spread
 
@@ -79,3 +87,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the unfinished stages, and print where each one's rows lie and how many they are."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents and benchmark")
+    parser.add_argument("output", help="the folder for the stages' rows; finished ones are reused")
+    paths = parser.parse_args(argv)
+
+    spark = build_session("purser corpus pipeline")
+    report = run_stages(spark, STAGES, paths.data_dir, paths.output, other_tables=["benchmark"])
+    print(json.dumps(report, indent=2))
+
+
+if __name__ == "__main__":
+    main()
