@@ -1,6 +1,7 @@
 """The pipeline and the queries, on a folder with planted cases and on an empty one."""
 
 import hashlib
+import json
 import zlib
 from collections import defaultdict
 
@@ -70,6 +71,14 @@ def test_the_pipeline_packs_exactly_the_clean_texts(spark, planted_dir, tokenize
     assert {doc_id: decode(own[:-1]) for doc_id, own in ids.items()} == expected
 
 
+def test_the_script_reports_what_each_stage_kept_and_reuses_it(planted_dir, tmp_path, capsys):
+    for reused in (False, True):
+        corpus_pipeline.main([planted_dir, str(tmp_path)])
+        *filters, packing = json.loads(capsys.readouterr().out).values()
+        assert [stage["rows"] for stage in filters] == [94, 92, 91, 91]
+        assert {stage["reused"] for stage in (*filters, packing)} == {reused}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_awkward_rows(spark, frame, with_clashes, planted_dir, name, stage):
     rows = [(doc_id, text, "aa" if doc_id else None, None, None) for doc_id, text in awkward_rows()]
