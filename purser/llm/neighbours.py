@@ -1,9 +1,9 @@
 """Approximate search for the largest inner products, in sharded graphs.
 
 The vectors are dealt out by hash to shards of a bounded size, and each shard gets a graph of its
-own. Queries are gathered in blocks and shards in groups, both of a bounded size. A task searches the
-shards of one group for one block and passes on only each query's best, so queries and results are
-shuffled once per group and not once per shard. Nothing is broadcast or collected.
+own. Queries are gathered in blocks and shards in groups, both of a bounded size. A task searches
+the shards of one group for one block and passes on only each query's best, so queries and results
+are shuffled once per group and not once per shard. Nothing is broadcast or collected.
 """
 
 import math
