@@ -21,7 +21,7 @@ class LabelBackfill:
 
     Spark's outer join of two streams needs a time limit and cannot take back an unmatched row, and
     it keeps a hot id in one task. So both sides are stored by bucket of ids, and a batch joins what
-    is new with the stored rows of its own buckets. Matches are final, so no stored row ever changes:
+    is new with the stored rows of its own buckets. Matches are final, so no stored row changes:
     whoever has no match yet is still waiting. Older batches are compacted into ever larger bundles.
     """
 
