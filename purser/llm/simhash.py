@@ -8,6 +8,10 @@ values together. Whole fingerprints are then compared.
 Copies share a fingerprint and take part once. The fingerprints with one value travel in blocks of a
 bounded size, the blocks of a crowded value meet in many tasks, and a pair of blocks yields a
 spanning forest of its links, never all of them.
+
+Tables that grow with the corpus are joined by sorting. The planner judges them by their compressed
+files and overlooks that a block has some twenty variants, so left to itself it would broadcast a
+hundred times more than it expects.
 """
 
 import re
@@ -93,7 +97,7 @@ def drop_near_duplicates(
     kept = firsts.select(F.col("first_id").cast("string").alias("key"))
     keyed = docs.select(document_key().cast("string").alias("key"), F.struct("*").alias("row"))
     single = dedupe(keyed, ["key"], [F.xxhash64(F.col("row").cast("string"))])
-    return single.join(kept, "key", "left_semi").select("row.*")
+    return single.join(kept.hint("merge"), "key", "left_semi").select("row.*")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -173,9 +177,10 @@ def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
     distinct = written(counted, "distinct-fingerprints")
     links = spanning_links(distinct.select("fingerprint"), max_distance)
     labels = component_labels(links).toDF("fingerprint", "label")
-    linked = checkpoint(distinct.join(labels, "fingerprint"))
-    smallest = with_group_totals(linked, ["label"], smallest=F.min("first_id"))
-    return distinct.join(smallest.select("fingerprint", "smallest"), "fingerprint", "left").select(
+    linked = checkpoint(distinct.join(labels.hint("merge"), "fingerprint"))
+    totals = with_group_totals(linked, ["label"], smallest=F.min("first_id"))
+    smallest = totals.select("fingerprint", "smallest")
+    return distinct.join(smallest.hint("merge"), "fingerprint", "left").select(
         *distinct.columns, F.coalesce("smallest", "first_id").alias("component_id")
     )
 
@@ -237,7 +242,8 @@ def _meetings(
 
     may_link = (F.size(ours) * F.size(theirs) > _FEW_PAIRS) | F.exists(ours, has_link)
     equal_keys = [F.col(f"left.{key}") == F.col(f"right.{key}") for key in (*keys, "tile")]
-    joined = left.alias("left").join(right.alias("right"), [*equal_keys, wanted, may_link])
+    condition = [*equal_keys, wanted, may_link]
+    joined = left.alias("left").join(right.hint("merge").alias("right"), condition)
     return joined.select(ours.alias("ours"), theirs.alias("theirs"))
 
 

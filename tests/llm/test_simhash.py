@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ import xxhash
 
 from purser.llm import simhash
 from purser.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.llm.texts import awkward_rows, prose
 
 
@@ -40,6 +41,11 @@ def all_links(fingerprints, limit):
     return [(a, b) for a in fingerprints for b in fingerprints if a < b and distance(a, b) <= limit]
 
 
+def join_keys(df, kind):
+    """The columns on which a plan's joins of that kind match rows."""
+    return set(re.findall(r"(\w+)#", ",".join(re.findall(rf"{kind} \[(.*?)\]", plan_of(df)))))
+
+
 def test_groups_equal_brute_force(documents, either_size):
     base = prose(50, 400).split()
     edited = [" ".join([*base[:place], "edit", *base[place:]]) for place in range(0, 400, 20)]
@@ -91,5 +97,17 @@ def test_exactly_one_row_of_each_group_stays(documents):
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
+def test_variants_are_never_broadcast_however_small_their_files_are(frame):
+    edges = spanning_links(frame([(p,) for p in range(50)], "fingerprint bigint"), 4)
+    assert {"variant", "tile"} <= join_keys(edges, "SortMergeJoin")
+    assert not {"variant", "tile"} & join_keys(edges, "BroadcastHashJoin")
+
+
+def test_dropping_broadcasts_neither_fingerprints_nor_kept_ids(documents):
+    kept = drop_near_duplicates(documents([(seed, prose(seed, 20)) for seed in range(10)]))
+    assert "key" in join_keys(kept, "SortMergeJoin")
+    assert not {"key", "fingerprint"} & join_keys(kept, "BroadcastHashJoin")
+
+
 def test_an_empty_table(documents):
     assert near_duplicate_groups(documents([])).collect() == []
