@@ -79,8 +79,11 @@ def near_duplicate_groups(
     """
     rows = _fingerprinted(docs, F.col("doc_id"), shingle_words)
     groups = _groups(rows, max_distance)
-    found = lookup(rows, groups, ["fingerprint"], rows_per_key="copies")
-    return found.select("doc_id", "fingerprint", "component_id")
+    # Most rows are a group of their own, so only the others need looking up.
+    is_own = (F.col("copies") == 1) & F.col("first_id").eqNullSafe(F.col("component_id"))
+    found = lookup(rows, groups.where(~is_own), ["fingerprint"], rows_per_key="copies")
+    component_id = F.coalesce("component_id", "doc_id")
+    return found.select("doc_id", "fingerprint", component_id.alias("component_id"))
 
 
 def drop_near_duplicates(

@@ -7,6 +7,7 @@ import xxhash
 
 from purser.llm import simhash
 from purser.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
+from purser.operators.joins import lookup
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.texts import awkward_rows, prose
 
@@ -109,5 +110,20 @@ def test_dropping_broadcasts_neither_fingerprints_nor_kept_ids(documents):
     assert not {"key", "fingerprint"} & join_keys(kept, "BroadcastHashJoin")
 
 
+def test_only_the_groups_of_duplicates_are_looked_up(documents, monkeypatch):
+    tables = []
+
+    def recording(rows, table, *args, **options):
+        tables.append(table)
+        return lookup(rows, table, *args, **options)
+
+    monkeypatch.setattr(simhash, "lookup", recording)
+    singles = [(seed, prose(seed, 50)) for seed in range(30)]
+    groups = near_duplicate_groups(documents([*singles, (40, prose(7, 50)), (None, prose(41, 50))]))
+    expected = [(doc_id, doc_id) for doc_id, _ in singles] + [(40, 7), (None, None)]
+    assert_same_rows(groups.select("doc_id", "component_id"), expected)
+    assert [row.component_id for row in tables[-1].collect()] == [7]
+
+
 def test_an_empty_table(documents):
     assert near_duplicate_groups(documents([])).collect() == []
