@@ -18,7 +18,7 @@ from purser.plans.manifest.features import AGE_BOUNDS, with_features
 from purser.plans.manifest.merging import load_inputs
 from purser.plans.manifest.report import REPORT_GROUPS, REPORT_KEY, REPORT_TABLES, ReportTable
 from purser.schema import AGE_RANGE, ID
-from purser.sources.scratch import checkpoint, checkpoint_observed, written
+from purser.sources.scratch import checkpoint, checkpoint_observed
 
 CHAINS = 5
 SWEEPS = 4
@@ -55,17 +55,18 @@ def imputations(unfilled: DataFrame, chains: int = CHAINS, sweeps: int = SWEEPS)
     coded = with_strata(coded, "embarked", log_fare, STRATA, "embarked_stratum")
     coded, predictors = _with_predictors(coded, rows)
     numbers = {"age_stratum": age_band, "log_fare": log_fare, "seed": hashed_uniform(F.col(ID))}
-    coded = checkpoint(coded.withColumns(numbers))
+    coded = checkpoint(coded.withColumns(numbers).drop("age_group", "deck"))
 
     strata = {"age": len(AGE_BAND_BOUNDS) + 1, "cabin": STRATA, "embarked": STRATA}
     targets = [Target(f"{name}_stratum", count) for name, count in strata.items()]
     targets.append(Target("log_fare", start=means["log_fare"] or 0.0))
-    drawn = written(impute_chained(coded, "seed", predictors, targets, chains, sweeps), "draws")
-    for name in strata:
-        drawn = _filled_from_stratum(drawn, coded, name, chains)
+    drawn = impute_chained(coded, "seed", predictors, targets, chains, sweeps)
     fare = F.coalesce("fare", F.greatest(F.expm1("drawn_log_fare"), F.lit(0.0)))
-    filled = with_features(drawn.withColumn("fare", fare), ["age_group", "deck"])
-    return filled.select("chain", *columns)
+    filled = drawn.withColumn("fare", fare)
+    # Cabins are many, so drawing them takes a shuffle. It comes last, when the rows are narrowest.
+    for name in ("age", "embarked", "cabin"):
+        filled = _filled_from_stratum(filled, coded, name, chains)
+    return with_features(filled, ["age_group", "deck"]).select("chain", *columns)
 
 
 def _with_predictors(rows: DataFrame, training: DataFrame) -> tuple[DataFrame, list[str]]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from purser.operators.joins import lookup
 from purser.operators.ranking import with_running_totals
+from purser.session import shuffle_partitions
 from purser.sources.scratch import checkpoint_observed
 
 # A value's mean is drawn towards the overall mean as if it had this many more ordinary rows.
@@ -53,23 +54,25 @@ def with_drawn_value(
 
     It is null if the group has no values. `luck` is the row's uniform draw between 0 and 1. Each
     value owns a stretch of that range, which is cut into slots so that an equality join finds it.
+    The rows are read once.
     """
     summed = with_running_totals(weights.withColumn("n", F.lit(1)), ["value"], ["weight", "n"], by)
     ends = summed.select(
         *by,
         F.col("value").alias(name),
         F.col("running_n").alias("_number"),
-        (F.col("running_weight") - F.col("weight")).alias("_from"),
-        F.col("running_weight").alias("_to"),
-        F.col("total_weight").alias("_total"),
+        ((F.col("running_weight") - F.col("weight")) / F.col("total_weight")).alias("_from"),
+        (F.col("running_weight") / F.col("total_weight")).alias("_to"),
     )
     ends, seen = checkpoint_observed(ends, values=F.max("_number"))
-    slots = seen["values"] or 1
+    # Luck deals a group's rows evenly to its slots, so with this many none is too much for a task.
+    slots = max(seen["values"] or 1, shuffle_partitions(rows.sparkSession))
 
-    low, high = (F.col(end) / F.col("_total") for end in ("_from", "_to"))
+    low, high = F.col("_from"), F.col("_to")
     covered = F.sequence(F.floor(low * slots), F.floor(high * slots))
-    stretches = ends.withColumn("_slot", F.explode(covered))
+    stretches = ends.drop("_number").withColumn("_slot", F.explode(covered))
     placed = rows.withColumn("_luck", luck).withColumn("_slot", F.floor(F.col("_luck") * slots))
     is_hit = (low <= F.col("_luck")) & (F.col("_luck") < high)
-    found = lookup(placed, stretches, [*by, "_slot"])
-    return found.where(F.isnull("_total") | is_hit).select(*rows.columns, name)
+    # A sort is fast only as far as its first key tells rows apart, so the slot goes first.
+    found = lookup(placed, stretches, ["_slot", *by], is_even=True)
+    return found.where(high.isNull() | is_hit).select(*rows.columns, name)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from purser.functions.statistics import t_95
-from purser.operators.numeric import as_block, sum_over_blocks
+from purser.operators.numeric import as_block, gathered, sum_over_blocks
 
 # Added to the diagonal of the cross-products, so that constant or duplicate predictors do no harm.
 RIDGE = 1e-2
@@ -30,6 +30,11 @@ RIDGE = 1e-2
 # A fitted indicator is taken to the nearest of these marks.
 _MARKS = np.linspace(0, 1, 41)
 
+# Rows are sorted by their gaps in blocks of this many bytes, so that rare kinds share their fixed
+# costs, and are then worked on this many at a time, so that a design stays in the CPU's cache.
+_BLOCK_BYTES = 16 << 20
+_DESIGN_ROWS = 4_000
+
 
 class Target(NamedTuple):
     """A double column to fill: a number, or a category numbered from 1 to `levels`.
@@ -41,11 +46,6 @@ class Target(NamedTuple):
     levels: int = 0
     start: float = 0.0
 
-    def encode(self, values: np.ndarray) -> np.ndarray:
-        """The values as columns of a design: the number itself, or one indicator per category."""
-        column = values[:, None]
-        return column == np.arange(1, self.levels + 1) if self.levels else column
-
 
 def impute_chained(
     rows: DataFrame,
@@ -64,17 +64,17 @@ def impute_chained(
     rows = rows.withColumns({name: F.col(name).cast("double") for name in columns})
     sampler = _Sampler(len(predictors), targets, chains)
     for _ in range(sweeps):
-        sampler.add_sweep(sum_over_blocks(rows, columns, sampler.summarise))
+        sampler.add_sweep(sum_over_blocks(rows, columns, sampler.summarise, _BLOCK_BYTES))
 
     schema = StructType(list(rows.drop(*columns).schema)).add("chain", "long")
     for target in targets:
         schema.add(f"drawn_{target.name}", "double")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches, _BLOCK_BYTES):
             kept = batch.drop_columns(columns).columns
             for chain, drawn in enumerate(sampler.draws(as_block(batch.select(columns)))):
-                added = [np.full(len(drawn), chain), *drawn.T]
+                added = [np.full(len(batch), chain), *drawn]
                 yield pa.record_batch([*kept, *added], names=schema.names)
 
     return rows.mapInArrow(fill, schema)
@@ -108,13 +108,18 @@ class _Model(NamedTuple):
 
     def slots(self, design: np.ndarray) -> np.ndarray:
         """Per level and row, the place in `chances` of that level and its nearest mark."""
-        marks = np.rint((self.weights.T @ design.T).clip(0, 1) / _MARKS[1]).astype(int)
-        return marks + len(_MARKS) * np.arange(len(marks))[:, None]
+        fitted = self.weights.T @ design
+        fitted.clip(0, 1, out=fitted)
+        fitted /= _MARKS[1]
+        slots = np.rint(fitted, out=fitted).astype(int)
+        slots += len(_MARKS) * np.arange(len(slots))[:, None]
+        return slots
 
     def tally(self, design: np.ndarray, indicators: np.ndarray) -> np.ndarray:
         """Per level and mark: the rows that are fitted there, and those that have the level."""
         slots, size = self.slots(design).ravel(), self.chances.size
-        counts = np.bincount(slots, None, size), np.bincount(slots, indicators.T.ravel(), size)
+        hits = slots[np.flatnonzero(indicators == 1)]
+        counts = np.bincount(slots, None, size), np.bincount(hits, None, size)
         return np.reshape(counts, (2, *self.chances.shape))
 
 
@@ -122,13 +127,13 @@ class _Sampler:
     """The models of all sweeps so far, and what a task does with them to a block of rows.
 
     A block's columns are the seed, the predictors and the targets. Its design has ones in place of
-    the seed, and the targets encoded.
+    the seed, and the targets encoded. It is kept transposed, so that each term is contiguous.
     """
 
     def __init__(self, predictors: int, targets: Sequence[Target], chains: int):
         self._fixed, self._targets, self._chains = 1 + predictors, list(targets), chains
-        edges = list(accumulate((target.levels or 1 for target in targets), initial=self._fixed))
-        self._places, self._width = [slice(*pair) for pair in pairwise(edges)], edges[-1]
+        self._lay_out([1.0 + np.arange(target.levels or 1) for target in targets])
+        self._full_width = self._width
         self._models: dict[tuple[int, int, int], _Model] = {}
         self._sweeps = 0
 
@@ -139,11 +144,12 @@ class _Sampler:
             rows = block[members]
             for chain, (design, _) in enumerate(self._replay(rows, gaps)):
                 bootstrap_weight = -np.log(_uniform(rows, chain, self._sweeps))
-                products[chain, ~gaps] += (design.T * bootstrap_weight) @ design
+                weighted = design * np.sqrt(bootstrap_weight)
+                products[chain, ~gaps] += weighted @ weighted.T
                 for index, (target, place) in enumerate(zip(self._targets, self._places)):
                     if target.levels and self._sweeps and not gaps[index]:
                         latest = self._models[chain, self._sweeps - 1, index]
-                        tallies[chain, :, place] += latest.tally(design, design[:, place])
+                        tallies[chain, :, place] += latest.tally(design, design[place])
         return np.append(products, tallies)
 
     def add_sweep(self, sums: np.ndarray) -> None:
@@ -151,53 +157,89 @@ class _Sampler:
         products, tallies = self._zero_sums()
         if sums.size:
             products.flat, tallies.flat = np.split(sums, [products.size])
+        if not self._sweeps:
+            kept = self._drop_absent_levels(products)
+            products, tallies = products[:, :, kept][..., kept], tallies[:, :, kept]
         for chain, (index, place) in product(range(self._chains), enumerate(self._places)):
             rows, hits = tallies[chain, :, place]
             # A mark that few rows or none have reached is taken at face value.
             chances = (hits + _MARKS) / (rows + 1)
-            weights, spread = _regress(products[chain, index], place)
+            weights, spread = _regress(products[chain, index], place, self._full_width)
             self._models[chain, self._sweeps, index] = _Model(weights, spread, chances)
         self._sweeps += 1
 
     def draws(self, block: np.ndarray) -> np.ndarray:
-        """Per chain, the block's targets with their gaps filled."""
-        drawn = np.empty((self._chains, len(block), len(self._targets)))
+        """Per chain and target, the block's values with their gaps filled."""
+        drawn = np.empty((self._chains, len(self._targets), len(block)))
         for members, gaps in self._patterns(block):
-            drawn[:, members] = [values for _, values in self._replay(block[members], gaps)]
+            drawn[:, :, members] = [values for _, values in self._replay(block[members], gaps)]
         return drawn
 
+    def _lay_out(self, levels: list[np.ndarray]) -> None:
+        """Give each target one term of the design for each of these levels; a number has one."""
+        edges = list(accumulate(map(len, levels), initial=self._fixed))
+        self._places, self._width = [slice(*pair) for pair in pairwise(edges)], edges[-1]
+        self._levels = levels
+
+    def _drop_absent_levels(self, products: np.ndarray) -> np.ndarray:
+        """Narrow the design, and return a mask of the terms that stay.
+
+        A level that no row has gets neither weight nor chance. The first level stays all the same,
+        since it is drawn when none has a chance.
+        """
+        kept = products.diagonal(axis1=2, axis2=3).any(axis=(0, 1))
+        kept[[*range(self._fixed), *[place.start for place in self._places]]] = True
+        self._lay_out([levels[kept[place]] for levels, place in zip(self._levels, self._places)])
+        return kept
+
+    def _encode(self, index: int, values: np.ndarray) -> np.ndarray:
+        """A target's values as terms: the number itself, or one indicator per level."""
+        is_category = self._targets[index].levels
+        return values == self._levels[index][:, None] if is_category else values[None]
+
     def _zero_sums(self) -> tuple[np.ndarray, np.ndarray]:
         products = np.zeros((self._chains, len(self._targets), self._width, self._width))
         return products, np.zeros((self._chains, 2, self._width, len(_MARKS)))
 
     def _patterns(self, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The sets of rows that lack the same targets, each with a mask of those targets."""
+        """Small sets of rows that lack the same targets, each with a mask of those targets."""
         gaps = np.isnan(block[:, self._fixed :])
         patterns = gaps @ (1 << np.arange(len(self._targets)))
-        for pattern, first in zip(*np.unique(patterns, return_index=True)):
-            yield patterns == pattern, gaps[first]
+        for pattern in np.unique(patterns):
+            members = np.flatnonzero(patterns == pattern)
+            for first in range(0, len(members), _DESIGN_ROWS):
+                yield members[first : first + _DESIGN_ROWS], gaps[members[0]]
 
     def _replay(self, rows: np.ndarray, gaps: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per chain, the design and the targets of rows with the same gaps after all sweeps."""
+        """Per chain, the design and the targets of rows with the same gaps after all sweeps.
+
+        Each chain overwrites the design of the one before it.
+        """
         start = np.where(gaps, [target.start for target in self._targets], rows[:, self._fixed :])
-        encoded = [target.encode(column) for target, column in zip(self._targets, start.T)]
-        start_design = np.hstack([np.ones((len(rows), 1)), rows[:, 1 : self._fixed], *encoded])
+        start = np.ascontiguousarray(start.T)
+        encoded = [self._encode(index, values) for index, values in enumerate(start)]
+        design = np.ones((self._width, len(rows)))
+        np.concatenate([rows[:, 1 : self._fixed].T, *encoded], out=design[1:])
         # A lone gap depends on no other draw, so only its last one matters.
         sweeps = range(self._sweeps) if gaps.sum() > 1 else range(self._sweeps)[-1:]
         for chain in range(self._chains):
-            design, values = start_design.copy(), start.copy()
+            values = start.copy()
+            for index in np.flatnonzero(gaps):
+                design[self._places[index]] = encoded[index]
             for sweep, index in product(sweeps, np.flatnonzero(gaps)):
-                values[:, index] = self._draw(rows, design, (chain, sweep, index))
-                design[:, self._places[index]] = self._targets[index].encode(values[:, index])
+                values[index] = self._draw(rows, design, (chain, sweep, index))
+                design[self._places[index]] = self._encode(index, values[index])
             yield design, values
 
     def _draw(self, rows: np.ndarray, design: np.ndarray, key: tuple[int, int, int]) -> np.ndarray:
         model, luck = self._models[key], _uniform(rows, *key)
         if self._targets[key[-1]].levels:
-            chances = model.chances.take(model.slots(design)).cumsum(axis=0)
-            return 1 + (chances < luck * chances[-1]).sum(axis=0)
+            chances = model.chances.take(model.slots(design))
+            for below, level in pairwise(chances):
+                level += below
+            return self._levels[key[-1]][(chances < luck * chances[-1]).sum(axis=0)]
         normal = np.sqrt(-2 * np.log(luck)) * np.cos(2 * np.pi * _uniform(rows, *key, 0))
-        return design @ model.weights[:, 0] + model.spread * normal
+        return model.weights[:, 0] @ design + model.spread * normal
 
 
 def _uniform(rows: np.ndarray, *stream: int) -> np.ndarray:
@@ -206,8 +248,11 @@ def _uniform(rows: np.ndarray, *stream: int) -> np.ndarray:
     return ((pd.util.hash_array(rows[:, 0].view(np.uint64) ^ key) >> 12) + 0.5) / 2.0**52
 
 
-def _regress(products: np.ndarray, place: slice) -> tuple[np.ndarray, float]:
-    """The weights of the design's columns at `place` on all others, and the residual spread."""
+def _regress(products: np.ndarray, place: slice, terms: int) -> tuple[np.ndarray, float]:
+    """The weights of the terms at `place` on all others, and a number's residual spread.
+
+    `terms` is the width of the whole design, absent levels included.
+    """
     others = np.delete(np.arange(len(products)), place)
     xx = products[np.ix_(others, others)] + RIDGE * np.eye(len(others))
     xy = products[:, place]
@@ -215,4 +260,4 @@ def _regress(products: np.ndarray, place: slice) -> tuple[np.ndarray, float]:
     weights[others] = np.linalg.solve(xx, xy[others])
     residual = max(np.trace(products[place, place]) - (weights * xy).sum(), 0.0)
     rows = products[0, 0]
-    return weights, np.sqrt(residual / max(rows - len(others), 1.0))
+    return weights, np.sqrt(residual / max(rows - (terms - 1), 1.0))

@@ -13,18 +13,34 @@ def as_block(batch: pa.RecordBatch) -> np.ndarray:
     return batch.to_tensor(null_to_nan=True).to_numpy()
 
 
+def gathered(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with successive batches joined until they have that many bytes."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= least_bytes:
+            yield pa.concat_batches(waiting) if len(waiting) > 1 else batch
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def sum_over_blocks(
-    df: DataFrame, columns: Sequence[str], summarise: Callable[[np.ndarray], np.ndarray]
+    df: DataFrame,
+    columns: Sequence[str],
+    summarise: Callable[[np.ndarray], np.ndarray],
+    block_bytes: int = 0,
 ) -> np.ndarray:
     """Add up `summarise(block)` over all blocks of rows, and return the sum as a flat array.
 
     A block is a matrix of the columns as doubles, with NaN for null. Each task adds up its own
     blocks and Spark adds up the tasks, so only the final sum leaves the cluster. It is empty if
-    there are no rows.
+    there are no rows. Batches of fewer than `block_bytes` are joined into larger blocks.
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(summarise(as_block(batch)).ravel() for batch in batches)
+        total = sum(summarise(as_block(batch)).ravel() for batch in gathered(batches, block_bytes))
         if np.ndim(total):
             yield pa.record_batch({"place": np.arange(total.size), "part": total})
 

@@ -25,3 +25,20 @@ def test_each_value_owns_its_share_of_the_draws(frame):
     expected = [(1, 0.01, "a"), (1, 0.25, "b"), (1, 0.99, "b"), (2, 0.5, "c"), (3, 0.5, None)]
     rows = frame([row[:2] for row in expected], "g int, luck double")
     assert_same_rows(with_drawn_value(rows, weights, ["g"], F.col("luck"), "drawn"), expected)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_drawing_from_a_large_table_reads_the_rows_once(spark, frame):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    weights = frame([(1, "a", 1), (1, "b", 3)], "g int, value string, weight long")
+    rows = frame([(1, step / 100) for step in range(100)], "g int, luck double")
+    rows = rows.mapInArrow(counted, rows.schema)
+    drawn = with_drawn_value(rows, weights, ["g"], F.col("luck"), "drawn").collect()
+    assert [row.drawn for row in sorted(drawn)] == ["a"] * 25 + ["b"] * 75
+    assert read.value == 100

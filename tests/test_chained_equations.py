@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from purser.operators import chained_equations
 from purser.operators.chained_equations import Target, impute_chained, pool
 
 ROWS, CHAINS = 4000, 3
@@ -52,6 +53,27 @@ def test_a_category_is_drawn_as_often_as_it_occurs_among_like_rows(frame, sweeps
             assert own.count(kind) / len(own) == pytest.approx(share, abs=0.03)
 
 
+def test_draws_do_not_depend_on_how_a_task_cuts_its_rows(spark, monkeypatch):
+    table = spark.range(25_000, numPartitions=1).selectExpr(
+        "id",
+        "id AS seed",
+        "sin(id) AS x",
+        "IF(id % 7 > 1, sin(id) + cos(id), NULL) AS number",
+        "IF(id % 5 > 1, 1 + id % 2, NULL) AS kind",
+    )
+
+    def drawn(block_bytes, design_rows):
+        monkeypatch.setattr(chained_equations, "_BLOCK_BYTES", block_bytes)
+        monkeypatch.setattr(chained_equations, "_DESIGN_ROWS", design_rows)
+        targets = Target("number"), Target("kind", levels=2)
+        imputed = impute_chained(table, "seed", ["x"], targets, CHAINS, sweeps=2)
+        return np.array(sorted(imputed.collect()))
+
+    whole = drawn(1 << 30, 25_000)
+    assert len(whole) == CHAINS * 25_000
+    np.testing.assert_allclose(drawn(500_000, 300), whole, atol=1e-6)
+
+
 def test_pooling_follows_rubins_rules(frame):
     rows = [("varies", estimate, 3.0) for estimate in (1, 2, 3, 4, 5)] + [("firm", 7, 0)] * 5
     pooled = pool(frame(rows, "key string, estimate double, variance double"), ["key"])
