word_collocations: count pairs in tasks of a bounded size

Symptom: Tasks held more as the corpus or its file splits grew, until they spilled to disk.
Evidence: Most pairs are rare, so the hash tables shrank 12.5 million rows only to 9.9 million. On 0.05 GB a scan task held 201 MB and a merging task 235 MB, and all pairs were shuffled twice.
Fix: Deal the tokenized lines out by stretch of a book, to a number of tasks that follows the size of the text. Pairs are counted there, shuffled once and totalled in one sort. The rows returned stay the same.
Effect: at 1 GB of input CPU 1599 -> 1315 s, shuffle 6.52 -> 4.90 GB, spill 1.80 -> 0.00 GB, read 3.14 -> 2.73 GB, longest task 69 -> 22 s, peak JVM execution memory of a task 986 -> 214 MB; at 6 GB of input CPU 7596 -> 6472 s, shuffle 38.01 -> 31.60 GB, spill 11.52 -> 0.00 GB, read 16.67 -> 15.53 GB, longest task 121 -> 24 s, peak JVM execution memory of a task 2550 -> 336 MB; with hot keys, at 1 GB of input CPU 1505 -> 1324 s, shuffle 6.49 -> 4.90 GB, spill 1.95 -> 0.00 GB, read 3.13 -> 2.73 GB, longest task 63 -> 13 s, peak JVM execution memory of a task 973 -> 214 MB.

@@ -1,40 +1,80 @@
 """Two-word phrases that recur in the corpus."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from purser.functions.words import unicode_words
 from purser.operators.joins import lookup
 from purser.plans.words.corpus import CORPUS_TABLE
+from purser.session import shuffle_partitions
 from purser.sources.scratch import written
 from purser.sources.tables import load_spread
 
 MIN_OCCURRENCES = 5
+
+# Books are cut into stretches of this many line numbers, so that a long one spans many tasks.
+LINES_PER_STRETCH = 1024
+
+# Most pairs are rare, so their counts take some tens of times the memory of the text itself.
+TEXT_BYTES_PER_TASK = 2 << 20
+
 _PAIR = ("first_word", "second_word")
+_STRETCH = ("book_id", "stretch")
 
 
-def word_pairs(lines: DataFrame) -> DataFrame:
+def word_pairs(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every two consecutive words of a book, within a line or from one line into the very next.
 
-    A line's first and last word meet their neighbours by line number, so no book is ever sorted or
-    gathered in one task.
+    The lines are dealt out to `tasks` by book and `stretch`, and their pairs stay there, so no long
+    book is gathered in one task. A line's first and last word meet their neighbours by line number;
+    for that alone, the last line of a stretch also goes to the next one.
     """
-    worded = lines.select("book_id", "line_no", unicode_words(F.col("line")).alias("words"))
+    line_no, next_no = F.col("line_no"), F.try_add("line_no", F.lit(1))
+    own, onward = F.floor(line_no / LINES_PER_STRETCH), F.floor(next_no / LINES_PER_STRETCH)
+    # Words between spaces take much less room in a shuffle than an array of them.
+    text = F.array_join(unicode_words(F.col("line")), " ")
+    worded = (
+        lines.select("book_id", "line_no", text.alias("text"))
+        .withColumn("stretch", F.explode(F.array_distinct(F.array(own, onward))))
+        .repartition(tasks or shuffle_partitions(lines.sparkSession), *_STRETCH)
+        .withColumn("text", F.nullif("text", F.lit("")))
+        .withColumn("words", F.split("text", " "))
+    )
     following = F.slice("words", 2, F.size("words"))
-    within = worded.select("book_id", F.inline(F.arrays_zip("words", following)).alias(*_PAIR))
+    in_line = F.when(F.col("stretch").eqNullSafe(own), F.arrays_zip("words", following))
+    within = worded.select(*_STRETCH, F.inline(in_line).alias(*_PAIR))
 
-    opens = F.col("line_no"), F.lit(None), F.try_element_at("words", F.lit(1))
-    closes = F.try_add("line_no", F.lit(1)), F.try_element_at("words", F.lit(-1)), F.lit(None)
-    ends = worded.select("book_id", F.stack(F.lit(2), *opens, *closes).alias("seam", *_PAIR))
-    across = ends.groupBy("book_id", "seam").agg(*[F.max(name).alias(name) for name in _PAIR])
+    opens = line_no, F.lit(None), F.substring_index("text", " ", 1)
+    closes = next_no, F.substring_index("text", " ", -1), F.lit(None)
+    ends = worded.select(*_STRETCH, F.stack(F.lit(2), *opens, *closes).alias("seam", *_PAIR))
+    across = ends.groupBy(*_STRETCH, "seam").agg(*[F.max(name).alias(name) for name in _PAIR])
     return within.union(across.drop("seam")).dropna(subset=_PAIR)
 
 
+def pair_counts(lines: DataFrame) -> DataFrame:
+    """The `count` of each word pair and the number of `books` that hold it.
+
+    The number of tasks follows the size of the text, so what each holds doesn't grow with it. Pairs
+    are shuffled once, after being counted where they arise: a hot one costs one row per stretch.
+    """
+    text_bytes = lines.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    tasks = max(shuffle_partitions(lines.sparkSession), text_bytes // TEXT_BYTES_PER_TASK + 1)
+    per_stretch = word_pairs(lines, tasks).groupBy(*_STRETCH, *_PAIR).count()
+
+    # Most pairs have a single row, so one sort holds far less than grouping by book and by pair.
+    by_book = Window.partitionBy(*_PAIR).orderBy("book_id")
+    so_far = per_stretch.repartition(tasks, *_PAIR).select(
+        *_PAIR,
+        F.sum("count").over(by_book.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
+        F.dense_rank().over(by_book).cast("bigint").alias("books"),
+        F.lead("count").over(by_book).isNull().alias("is_last"),
+    )
+    return so_far.where("is_last").select(*_PAIR, F.col("total").alias("count"), "books")
+
+
 def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word pairs that occur at least five times, and how much more often than by chance."""
-    per_book = word_pairs(load_spread(spark, data_dir, CORPUS_TABLE)).groupBy(*_PAIR, "book_id")
-    counts = F.sum("count").alias("count"), F.count("*").alias("books")
-    pairs = written(per_book.count().groupBy(*_PAIR).agg(*counts), "word-pairs")
+    pairs = written(pair_counts(load_spread(spark, data_dir, CORPUS_TABLE)), "word-pairs")
     total = pairs.agg(F.sum("count")).first()[0] or 0
 
     recurs = F.col("count") >= MIN_OCCURRENCES
