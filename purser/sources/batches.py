stream_current_survival: write one file per bucket and batch

Symptom: Each batch took far more CPU than its rows need, and more so with more shuffle partitions.
Evidence: Spark drops the rebalance hint in a stateful batch, so every state task wrote a small file into every bucket, and the sums opened them all again. Reading back 107,019 rows took 36 tasks.
Fix: New output folders use the partitions of the state as their buckets, so each task writes one file with no added shuffle. Existing folders keep their buckets and resume as before. The figures published stay the same.
Effect: at 1 GB of input CPU 1303 -> 244 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.06 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 1136 -> 410 s, shuffle 0.38 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.35 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 1 GB of input CPU 1123 -> 217 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.06 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -26,12 +26,18 @@ CHANGES_PER_SNAPSHOT = 16
 BATCHES_PER_BUNDLE = 16
 
 
-def bucket_of(spark: SparkSession, folder: str, key: str) -> Column:
-    """The bucket of a key. A folder keeps the number of shuffle partitions that it started with."""
+def bucket_of(spark: SparkSession, folder: str, key: str, *, as_shuffled: bool = False) -> Column:
+    """The bucket of a key. A folder keeps the number of shuffle partitions that it started with.
+
+    With `as_shuffled`, the buckets of a new folder are the partitions of a shuffle by the key, so
+    each task after such a shuffle writes to one bucket instead of all. A folder keeps that too.
+    """
     path = folders.child(folder, "buckets.json")
     if (note := folders.read_note(spark, path)) is None:
-        folders.write_note(spark, path, note := {"buckets": shuffle_partitions(spark)})
-    return F.pmod(F.xxhash64(key), F.lit(note["buckets"])).cast("int")
+        note = {"buckets": shuffle_partitions(spark), "as_shuffled": as_shuffled}
+        folders.write_note(spark, path, note)
+    hashed = F.hash(key) if note.get("as_shuffled") else F.xxhash64(key)
+    return F.pmod(hashed, F.lit(note["buckets"])).cast("int")
 
 
 def bucketed(schema: StructType) -> StructType:

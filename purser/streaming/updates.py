@@ -63,6 +63,9 @@ class CurrentSurvival:
     The state picks the latest update, and the passengers that a batch touched are stored. Sums are
     kept per bucket of ids, and only the touched buckets are summed afresh: taking a corrected fare
     back out of a running sum would leave its rounding error behind for good.
+
+    The buckets are the partitions of the state. Spark doesn't rebalance a stateful batch, so with
+    any other buckets each task would write a small file into every one of them.
     """
 
     GROUP = ("sex", "pclass")
@@ -80,11 +83,12 @@ class CurrentSurvival:
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed."""
+        bucket = bucket_of(self._spark, self._output, ID, as_shuffled=True)
         latest = (
             clean_cells(as_updates(updates).dropna(subset=ID))
             .groupBy(ID)
             .agg(F.max(F.struct(*VERSION_TYPES, *self.CELLS)).alias("latest"))
-            .select(ID, "latest.*", bucket_of(self._spark, self._output, ID).alias(BUCKET))
+            .select(ID, "latest.*", bucket.alias(BUCKET))
         )
         return start_batches(latest, "update", self._publish, self._output, every)
 

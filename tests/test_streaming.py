@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from purser.jobs import streams
 from purser.schema import ID, LABEL_COLUMNS, UNLABELLED_COLUMNS
@@ -139,6 +140,33 @@ def test_a_small_batch_of_updates_reads_only_its_own_bucket(spark, tmp_path):
     assert_same_rows(CurrentSurvival(spark, str(output)).read(), expected)
 
 
+def test_a_batch_of_updates_writes_one_file_per_bucket(spark, tmp_path):
+    session, output = spark.newSession(), tmp_path / "output"
+    for batch, partitions in enumerate([4, 3]):
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        updates = [update(100 * batch + key, key, 1) for key in range(100)]
+        write_table(tmp_path / "updates" / f"{batch}.parquet", "passenger_updates", updates)
+        streams.follow_survival(session, str(tmp_path / "updates"), str(output))
+        files = output.glob(f"passengers/changes/batch={batch}/bucket=*/*.parquet")
+        assert sorted(path.parent.name for path in files) == [f"bucket={n}" for n in range(4)]
+
+
+def test_a_folder_keeps_the_buckets_that_it_started_with(spark, tmp_path):
+    (tmp_path / "buckets.json").write_text('{"buckets": 5}')
+    bucket = bucket_of(spark, str(tmp_path), "id", as_shuffled=True)
+    assert spark.range(100).where(bucket != F.pmod(F.xxhash64("id"), 5)).isEmpty()
+
+
+def test_odd_and_repeated_updates_count_each_passenger_once(spark, tmp_path):
+    first = [update(1, 1, 2), update(1, 1, 2), update(2, None, 2), update(3, -2, None)]
+    second = [update(1, 1, 2), update(4, 1, None, age="70"), update(5, -2, 1, sex=None, fare="?")]
+    for number, updates in enumerate([first, [], second]):
+        write_table(tmp_path / "updates" / f"{number}.parquet", "passenger_updates", updates)
+        streams.follow_survival(spark, str(tmp_path / "updates"), str(tmp_path / "output"))
+    expected = [("male", 3, 1, 0, 0.0, 30.0, 8.0), (None, 3, 1, 0, 0.0, 30.0, None)]
+    assert_same_rows(CurrentSurvival(spark, str(tmp_path / "output")).read(), expected)
+
+
 def test_a_small_batch_of_labels_reads_only_its_own_bucket(spark, tmp_path):
     def arrive(name, passengers, labels):
         write_table(tmp_path / "passengers" / name, "passengers_unlabelled", passengers)
