@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from purser.jobs import paths, stages
 from purser.jobs.stages import Report
+from purser.operators.frequencies import RowCounter
 from purser.operators.reshape import literal_table
 from purser.plans.deliveries.records import (
     DELIVERIES_TABLE,
@@ -117,14 +118,18 @@ class StagedChain:
 
 
 def run_in_one_session(inputs: Inputs, output: str) -> Report:
-    """Write every output of the chain without reading any of them back."""
-    fills = manifest_fills(inputs)
+    """Write every output of the chain without reading any of them back.
+
+    The inputs are counted during the pass that finds the fill values.
+    """
+    counters = [RowCounter(table) for table in inputs]
+    fills = manifest_fills(Inputs(*[counter.table for counter in counters]))
     with cached(merge_and_clean(inputs, fills).select(*COLUMNS)) as cleaned:
         processed = with_features(cleaned)
         tables = checkpoint_summary(report(processed))
         counts, merged_rows, passenger_rows, stat_rows, _ = side_by_side(
             cleaned.sparkSession,
-            lambda: stages.input_counts(inputs),
+            lambda: stages.input_counts(inputs, counters),
             lambda: write_csv(merge(inputs), child(output, "merged")),
             lambda: write_named({"cleaned": cleaned, "processed": processed}, output),
             lambda: write_report(tables, child(output, "stats")),

@@ -5,7 +5,7 @@ Passenger rows are stored as headed CSV, or as Parquet if the folder's name ends
 `show` prints the first rows of what a stage has written.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Any
 
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from purser.jobs import paths
 from purser.operators.cleaning import cast_columns
-from purser.operators.frequencies import row_counts, value_counts
+from purser.operators.frequencies import RowCounter, row_counts, value_counts
 from purser.operators.imputation import FillValues
 from purser.plans.deliveries.prepared import PreparedTable
 from purser.plans.manifest import cleaning, features, merging, previews, report
@@ -56,9 +56,9 @@ def read_inputs(
     return Inputs(*side_by_side(spark, *[partial(read, *source) for source in sources]))
 
 
-def input_counts(inputs: Inputs) -> Report:
-    """The row counts of the three inputs."""
-    return row_counts(dict(zip(merging.ROW_COUNTS.values(), inputs)))
+def input_counts(inputs: Inputs, counters: Sequence[RowCounter] = ()) -> Report:
+    """The row counts of the three inputs. The `counters` of an earlier pass spare another."""
+    return row_counts(dict(zip(merging.ROW_COUNTS.values(), inputs)), counters)
 
 
 def fill_report(fills: FillValues) -> Report:
